@@ -1,0 +1,45 @@
+"""Working with keyed rows: picking a winner per key, joining on nullable keys, stacking."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """Keep, whole, the row of each key that is greatest by ``order``; ``copies`` counts its rows.
+
+    This is an aggregate and not a window, so a key repeated a billion times shrinks to one row
+    per task before anything is shuffled.
+    """
+    others = [name for name in rows.columns if name not in key]
+    winner = F.max_by(F.struct(*others), F.struct(*order))
+    return (
+        rows.groupBy(*key)
+        .agg(winner.alias("winner"), F.count("*").alias("copies"))
+        .select(*key, "winner.*", "copies")
+    )
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join in which null is a value like any other."""
+    aliases = {name: f"_right_{name}" for name in key}
+    same_key = " AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(same_key), how)
+    return joined.drop(*aliases.values())
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out over the full shuffle width before work that is heavy per byte.
+
+    The width is given explicitly, or Spark would merge the partitions again by their size.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

@@ -1,0 +1,27 @@
+"""Keeping the estimates current as sales responses land."""
+
+from pyspark.sql import DataFrame
+
+from storegauge.concurrency import side_by_side
+from storegauge.plans.workspace import Workspace
+from storegauge.sources import payloads
+from storegauge.sources.responses import log_rejected
+from storegauge.streaming.landing import Landing, drain, progress_folder
+
+
+def upsert_landed_sales(workspace: Workspace, landing: Landing) -> None:
+    """Upsert newly landed sales responses into ``app_estimates``.
+
+    Each row remembers its response, so a late or repeated response never overwrites a newer one.
+    """
+    estimates = workspace.adopt("app_estimates")
+
+    def upsert(responses: DataFrame, _batch_no: int) -> None:
+        side_by_side(
+            workspace.spark,
+            lambda: estimates.upsert(payloads.sales_estimates(responses), newest_by="response_id"),
+            lambda: log_rejected(responses, "sales"),
+        )
+
+    responses = landing.stream(workspace.spark, "api_responses").where("endpoint = 'sales'")
+    drain(responses, progress_folder(workspace, "sales"), upsert)
