@@ -1,40 +1,47 @@
-"""Typed access to the fields of a JSON record held in a variant column named ``record``.
+"""Typed access to a JSON record: a variant in ``record``, and a map of variants in ``fields``.
 
 A variant keeps ``12``, ``12.0`` and ``"12"`` apart, which a declared schema cannot, and the
 vendor uses that difference to tell cents from dollars.
+
+A field's spellings are read in a loop over an array. Written out one by one, they grow Spark's
+generated code past the size that the JVM is willing to compile.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storegauge.functions.text import null_if_empty
+Reader = Callable[[Column], Column]
 
 
-def field(path: str, as_type: str = "string") -> Column:
-    """The field at a dotted path, or null where it is missing or cannot be converted."""
-    return F.try_variant_get("record", f"$.{path}", as_type)
+def text_field(path: str) -> Column:
+    """The field at a dotted path as text, or null where it is missing."""
+    return F.expr(f"try_variant_get(record, '$.{path}', 'string')")
 
 
-def json_type(path: str) -> Column:
-    """How the field was written: ``STRING``, ``BIGINT``, ``DECIMAL(3,1)`` and so on."""
-    return F.schema_of_variant(field(path, "variant"))
+def stated(read: Reader, *names: str) -> Column:
+    """An array of what ``read`` makes of the named fields, without the nulls."""
+    values = ", ".join(f"fields['{name}']" for name in names)
+    return F.array_compact(F.transform(F.expr(f"array_compact(array({values}))"), read))
 
 
-def first_text(*paths: str) -> Column:
-    """The first of several spellings that is not missing, null or ``''``, as text."""
-    return F.coalesce(*(null_if_empty(field(path)) for path in paths))
+def first_stated(read: Reader, *names: str) -> Column:
+    """The first of a field's spellings that ``read`` makes a value of."""
+    return F.get(stated(read, *names), 0)
 
 
-def number(path: str, as_type: str = "double") -> Column:
-    """The field if it is a JSON number. Quoted digits do not count."""
-    return F.when(~json_type(path).isin("STRING", "BOOLEAN"), field(path, as_type))
+def is_quoted(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
 
 
-def first_number(*paths: str, as_type: str = "double") -> Column:
-    """The first of several spellings that holds a JSON number, zero included."""
-    return F.coalesce(*(number(path, as_type) for path in paths))
+def number(as_type: str = "double") -> Reader:
+    """Reads a JSON number, zero included, as this type. Quoted digits do not count."""
+    return lambda value: F.when(
+        ~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(as_type)
+    )
 
 
-def nonzero_integer(path: str) -> Column:
-    """The field if it is a JSON integer other than zero."""
-    return F.when(json_type(path) == "BIGINT", F.nullifzero(field(path, "bigint")))
+def nonzero_integer(value: Column) -> Column:
+    """Reads a JSON integer other than zero."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.nullifzero(value.cast("bigint")))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storegauge.functions.keys import join_null_safe
+from storegauge.functions.frames import join_null_safe
 from storegauge.functions.ranking import value_band
 
 

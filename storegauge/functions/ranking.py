@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storegauge.functions.keys import join_null_safe
+from storegauge.functions.frames import join_null_safe
 
 
 def value_band(name: str, resolution: int) -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.keys import join_null_safe
+from storegauge.functions.frames import join_null_safe
 from storegauge.functions.measures import percent_error
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.listings import APP_MARKET_MONTH

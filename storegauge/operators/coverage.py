@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storegauge.functions.measures import positive
 from storegauge.functions.text import is_filled
-from storegauge.operators.listings import LISTING_KEY, of_own_apps, unified_listings
+from storegauge.operators.listings import LISTING_KEY, own_listings
 
 BACKFILL_ENDPOINTS = ("active_users", "retention")
 
@@ -95,7 +95,7 @@ def backfill_worklist(
     """A request per endpoint, calendar year and mapped app that has no successful response yet."""
     request = ["endpoint", "app_id", "os"]
     apps = (
-        of_own_apps(unified_listings(listings), games)
+        own_listings(listings, games)
         .where(F.col("os").isin("ios", "android") & is_filled("app_id"))
         .select("app_id", "os")
         .distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storegauge.functions.keys import join_null_safe
+from storegauge.functions.frames import join_null_safe
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.actuals import GAME_KEY, GAME_MONTH
 

@@ -7,13 +7,9 @@ row per country, store and month, so the app that comes with every pull skews no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import join_narrowing
 from storegauge.functions.measures import dollars, positive
-from storegauge.operators.listings import (
-    APP_MARKET_MONTH,
-    LISTING_KEY,
-    of_own_apps,
-    unified_listings,
-)
+from storegauge.operators.listings import APP_MARKET_MONTH, LISTING_KEY, unified_listings
 from storegauge.operators.rules import Rules
 
 ESTIMATE_KEY = [*LISTING_KEY, "period_date", "granularity"]
@@ -46,21 +42,21 @@ def unified_estimates(monthly: DataFrame, listings: DataFrame) -> DataFrame:
     return monthly.join(unified_listings(listings), LISTING_KEY)
 
 
-def own_estimates(monthly: DataFrame, listings: DataFrame, games: DataFrame) -> DataFrame:
+def own_estimates(monthly: DataFrame, own_listings: DataFrame) -> DataFrame:
     """The unified estimates of the apps that the publisher's games are mapped to."""
-    return monthly.join(of_own_apps(unified_listings(listings), games), LISTING_KEY)
+    return join_narrowing(monthly, own_listings, LISTING_KEY)
 
 
 def market_estimates(unified: DataFrame, rules: Rules) -> DataFrame:
     """Positive revenue and downloads per unified app, market and month; null where none."""
     return (
-        unified.where("revenue_cents > 0 OR downloads > 0")
-        .join(rules.countries, "country")
+        unified.join(rules.countries, "country")
         .groupBy(*APP_MARKET_MONTH)
         .agg(
             dollars(F.sum(positive("revenue_cents"))).alias("estimate_usd"),
             F.sum(positive("downloads")).alias("downloads"),
         )
+        .where("estimate_usd IS NOT NULL OR downloads IS NOT NULL")
     )
 
 

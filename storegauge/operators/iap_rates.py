@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.keys import join_null_safe, latest_per_key, stack
+from storegauge.functions.frames import join_null_safe, latest_per_key, stack
 from storegauge.functions.measures import ACCURATE_BELOW_PCT, percent_error
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.actuals import GAME_KEY

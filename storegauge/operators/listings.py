@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.keys import latest_per_key
+from storegauge.functions.frames import latest_per_key
 from storegauge.functions.text import is_filled
 from storegauge.operators.rules import Rules
 
@@ -50,6 +50,11 @@ def of_own_apps(rows: DataFrame, games: DataFrame) -> DataFrame:
     return rows.join(mapped, "unified_app_id", "left_semi")
 
 
+def own_listings(listings: DataFrame, games: DataFrame) -> DataFrame:
+    """The key and unified id of every listing of the publisher's mapped apps."""
+    return of_own_apps(unified_listings(listings), games)
+
+
 def grossing_ranks(charts: DataFrame) -> DataFrame:
     """Ranked entries of top-grossing charts, whatever a store calls them, with their month."""
     grossing = charts.where("contains(chart_type, 'grossing') AND chart_rank IS NOT NULL")

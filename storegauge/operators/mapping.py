@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import join_salted
 from storegauge.functions.ranking import top_rows
 from storegauge.functions.substrings import join_on_substring
-from storegauge.operators.listings import unified_listings
+from storegauge.operators.listings import own_listings
 
 # Words too common in game titles to show that two names belong together.
 STOP_WORDS = ("mobile", "game", "sea", "mini", "m", "the", "of", "a")
@@ -66,23 +67,35 @@ def mapping_name_mismatches(
     public_charts: DataFrame,
     stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
-    """Games whose mapped iOS app charts under a name that shares no word with their own."""
+    """Games whose mapped iOS app charts under a name that shares no word with their own.
+
+    A title's few markets and an app's chart places are folded into lists first, so two names are
+    compared once. Only mismatches are unfolded, and titles are salted, so that the rows of an
+    app which many of them are wrongly mapped to come from many tasks.
+    """
 
     def words(name: str) -> Column:
         pieces = F.split(F.lower(F.coalesce(name, F.lit(""))), r"(?U)\s+")
         return F.array_except(pieces, F.lit(["", *stop_words]))
 
-    ios_apps = unified_listings(listings).where("os = 'ios'").select("app_id", "unified_app_id")
-    entries = public_charts.selectExpr(
-        "app_id", "app_name AS chart_name", "chart_rank", "country AS chart_country"
+    ios_apps = own_listings(listings, games).where("os = 'ios'").select("app_id", "unified_app_id")
+    place = F.struct("chart_rank", F.col("country").alias("chart_country"))
+    charting = (
+        public_charts.groupBy("app_id", F.col("app_name").alias("chart_name"))
+        .agg(F.collect_set(place).alias("places"))
+        .join(ios_apps.distinct(), "app_id")
+        .withColumn("chart_words", words("chart_name"))
+    )
+    titles = (
+        games.groupBy("product_name", "unified_app_id")
+        .agg(F.collect_set(F.struct("market")).alias("markets"))
+        .withColumn("own_words", words("product_name"))
     )
-    charting = entries.distinct().join(ios_apps.distinct(), "app_id")
-    mapped = games.select("product_name", "market", "unified_app_id").distinct()
     return (
-        mapped.withColumn("own_words", words("product_name"))
-        .join(charting.withColumn("chart_words", words("chart_name")), "unified_app_id")
+        join_salted(titles, charting, ["unified_app_id"], salt_by="product_name")
         .where(~F.arrays_overlap("own_words", "chart_words"))
-        .select(*mapped.columns, *entries.columns)
+        .select("*", F.inline("markets"))
+        .select("product_name", "market", "unified_app_id", "app_id", "chart_name", F.inline("places"))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import join_narrowing
 from storegauge.functions.measures import dollars
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.listings import LISTING_KEY
@@ -31,8 +32,8 @@ def cohort_retention(retention: DataFrame, categories: DataFrame, estimates: Dat
         for period, (early, late) in PERIOD_HORIZONS.items()
     )
     return (
-        retention.join(categories.select("app_id", "category"), "app_id")
-        .join(presence, ["app_id", "cohort_date"])
+        join_narrowing(presence, retention, ["app_id", "cohort_date"])
+        .join(categories.select("app_id", "category"), "app_id")
         .groupBy(*SEGMENT, "cohort_date")
         .agg(*(F.avg(name).alias(name) for name in horizons), F.count("*").alias("cohort_size"))
         .selectExpr(

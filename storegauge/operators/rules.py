@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import broadcast_if_small
 from storegauge.functions.text import lookup_key
 
 FALLBACK_IAP_RATE = 0.02
@@ -28,17 +29,17 @@ class Rules:
     @property
     def countries(self) -> DataFrame:
         """``country`` and the ``market`` it belongs to."""
-        return self._of_kind("country", "term AS country", "market")
+        return self._lookup("country", "term AS country", "market")
 
     @property
     def primary_countries(self) -> DataFrame:
         """``market`` and the ``primary_country`` that stands for it."""
-        return self._of_kind("primary", "market", "maps_to AS primary_country")
+        return self._lookup("primary", "market", "maps_to AS primary_country")
 
     @property
     def context_countries(self) -> DataFrame:
         """``market`` and the ``country`` against which its games are judged."""
-        return self._of_kind("context", "market", "maps_to AS country")
+        return self._lookup("context", "market", "maps_to AS country")
 
     @property
     def genre_patterns(self) -> DataFrame:
@@ -49,7 +50,7 @@ class Rules:
 
     def with_category(self, games: DataFrame) -> DataFrame:
         """Add the vendor's ``category`` for each row's genre, or null."""
-        categories = self._of_kind("category", "term AS _genre", "maps_to AS category")
+        categories = self._lookup("category", "term AS _genre", "maps_to AS category")
         keyed = games.withColumn("_genre", lookup_key("genre"))
         return keyed.join(categories, "_genre", "left").drop("_genre")
 
@@ -57,8 +58,8 @@ class Rules:
         self, games: DataFrame, fallback: float = FALLBACK_IAP_RATE
     ) -> DataFrame:
         """Add ``configured_rate``: of the genre in the market, else of the market, else fallback."""
-        rates = self._of_kind("rate", "market", "term AS _genre", "rate AS _rate")
-        defaults = self._of_kind("default_rate", "market", "rate AS _default")
+        rates = self._lookup("rate", "market", "term AS _genre", "rate AS _rate")
+        defaults = self._lookup("default_rate", "market", "rate AS _default")
         return (
             games.withColumn("_genre", lookup_key("genre"))
             .join(rates, ["market", "_genre"], "left")
@@ -67,5 +68,9 @@ class Rules:
             .drop("_genre", "_rate", "_default")
         )
 
+    def _lookup(self, kind: str, *columns: str) -> DataFrame:
+        """Rules are joined on a handful of values, which a shuffle would not spread."""
+        return broadcast_if_small(self._of_kind(kind, *columns))
+
     def _of_kind(self, kind: str, *columns: str) -> DataFrame:
         return self.rule_sets.where(f"kind = '{kind}'").selectExpr(*columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storegauge.concurrency import side_by_side
 from storegauge.operators.coverage import bulk_coverage, coverage_gap
-from storegauge.operators.listings import LISTING_KEY, of_own_apps, unified_listings
+from storegauge.operators.listings import LISTING_KEY, own_listings
 from storegauge.operators.rules import FETCHED_COUNTRIES
 from storegauge.plans.workspace import Workspace
 from storegauge.sources import payloads
@@ -101,15 +101,11 @@ def fill_gap(
     remembered.replace(covered, verify=False)
 
     responses = workspace.input("api_responses")
-    own_listings = of_own_apps(
-        unified_listings(workspace.read("app_listings")), workspace.read("company_games")
-    )
+    own = own_listings(workspace.read("app_listings"), workspace.read("company_games"))
 
     def own_sales(responses: DataFrame) -> DataFrame:
         sales = payloads.sales_estimates(responses).where("granularity = 'monthly'")
-        return sales.where(F.col("country").isin(*countries)).join(
-            own_listings, LISTING_KEY, "left_semi"
-        )
+        return sales.where(F.col("country").isin(*countries)).join(own, LISTING_KEY, "left_semi")
 
     def merge(open_table, name: str, normalize, dated_by: str) -> None:
         rows = normalize(responses).where(gap.holds(dated_by))

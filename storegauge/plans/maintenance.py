@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from storegauge.concurrency import side_by_side
-from storegauge.functions.keys import stack
+from storegauge.functions.frames import stack
 from storegauge.operators import quality
 from storegauge.plans.workspace import Workspace
 from storegauge.storage.schemas import TABLES

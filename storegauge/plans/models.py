@@ -91,9 +91,9 @@ class Models:
 
     def _write_table(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.workspace.table(name)
-        if table.spec.month_column == "report_month":
+        if table.spec.partition_date == "report_month":
             months = [f"{self.report_month:%Y-%m}"]
-            table.replace_months(rows, months)
+            table.replace_parts(rows, months)
             return table.read(months)
         table.replace(rows)
         return table.read()
@@ -140,9 +140,11 @@ class Models:
 
     @model
     def own_estimates(self):
-        return estimates.own_estimates(
-            self.monthly_estimates, self.source("app_listings"), self.source("company_games")
-        )
+        """The mapped listings are written first. Knowing how few they are, Spark can pick their
+        estimates while it scans instead of shuffling all estimates."""
+        own = listings.own_listings(self.source("app_listings"), self.source("company_games"))
+        own = materialize(own, "own_listings")
+        return estimates.own_estimates(self.monthly_estimates, own)
 
     @model
     def own_market_estimates(self):

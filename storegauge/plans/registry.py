@@ -1,7 +1,6 @@
-"""Jobs that curate the stored game registry. Each returns what it did to every game."""
+"""Jobs that curate the stored game registry. A change returns what it did to every game."""
 
 import logging
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +17,23 @@ log = logging.getLogger(__name__)
 
 def export_mapping_template(workspace: Workspace, output_dir: str) -> str:
     """Write the unmapped products, by name, as CSV in a new folder. Returns that folder."""
-    folder = stamped_folder(output_dir, "mapping_template", datetime.now(UTC))
+    folder = stamped_folder(output_dir, "mapping_template")
     template = mapping.mapping_template(workspace.read("company_games"))
     write_csv(template.orderBy(F.asc_nulls_last("product_name"), "product_code"), folder)
     log.info("Wrote the mapping template to %s", folder)
     return folder
 
 
+def export_mapping_candidates(workspace: Workspace, output_dir: str) -> str:
+    """Write suggested apps for the unmapped products as CSV in a new folder. Returns that folder."""
+    folder = stamped_folder(output_dir, "mapping_candidates")
+    games, listings = workspace.read("company_games"), workspace.read("app_listings")
+    candidates = mapping.mapping_candidates(games, listings)
+    write_csv(candidates.orderBy("product_name", "product_code", "candidate_no"), folder)
+    log.info("Wrote the mapping candidates to %s", folder)
+    return folder
+
+
 def apply_mapping(workspace: Workspace) -> DataFrame:
     """Apply the filled-in mapping files."""
     mappings = product_mappings(workspace.input("landed_files"))

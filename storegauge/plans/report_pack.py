@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -202,6 +201,11 @@ SHEETS = {
 }
 
 
+def write_stored_report(workspace: Workspace, output_dir: str) -> DataFrame:
+    """Write the report from the tables that the model runs have stored."""
+    return write_report_pack(Models(workspace).use_stored(*REPORTED_MODELS), output_dir)
+
+
 def write_report_pack(
     models: Models, output_dir: str, countries: Sequence[str] = HOME_COUNTRIES
 ) -> DataFrame:
@@ -210,7 +214,7 @@ def write_report_pack(
     Returns per sheet the rows found in its files and its control total before rounding.
     """
     spark = models.workspace.spark
-    folder = stamped_folder(output_dir, "market_report", datetime.now(UTC))
+    folder = stamped_folder(output_dir, "market_report")
     rows = {name: sheet.rows(models, countries) for name, sheet in SHEETS.items()}
 
     def write(number: int, name: str) -> DataFrame:

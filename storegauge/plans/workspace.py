@@ -6,7 +6,8 @@ from storegauge.operators.estimates import current_estimates
 from storegauge.operators.listings import current_catalog
 from storegauge.operators.rules import Rules
 from storegauge.sources import payloads
-from storegauge.sources.inputs import read_input
+from storegauge.sources.inputs import read_dumps, read_input
+from storegauge.sources.vendor_dumps import Dumps
 from storegauge.storage.schemas import TABLES
 from storegauge.storage.scratch import scratch_path
 from storegauge.storage.table import Table
@@ -43,6 +44,10 @@ class Workspace:
     def rules(self) -> Rules:
         return Rules(self.input("rule_sets"))
 
+    @property
+    def dumps(self) -> Dumps:
+        return read_dumps(self.spark, self.input_dir)
+
     def input(self, name: str) -> DataFrame:
         """An input table as it was delivered."""
         return read_input(self.spark, self.input_dir, name)

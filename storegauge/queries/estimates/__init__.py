@@ -49,7 +49,7 @@ def best_grossing_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_app_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-ten revenue, mean rating and advertisers per category, country, store and month."""
-    return models_of(spark, data_dir).category_app_signals
+    return models_of(spark, data_dir, "monthly_estimates").category_app_signals
 
 
 def rpd_model(spark: SparkSession, data_dir: str) -> DataFrame:

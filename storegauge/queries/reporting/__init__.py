@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storegauge.functions.keys import stack
+from storegauge.functions.frames import stack
 from storegauge.operators import quality
 from storegauge.operators.estimates import ESTIMATE_KEY
 from storegauge.plans import report_pack

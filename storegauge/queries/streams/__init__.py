@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storegauge.plans.workspace import Workspace
 from storegauge.queries.context import REPORT_MONTH
 from storegauge.storage.scratch import scratch_path
-from storegauge.streaming.backfill import Backfill, run_analytics_after
+from storegauge.streaming.backfill import run_analytics_after_backfill, run_backfill
 from storegauge.streaming.category_totals import track_category_revenue
 from storegauge.streaming.chart_careers import track_chart_careers
 from storegauge.streaming.landing import Landing
@@ -42,7 +42,7 @@ def stream_chart_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_usage_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much usage and retention history each app has once the backfill is done."""
-    workspace, _ = _catch_up(spark, data_dir, "api_responses", _backfill)
+    workspace, _ = _catch_up(spark, data_dir, "api_responses", run_backfill)
     history = workspace.read("active_users").unionByName(
         workspace.read("app_retention"), allowMissingColumns=True
     )
@@ -57,15 +57,11 @@ def backfill_usage_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value per user from a core model run that waited for the backfill."""
-    workspace, landing = _catch_up(spark, data_dir, "api_responses", _backfill)
-    run_analytics_after(Backfill(workspace, landing), REPORT_MONTH)
+    workspace, landing = _catch_up(spark, data_dir, "api_responses", run_backfill)
+    run_analytics_after_backfill(workspace, landing, REPORT_MONTH)
     return workspace.table("ltv_from_active_users").read()
 
 
-def _backfill(workspace: Workspace, landing: Landing) -> None:
-    Backfill(workspace, landing).run()
-
-
 def _catch_up(
     spark: SparkSession, data_dir: str, log: str, job: Callable[[Workspace, Landing], None]
 ) -> tuple[Workspace, Landing]:

@@ -4,11 +4,20 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # No join carries a broadcast hint: Spark broadcasts a side only after measuring it, and
-    # splits the partitions of hot keys even where that costs another shuffle.
+    # Spark broadcasts a join side only after measuring it, and splits the partitions of hot keys
+    # even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state grows with the number of apps, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A broken character in an export, or a JSON field given twice, should not cost its file.
+    "spark.sql.legacy.codingErrorAction": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A model run has some hundred stages, many of which share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

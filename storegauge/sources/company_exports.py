@@ -6,7 +6,7 @@ The loaders take ``landed_files`` rows. Cells are not trimmed, and an empty cell
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.keys import latest_per_key
+from storegauge.functions.frames import computed_once, latest_per_key
 from storegauge.functions.text import to_date, to_number
 from storegauge.sources.lines import FILE_ORDER, cell_at, file_lines, positions_of, utf16_text
 from storegauge.storage.schemas import LAUNCH_MONTHS
@@ -111,7 +111,7 @@ def taxonomy_changes(files: DataFrame) -> DataFrame:
 
 def _tabbed_lines(files: DataFrame, kind: str, layout: dict[str, Column]) -> DataFrame:
     lines = file_lines(files.where(F.col("kind") == kind), utf16_text(), layout)
-    return lines.withColumn("cells", F.explode(F.array(F.split("line", "\t"))))
+    return computed_once(lines, cells=F.split("line", "\t"))
 
 
 def _changelog_field(header: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storegauge.sources.folders import DeliveryFolder
+from storegauge.storage.exports import read_csv
+from storegauge.storage.location import Location
 from storegauge.storage.schemas import LAUNCH_MONTHS
 
 INPUT_SCHEMAS = {
@@ -38,5 +41,25 @@ INPUT_SCHEMAS = {
 
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read the Parquet file or folder ``<input_dir>/<name>.parquet`` under its schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{input_dir}/{name}.parquet")
+    """Read the file or folder ``<name>.parquet``, ``<name>.jsonl`` or ``<name>.csv``.
+
+    ``landed_files`` may also be a folder of the delivered files themselves.
+    """
+    schema, path = INPUT_SCHEMAS[name], f"{input_dir}/{name}"
+    if Location(spark, f"{path}.parquet").exists():
+        return spark.read.schema(schema).parquet(f"{path}.parquet")
+    if Location(spark, f"{path}.jsonl").exists():
+        return spark.read.json(f"{path}.jsonl", schema, mode="FAILFAST")
+    if Location(spark, f"{path}.csv").exists():
+        return read_csv(spark, f"{path}.csv", schema)
+    if name == "landed_files" and Location(spark, path).exists():
+        return DeliveryFolder(spark, path).files()
+    raise FileNotFoundError(f"{input_dir} holds no table {name}")
+
+
+def read_dumps(spark: SparkSession, input_dir: str) -> DataFrame | DeliveryFolder:
+    """Where the vendor's dumps are: their folder, which can be read in splits, or a table."""
+    folder = Location(spark, f"{input_dir}/landed_files")
+    if folder.exists():
+        return DeliveryFolder(spark, folder.path)
+    return read_input(spark, input_dir, "landed_files")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.keys import spread
+from storegauge.functions.frames import spread
 from storegauge.functions.text import null_if_empty
 
 LINES_PER_BLOCK = 2000

@@ -4,21 +4,22 @@ Every function takes ``api_responses`` rows and keeps one row per key: the last
 latest response. ``response_id`` stays on the row, so that a table can refuse a late response.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storegauge.functions.json_fields import (
-    field,
-    first_number,
-    first_text,
-    json_type,
+    Reader,
+    first_stated,
+    is_quoted,
     nonzero_integer,
     number,
+    stated,
+    text_field,
 )
-from storegauge.functions.keys import latest_per_key
-from storegauge.functions.text import EXACT, to_date, to_number
+from storegauge.functions.frames import latest_per_key
+from storegauge.functions.text import EXACT, null_if_empty, to_date, to_number
 from storegauge.sources.responses import RECORD_ORDER, records
 
 # Field names of a figure: spellings of the total, then the per-device parts that add up to it.
@@ -39,12 +40,12 @@ _LISTING = ("app_id", "country", "os")
 def sales_estimates(responses: DataFrame) -> DataFrame:
     """Downloads and revenue. Integers are cents; fractions and quoted numbers are dollars."""
     dated = records(responses, "sales").withColumnRenamed("record_date", "period_date")
-    downloads = _total_or_parts(_stated_amount, *DOWNLOAD_FIELDS).try_cast("bigint")
+    downloads = _total_or_parts(_amount, *DOWNLOAD_FIELDS, EXACT).try_cast("bigint")
     latest = _latest(
         dated,
         [*_LISTING, "period_date", "granularity"],
         downloads=F.zeroifnull(downloads),
-        revenue_cents=_total_or_parts(_stated_cents, *REVENUE_FIELDS),
+        revenue_cents=_total_or_parts(_cents, *REVENUE_FIELDS),
     )
     return latest.withColumn("origin", F.lit("api"))
 
@@ -54,7 +55,7 @@ def active_users(responses: DataFrame) -> DataFrame:
     values = [
         F.struct(
             F.lit(period).alias("time_period"),
-            first_number(*names, as_type="bigint").alias("users"),
+            first_stated(number("bigint"), *names).alias("users"),
         )
         for period, names in USER_FIELDS.items()
     ]
@@ -73,7 +74,7 @@ def active_users(responses: DataFrame) -> DataFrame:
 def app_retention(responses: DataFrame) -> DataFrame:
     """Six retention horizons per app and install month, in percent. Zero is a value."""
     cohorts = records(responses, "retention").withColumnRenamed("record_date", "cohort_date")
-    horizons = {name: first_number(*spellings) for name, spellings in RETENTION_FIELDS.items()}
+    horizons = {name: first_stated(number(), *names) for name, names in RETENTION_FIELDS.items()}
     return _latest(cohorts, ["app_id", "os", "cohort_date"], **horizons)
 
 
@@ -89,11 +90,11 @@ def market_totals(responses: DataFrame) -> DataFrame:
             "period_date": F.col("record_date"),
         }
     )
-    num_apps = F.coalesce(nonzero_integer("num_apps"), nonzero_integer("na")).try_cast("int")
+    num_apps = first_stated(nonzero_integer, "num_apps", "na").try_cast("int")
     return _latest(
         totals,
         ["kind", "category_id", "country", "os", "period_date", "granularity"],
-        category_name=F.when(is_genre, _or_empty(field("category_name"))),
+        category_name=F.when(is_genre, _or_empty(text_field("category_name"))),
         revenue_cents=_total_or_parts(nonzero_integer, *REVENUE_FIELDS),
         downloads=_total_or_parts(nonzero_integer, *DOWNLOAD_FIELDS),
         num_apps=F.when(is_genre, num_apps),
@@ -106,16 +107,16 @@ def app_listings(responses: DataFrame) -> DataFrame:
     return _latest(
         details,
         _LISTING,
-        unified_app_id=field("unified_app_id"),
-        app_name=field("name"),
-        publisher_name=field("publisher_name"),
-        publisher_id=_or_empty(field("publisher_id")),
-        category_id=_or_empty(field("category_id")),
-        release_date=to_date(field("release_date")),
-        icon_url=field("icon_url"),
-        price=number("price"),
-        rating=number("rating"),
-        ratings_count=number("ratings_count", "bigint"),
+        unified_app_id=text_field("unified_app_id"),
+        app_name=text_field("name"),
+        publisher_name=text_field("publisher_name"),
+        publisher_id=_or_empty(text_field("publisher_id")),
+        category_id=_or_empty(text_field("category_id")),
+        release_date=to_date(text_field("release_date")),
+        icon_url=text_field("icon_url"),
+        price=first_stated(number(), "price"),
+        rating=first_stated(number(), "rating"),
+        ratings_count=first_stated(number("bigint"), "ratings_count"),
     )
 
 
@@ -124,21 +125,21 @@ def app_ratings(responses: DataFrame) -> DataFrame:
     return _latest(
         records(responses, "ratings").withColumnRenamed("record_date", "period_date"),
         [*_LISTING, "period_date"],
-        rating_avg=number("rating_avg"),
-        ratings_count=number("ratings_count", "bigint"),
+        rating_avg=first_stated(number(), "rating_avg"),
+        ratings_count=first_stated(number("bigint"), "ratings_count"),
     )
 
 
 def ad_activity(responses: DataFrame) -> DataFrame:
     """An app's advertising per country, date and network. An unnamed network reads ``''``."""
     ads = records(responses, "ad_intel").withColumns(
-        {"period_date": F.col("record_date"), "network": _or_empty(field("network"))}
+        {"period_date": F.col("record_date"), "network": _or_empty(text_field("network"))}
     )
     return _latest(
         ads,
         [*_LISTING, "period_date", "network"],
-        ad_count=number("ad_count", "int"),
-        impression_share=number("impression_share"),
+        ad_count=first_stated(number("int"), "ad_count"),
+        impression_share=first_stated(number(), "impression_share"),
     )
 
 
@@ -163,8 +164,8 @@ def public_charts(responses: DataFrame) -> DataFrame:
     """The public top-grossing feed. A country's latest usable response of a day is its chart."""
     snapshot = ["country", "chart_date"]
     is_nested = F.col("envelope") == "feed.entry"
-    name = F.when(is_nested, field("im:name.label")).otherwise(field("name"))
-    artist = F.when(is_nested, field("im:artist.label")).otherwise(field("artistName"))
+    name = F.when(is_nested, text_field("im:name.label")).otherwise(text_field("name"))
+    artist = F.when(is_nested, text_field("im:artist.label")).otherwise(text_field("artistName"))
     entries = (
         records(responses, "public_charts")
         .select(
@@ -179,12 +180,9 @@ def public_charts(responses: DataFrame) -> DataFrame:
         )
         .dropna(subset=["country", "app_id"])
     )
-    newest = entries.groupBy(*snapshot).agg(F.max("response_id").alias("response_id"))
-    return (
-        latest_per_key(entries, [*snapshot, "app_id"], "response_id", -F.col("chart_rank"))
-        .join(newest, [*snapshot, "response_id"])
-        .select(*entries.columns)
-    )
+    latest = latest_per_key(entries, [*snapshot, "app_id"], "response_id", -F.col("chart_rank"))
+    newest = latest.groupBy(*snapshot).agg(F.max("response_id").alias("response_id"))
+    return latest.join(newest, [*snapshot, "response_id"]).select(*entries.columns)
 
 
 def _latest(found: DataFrame, key: Sequence[str], **values: Column) -> DataFrame:
@@ -200,25 +198,31 @@ def _or_empty(text: Column) -> Column:
 
 
 def _total_or_parts(
-    read: Callable[[str], Column], totals: Sequence[str], parts: Sequence[str]
+    read: Reader, totals: Sequence[str], parts: Sequence[str], as_type: str = "bigint"
 ) -> Column:
     """The first stated total, else the sum of the stated parts."""
-    first, *others = (F.zeroifnull(read(part)) for part in parts)
-    return F.coalesce(*map(read, totals), sum(others, first))
+    summed = F.aggregate(
+        stated(read, *parts),
+        F.lit(0).cast(as_type),
+        lambda so_far, part: F.try_add(so_far, part).try_cast(as_type),
+    )
+    return F.coalesce(first_stated(read, *totals), summed, F.lit(0))
 
 
-def _stated_amount(name: str) -> Column:
+def _amount(value: Column) -> Column:
     """A number or quoted number. The number zero is how the vendor leaves a field unset."""
-    quoted = json_type(name) == "STRING"
-    return F.when(quoted, to_number(field(name))).otherwise(F.nullifzero(number(name, EXACT)))
+    unquoted = F.nullifzero(number(EXACT)(value))
+    return F.when(is_quoted(value), to_number(value.cast("string"))).otherwise(unquoted)
 
 
-def _stated_cents(name: str) -> Column:
-    return F.coalesce(nonzero_integer(name), (_stated_amount(name) * 100).try_cast("bigint"))
+def _cents(value: Column) -> Column:
+    return F.coalesce(nonzero_integer(value), (_amount(value) * 100).try_cast("bigint"))
 
 
 def _first_code(*names: str) -> Column:
     """The first category code that is set, as text. The number zero is no code."""
-    return F.coalesce(
-        *(F.when(~number(name).eqNullSafe(0), first_text(name)) for name in names)
-    )
+
+    def code(value: Column) -> Column:
+        return F.when(~number()(value).eqNullSafe(0), null_if_empty(value.cast("string")))
+
+    return first_stated(code, *names)

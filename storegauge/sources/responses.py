@@ -9,22 +9,39 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.json_fields import first_text
-from storegauge.functions.text import leading_date, null_if_empty
+from storegauge.functions.frames import computed_once
+from storegauge.functions.text import leading_date
 
 log = logging.getLogger(__name__)
 
-# Where an endpoint's object body keeps its records. The first non-empty list counts.
+# Where an object body may keep its records, and at which endpoint. The first non-empty list counts.
 ENVELOPES = {
-    "top_charts": ("ranking",),
-    "retention": ("data", "results"),
-    "public_charts": ("feed.results", "feed.entry"),
+    "ranking": "top_charts",
+    "data": "retention",
+    "results": "retention",
+    "feed.results": "public_charts",
+    "feed.entry": "public_charts",
 }
+
+# The spellings of the fields that identify a record. The first that is not empty counts.
+APP_ID_FIELDS = ("app_id", "id", "ai", "aid")
+COUNTRY_FIELDS = ("country", "cc", "c")
+DATE_FIELDS = ("date", "d")
+
 BARE_LIST = "list"
 LONE_RECORD = "record"
 RECORD_ORDER = ("response_id", "record_no")
 
 _END_MARK = "storegauge: end of body"
+_REQUEST = (
+    "response_id",
+    "endpoint",
+    "os",
+    "granularity",
+    "chart_type",
+    "category_id",
+    "request_date",
+)
 
 
 def records(responses: DataFrame, *endpoints: str) -> DataFrame:
@@ -40,18 +57,10 @@ def records(responses: DataFrame, *endpoints: str) -> DataFrame:
 def response_records(responses: DataFrame) -> DataFrame:
     """Every record of every endpoint once, numbered from 1 and with its JSON text."""
     parsed = _parsed(responses.dropDuplicates(["response_id"]))
-    numbered = _exploded(parsed, texts=_record_texts())
+    numbered = _exploded(parsed, with_text=True)
     # A variant prints 12.0 as 12, which would turn dollars into cents. Objects keep their text.
-    printed = F.to_json("record")
-    record_json = F.coalesce(F.when(printed.startswith("{"), F.col("text")), printed, F.lit("null"))
-    return numbered.select(
-        *RECORD_ORDER,
-        "endpoint",
-        "app_id",
-        "country",
-        "record_date",
-        record_json.alias("record_json"),
-    )
+    as_json = "coalesce(if(fields IS NULL, NULL, text), to_json(record), 'null') AS record_json"
+    return numbered.selectExpr(*RECORD_ORDER, "endpoint", "app_id", "country", "record_date", as_json)
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
@@ -96,86 +105,64 @@ def _parsed(responses: DataFrame) -> DataFrame:
     Spark's parser stops after the first JSON value and ignores what follows. The body is
     therefore parsed in a list before an end mark, which is reached only if nothing follows it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("wrapped", "$[1]", "string") == _END_MARK
+    text = f"""if(http_status = 200, concat('[', body, ',"{_END_MARK}"]'), NULL)"""
+    is_whole = f"try_variant_get(wrapped, '$[1]', 'string') = '{_END_MARK}'"
     return (
-        # A generator parses each body once; a plain column would be parsed again by each filter.
-        responses.withColumn(
-            "wrapped", F.explode(F.array(F.when(F.col("http_status") == 200, wrapped)))
-        )
-        .withColumn("document", F.when(is_whole, F.try_variant_get("wrapped", "$[0]", "variant")))
+        computed_once(responses, wrapped=F.try_parse_json(F.expr(text)))
+        .withColumn("document", F.expr(f"if({is_whole}, variant_get(wrapped, '$[0]'), NULL)"))
         .withColumn("envelope", _envelope())
     )
 
 
-def _part(path: str, as_type: str = "variant") -> Column:
-    return F.try_variant_get("document", f"${path}", as_type)
-
-
 def _envelope() -> Column:
     """Which envelope has the records; null if there are none."""
-    found = F.when(_part("[0]").isNotNull(), BARE_LIST)
-    for endpoint, paths in ENVELOPES.items():
-        for path in paths:
-            has_records = _part(f".{path}[0]").isNotNull()
-            found = found.when((F.col("endpoint") == endpoint) & has_records, path)
-    is_record = (F.col("endpoint") == "retention") & (_part(".app_id", "string") != "")
-    return found.when(is_record, LONE_RECORD)
-
-
-def _by_envelope(lists: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("envelope") == name, items) for name, items in lists.items()))
-
-
-def _record_list() -> Column:
-    lists = {BARE_LIST: _part("", "array<variant>"), LONE_RECORD: F.array("document")}
-    for paths in ENVELOPES.values():
-        lists |= {path: _part(f".{path}", "array<variant>") for path in paths}
-    return _by_envelope(lists)
-
-
-def _record_texts() -> Column:
-    lists = {BARE_LIST: F.from_json("body", "array<string>"), LONE_RECORD: F.array("body")}
-    for paths in ENVELOPES.values():
-        for path in paths:
-            lists[path] = F.from_json(F.get_json_object("body", f"$.{path}"), "array<string>")
-    return _by_envelope(lists)
-
-
-def _exploded(parsed: DataFrame, texts: Column | None = None) -> DataFrame:
-    texts = F.array().cast("array<string>") if texts is None else texts
-    items = F.arrays_zip(_record_list().alias("record"), texts.alias("text"))
-    request = ("response_id", "endpoint", "os", "granularity", "chart_type", "category_id")
-    return (
-        parsed.select(
-            *request,
-            "request_date",
-            F.col("country").alias("request_country"),
-            "envelope",
-            F.posexplode(items).alias("offset", "item"),
-        )
-        .selectExpr("* EXCEPT (offset, item)", "offset + 1 AS record_no", "item.*")
-        .withColumns(
-            {
-                "app_id": _app_id(),
-                "country": first_text("country", "cc", "c"),
-                "record_date": _record_date(),
-            }
-        )
+    tests = {BARE_LIST: "variant_get(document, '$[0]') IS NOT NULL"}
+    for path, endpoint in ENVELOPES.items():
+        tests[path] = f"endpoint = '{endpoint}' AND variant_get(document, '$.{path}[0]') IS NOT NULL"
+    tests[LONE_RECORD] = "endpoint = 'retention' AND string(variant_get(document, '$.app_id')) != ''"
+    cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items())
+    return F.expr(f"CASE {cases} END")
+
+
+def _by_envelope(whole: str, extract: str, as_list: str) -> Column:
+    """The envelope's list, given SQL templates to take a part of ``whole`` and to list it."""
+    lists = {BARE_LIST: as_list.format(whole), LONE_RECORD: f"array({whole})"}
+    lists |= {path: as_list.format(f"{extract}({whole}, '$.{path}')") for path in ENVELOPES}
+    cases = " ".join(f"WHEN '{name}' THEN {items}" for name, items in lists.items())
+    return F.expr(f"CASE envelope {cases} END")
+
+
+def _exploded(parsed: DataFrame, with_text: bool = False) -> DataFrame:
+    variants = _by_envelope("document", "variant_get", "cast({} AS array<variant>)")
+    forms = [variants.alias("record")]
+    if with_text:
+        texts = _by_envelope("body", "get_json_object", "from_json({}, 'array<string>')")
+        forms.append(texts.alias("text"))
+    items = parsed.select("*", F.posexplode(F.arrays_zip(*forms)).alias("offset", "item"))
+    numbered = items.selectExpr(
+        *_REQUEST, "country AS request_country", "envelope", "offset + 1 AS record_no", "item.*"
     )
-
-
-def _app_id() -> Column:
-    envelope = F.col("envelope")
-    return (
-        F.when(envelope == "ranking", null_if_empty(F.col("record").try_cast("string")))
-        .when(envelope == "feed.entry", first_text("id.attributes.im:id"))
-        .when(F.col("endpoint") == "app_metadata", first_text("id", "app_id"))
-        .otherwise(first_text("app_id", "id", "ai", "aid"))
+    return _identified(numbered)
+
+
+def _identified(numbered: DataFrame) -> DataFrame:
+    """Add each record's app, country and date. One without a date takes that of its request."""
+
+    def first(*names: str) -> str:
+        texts = (f"nullif(string(fields['{name}']), '')" for name in names)
+        return f"coalesce({', '.join(texts)})"
+
+    app_id = f"""CASE
+        WHEN envelope = 'ranking' THEN nullif(string(record), '')
+        WHEN envelope = 'feed.entry'
+            THEN nullif(variant_get(record, '$.id.attributes.im:id', 'string'), '')
+        WHEN endpoint = 'app_metadata' THEN {first("id", "app_id")}
+        ELSE {first(*APP_ID_FIELDS)} END"""
+    stated = computed_once(
+        computed_once(numbered, fields=F.expr("try_cast(record AS map<string, variant>)")),
+        app_id=F.expr(app_id),
+        country=F.expr(first(*COUNTRY_FIELDS)),
+        stated_date=F.expr(first(*DATE_FIELDS)),
     )
-
-
-def _record_date() -> Column:
-    """The record's date, null if it is invalid. A record without one is dated by its request."""
-    stated = first_text("date", "d")
-    return F.when(stated.isNull(), F.col("request_date")).otherwise(leading_date(stated))
+    record_date = F.nvl2("stated_date", leading_date(F.col("stated_date")), "request_date")
+    return computed_once(stated, record_date=record_date)

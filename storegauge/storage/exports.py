@@ -1,6 +1,6 @@
 """CSV for people: sorted, with a header, and quoted the way spreadsheets expect."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,9 +13,9 @@ _DIALECT = {
 }
 
 
-def stamped_folder(output_dir: str, name: str, moment: datetime) -> str:
+def stamped_folder(output_dir: str, name: str) -> str:
     """A folder named for its time, so that an export never replaces an earlier one."""
-    return f"{str(output_dir).rstrip('/')}/{name}_{moment:%Y%m%dT%H%M%S_%f}"
+    return f"{str(output_dir).rstrip('/')}/{name}_{datetime.now(UTC):%Y%m%dT%H%M%S_%f}"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -24,5 +24,6 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read CSV of this dialect. Cells may hold line breaks; a malformed row is an error."""
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder, schema)
+    """Read CSV of this dialect. A header that differs or a malformed row is an error."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(folder, schema)

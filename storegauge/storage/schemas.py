@@ -59,7 +59,7 @@ _LOADED = (
         downloads bigint not null, revenue_cents bigint not null, origin string not null,
         load_id bigint, response_id bigint""",
         key=("app_id", "country", "os", "period_date", "granularity"),
-        month_column="period_date",
+        partition_date="period_date",
     ),
     TableSpec(
         "fact",
@@ -67,7 +67,8 @@ _LOADED = (
         f"""{_LISTING}, period_date date not null, time_period string not null,
         active_users bigint not null, response_id bigint""",
         key=("app_id", "country", "os", "period_date", "time_period"),
-        month_column="period_date",
+        partition_date="period_date",
+        partition_unit="year",
     ),
     TableSpec(
         "fact",
@@ -76,7 +77,8 @@ _LOADED = (
         retention_d1 double, retention_d7 double, retention_d30 double, retention_d90 double,
         retention_m1 double, retention_m3 double, response_id bigint""",
         key=("app_id", "os", "cohort_date"),
-        month_column="cohort_date",
+        partition_date="cohort_date",
+        partition_unit="year",
     ),
     TableSpec(
         "fact",
@@ -100,7 +102,8 @@ _LOADED = (
         f"""{_LISTING}, chart_date date not null, chart_type string not null,
         category_id string not null, chart_rank int, response_id bigint""",
         key=("app_id", "country", "os", "chart_date", "chart_type", "category_id"),
-        month_column="chart_date",
+        partition_date="chart_date",
+        partition_unit="year",
     ),
     TableSpec(
         "fact",
@@ -109,7 +112,8 @@ _LOADED = (
         chart_type string, chart_rank int, app_name string, publisher_name string,
         response_id bigint""",
         key=("country", "chart_date", "app_id"),
-        month_column="chart_date",
+        partition_date="chart_date",
+        partition_unit="year",
     ),
     TableSpec(
         "fact",
@@ -117,7 +121,8 @@ _LOADED = (
         f"""{_LISTING}, period_date date not null, rating_avg double, ratings_count bigint,
         response_id bigint""",
         key=("app_id", "country", "os", "period_date"),
-        month_column="period_date",
+        partition_date="period_date",
+        partition_unit="year",
     ),
     TableSpec(
         "fact",
@@ -125,7 +130,8 @@ _LOADED = (
         f"""{_LISTING}, period_date date not null, network string not null, ad_count int,
         impression_share double, response_id bigint""",
         key=("app_id", "country", "os", "period_date", "network"),
-        month_column="period_date",
+        partition_date="period_date",
+        partition_unit="year",
     ),
 )
 
@@ -284,7 +290,7 @@ _MARKET = (
         num_advertisers bigint, arpdau double, ltv_30 double, ltv_90 double,
         d1_retention double, d30_retention double, opportunity string""",
         key=("category", "country", "os", "report_month"),
-        month_column="report_month",
+        partition_date="report_month",
     ),
     TableSpec(
         "analytics",
@@ -314,7 +320,7 @@ _STREAMED = (
         f"""{_LISTING}, month date not null, category string not null, downloads bigint,
         revenue_cents bigint, load_id bigint not null""",
         key=("app_id", "country", "os", "month"),
-        month_column="month",
+        partition_date="month",
     ),
     TableSpec(
         "analytics",

@@ -2,7 +2,8 @@
 
 import atexit
 import tempfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from threading import Lock
 from uuid import uuid4
 
@@ -32,10 +33,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The result has no lineage and outlives any executor. Later plans also learn its real size
     and read only the columns they need, which a cached or checkpointed frame does not offer.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but frees the space after the block, as a long stream must."""
+    path = scratch_path(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, path)
+    finally:
+        _remove_own_folder(*Location(rows.sparkSession, path).hadoop())
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

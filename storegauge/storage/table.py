@@ -3,19 +3,19 @@
 Overwriting Parquet in place deletes the old rows before the new ones are safe. So each write goes
 to a new folder, and a small note in ``_versions`` then names the folders that make up the table.
 Until that note exists readers see the previous contents, and frames read earlier stay valid.
-Large tables have a folder per month, and a change rewrites only the months that it touches.
+Large tables have a folder per month or year, and a change rewrites only the parts it touches.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storegauge.functions.keys import join_null_safe
 from storegauge.storage.location import Journal, Location
-from storegauge.storage.scratch import materialize
+from storegauge.storage.scratch import materialized
 
 PART = "part"
 WHOLE_TABLE = "all"
@@ -29,15 +29,16 @@ class KeyViolation(ValueError):
 class TableSpec:
     """A table's declaration.
 
-    ``columns`` is Spark DDL, with ``not null`` on required columns. ``month_column`` names the
-    required date, part of the key, by whose month the table is partitioned.
+    ``columns`` is Spark DDL, with ``not null`` on required columns. ``partition_date`` names a
+    required date of the key, by whose ``month`` or ``year`` the table is split into parts.
     """
 
     layer: str
     name: str
     columns: str
     key: tuple[str, ...]
-    month_column: str | None = None
+    partition_date: str | None = None
+    partition_unit: Literal["month", "year"] = "month"
 
     @property
     def types(self) -> dict[str, str]:
@@ -57,7 +58,7 @@ class Table:
     """One table of the store. It takes one writer at a time and any number of readers.
 
     Incoming rows are matched to the declaration by name: undeclared columns are dropped and
-    missing ones are null. Months are spelled ``YYYY-MM``.
+    missing ones are null. Parts are named ``YYYY-MM``, ``YYYY`` or ``all``.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str, spec: TableSpec):
@@ -69,9 +70,9 @@ class Table:
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
-    def read(self, months: Collection[str] | None = None, stamped: bool = False) -> DataFrame:
-        """The rows as they are now, of all months or some, optionally with their write time."""
-        rows = self._rows(self._versions.latest(), months)
+    def read(self, parts: Collection[str] | None = None, stamped: bool = False) -> DataFrame:
+        """The rows as they are now, of all parts or some, optionally with their write time."""
+        rows = self._rows(self._versions.latest(), parts)
         return rows if stamped else rows.drop(self.spec.stamp)
 
     def create_or_migrate(self) -> list[str]:
@@ -81,8 +82,7 @@ class Table:
         """
         version = self._versions.latest()
         added = [name for name in self.spec.types if name not in self._stored_types(version)]
-        if added:
-            self._publish(version, _folders(version))
+        self._publish(version, _folders(version))
         return added
 
     def clear(self) -> None:
@@ -94,54 +94,54 @@ class Table:
         version = self._versions.latest()
         self._publish(version, self._write(self._aligned(rows), verify))
 
-    def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Replace the given months, even where ``rows`` has none, and leave all others."""
+    def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
+        """Replace the given parts, even where ``rows`` has none, and leave all others."""
         version = self._versions.latest()
-        written = self._write(self._aligned(rows).where(self._part().isin(*months)), verify=True)
-        self._publish(version, _folders(version, without=months) | written)
+        written = self._write(self._aligned(rows).where(self._part().isin(*parts)), verify=True)
+        self._publish(version, _folders(version, without=parts) | written)
 
     def replace_slices(self, rows: DataFrame, slice_key: Sequence[str]) -> list[str]:
-        """Replace each slice that ``rows`` has, whole. Returns the months changed."""
-        version = self._versions.latest()
-        incoming, months = self._stage(rows)
-        slices = incoming.select(*slice_key).distinct()
-        kept = self._join(self._rows(version, months), slices, slice_key, "left_anti")
-        return self._rewrite(version, months, kept.unionByName(incoming))
+        """Replace each slice that ``rows`` has, whole. Returns the parts changed.
+
+        A slice must lie within one part.
+        """
+
+        def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            slices = incoming.select(*slice_key).distinct().alias("incoming")
+            return stored.join(slices, self._same(slice_key), "left_anti").unionByName(incoming)
+
+        return self._merge(rows, merge)
 
     def upsert(self, rows: DataFrame, newest_by: str | None = None) -> list[str]:
-        """Replace whole rows with the same key and add the rest. Returns the months changed.
+        """Replace whole rows with the same key and add the rest. Returns the parts changed.
 
         With ``newest_by``, a stored row stays if its value there is greater than the incoming
         one, which makes the outcome independent of the order and repetition of deliveries.
         """
-        version = self._versions.latest()
-        if not _folders(version):
-            written = self._write(self._aligned(rows), verify=True)
-            self._publish(version, written)
-            return sorted(written)
-        key = self.spec.key
-        incoming, months = self._stage(rows)
-        stored = self._rows(version, months)
-        if newest_by:
-            known = stored.select(*key, F.col(newest_by).alias("_stored")).dropna(subset="_stored")
-            incoming = (
-                self._join(incoming, known, key, "left")
-                .where(F.isnull("_stored") | (F.col(newest_by) >= F.col("_stored")))
-                .drop("_stored")
+
+        def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            same_key = self._same(self.spec.key)
+            if not newest_by:
+                return stored.join(incoming, same_key, "left_anti").unionByName(incoming)
+            is_late = F.expr(f"(stored.`{newest_by}` > incoming.`{newest_by}`) IS TRUE")
+            # Deliveries mostly come in order, and then no stored row passes this filter.
+            rivals = stored.where(F.col(newest_by) > incoming.agg(F.min(newest_by)).scalar())
+            return stored.join(incoming, same_key & ~is_late, "left_anti").unionByName(
+                incoming.join(rivals, same_key & is_late, "left_anti")
             )
-        kept = self._join(stored, incoming.select(*key), key, "left_anti")
-        return self._rewrite(version, months, kept.unionByName(incoming))
+
+        return self._merge(rows, merge)
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Append the rows whose key is not stored yet, and return them. Nothing is rewritten."""
         version = self._versions.latest()
-        key = self.spec.key
-        incoming, months = self._stage(rows)
-        unseen = self._join(incoming, self._rows(version, months).select(*key), key, "left_anti")
-        written = self._write(unseen, verify=False)
-        stored = _folders(version)
-        grown = {part: stored.get(part, []) + folders for part, folders in written.items()}
-        self._publish(version, stored | grown)
+        with materialized(self._aligned(rows), self.spec.name) as incoming:
+            stored = self._rows(version, self._verify(incoming)).alias("stored")
+            unseen = incoming.alias("incoming").join(stored, self._same(self.spec.key), "left_anti")
+            written = self._write(unseen, verify=False)
+        before = _folders(version)
+        grown = {part: before.get(part, []) + folders for part, folders in written.items()}
+        self._publish(version, before | grown)
         return self._scan(written).drop(self.spec.stamp)
 
     def superseded_folders(self) -> list[str]:
@@ -163,23 +163,39 @@ class Table:
         return rows.selectExpr(*columns, f"current_timestamp() AS {self.spec.stamp}")
 
     def _part(self) -> Column:
-        month = self.spec.month_column
-        return F.expr(f"left(string(`{month}`), 7)") if month else F.lit(WHOLE_TABLE)
-
-    def _join(self, left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-        if set(key) <= set(self.spec.required):
-            return left.join(right, list(key), how)
-        return join_null_safe(left, right, key, how)
-
-    def _stage(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Compute incoming rows once, verify them and find the months that they touch."""
-        incoming = materialize(self._aligned(rows), f"incoming-{self.spec.name}")
-        return incoming, self._verify(incoming)
+        if not self.spec.partition_date:
+            return F.lit(WHOLE_TABLE)
+        spelling = {"month": "yyyy-MM", "year": "yyyy"}[self.spec.partition_unit]
+        return F.expr(f"left(string(`{self.spec.partition_date}`), {len(spelling)})")
+
+    def _same(self, key: Sequence[str]) -> Column:
+        """A ``stored`` and an ``incoming`` row agree on the key, in which null equals null."""
+        equals = {name: "=" if name in self.spec.required else "<=>" for name in key}
+        return F.expr(" AND ".join(f"stored.`{c}` {op} incoming.`{c}`" for c, op in equals.items()))
+
+    def _merge(
+        self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> list[str]:
+        """Rewrite the parts that ``rows`` touch as ``merge`` of their stored and incoming rows.
+
+        The incoming rows are written first. That computes them once, and tells Spark whether
+        they are few enough to broadcast past the stored ones.
+        """
+        version = self._versions.latest()
+        if not _folders(version):
+            written = self._write(self._aligned(rows), verify=True)
+        else:
+            with materialized(self._aligned(rows), self.spec.name) as incoming:
+                stored = self._rows(version, self._verify(incoming))
+                merged = merge(stored.alias("stored"), incoming.alias("incoming"))
+                written = self._write(merged, verify=False)
+        self._publish(version, _folders(version) | written)
+        return sorted(written)
 
     def _verify(self, rows: DataFrame) -> list[str]:
-        """Raise unless keys are unique and required columns filled. Returns the rows' months."""
+        """Raise unless keys are unique and required columns filled. Returns the rows' parts."""
         is_incomplete = " OR ".join(["false", *(f"`{c}` IS NULL" for c in self.spec.required)])
-        repeated, incomplete, months = (
+        repeated, incomplete, parts = (
             rows.groupBy(*self.spec.key)
             .agg(F.count("*").alias("_rows"), F.expr(f"count_if({is_incomplete}) AS _incomplete"))
             .agg(F.expr("count_if(_rows > 1)"), F.sum("_incomplete"), F.collect_set(self._part()))
@@ -190,20 +206,14 @@ class Table:
                 f"{self.spec.name}: {repeated} keys {self.spec.key} repeat and "
                 f"{incomplete} rows lack one of {self.spec.required}"
             )
-        return sorted(months)
-
-    def _rewrite(self, version: dict | None, months: list[str], rows: DataFrame) -> list[str]:
-        if months:
-            written = self._write(rows, verify=False)
-            self._publish(version, _folders(version, without=months) | written)
-        return months
+        return sorted(parts)
 
     def _write(self, rows: DataFrame, verify: bool) -> dict[str, list[str]]:
-        """Write rows to a new folder that no reader knows yet. Returns its folders by month."""
+        """Write rows to a new folder that no reader knows yet. Returns its folders by part."""
         write = uuid4().hex
         rows = rows.withColumn(PART, self._part())
-        if self.spec.month_column:
-            # Gathers each month into few files, yet splits a month too large for one task.
+        if self.spec.partition_date:
+            # Gathers each part into few files, yet splits a part too large for one task.
             rows = rows.hint("rebalance", PART)
         rows.write.partitionBy(PART).parquet((self.folder / write).path)
         written = {
@@ -216,8 +226,9 @@ class Table:
         return written
 
     def _publish(self, previous: dict | None, folders: dict[str, list[str]]) -> None:
-        columns = self._stored_types(previous) | self.spec.types
-        self._versions.add({"columns": columns, "folders": folders}, after=previous)
+        version = {"columns": self._stored_types(previous) | self.spec.types, "folders": folders}
+        if previous is None or previous | version != previous:
+            self._versions.add(version, after=previous)
 
     def _stored_types(self, version: dict | None) -> dict[str, str]:
         stored = version["columns"] if version else {}
@@ -226,9 +237,9 @@ class Table:
             raise TypeError(f"{self.spec.name}: columns can be added but not retyped: {changed}")
         return stored
 
-    def _rows(self, version: dict | None, months: Collection[str] | None) -> DataFrame:
+    def _rows(self, version: dict | None, parts: Collection[str] | None) -> DataFrame:
         folders = _folders(version)
-        return self._scan({p: folders[p] for p in folders if months is None or p in months})
+        return self._scan({p: folders[p] for p in folders if parts is None or p in parts})
 
     def _scan(self, folders: dict[str, list[str]]) -> DataFrame:
         paths = [f"{self.folder.path}/{name}" for names in folders.values() for name in names]

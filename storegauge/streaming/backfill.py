@@ -2,9 +2,11 @@
 
 import logging
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storegauge.concurrency import side_by_side
 from storegauge.operators.coverage import BACKFILL_ENDPOINTS
@@ -12,7 +14,7 @@ from storegauge.plans.analytics import run_core_analytics
 from storegauge.plans.workspace import Workspace
 from storegauge.sources import payloads
 from storegauge.sources.responses import log_rejected
-from storegauge.storage.location import Journal, Location
+from storegauge.storage.location import Journal
 from storegauge.streaming.landing import Landing, drain, progress_folder
 
 log = logging.getLogger(__name__)
@@ -22,59 +24,61 @@ class BackfillIncomplete(RuntimeError):
     """The models were asked to run before the backfill had handled every landed response."""
 
 
-class Backfill:
-    """Streams landed active-user and retention responses into their tables."""
-
-    def __init__(self, workspace: Workspace, landing: Landing):
-        self.workspace = workspace
-        self.landing = landing
-        self._progress = progress_folder(workspace, "backfill")
-        self._marks = Journal(self._progress / "marks")
-
-    def run(self, reset: bool = False) -> None:
-        """Handle the responses not handled yet, then leave the completion mark.
-
-        ``reset`` forgets the progress and reads every landed response again. The tables keep
-        their rows meanwhile, since upserting a response twice changes nothing.
-        """
-        last = self._marks.latest()
-        attempt = uuid4().hex if reset or last is None else last["attempt"]
-        state = {"attempt": attempt, "landed_files": self._landed_files()}
-        started = self._marks.add(state | {"complete": False}, after=last)
-        self.workspace.adopt("app_retention")
-        self.workspace.table("active_users").create_or_migrate()
-        responses = self.landing.stream(self.workspace.spark, "api_responses")
-        wanted = responses.where(responses["endpoint"].isin(*BACKFILL_ENDPOINTS))
-        drain(wanted, self._progress / attempt, self._load_batch)
-        self._marks.add(state | {"complete": True}, after=started)
-        log.info("Backfill complete after %d landed files", state["landed_files"])
-
-    def is_complete(self) -> bool:
-        """Whether the latest run finished, and nothing has landed since it began."""
-        mark = self._marks.latest()
-        return bool(mark and mark["complete"] and mark["landed_files"] == self._landed_files())
-
-    def _landed_files(self) -> int:
-        names = Location(self.workspace.spark, self.landing.folder).names()
-        return sum(not name.startswith(("_", ".")) for name in names)
-
-    def _load_batch(self, responses: DataFrame, batch_no: int) -> None:
-        def upsert(name: str, rows: DataFrame) -> int:
-            table = self.workspace.table(name)
-            table.upsert(rows, newest_by="response_id")
-            return table.read().count()
-
-        usage, retention, _ = side_by_side(
-            self.workspace.spark,
-            lambda: upsert("active_users", payloads.active_users(responses)),
-            lambda: upsert("app_retention", payloads.app_retention(responses)),
-            lambda: log_rejected(responses, *BACKFILL_ENDPOINTS),
-        )
-        log.info("After batch %d: %d usage rows, %d retention rows", batch_no, usage, retention)
-
-
-def run_analytics_after(backfill: Backfill, report_month: date) -> DataFrame:
-    """Run the core models on the backfilled tables; refuses while the backfill is unfinished."""
-    if not backfill.is_complete():
+def run_backfill(workspace: Workspace, landing: Landing, reset: bool = False) -> None:
+    """Upsert newly landed active-user and retention responses, then leave a completion mark.
+
+    ``reset`` forgets the progress and reads every landed response again. The tables keep their
+    rows meanwhile, since upserting a response twice changes nothing.
+    """
+    marks = _marks(workspace)
+    last = marks.latest()
+    attempt = uuid4().hex if reset or last is None else last["attempt"]
+    state = {"attempt": attempt, "landed_files": landing.count_files(workspace.spark)}
+    started = marks.add(state | {"complete": False}, after=last)
+
+    workspace.adopt("app_retention")
+    workspace.table("active_users").create_or_migrate()
+    responses = landing.stream(workspace.spark, "api_responses")
+    drain(
+        responses.where(F.col("endpoint").isin(*BACKFILL_ENDPOINTS)),
+        progress_folder(workspace, "backfill") / attempt,
+        partial(_load_batch, workspace),
+    )
+    marks.add(state | {"complete": True}, after=started)
+    log.info("Backfill complete after %d landed files", state["landed_files"])
+
+
+def is_backfill_complete(workspace: Workspace, landing: Landing) -> bool:
+    """Whether the latest run finished, and nothing has landed since it began."""
+    mark = _marks(workspace).latest()
+    if mark is None:
+        return False
+    return mark["complete"] and mark["landed_files"] == landing.count_files(workspace.spark)
+
+
+def run_analytics_after_backfill(
+    workspace: Workspace, landing: Landing, report_month: date
+) -> DataFrame:
+    """Run the core models on the backfilled tables, but refuse while the backfill is unfinished."""
+    if not is_backfill_complete(workspace, landing):
         raise BackfillIncomplete("Run the backfill to its end before the models")
-    return run_core_analytics(backfill.workspace, report_month)
+    return run_core_analytics(workspace, report_month)
+
+
+def _marks(workspace: Workspace) -> Journal:
+    return Journal(progress_folder(workspace, "backfill") / "marks")
+
+
+def _load_batch(workspace: Workspace, responses: DataFrame, batch_no: int) -> None:
+    def upsert(name: str, rows: DataFrame) -> int:
+        table = workspace.table(name)
+        table.upsert(rows, newest_by="response_id")
+        return table.read().count()
+
+    usage, retention, _ = side_by_side(
+        workspace.spark,
+        lambda: upsert("active_users", payloads.active_users(responses)),
+        lambda: upsert("app_retention", payloads.app_retention(responses)),
+        lambda: log_rejected(responses, *BACKFILL_ENDPOINTS),
+    )
+    log.info("After batch %d: %d usage rows, %d retention rows", batch_no, usage, retention)

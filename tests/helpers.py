@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -104,6 +105,16 @@ def sample_rules(spark: SparkSession) -> Rules:
     return Rules(given(spark, "rule_sets", *SAMPLE_RULES))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, with floats cut to nine significant digits."""
     found = (rows.select(*columns) if columns else rows).collect()
