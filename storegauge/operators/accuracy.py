@@ -1,9 +1,13 @@
 """How close the vendor's estimates come to the publisher's real store revenue."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import stack
 from storegauge.functions.measures import accuracy_tier, percent_error
+from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.functions.text import lookup_key
 from storegauge.operators.actuals import GAME_KEY, GAME_MONTH
 from storegauge.operators.listings import APP_MARKET_MONTH
@@ -47,6 +51,28 @@ def rate_observations(actuals: DataFrame, market_estimates: DataFrame) -> DataFr
     )
 
 
+def method_accuracy(errors: Mapping[str, DataFrame]) -> DataFrame:
+    """Per estimation method and market: how biased and how far off it typically is.
+
+    Each method gives rows of ``market``, ``variance_pct`` and ``accuracy_tier``.
+    """
+    group = ["method", "market"]
+    graded = stack(
+        rows.select(F.lit(method).alias("method"), "market", "variance_pct", "accuracy_tier")
+        for method, rows in errors.items()
+    ).dropna(subset="variance_pct")
+    shares = graded.groupBy(*group).agg(
+        F.expr("count_if(accuracy_tier = 'Accurate') / count(*) * 100 AS accurate_pct"),
+        F.expr("count_if(accuracy_tier = 'Unreliable') / count(*) * 100 AS unreliable_pct"),
+    )
+    medians = exact_quantiles(
+        graded.withColumn("error_pct", F.abs("variance_pct")),
+        group,
+        {"median_bias_pct": Quantile("variance_pct"), "median_error_pct": Quantile("error_pct")},
+    )
+    return medians.join(shares, group)
+
+
 def _with_estimate(actuals: DataFrame, market_estimates: DataFrame) -> DataFrame:
     earning = market_estimates.select(*APP_MARKET_MONTH, "estimate_usd")
     return actuals.join(earning.dropna(subset="estimate_usd"), APP_MARKET_MONTH)

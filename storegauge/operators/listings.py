@@ -9,6 +9,7 @@ from storegauge.operators.rules import Rules
 
 LISTING_KEY = ["app_id", "country", "os"]
 APP_MARKET_MONTH = ["unified_app_id", "market", "month"]
+TAXONOMY_LEVELS = ("class", "genre", "subgenre")
 
 # What the vendor writes where an app has no category.
 NO_CATEGORY = ("", "NaN", "0")
@@ -39,6 +40,18 @@ def sub_genres(catalog: DataFrame) -> DataFrame:
     return catalog.where("trim(sub_genre) != ''").select("unified_app_id", "sub_genre")
 
 
+def taxonomy_shifts(changes: DataFrame) -> DataFrame:
+    """How many apps the vendor moved from one class, genre or sub-genre to another."""
+    levels = ", ".join(f"'{level}', {level}_from, {level}_to" for level in TAXONOMY_LEVELS)
+    moves = f"stack({len(TAXONOMY_LEVELS)}, {levels}) AS (level, moved_from, moved_to)"
+    return (
+        changes.selectExpr("unified_id", moves)
+        .where("moved_from != moved_to")
+        .groupBy("level", "moved_from", "moved_to")
+        .agg(F.count_distinct("unified_id").alias("apps"))
+    )
+
+
 def unified_listings(listings: DataFrame) -> DataFrame:
     """The key and ``unified_app_id`` of every listing that has a unified id."""
     return listings.where(is_filled("unified_app_id")).select(*LISTING_KEY, "unified_app_id")

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storegauge.functions.frames import join_salted
+from storegauge.functions.measures import percent_of
 from storegauge.functions.ranking import top_rows
 from storegauge.functions.substrings import join_on_substring
+from storegauge.functions.text import is_filled
+from storegauge.operators.actuals import GAME_KEY
 from storegauge.operators.listings import own_listings
 
 # Words too common in game titles to show that two names belong together.
@@ -27,6 +30,24 @@ def mapping_template(games: DataFrame) -> DataFrame:
     return unmapped_products(games).withColumn("unified_app_id", F.lit(""))
 
 
+def mapping_coverage(games: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Per market: how many games are mapped, and how much of the gross revenue they hold."""
+    earned = actuals.groupBy(*GAME_KEY).agg(F.sum("gross_usd").alias("earned_usd"))
+    is_mapped = F.coalesce(is_filled("unified_app_id"), F.lit(False))
+    mapped_usd = F.zeroifnull(F.sum(F.when(is_mapped, F.col("earned_usd"))))
+    return (
+        games.join(earned, GAME_KEY, "left")
+        .groupBy("market")
+        .agg(
+            F.count("*").alias("games"),
+            F.count_if(is_mapped).alias("mapped_games"),
+            F.count_if(~is_mapped & F.isnotnull("earned_usd")).alias("unmapped_earning_games"),
+            F.zeroifnull(F.sum("earned_usd")).alias("gross_usd"),
+            percent_of(mapped_usd, F.sum("earned_usd")).alias("mapped_gross_pct"),
+        )
+    )
+
+
 def mapping_candidates(games: DataFrame, listings: DataFrame, count: int = 5) -> DataFrame:
     """For each unmapped product, the first apps by name whose name contains one of its tokens.
 

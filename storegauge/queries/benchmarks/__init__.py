@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storegauge.operators import calibration, iap_rates
+from storegauge.operators import accuracy, calibration, iap_rates
 from storegauge.operators.actuals import GAME_SETTINGS
 from storegauge.plans.analytics import COMPOSITE_STEPS
 from storegauge.queries.context import models_of
@@ -70,3 +70,16 @@ def rank_implied_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def composite_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated, download-based and rank-based signals blended into one estimate with a band."""
     return models_of(spark, data_dir, *COMPOSITE_STEPS).composite_benchmark
+
+
+def method_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor's, the download-based and the composite estimate compared in each market."""
+    models = models_of(spark, data_dir, *COMPOSITE_STEPS, "rpd_benchmark", "composite_benchmark")
+    from_downloads = ("market", "rpd_variance_pct AS variance_pct", "accuracy_tier")
+    return accuracy.method_accuracy(
+        {
+            "vendor": models.benchmark_accuracy,
+            "downloads": models.rpd_benchmark.selectExpr(*from_downloads),
+            "composite": models.composite_benchmark,
+        }
+    )

@@ -19,6 +19,12 @@ def mapping_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each market's games, and how much of its revenue, the benchmark can see."""
+    models = models_of(spark, data_dir)
+    return mapping.mapping_coverage(models.source("company_games"), models.calendar_revenue)
+
+
 def mapping_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the unmapped products as a CSV template, and return its rows."""
     workspace = Workspace.temporary(spark, data_dir)

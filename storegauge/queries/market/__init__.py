@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storegauge.operators import concentration, share
+from storegauge.operators import advertising, concentration, listings, share
 from storegauge.plans.analytics import SCORECARD_STEPS
 from storegauge.queries.context import models_of
+from storegauge.sources.company_exports import taxonomy_changes
+from storegauge.sources.inputs import read_input
 
 GENRE_SCORECARD_STEPS = (
     "monthly_estimates",
@@ -40,6 +42,19 @@ def top_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.top_publishers(models.monthly_estimates, models.source("app_listings"))
 
 
+def advertising_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much faster advertisers grow than the rest of their category in the next month."""
+    models = models_of(spark, data_dir)
+    return advertising.advertising_lift(
+        models.monthly_estimates, models.app_category, models.source("ad_activity")
+    )
+
+
+def taxonomy_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor's reclassifications, which move revenue between categories without any sale."""
+    return listings.taxonomy_shifts(taxonomy_changes(read_input(spark, data_dir, "landed_files")))
+
+
 def market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each own game's monthly share of its category and of the store, with rank and trend."""
     return models_of(spark, data_dir).market_share

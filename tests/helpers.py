@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from storegauge.operators.rules import Rules
+from storegauge.plans.workspace import Workspace
 from storegauge.sources.inputs import INPUT_SCHEMAS
 
 NOON = datetime(2026, 4, 1, 12, tzinfo=UTC)
@@ -73,6 +74,11 @@ def input_folder(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def workspace_with(spark: SparkSession, folder: Path, **tables: Iterable[dict]) -> Workspace:
+    """A workspace with these input rows and a store that does not exist yet."""
+    return Workspace(spark, input_folder(folder / "input", **tables), str(folder / "store"))
+
+
 def delivered(kind: str, text: str, **columns) -> dict:
     """A ``landed_files`` row, encoded as files of its kind are."""
     encoding = "utf-16" if kind in ("performance", "changelog") else "utf-8"
