@@ -26,7 +26,7 @@ def advertising_lift(monthly: DataFrame, categories: DataFrame, ads: DataFrame)
     return (
         monthly.where("revenue_cents > 0")
         .join(categories.select("app_id", "category"), "app_id")
-        .groupBy("category", *app, "month")
+        .groupBy("category", *app, F.trunc("month", "month").alias("month"))
         .agg(F.sum("revenue_cents").alias("cents"))
         .withColumn("next_cents", next_cents)
         .join(advertisers.select("country", "month").distinct(), ["country", "month"])

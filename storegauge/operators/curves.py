@@ -49,6 +49,7 @@ def rank_revenue_curve(monthly: DataFrame, charts: DataFrame) -> DataFrame:
     varies = "min(best_rank) < max(best_rank) AND min(revenue_cents) < max(revenue_cents)"
     return (
         monthly.where("revenue_cents > 0")
+        .withColumn("month", F.trunc("month", "month"))
         .join(best_ranks, [*LISTING_KEY, "month"])
         .groupBy("country", "os")
         .agg(

@@ -41,7 +41,7 @@ class Shown:
         value = f"{column} * 100" if self.as_percent else column
         if self.decimals is None:
             return value
-        # A decimal rounds half up and is never printed with an exponent.
+        # A decimal is rounded half up and never printed with an exponent.
         return f"try_cast({value} AS decimal(38, {self.decimals}))"
 
 

@@ -1,7 +1,8 @@
 -- uses: monthly_estimates, app_category, load_ad_activity
 WITH earned AS (
-    SELECT category, app_id, country, month, sum(revenue_cents) AS cents
-    FROM monthly_estimates JOIN app_category USING (app_id)
+    SELECT category, app_id, country, date_trunc('month', m.month)::DATE AS month,
+           sum(revenue_cents) AS cents
+    FROM monthly_estimates m JOIN app_category USING (app_id)
     WHERE revenue_cents > 0
     GROUP BY ALL
 ), ads AS (

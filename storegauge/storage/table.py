@@ -89,10 +89,15 @@ class Table:
         """Make the table empty."""
         self._publish(self._versions.latest(), {})
 
-    def replace(self, rows: DataFrame, verify: bool = True) -> None:
-        """Replace all rows. Rows just grouped by the key need not be verified again."""
+    def replace(self, rows: DataFrame, verify: bool = True) -> list[str]:
+        """Replace all rows. Returns the parts written, so none if there were no rows.
+
+        Rows that were just grouped by the key need not be verified again.
+        """
         version = self._versions.latest()
-        self._publish(version, self._write(self._aligned(rows), verify))
+        written = self._write(self._aligned(rows), verify)
+        self._publish(version, written)
+        return sorted(written)
 
     def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
         """Replace the given parts, even where ``rows`` has none, and leave all others."""
