@@ -8,7 +8,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from storegauge.plans import analytics, fetched, imports, maintenance, rebuild, registry, report_pack
+from storegauge.plans import (
+    ad_hoc,
+    analytics,
+    fetched,
+    imports,
+    maintenance,
+    rebuild,
+    registry,
+    report_pack,
+)
+from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
 from storegauge.session import build_session
 from storegauge.streaming import backfill, category_totals, chart_careers, sales
@@ -37,7 +47,6 @@ JOBS: dict[str, tuple[Callable[..., Any], tuple[str, ...]]] = {
     "load-ratings": (fetched.load_app_ratings, ()),
     "load-ads": (fetched.load_ad_activity, ()),
     "mapping-template": (registry.export_mapping_template, ("output_dir",)),
-    "mapping-candidates": (registry.export_mapping_candidates, ("output_dir",)),
     "apply-mapping": (registry.apply_mapping, ()),
     "clear-denied": (registry.clear_denied_mappings, ()),
     "apply-settings": (registry.apply_game_settings, ()),
@@ -49,6 +58,8 @@ JOBS: dict[str, tuple[Callable[..., Any], tuple[str, ...]]] = {
     "opportunity": (analytics.run_opportunity_models, ()),
     "mean-forecast": (analytics.run_mean_forecast, ("months_ahead",)),
     "report": (report_pack.write_stored_report, ("output_dir",)),
+    "export": (ad_hoc.export_model, ("model", "output_dir")),
+    "sql": (ad_hoc.run_sql, ("statement",)),
     "rebuild": (rebuild.full_rebuild, ("today", "report_month", "stages")),
     "follow-sales": (sales.upsert_landed_sales, ("landing",)),
     "follow-estimates": (category_totals.track_category_revenue, ("landing",)),
@@ -67,6 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
         "output_dir": {"required": True, "help": "where to create the time-stamped folder"},
         "landing": {"type": Landing, "required": True, "help": "folder of landing Parquet files"},
         "stages": {"nargs": "+", "choices": rebuild.STAGES, "default": rebuild.STAGES},
+        "model": {"required": True, "choices": Models.names()},
+        "statement": {"required": True},
         "dry_run": {"action": "store_true", "help": "show the result and write nothing"},
         "reset": {"action": "store_true", "help": "forget the progress and start over"},
     }
@@ -91,7 +104,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     workspace = Workspace(build_session(), chosen.input, chosen.store)
     result = job(workspace, **{option: getattr(chosen, option) for option in wanted})
     if isinstance(result, DataFrame):
-        result.orderBy(*result.columns[:2]).show(SHOWN_ROWS, truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
     elif isinstance(result, list):
         print(*result, sep="\n")
 

@@ -2,18 +2,22 @@
 
 Spark's ``median`` and ``percentile`` hold all of a group's values in one task's memory. Here
 equal values are counted first, a histogram over narrow value bands shows which bands hold the
-wanted positions, and only those bands are sorted.
+wanted positions, and only those bands are ranked.
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import join_null_safe
 from storegauge.functions.ranking import value_band
 
+# One column's values in one group, and one band of them.
+_SERIES = "_group, _measure"
+_BAND = ["_group", "_measure", "_band"]
+
 
 class Quantile(NamedTuple):
     """One quantile of one column; the median by default.
@@ -27,11 +31,22 @@ class Quantile(NamedTuple):
     interpolate: bool = True
 
     @property
-    def position(self) -> str:
-        """SQL for its 1-based position among ``_total`` sorted values, in exact decimals."""
+    def share(self) -> str:
+        """SQL for the part of the result that comes from one run of the ``_total`` sorted values.
+
+        The run holds the positions after ``_below`` up to ``_through``, counted from 1. They are
+        compared as integers, so no rounding error can pick a neighbour.
+        """
+        over, under = Fraction(str(self.fraction)).as_integer_ratio()
         if self.interpolate:
-            return f"((_total - 1) * {self.fraction}BD + 1)"
-        return f"greatest(ceil(_total * {self.fraction}BD), 1)"
+            position = f"(_total - 1) * {over} div {under} + 1"
+            step = f"(_total - 1) * {over} % {under} / {under}"
+        else:
+            position, step = f"greatest((_total * {over} + {under - 1}) div {under}, 1)", "0d"
+        return (
+            f"if({position} > _below AND {position} <= _through, 1 - {step}, 0)"
+            f" + if({position} >= _below AND {position} < _through, {step}, 0)"
+        )
 
 
 def quartiles(column: str, low: str, median: str, high: str) -> dict[str, Quantile]:
@@ -52,64 +67,51 @@ def exact_quantiles(
     Without ``group`` there is always exactly one row.
     """
     columns = list(dict.fromkeys(quantile.column for quantile in wanted.values()))
-    targets = {
-        name: (f"_measure = {columns.index(quantile.column)}", quantile.position)
+    shares = {
+        name: f"CASE _measure WHEN {columns.index(quantile.column)} THEN {quantile.share} END"
         for name, quantile in wanted.items()
     }
-    series = [*group, "_measure"]
     counts = _value_counts(rows, group, columns, weight)
-    holds_a_target = " OR ".join(
-        f"({measure} AND ceil({position}) > _below AND floor({position}) <= _through)"
-        for measure, position in targets.values()
+    bands = _histogram(counts).where(" OR ".join(f"{share} > 0" for share in shares.values()))
+    through = f"_below + sum(_weight) OVER (PARTITION BY {_SERIES}, _band ORDER BY _value)"
+    values = counts.join(bands, _BAND).withColumns(
+        {"_below": F.expr(f"{through} - _weight"), "_through": F.expr(through)}
     )
-    bands = _histogram(counts, series).where(holds_a_target)
-    in_band = Window.partitionBy(*series, "_band").orderBy("_value")
-    located = join_null_safe(counts, bands, [*series, "_band"]).withColumn(
-        "_reached", F.col("_below") + F.sum("_weight").over(in_band)
-    )
-    return located.groupBy(*group).agg(
+    return values.groupBy(*(F.expr(f"_group.`{name}` AS `{name}`") for name in group)).agg(
         F.expr("coalesce(max(_total) FILTER (WHERE _measure = 0), 0) AS sample_size"),
-        *(F.expr(f"{_value_at(*target)} AS `{name}`") for name, target in targets.items()),
+        *(F.expr(f"sum(_value * {share}) AS `{name}`") for name, share in shares.items()),
     )
 
 
 def _value_counts(
     rows: DataFrame, group: Sequence[str], columns: Sequence[str], weight: str | None
 ) -> DataFrame:
+    """The weight of each distinct value. The group is a struct, whose nulls match in a join."""
+    fields = ", ".join(f"`{name}`" for name in group)
     values = ", ".join(f"double(`{name}`)" for name in columns)
     return (
-        rows.select(
-            *group,
-            (F.col(weight) if weight else F.lit(1)).alias("_weight"),
-            F.expr(f"posexplode(array({values})) AS (_measure, _value)"),
+        rows.selectExpr(
+            f"struct({fields}) AS _group" if group else "0 AS _group",
+            f"`{weight}` AS _weight" if weight else "1 AS _weight",
+            f"posexplode(array({values})) AS (_measure, _value)",
         )
         .where("_value IS NOT NULL")
-        .groupBy(*group, "_measure", "_value")
+        .groupBy("_group", "_measure", "_value")
         .agg(F.sum("_weight").alias("_weight"))
         .withColumn("_band", value_band("_value", resolution=4096))
     )
 
 
-def _histogram(counts: DataFrame, series: Sequence[str]) -> DataFrame:
+def _histogram(counts: DataFrame) -> DataFrame:
     """Per band: the weight below it, the weight through it and the weight of its whole series."""
-    whole = Window.partitionBy(*series)
-    through = F.sum("_weight").over(whole.orderBy("_band"))
+    through = f"sum(_weight) OVER (PARTITION BY {_SERIES} ORDER BY _band)"
     return (
-        counts.groupBy(*series, "_band")
+        counts.groupBy(*_BAND)
         .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            *series,
-            "_band",
-            (through - F.col("_weight")).alias("_below"),
-            through.alias("_through"),
-            F.sum("_weight").over(whole).alias("_total"),
+        .selectExpr(
+            *_BAND,
+            f"{through} - _weight AS _below",
+            f"{through} AS _through",
+            f"sum(_weight) OVER (PARTITION BY {_SERIES}) AS _total",
         )
     )
-
-
-def _value_at(measure: str, position: str) -> str:
-    """SQL aggregate for the value at a fractional position, between its two neighbours."""
-    low = f"min(_value) FILTER (WHERE {measure} AND _reached >= floor({position}))"
-    high = f"min(_value) FILTER (WHERE {measure} AND _reached >= ceil({position}))"
-    step = f"max(double({position} % 1)) FILTER (WHERE {measure})"
-    return f"{low} + ({high} - {low}) * {step}"

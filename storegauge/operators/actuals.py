@@ -27,8 +27,10 @@ def calendar_revenue(launches: DataFrame, games: DataFrame, rules: Rules) -> Dat
     details = ["product_name", "genre", "unified_app_id"]
     rated = rules.with_configured_rate(games.select(*GAME_KEY, *details, *GAME_SETTINGS))
     iap_pct = F.coalesce("iap_pct_override", "configured_rate")
+    # Shuffled once while a launch is still one row; the aggregate and the join both reuse this.
+    by_game = launches.dropna(subset="ob_date").repartition(*GAME_KEY)
     return (
-        launch_cells(launches.dropna(subset="ob_date"))
+        launch_cells(by_game)
         .where("gross_usd > 0")
         .withColumn("month", F.add_months(F.trunc("ob_date", "month"), "period"))
         .groupBy(*GAME_MONTH)

@@ -46,15 +46,14 @@ def approx_tracked_apps(log: DataFrame, precision_bits: int = 14) -> DataFrame:
 
     The log is sketched once, with a standard error of 0.8%, and the totals merge the sketches.
     """
+    # A sketch's estimate depends on the order in which it was filled until it has been merged.
+    merged = F.hll_union(F.hll_union_agg("apps"), F.hll_union_agg("apps"))
     return (
         log.groupBy("country", F.year("period_date").alias("year"))
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("app_id", precision_bits).alias("apps"))
         .withColumn("period_year", F.format_string("%04d", "year"))
         .cube("country", "period_year")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("apps")).alias("approx_apps"),
-        )
+        .agg(F.sum("rows").alias("row_count"), F.hll_sketch_estimate(merged).alias("approx_apps"))
     )
 
 

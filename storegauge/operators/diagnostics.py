@@ -32,7 +32,9 @@ def game_drilldown(benchmark: DataFrame, listings: DataFrame) -> DataFrame:
     return join_null_safe(months, titles, ["product_name"])
 
 
-def high_variance_games(benchmark: DataFrame, limit_pct: float = BAD_MAPPING_ERROR_PCT) -> DataFrame:
+def high_variance_games(
+    benchmark: DataFrame, limit_pct: float = BAD_MAPPING_ERROR_PCT
+) -> DataFrame:
     """Games that are typically off by more than the limit. Never accurate suggests a bad match."""
     game = ["product_name", "market", "genre", "unified_app_id"]
     tallies = benchmark.groupBy(*game).agg(

@@ -33,7 +33,7 @@ def iap_sensitivity(
         _RATE_GROUP,
         {"implied_iap_pct": Quantile("implied_rate")} | {loss: Quantile(loss) for loss in trials},
     )
-    scored = [F.struct(F.col(loss).alias("loss"), F.lit(k).alias("k")) for loss, k in trials.items()]
+    scored = [F.expr(f"struct({loss} AS loss, {k}d AS k)") for loss, k in trials.items()]
     return medians.withColumn("best", F.array_min(F.array(*scored))).select(
         "genre_key",
         "market",

@@ -71,7 +71,7 @@ def own_listings(listings: DataFrame, games: DataFrame) -> DataFrame:
 def grossing_ranks(charts: DataFrame) -> DataFrame:
     """Ranked entries of top-grossing charts, whatever a store calls them, with their month."""
     grossing = charts.where("contains(chart_type, 'grossing') AND chart_rank IS NOT NULL")
-    return grossing.select(*LISTING_KEY, F.trunc("chart_date", "month").alias("month"), "chart_rank")
+    return grossing.selectExpr(*LISTING_KEY, "trunc(chart_date, 'month') AS month", "chart_rank")
 
 
 def best_grossing_rank(charts: DataFrame, listings: DataFrame, rules: Rules) -> DataFrame:

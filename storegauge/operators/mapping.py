@@ -116,7 +116,9 @@ def mapping_name_mismatches(
         join_salted(titles, charting, ["unified_app_id"], salt_by="product_name")
         .where(~F.arrays_overlap("own_words", "chart_words"))
         .select("*", F.inline("markets"))
-        .select("product_name", "market", "unified_app_id", "app_id", "chart_name", F.inline("places"))
+        .select(
+            "product_name", "market", "unified_app_id", "app_id", "chart_name", F.inline("places")
+        )
     )
 
 

@@ -19,7 +19,9 @@ PERIOD_HORIZONS = {
 }
 
 
-def cohort_retention(retention: DataFrame, categories: DataFrame, estimates: DataFrame) -> DataFrame:
+def cohort_retention(
+    retention: DataFrame, categories: DataFrame, estimates: DataFrame
+) -> DataFrame:
     """The percent of users left after 0, 1 and 3 months, per segment and install month.
 
     The vendor gives retention without a country, so a cohort counts once in every country where

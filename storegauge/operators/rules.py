@@ -57,7 +57,7 @@ class Rules:
     def with_configured_rate(
         self, games: DataFrame, fallback: float = FALLBACK_IAP_RATE
     ) -> DataFrame:
-        """Add ``configured_rate``: of the genre in the market, else of the market, else fallback."""
+        """Add ``configured_rate``: the genre's, else the market's, else the fallback."""
         rates = self._lookup("rate", "market", "term AS _genre", "rate AS _rate")
         defaults = self._lookup("default_rate", "market", "rate AS _default")
         return (

@@ -75,6 +75,7 @@ def download_signals(
     medians = subgenre_rpd.selectExpr("sub_genre", "country AS rpd_country", "median_rpd")
     vendor, synth = positive("estimate_usd"), positive("synth_usd")
     gap = F.abs(vendor - synth) / F.greatest(vendor, synth)
+    confidence = F.when(gap < 0.2, "HIGH").when(gap < 0.5, "MEDIUM").otherwise("LOW")
     both = blend(("estimate_usd", vendor_uncertainty), ("synth_usd", synth_uncertainty))
     return (
         unified.where("downloads > 0")
@@ -97,7 +98,7 @@ def download_signals(
             "estimate_usd",
             "synth_usd",
             F.nvl2("synth_usd", both, "estimate_usd").alias("best_estimate_usd"),
-            F.when(gap < 0.2, "HIGH").when(gap < 0.5, "MEDIUM").otherwise("LOW").alias("confidence"),
+            confidence.alias("confidence"),
         )
     )
 

@@ -49,8 +49,16 @@ OPPORTUNITY_TABLES = {
     "game_scorecard": "forecast_mid_usd",
 }
 
-# Results that several models read on the way to the composite, and to the scorecards.
-COMPOSITE_STEPS = ("own_estimates", "benchmark_accuracy", "best_grossing_rank", "subgenre_rpd")
+# What is written on the way to the composite, and to the scorecards: results that several models
+# read, and small ones whose measured size spares a large table its shuffle.
+COMPOSITE_STEPS = (
+    "own_estimates",
+    "benchmark_accuracy",
+    "best_grossing_rank",
+    "subgenre_rpd",
+    "calibration_weighted",
+    "rank_implied_revenue",
+)
 SCORECARD_STEPS = (
     *COMPOSITE_STEPS,
     "monthly_estimates",

@@ -14,12 +14,15 @@ from storegauge.concurrency import side_by_side
 from storegauge.operators import (
     accuracy,
     actuals,
+    advertising,
     calibration,
     concentration,
+    curves,
     diagnostics,
     estimates,
     forecasts,
     iap_rates,
+    identity,
     listings,
     mapping,
     reports,
@@ -56,6 +59,10 @@ class Models:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @classmethod
+    def names(cls) -> list[str]:
+        return sorted(name for name, member in vars(cls).items() if isinstance(member, property))
+
     def keep(self, *names: str) -> Self:
         """Compute these models once into scratch space, because several others read them."""
         return self.store(keep=names)
@@ -130,6 +137,10 @@ class Models:
             self.source("chart_ranks"), self.source("app_listings"), self.rules
         )
 
+    @model
+    def app_identity_clusters(self):
+        return identity.identity_clusters(self.source("app_listings"))
+
     # The publisher's side
 
     @model
@@ -150,6 +161,14 @@ class Models:
     def own_market_estimates(self):
         return estimates.market_estimates(self.own_estimates, self.rules)
 
+    @model
+    def mapping_candidates(self):
+        return mapping.mapping_candidates(self.source("company_games"), self.source("app_listings"))
+
+    @model
+    def mapping_coverage(self):
+        return mapping.mapping_coverage(self.source("company_games"), self.calendar_revenue)
+
     @model
     def mapping_name_mismatches(self):
         return mapping.mapping_name_mismatches(
@@ -170,6 +189,14 @@ class Models:
     def iap_sensitivity(self):
         return iap_rates.iap_sensitivity(self.rate_observations)
 
+    @model
+    def refitted_rates(self):
+        return iap_rates.refit_rates_until_stable(self.rate_observations)
+
+    @model
+    def game_drilldown(self):
+        return diagnostics.game_drilldown(self.benchmark_accuracy, self.source("app_listings"))
+
     @model
     def high_variance_games(self):
         return diagnostics.high_variance_games(self.benchmark_accuracy)
@@ -180,6 +207,10 @@ class Models:
             self.benchmark_accuracy, self.source("company_games")
         )
 
+    @model
+    def calibration_median(self):
+        return calibration.calibration_median(self.benchmark_accuracy)
+
     @model
     def calibration_weighted(self):
         return calibration.calibration_weighted(self.benchmark_accuracy, self.best_grossing_rank)
@@ -188,6 +219,14 @@ class Models:
     def rpd_model(self):
         return rpd.rpd_model(self.own_estimates)
 
+    @model
+    def rpd_distribution(self):
+        return rpd.rpd_distribution(self.rpd_model)
+
+    @model
+    def approx_market_rpd(self):
+        return rpd.approx_market_rpd(self.unified_estimates, self.sub_genres)
+
     @model
     def subgenre_rpd(self):
         return rpd.subgenre_rpd(self.rpd_model, self.sub_genres)
@@ -266,12 +305,40 @@ class Models:
             self.rules,
         )
 
+    @model
+    def launch_decay_fit(self):
+        return curves.launch_decay_fit(self.monthly_estimates, self.source("app_listings"))
+
+    @model
+    def rank_revenue_curve(self):
+        return curves.rank_revenue_curve(self.monthly_estimates, self.source("chart_ranks"))
+
     # Market structure and opportunity
 
     @model
     def genre_concentration(self):
         return concentration.genre_concentration(self.monthly_estimates, self.app_category)
 
+    @model
+    def breakout_alerts(self):
+        return concentration.breakout_alerts(self.genre_concentration)
+
+    @model
+    def expansion_markets(self):
+        return concentration.expansion_markets(
+            self.genre_concentration, self.calendar_revenue, self.rules
+        )
+
+    @model
+    def top_publishers(self):
+        return concentration.top_publishers(self.monthly_estimates, self.source("app_listings"))
+
+    @model
+    def advertising_lift(self):
+        return advertising.advertising_lift(
+            self.monthly_estimates, self.app_category, self.source("ad_activity")
+        )
+
     @model
     def market_share(self):
         return share.market_share(
@@ -282,6 +349,10 @@ class Models:
     def portfolio_summary(self):
         return share.portfolio_summary(self.market_share)
 
+    @model
+    def portfolio_rebalancing(self):
+        return share.portfolio_rebalancing(self.market_share)
+
     @model
     def category_app_signals(self):
         return self._app_signals(self.monthly_estimates)

@@ -24,16 +24,6 @@ def export_mapping_template(workspace: Workspace, output_dir: str) -> str:
     return folder
 
 
-def export_mapping_candidates(workspace: Workspace, output_dir: str) -> str:
-    """Write suggested apps for the unmapped products as CSV in a new folder. Returns that folder."""
-    folder = stamped_folder(output_dir, "mapping_candidates")
-    games, listings = workspace.read("company_games"), workspace.read("app_listings")
-    candidates = mapping.mapping_candidates(games, listings)
-    write_csv(candidates.orderBy("product_name", "product_code", "candidate_no"), folder)
-    log.info("Wrote the mapping candidates to %s", folder)
-    return folder
-
-
 def apply_mapping(workspace: Workspace) -> DataFrame:
     """Apply the filled-in mapping files."""
     mappings = product_mappings(workspace.input("landed_files"))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storegauge.operators import accuracy, calibration, iap_rates
+from storegauge.operators import accuracy, calibration
 from storegauge.operators.actuals import GAME_SETTINGS
 from storegauge.plans.analytics import COMPOSITE_STEPS
 from storegauge.queries.context import models_of
@@ -29,13 +29,12 @@ def iap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_rates_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates refitted while dropping games that look wrongly mapped, until no more drop."""
-    return iap_rates.refit_rates_until_stable(models_of(spark, data_dir).rate_observations)
+    return models_of(spark, data_dir).refitted_rates
 
 
 def calibration_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """A simple factor per genre and market that scales estimates toward real revenue."""
-    benchmark = models_of(spark, data_dir, "benchmark_accuracy").benchmark_accuracy
-    return calibration.calibration_median(benchmark)
+    return models_of(spark, data_dir, "benchmark_accuracy").calibration_median
 
 
 def calibration_weighted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storegauge.operators import curation, diagnostics, identity, mapping
+from storegauge.operators import curation, mapping
 from storegauge.plans import registry
 from storegauge.plans.workspace import Workspace
 from storegauge.queries.context import models_of
@@ -14,15 +14,12 @@ _GAME = ("game_id", "product_name", "market")
 
 def mapping_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five vendor apps for each unmapped product, found by the words of its name."""
-    return mapping.mapping_candidates(
-        read_input(spark, data_dir, "company_games"), read_input(spark, data_dir, "app_listings")
-    )
+    return models_of(spark, data_dir).mapping_candidates
 
 
 def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each market's games, and how much of its revenue, the benchmark can see."""
-    models = models_of(spark, data_dir)
-    return mapping.mapping_coverage(models.source("company_games"), models.calendar_revenue)
+    return models_of(spark, data_dir).mapping_coverage
 
 
 def mapping_template(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +67,7 @@ def mapping_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmarked month beside the mapped app's name, to spot bad mappings and months."""
-    models = models_of(spark, data_dir, "benchmark_accuracy")
-    return diagnostics.game_drilldown(models.benchmark_accuracy, models.source("app_listings"))
+    return models_of(spark, data_dir, "benchmark_accuracy").game_drilldown
 
 
 def high_variance_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +82,4 @@ def revenue_collapse_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unified app ids that are tangled together through shared store ids."""
-    return identity.identity_clusters(read_input(spark, data_dir, "app_listings"))
+    return models_of(spark, data_dir).app_identity_clusters

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storegauge.operators import coverage, rpd
+from storegauge.operators import coverage
 from storegauge.plans import imports
 from storegauge.plans.workspace import Workspace
 from storegauge.queries.context import models_of
@@ -59,7 +59,7 @@ def rpd_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rpd_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of monthly and lifetime revenue per download, in one row."""
-    return rpd.rpd_distribution(models_of(spark, data_dir, "rpd_model").rpd_model)
+    return models_of(spark, data_dir, "rpd_model").rpd_distribution
 
 
 def subgenre_rpd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +69,4 @@ def subgenre_rpd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_market_rpd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same quartiles, approximated over all competitors."""
-    models = models_of(spark, data_dir)
-    return rpd.approx_market_rpd(models.unified_estimates, models.sub_genres)
+    return models_of(spark, data_dir).approx_market_rpd

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storegauge.operators import advertising, concentration, listings, share
+from storegauge.operators import listings
 from storegauge.plans.analytics import SCORECARD_STEPS
 from storegauge.queries.context import models_of
 from storegauge.sources.company_exports import taxonomy_changes
@@ -24,30 +24,22 @@ def genre_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a category leader's share jumped, as it does when a title breaks out."""
-    models = models_of(spark, data_dir, "genre_concentration")
-    return concentration.breakout_alerts(models.genre_concentration)
+    return models_of(spark, data_dir, "genre_concentration").breakout_alerts
 
 
 def expansion_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growing category markets ranked as places to expand, fragmented ones first."""
-    models = models_of(spark, data_dir)
-    return concentration.expansion_markets(
-        models.genre_concentration, models.calendar_revenue, models.rules
-    )
+    return models_of(spark, data_dir).expansion_markets
 
 
 def top_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten studios that earn most in each country and month."""
-    models = models_of(spark, data_dir)
-    return concentration.top_publishers(models.monthly_estimates, models.source("app_listings"))
+    return models_of(spark, data_dir).top_publishers
 
 
 def advertising_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much faster advertisers grow than the rest of their category in the next month."""
-    models = models_of(spark, data_dir)
-    return advertising.advertising_lift(
-        models.monthly_estimates, models.app_category, models.source("ad_activity")
-    )
+    return models_of(spark, data_dir).advertising_lift
 
 
 def taxonomy_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +59,7 @@ def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games sorted by whether they gain or lose share in a growing or shrinking market."""
-    return share.portfolio_rebalancing(models_of(spark, data_dir, "market_share").market_share)
+    return models_of(spark, data_dir, "market_share").portfolio_rebalancing
 
 
 def genre_scorecard_month(spark: SparkSession, data_dir: str) -> DataFrame:

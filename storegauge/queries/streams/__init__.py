@@ -19,7 +19,11 @@ from storegauge.streaming.landing import Landing
 from storegauge.streaming.sales import upsert_landed_sales
 
 # The column that tells when a row of each log arrived.
-_ARRIVAL = {"api_responses": "fetched_at", "app_estimates": "loaded_at", "chart_ranks": "chart_date"}
+_ARRIVAL = {
+    "api_responses": "fetched_at",
+    "app_estimates": "loaded_at",
+    "chart_ranks": "chart_date",
+}
 
 
 def stream_sales_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storegauge.operators import curves, decline
+from storegauge.operators import decline
 from storegauge.plans import analytics
 from storegauge.plans.workspace import Workspace
 from storegauge.queries.context import models_of
@@ -44,14 +44,12 @@ def forecast_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def launch_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A revenue decay curve for every app's first three years."""
-    models = models_of(spark, data_dir)
-    return curves.launch_decay_fit(models.monthly_estimates, models.source("app_listings"))
+    return models_of(spark, data_dir).launch_decay_fit
 
 
 def rank_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue falls with top-grossing rank in each country and store."""
-    models = models_of(spark, data_dir)
-    return curves.rank_revenue_curve(models.monthly_estimates, models.source("chart_ranks"))
+    return models_of(spark, data_dir).rank_revenue_curve
 
 
 def predict_revenue_decline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A broken character in an export, or a JSON field given twice, should not cost its file.
     "spark.sql.legacy.codingErrorAction": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",

@@ -60,7 +60,9 @@ def response_records(responses: DataFrame) -> DataFrame:
     numbered = _exploded(parsed, with_text=True)
     # A variant prints 12.0 as 12, which would turn dollars into cents. Objects keep their text.
     as_json = "coalesce(if(fields IS NULL, NULL, text), to_json(record), 'null') AS record_json"
-    return numbered.selectExpr(*RECORD_ORDER, "endpoint", "app_id", "country", "record_date", as_json)
+    return numbered.selectExpr(
+        *RECORD_ORDER, "endpoint", "app_id", "country", "record_date", as_json
+    )
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
@@ -116,10 +118,12 @@ def _parsed(responses: DataFrame) -> DataFrame:
 
 def _envelope() -> Column:
     """Which envelope has the records; null if there are none."""
-    tests = {BARE_LIST: "variant_get(document, '$[0]') IS NOT NULL"}
+    has_items = "variant_get(document, '{}[0]') IS NOT NULL".format
+    has_app = "variant_get(document, '$.app_id', 'string') != ''"
+    tests = {BARE_LIST: has_items("$")}
     for path, endpoint in ENVELOPES.items():
-        tests[path] = f"endpoint = '{endpoint}' AND variant_get(document, '$.{path}[0]') IS NOT NULL"
-    tests[LONE_RECORD] = "endpoint = 'retention' AND string(variant_get(document, '$.app_id')) != ''"
+        tests[path] = f"endpoint = '{endpoint}' AND " + has_items(f"$.{path}")
+    tests[LONE_RECORD] = f"endpoint = 'retention' AND {has_app}"
     cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items())
     return F.expr(f"CASE {cases} END")
 

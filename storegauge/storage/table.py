@@ -89,15 +89,10 @@ class Table:
         """Make the table empty."""
         self._publish(self._versions.latest(), {})
 
-    def replace(self, rows: DataFrame, verify: bool = True) -> list[str]:
-        """Replace all rows. Returns the parts written, so none if there were no rows.
-
-        Rows that were just grouped by the key need not be verified again.
-        """
+    def replace(self, rows: DataFrame, verify: bool = True) -> None:
+        """Replace all rows. Rows that were just grouped by the key need not be verified again."""
         version = self._versions.latest()
-        written = self._write(self._aligned(rows), verify)
-        self._publish(version, written)
-        return sorted(written)
+        self._publish(version, self._write(self._aligned(rows), verify))
 
     def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
         """Replace the given parts, even where ``rows`` has none, and leave all others."""
@@ -160,9 +155,9 @@ class Table:
         ]
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
+        given = {name: f"`{name}`" for name in rows.columns}
         columns = [
-            f"CAST({f'`{name}`' if name in given else 'NULL'} AS {data_type}) AS `{name}`"
+            f"CAST({given.get(name, 'NULL')} AS {data_type}) AS `{name}`"
             for name, data_type in self.spec.types.items()
         ]
         return rows.selectExpr(*columns, f"current_timestamp() AS {self.spec.stamp}")
@@ -191,9 +186,11 @@ class Table:
             written = self._write(self._aligned(rows), verify=True)
         else:
             with materialized(self._aligned(rows), self.spec.name) as incoming:
-                stored = self._rows(version, self._verify(incoming))
-                merged = merge(stored.alias("stored"), incoming.alias("incoming"))
-                written = self._write(merged, verify=False)
+                parts = self._verify(incoming)
+                if not parts:
+                    return []
+                stored = self._rows(version, parts).alias("stored")
+                written = self._write(merge(stored, incoming.alias("incoming")), verify=False)
         self._publish(version, _folders(version) | written)
         return sorted(written)
 
@@ -216,11 +213,12 @@ class Table:
     def _write(self, rows: DataFrame, verify: bool) -> dict[str, list[str]]:
         """Write rows to a new folder that no reader knows yet. Returns its folders by part."""
         write = uuid4().hex
-        rows = rows.withColumn(PART, self._part())
         if self.spec.partition_date:
             # Gathers each part into few files, yet splits a part too large for one task.
-            rows = rows.hint("rebalance", PART)
-        rows.write.partitionBy(PART).parquet((self.folder / write).path)
+            balanced = rows.withColumn(PART, self._part()).hint("rebalance", PART)
+            balanced.write.partitionBy(PART).parquet((self.folder / write).path)
+        else:
+            rows.write.parquet((self.folder / write / f"{PART}={WHOLE_TABLE}").path)
         written = {
             name.removeprefix(f"{PART}="): [f"{write}/{name}"]
             for name in (self.folder / write).names()

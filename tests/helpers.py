@@ -54,7 +54,9 @@ def month(number: int, year: int = 2025) -> date:
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame from tuples."""
     names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(_arrow(schema, [dict(zip(names, row, strict=True)) for row in rows]))
+    return spark.createDataFrame(
+        _arrow(schema, [dict(zip(names, row, strict=True)) for row in rows])
+    )
 
 
 def given(spark: SparkSession, table: str, *rows: dict) -> DataFrame:

@@ -33,7 +33,9 @@ def benchmark_of(spark, *months):
 def test_the_latest_load_wins_even_with_lower_or_null_figures(spark):
     key = {"app_id": "a", "period_date": month(1)}
     restated = key | {"load_id": 9, "downloads": None, "revenue_cents": -5, "origin": "api"}
-    log = given(spark, "app_estimates", restated, restated, key | {"downloads": 7, "revenue_cents": 7})
+    log = given(
+        spark, "app_estimates", restated, restated, key | {"downloads": 7, "revenue_cents": 7}
+    )
     current = estimates.current_estimates(log)
     assert rows_of(current, "downloads", "revenue_cents", "origin") == [(0, -5, "api")]
 
@@ -45,7 +47,10 @@ def test_calendar_months_relaunches_and_rates(spark):
         {"product_code": "rpg", "ob_date": date(2025, 1, 31), "m0": 10, "m1": 0, "m3": 5, "m4": 6},
         {"product_code": "rpg", "ob_date": date(2025, 4, 2), "m0": 50, "m1": -1},
         {"product_code": "rpg", "m0": 99},
-        *({"product_code": code, "ob_date": month(1), "m0": 100} for code in ("other", "free", "lost")),
+        *(
+            {"product_code": code, "ob_date": month(1), "m0": 100}
+            for code in ("other", "free", "lost")
+        ),
         {"product_code": "abroad", "market": "Mars", "ob_date": month(1), "m0": 100},
     )
     games = given(
@@ -77,7 +82,9 @@ def test_sensitivity_finds_the_multiplier_that_fits(spark):
 def test_refitting_equals_a_plain_loop(spark):
     draw = random.Random(2)
     games = {
-        (f"g{n}", f"genre{n % 6}"): [level * draw.uniform(0.9, 1.1) for _ in range(draw.randint(1, 5))]
+        (f"g{n}", f"genre{n % 6}"): [
+            level * draw.uniform(0.9, 1.1) for _ in range(draw.randint(1, 5))
+        ]
         for n, level in enumerate(0.1 * draw.lognormvariate(0, 1) for _ in range(90))
     }
     games["alone", "rare"] = [0.5]
@@ -97,7 +104,9 @@ def test_refitting_equals_a_plain_loop(spark):
         playing = {key: implied for key, implied in playing.items() if key not in dropped}
     assert pass_no > 2
 
-    rows = [(c, "VN", genre, 0.1, 1000.0, 1000 * x, x) for (c, genre), xs in games.items() for x in xs]
+    rows = [
+        (c, "VN", genre, 0.1, 1000.0, 1000 * x, x) for (c, genre), xs in games.items() for x in xs
+    ]
     refitted = iap_rates.refit_rates_until_stable(frame(spark, OBSERVATIONS, rows))
     assert_same_rows(refitted.collect(), list(expected.values()))
 

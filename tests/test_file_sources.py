@@ -1,4 +1,4 @@
-"""Reading delivered files. All file contents here, the damaged ones too, are made up for the tests."""
+"""Reading delivered files. All contents here, the damaged ones too, are made up for the tests."""
 
 from datetime import date
 
@@ -29,8 +29,11 @@ def files(spark, *rows):
 
 
 def test_dump_lines_are_told_apart(spark):
-    text = '﻿| id |\tname\t| |\r\n|---|---|\r\n \t\r\n| 1 | "a" |\r\n| 2\r\n|3|x|y|z|\r\n|-5||'
-    lines = vendor_dumps.dump_lines(files(spark, delivered("catalog", text), delivered("catalog", "")))
+    header = "\N{BYTE ORDER MARK}| id |\tname\t| |\r\n"
+    text = header + '|---|---|\r\n \t\r\n| 1 | "a" |\r\n| 2\r\n|3|x|y|z|\r\n|-5||'
+    lines = vendor_dumps.dump_lines(
+        files(spark, delivered("catalog", text), delivered("catalog", ""))
+    )
     assert rows_of(lines, "line_no", "line_status", "cells") == [
         (2, "rule", None),
         (4, "data", ["1", '"a"']),
@@ -81,7 +84,7 @@ def test_damaged_bytes_do_not_stop_a_read(spark):
     catalog = {"kind": "catalog", "file_bytes": b"unified_app_id|name\nu1|A\xffB"}
     cut_off = {"kind": "changelog", "file_bytes": "Unified ID\r\nu12".encode("utf-16")[:-1]}
     both = files(spark, catalog, cut_off)
-    assert rows_of(vendor_dumps.app_catalog(both), "app_name") == [("A�B",)]
+    assert rows_of(vendor_dumps.app_catalog(both), "app_name") == [("A\N{REPLACEMENT CHARACTER}B",)]
     assert rows_of(company_exports.taxonomy_changes(both), "unified_id") == [("u1",)]
 
 
@@ -135,7 +138,9 @@ def test_currency_cells_and_the_missing_total(spark):
         "K\t\t\tGame Revenue (5)\t7\t7\r\n"
         "K\tVietnam\t2025-01-01\tGame Revenue (5)\t$5\t-$2\r\n"
     )
-    revenue = company_exports.launch_revenue(files(spark, delivered("performance", SHEET_HEADER + lines)))
+    revenue = company_exports.launch_revenue(
+        files(spark, delivered("performance", SHEET_HEADER + lines))
+    )
     assert rows_of(revenue, "ob_date", "grand_total", "m0", "m1", "m2", "m3", "m36") == [
         (None, 1250.5, 1250.0, None, None, 0.5, None),
         (month(1), 5.0, -2.0, None, None, None, None),
@@ -143,8 +148,14 @@ def test_currency_cells_and_the_missing_total(spark):
 
 
 def test_changelog_headers_are_recognized_by_what_they_contain(spark):
-    text = "Note\t Unified ID \tSubgenre (To)\tSub-genre (From)\tgenre (From)\r\nx\tu1\tA\tB\tC\r\nx\t\tD"
-    big_endian = {"kind": "changelog", "file_bytes": f"﻿{text}".encode("utf-16-be")}
+    text = (
+        "Note\t Unified ID \tSubgenre (To)\tSub-genre (From)\tgenre (From)\r\n"
+        "x\tu1\tA\tB\tC\r\n"
+        "x\t\tD"
+    )
+    big_endian = {
+        "kind": "changelog", "file_bytes": f"\N{BYTE ORDER MARK}{text}".encode("utf-16-be")
+    }
     changes = company_exports.taxonomy_changes(files(spark, big_endian, delivered("changelog", "")))
     columns = ("unified_id", "subgenre_from", "subgenre_to", "genre_from", "changelog_source")
     assert rows_of(changes, *columns) == [("u1", "B", "A", None, "delivery.txt")]
@@ -154,5 +165,7 @@ def test_mapping_files_honour_quotes(spark):
     header = "product_code,product_name,unified_app_id\r\n"
     first = header + 'A,Plain,old\r\n"B, ""the"" second","Two\r\nlines", u2 \r\nC,5" disk,"u3"'
     second = header + "A,Plain,u1\nA,Plain,  \n\nD\n"
-    mappings = product_mappings(files(spark, delivered("mapping", first), delivered("mapping", second)))
+    mappings = product_mappings(
+        files(spark, delivered("mapping", first), delivered("mapping", second))
+    )
     assert rows_of(mappings) == [("A", "u1"), ('B, "the" second', "u2"), ("C", "u3")]

@@ -54,13 +54,17 @@ def test_quantiles_equal_numpy(spark, awkward_values):
 
 def test_weighted_quantiles_pick_the_value_that_reaches_the_fraction(spark):
     draw = random.Random(3)
-    rows = [(size, draw.random(), draw.choice([1, 2])) for size in range(1, 60) for _ in range(size)]
+    rows = [
+        (size, draw.random(), draw.choice([1, 2])) for size in range(1, 60) for _ in range(size)
+    ]
     rows += [(0, float(value), 1) for value in range(40)]
     repeated = defaultdict(list)
     for key, value, weight in rows:
         repeated[key] += [value] * weight
     fractions = ("0.025", "0.975")
-    wanted = {f"q{n}": Quantile("value", float(p), interpolate=False) for n, p in enumerate(fractions)}
+    wanted = {
+        f"q{n}": Quantile("value", float(p), interpolate=False) for n, p in enumerate(fractions)
+    }
     values = frame(spark, "key int, value double, weight int", rows)
     expected = [
         (key, len(all_), *(sorted(all_)[ceil(Fraction(p) * len(all_)) - 1] for p in fractions))
@@ -101,7 +105,9 @@ def test_substring_join_equals_a_nested_loop(spark):
 
 def test_latest_row_wins_whole_even_with_nulls(spark):
     rows = frame(
-        spark, "key string, seq int, a int", [("k", 1, 5), ("k", 2, None), ("k", 2, None), (None, 1, 7)]
+        spark,
+        "key string, seq int, a int",
+        [("k", 1, 5), ("k", 2, None), ("k", 2, None), (None, 1, 7)],
     )
     assert rows_of(latest_per_key(rows, ["key"], "seq")) == [(None, 1, 7, 1), ("k", 2, None, 3)]
 
@@ -123,7 +129,9 @@ def test_only_a_small_table_is_marked_for_broadcast(spark):
 def test_strict_numbers_and_dates(spark):
     texts = ["-12.5", "NaN", "1d", "1,204.50", "1e3", ".5", "7\n", "2025-02-01T09:00", "2025-02-30"]
     parsed = frame(spark, "text string", zip([*texts, "2025-2-1", "0000-01-01"])).select(
-        "text", to_number(F.col("text"), "double").alias("n"), leading_date(F.col("text")).alias("d")
+        "text",
+        to_number(F.col("text"), "double").alias("n"),
+        leading_date(F.col("text")).alias("d"),
     )
     assert rows_of(parsed.dropna(how="all", subset=["n", "d"])) == [
         ("-12.5", -12.5, None),

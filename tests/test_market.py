@@ -16,12 +16,20 @@ MONTHLY = """app_id string, country string, os string, month date, downloads big
 
 def test_concentration_tiers_at_their_edges(spark):
     earnings = {"uneven": [50, 30, 20, -9], "four": [7] * 4, "ten": [7] * 10, "twenty": [7] * 20}
-    apps = [(f"{name}{n:02}", name, c) for name, cents in earnings.items() for n, c in enumerate(cents)]
+    apps = [
+        (f"{name}{n:02}", name, c) for name, cents in earnings.items() for n, c in enumerate(cents)
+    ]
     measured = concentration.genre_concentration(
         frame(spark, MONTHLY, [(app, "VN", "ios", month(1), 0, cents) for app, _, cents in apps]),
-        frame(spark, "app_id string, category string, app_name string", [(a, c, None) for a, c, _ in apps]),
+        frame(
+            spark,
+            "app_id string, category string, app_name string",
+            [(a, c, None) for a, c, _ in apps],
+        ),
     )
-    assert rows_of(measured, "top1_app_id", "top10_share_pct", "hhi_top10", "concentration_tier") == [
+    assert rows_of(
+        measured, "top1_app_id", "top10_share_pct", "hhi_top10", "concentration_tier"
+    ) == [
         ("four00", 100.0, 0.25, "MEDIUM"),
         ("ten00", 100.0, 0.1, "LOW"),
         ("twenty00", 50.0, 0.025, "LOW"),
@@ -30,10 +38,16 @@ def test_concentration_tiers_at_their_edges(spark):
 
 
 def test_revenue_without_a_publisher_counts_in_the_total_only(spark):
-    apps = {"a": (" Acme ", 20), "b": ("ACME", 10), "c": ("Zed", 30), "d": ("", 35), "e": ("Tiny", 5)}
+    apps = {
+        "a": (" Acme ", 20), "b": ("ACME", 10), "c": ("Zed", 30), "d": ("", 35), "e": ("Tiny", 5)
+    }
     top = concentration.top_publishers(
         frame(spark, MONTHLY, [(app, "VN", "ios", month(1), 1, c) for app, (_, c) in apps.items()]),
-        given(spark, "app_listings", *({"app_id": a, "publisher_name": p} for a, (p, _) in apps.items())),
+        given(
+            spark,
+            "app_listings",
+            *({"app_id": a, "publisher_name": p} for a, (p, _) in apps.items()),
+        ),
         count=2,
     )
     assert rows_of(top, "publisher_rank", "publisher", "app_count", "share_pct") == [
@@ -141,6 +155,17 @@ def test_approximate_app_counts_are_close(spark, data_root):
     assert found == [(*counted, pytest.approx(apps, rel=0.05, abs=2)) for *counted, apps in exact]
 
 
+def test_approximate_app_counts_ignore_repeats_and_order(spark):
+    log = spark.range(30000).selectExpr(
+        "string(id) AS app_id",
+        "string(int(log2(id + 1))) AS country",
+        "DATE '2025-01-01' AS period_date",
+    )
+    layouts = (log.coalesce(1), log.union(log).repartition(7))
+    once, twice = (rows_of(coverage.approx_tracked_apps(r).drop("row_count")) for r in layouts)
+    assert once == twice
+
+
 def test_approximate_quartiles_lie_within_one_percent_of_rank(spark, data_root):
     folder = data_root / "sf0.1"
     _, exact = run_sql(

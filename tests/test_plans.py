@@ -37,7 +37,9 @@ def plans_of_large_tables(spark, folder):
         return "\n".join(plan_of(rows.select("*")) for rows in written)
 
 
-@pytest.mark.parametrize("step", ["CartesianProduct", "NestedLoopJoin", "Python", "Pandas", "Arrow"])
+@pytest.mark.parametrize(
+    "step", ["CartesianProduct", "NestedLoopJoin", "Python", "Pandas", "Arrow"]
+)
 def test_no_plan_pairs_all_rows_or_leaves_the_jvm(plans_of_large_tables, step):
     assert step not in plans_of_large_tables
 
@@ -61,5 +63,5 @@ def test_concentration_prunes_its_scan_and_limits_before_shuffling(spark, folder
 
 @pytest.mark.parametrize("query", [benchmarks.benchmark_accuracy, benchmarks.iap_sensitivity])
 def test_only_the_mapped_apps_estimates_are_compacted(spark, folder, query):
-    below_compaction = r"partial_max_by\(.*load_id.*\n(.*Project.*\n)?.*BroadcastHashJoin .*LeftSemi"
-    assert re.search(below_compaction, plan_of(query(spark, folder)))
+    pushed_down = r"partial_max_by\(.*load_id.*\n(.*Project.*\n)?.*BroadcastHashJoin .*LeftSemi"
+    assert re.search(pushed_down, plan_of(query(spark, folder)))

@@ -136,13 +136,19 @@ def test_retention_keeps_zero_and_the_latest_record_whole(spark):
 
 
 def test_stores_and_genres_prefer_different_category_fields(spark):
-    record = WHERE | {"category": 91, "category_id": "RPG", "revenue": "5", "ir": 2, "units": 3, "na": 4}
+    record = WHERE | {
+        "category": 91, "category_id": "RPG", "revenue": "5", "ir": 2, "units": 3, "na": 4
+    }
     uncoded = WHERE | {"category": 0, "ca": ""}
     totals = payloads.market_totals(
-        landed(spark, response("store_totals", [record, uncoded]), response("genre_totals", [record]))
+        landed(
+            spark, response("store_totals", [record, uncoded]), response("genre_totals", [record])
+        )
     )
     columns = ("kind", "category_id", "category_name", "revenue_cents", "downloads", "num_apps")
-    assert rows_of(totals, *columns) == [("genre", "RPG", "", 2, 3, 4), ("store", "91", None, 2, 3, None)]
+    assert rows_of(totals, *columns) == [
+        ("genre", "RPG", "", 2, 3, 4), ("store", "91", None, 2, 3, None)
+    ]
 
 
 def test_an_empty_id_uses_up_its_rank(spark):

@@ -93,7 +93,7 @@ def test_a_replayed_batch_counts_once_in_a_chart_career(spark, tmp_path, landing
     assert career[5:] == (month(1), month(4), 30, 4, month(2), 4, 2)
 
 
-def test_the_backfill_resumes_and_only_then_lets_the_models_run(spark, tmp_path, landing, land, caplog):
+def test_the_backfill_resumes_and_holds_back_the_models(spark, tmp_path, landing, land, caplog):
     workspace = workspace_with(spark, tmp_path)
 
     def batches_handled(**options):

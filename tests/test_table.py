@@ -100,7 +100,9 @@ def test_migration_adds_columns_and_keeps_rows(spark, table, tmp_path):
     assert wider.create_or_migrate() == ["note"]
     assert wider.create_or_migrate() == []
     wider.insert_missing(frame(spark, "extra int, note string, day date", [(1, "new", JANUARY)]))
-    assert rows_of(wider.read()) == [(None, JANUARY, None, None, "new"), *((*r, None) for r in START)]
+    assert rows_of(wider.read()) == [
+        (None, JANUARY, None, None, "new"), *((*r, None) for r in START)
+    ]
     assert wider.read(stamped=True).where("loaded_at IS NULL").isEmpty()
 
     retyped = replace(SALES, columns=SALES.columns.replace("amount int", "amount string"))

@@ -64,7 +64,9 @@ def test_a_forecast_ends_at_the_first_month_without_revenue(spark):
         {"product_code": "no second month", "ob_date": month(1), "m0": 5},
     )
     codes = ("RPG", "no first month", "no second month")
-    games = given(spark, "company_games", *({"product_code": code, "genre": code} for code in codes))
+    games = given(
+        spark, "company_games", *({"product_code": code, "genre": code} for code in codes)
+    )
     forecast = forecasts.forecast_calibrated(
         launches, games, frame(spark, COMPOSITE, []), sample_rules(spark)
     )
@@ -95,7 +97,9 @@ def test_a_power_law_is_recovered(spark):
         for age in range(1, ages + 1)
     ]
     released = ({"app_id": app, "release_date": date(2025, 1, 31)} for app in ("fits", "too young"))
-    fit = curves.launch_decay_fit(frame(spark, MONTHLY, history), given(spark, "app_listings", *released))
+    fit = curves.launch_decay_fit(
+        frame(spark, MONTHLY, history), given(spark, "app_listings", *released)
+    )
     assert rows_of(fit) == [pytest.approx(("fits", "VN", "ios", 6, -1, 60000, 60000 / 7))]
 
 
