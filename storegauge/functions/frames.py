@@ -32,13 +32,13 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
-def join_narrowing(aggregated: DataFrame, selective: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join of a large aggregate with a side that matches only a small part of it.
+def narrowed(aggregated: DataFrame, selective: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Prepare a large aggregate for an inner join with a side that matches only a small part.
 
     Spark cannot move a join below an aggregate, but it does move a semi join there if it finds
     the other side small enough to broadcast. Then only the matching rows are ever shuffled.
     """
-    return aggregated.join(selective, list(key), "left_semi").join(selective, list(key))
+    return aggregated.join(selective, list(key), "left_semi")
 
 
 def join_salted(

@@ -7,9 +7,9 @@ row per country, store and month, so the app that comes with every pull skews no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import join_narrowing
+from storegauge.functions.frames import narrowed
 from storegauge.functions.measures import dollars, positive
-from storegauge.operators.listings import APP_MARKET_MONTH, LISTING_KEY, unified_listings
+from storegauge.operators.listings import APP_MARKET_MONTH, LISTING_KEY
 from storegauge.operators.rules import Rules
 
 ESTIMATE_KEY = [*LISTING_KEY, "period_date", "granularity"]
@@ -37,14 +37,14 @@ def monthly_estimates(current: DataFrame) -> DataFrame:
     )
 
 
-def unified_estimates(monthly: DataFrame, listings: DataFrame) -> DataFrame:
+def unified_estimates(monthly: DataFrame, unified_listings: DataFrame) -> DataFrame:
     """The monthly estimates whose listing has a ``unified_app_id``, with that id."""
-    return monthly.join(unified_listings(listings), LISTING_KEY)
+    return monthly.join(unified_listings, LISTING_KEY)
 
 
 def own_estimates(monthly: DataFrame, own_listings: DataFrame) -> DataFrame:
     """The unified estimates of the apps that the publisher's games are mapped to."""
-    return join_narrowing(monthly, own_listings, LISTING_KEY)
+    return narrowed(monthly, own_listings, LISTING_KEY).join(own_listings, LISTING_KEY)
 
 
 def market_estimates(unified: DataFrame, rules: Rules) -> DataFrame:

@@ -40,6 +40,11 @@ def sub_genres(catalog: DataFrame) -> DataFrame:
     return catalog.where("trim(sub_genre) != ''").select("unified_app_id", "sub_genre")
 
 
+def with_sub_genre(rows: DataFrame, sub_genres: DataFrame) -> DataFrame:
+    """Add the ``sub_genre`` of each row's unified app, or null."""
+    return rows.join(sub_genres, "unified_app_id", "left")
+
+
 def taxonomy_shifts(changes: DataFrame) -> DataFrame:
     """How many apps the vendor moved from one class, genre or sub-genre to another."""
     levels = ", ".join(f"'{level}', {level}_from, {level}_to" for level in TAXONOMY_LEVELS)

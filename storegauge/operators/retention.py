@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import join_narrowing
+from storegauge.functions.frames import narrowed
 from storegauge.functions.measures import dollars
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.listings import LISTING_KEY
@@ -27,6 +27,7 @@ def cohort_retention(
     The vendor gives retention without a country, so a cohort counts once in every country where
     its app has an estimate of that date. ``cohort_size`` counts apps.
     """
+    cohort = ["app_id", "cohort_date"]
     presence = estimates.selectExpr("app_id", "country", "period_date AS cohort_date").distinct()
     horizons = [name for pair in PERIOD_HORIZONS.values() for name in pair]
     periods = ", ".join(
@@ -34,8 +35,8 @@ def cohort_retention(
         for period, (early, late) in PERIOD_HORIZONS.items()
     )
     return (
-        join_narrowing(presence, retention, ["app_id", "cohort_date"])
-        .join(categories.select("app_id", "category"), "app_id")
+        narrowed(presence, retention, cohort)
+        .join(retention.join(categories.select("app_id", "category"), "app_id"), cohort)
         .groupBy(*SEGMENT, "cohort_date")
         .agg(*(F.avg(name).alias(name) for name in horizons), F.count("*").alias("cohort_size"))
         .selectExpr(

@@ -63,14 +63,14 @@ def rpd_benchmark(
 def download_signals(
     unified: DataFrame,
     subgenre_rpd: DataFrame,
-    sub_genres: DataFrame,
     rules: Rules,
     vendor_uncertainty: float = 0.6,
     synth_uncertainty: float = 0.8,
 ) -> DataFrame:
     """Per app, country, store and month: revenue built from downloads, and how well it agrees.
 
-    A country of a market borrows the median RPD of that market's primary country.
+    ``unified`` holds monthly estimates with their unified id and ``sub_genre``. A country of a
+    market borrows the median RPD of that market's primary country.
     """
     medians = subgenre_rpd.selectExpr("sub_genre", "country AS rpd_country", "median_rpd")
     vendor, synth = positive("estimate_usd"), positive("synth_usd")
@@ -79,12 +79,11 @@ def download_signals(
     both = blend(("estimate_usd", vendor_uncertainty), ("synth_usd", synth_uncertainty))
     return (
         unified.where("downloads > 0")
-        .groupBy(*SERIES, "month")
+        .groupBy(*SERIES, "month", "sub_genre")
         .agg(
             F.sum("downloads").alias("downloads"),
             dollars(F.sum("revenue_cents")).alias("estimate_usd"),
         )
-        .join(sub_genres, "unified_app_id", "left")
         .join(rules.countries, "country", "left")
         .join(rules.primary_countries, "market", "left")
         .withColumn("rpd_country", F.nvl2("market", "primary_country", "country"))

@@ -85,9 +85,13 @@ def run_calibrated_analytics(workspace: Workspace) -> DataFrame:
     Cutoffs are found from a first benchmark; the stored one is built with them in place.
     """
     registry.assign_genres(workspace)
-    registry.cut_off_collapsed_games(workspace)
+    unaffected = ("monthly_estimates", "own_estimates", "app_category", "cohort_retention")
+    first = Models(workspace).keep(*unaffected, "revenue_collapse_cutoffs")
+    registry.cut_off_collapsed_games(workspace, first)
+
     tables = CALIBRATION_TABLES | MARKET_TABLES | OPPORTUNITY_TABLES
-    models = Models(workspace).store(*tables, keep=SCORECARD_STEPS)
+    models = Models(workspace).use(**{name: first[name] for name in unaffected})
+    models.store(*tables, keep=SCORECARD_STEPS)
     _log_opportunities(models)
     return _totals(models, tables)
 

@@ -54,6 +54,7 @@ class Models:
         self.rules = workspace.rules
         self._frames: dict[str, DataFrame] = {}
         self._writers: dict[str, Callable[[DataFrame], DataFrame]] = {}
+        self._written: set[str] = set()
         self._locks: dict[str, Lock] = defaultdict(Lock)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -69,11 +70,20 @@ class Models:
 
     def store(self, *names: str, keep: Sequence[str] = ()) -> Self:
         """Write these models to their tables, each as soon as those it reads are written."""
-        self._writers |= {name: partial(materialize, purpose=name) for name in keep}
-        self._writers |= {name: partial(self._write_table, name) for name in names}
-        for name in (*keep, *names):
-            self._frames.pop(name, None)
-        side_by_side(self.workspace.spark, *(partial(getattr, self, n) for n in (*keep, *names)))
+        if self.workspace.table("app_estimates").exists():
+            self._written.add("monthly_estimates")  # only a filter on that table, not worth a copy
+        writers = {name: partial(materialize, purpose=name) for name in set(keep) - self._written}
+        writers |= {name: partial(self._write_table, name) for name in names}
+        self._frames = {name: rows for name, rows in self._frames.items() if name not in writers}
+        self._writers |= writers
+        self._written.update(writers)
+        side_by_side(self.workspace.spark, *(partial(getattr, self, name) for name in writers))
+        return self
+
+    def use(self, **written: DataFrame) -> Self:
+        """Take these models from rows that are already written."""
+        self._frames |= written
+        self._written.update(written)
         return self
 
     def use_stored(self, *names: str) -> Self:
@@ -82,8 +92,7 @@ class Models:
         missing = [name for name, table in tables.items() if not table.exists()]
         if missing:
             raise LookupError(f"No run has stored these models yet: {', '.join(missing)}")
-        self._frames |= {name: table.read() for name, table in tables.items()}
-        return self
+        return self.use(**{name: table.read() for name, table in tables.items()})
 
     def source(self, name: str) -> DataFrame:
         """A loaded table. It is read once, so all models see the same version of it."""
@@ -119,9 +128,13 @@ class Models:
     def sub_genres(self):
         return listings.sub_genres(self.source("app_catalog"))
 
+    @model
+    def unified_listings(self):
+        return listings.unified_listings(self.source("app_listings"))
+
     @model
     def unified_estimates(self):
-        return estimates.unified_estimates(self.monthly_estimates, self.source("app_listings"))
+        return estimates.unified_estimates(self.monthly_estimates, self.unified_listings)
 
     @model
     def market_estimates(self):
@@ -243,19 +256,19 @@ class Models:
 
     @model
     def download_triangulation(self):
-        signals = triangulation.download_signals(
-            self.unified_estimates, self.subgenre_rpd, self.sub_genres, self.rules
-        )
+        """Sub-genres join the listings first, which spares the estimates a shuffle."""
+        described = listings.with_sub_genre(self.unified_listings, self.sub_genres)
+        unified = estimates.unified_estimates(self.monthly_estimates, described)
+        signals = triangulation.download_signals(unified, self.subgenre_rpd, self.rules)
         return triangulation.download_triangulation(signals, self.benchmark_accuracy)
 
     @model
     def own_download_signals(self):
         """The triangulation of mapped apps: from the written whole, or built for them alone."""
-        if "download_triangulation" in self._writers:
+        if "download_triangulation" in self._written:
             return listings.of_own_apps(self.download_triangulation, self.source("company_games"))
-        return triangulation.download_signals(
-            self.own_estimates, self.subgenre_rpd, self.sub_genres, self.rules
-        )
+        own = listings.with_sub_genre(self.own_estimates, self.sub_genres)
+        return triangulation.download_signals(own, self.subgenre_rpd, self.rules)
 
     @model
     def rank_implied_revenue(self):
@@ -379,7 +392,7 @@ class Models:
     @model
     def genre_growth(self):
         """Concentration with growth: from the written scorecard, or built without the rest."""
-        if "genre_scorecard" in self._writers:
+        if "genre_scorecard" in self._written:
             return self.genre_scorecard
         return concentration.with_tam_growth(self.genre_concentration)
 
@@ -402,10 +415,15 @@ class Models:
 
     @model
     def data_quality(self):
+        """Monthly estimates are at hand, so only the daily and weekly ones are compacted here."""
+        finer = self.source("app_estimates").where("granularity != 'monthly'")
+        dated_revenue = finer.select("period_date", "revenue_cents").union(
+            self.monthly_estimates.select("month", "revenue_cents")
+        )
         return reports.data_quality(
             self.source("company_games"),
             self.market_share,
-            self.source("app_estimates"),
+            dated_revenue,
             {
                 "concentration_rows": self.genre_concentration,
                 "game_scorecard_rows": self.game_scorecard,

@@ -56,9 +56,12 @@ def assign_genres(workspace: Workspace, dry_run: bool = False) -> DataFrame:
     return assigned if dry_run else _save(workspace, assigned)
 
 
-def cut_off_collapsed_games(workspace: Workspace) -> DataFrame:
-    """End the benchmark of games whose revenue collapsed. Returns the benchmarked games."""
-    models = Models(workspace).keep("revenue_collapse_cutoffs")
+def cut_off_collapsed_games(workspace: Workspace, models: Models | None = None) -> DataFrame:
+    """End the benchmark of games whose revenue collapsed. Returns the benchmarked games.
+
+    A caller that already has ``models`` of the current games can pass them, to share their work.
+    """
+    models = (models or Models(workspace)).keep("revenue_collapse_cutoffs")
     cutoffs = models.revenue_collapse_cutoffs
     _save(workspace, curation.apply_cutoffs(models.source("company_games"), cutoffs))
     return cutoffs
