@@ -20,6 +20,8 @@ from storegauge.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+_GAP_ENDPOINTS = ("sales", "store_totals", "genre_totals", "active_users", "retention")
+
 
 class Gap(NamedTuple):
     """The dates, both included, that the bulk files do not cover."""
@@ -117,7 +119,7 @@ def fill_gap(
         partial(merge, workspace.adopt, "market_totals", payloads.market_totals, "period_date"),
         partial(merge, workspace.table, "active_users", payloads.active_users, "period_date"),
         partial(merge, workspace.adopt, "app_retention", payloads.app_retention, "cohort_date"),
-        partial(log_rejected, responses),
+        partial(log_rejected, responses, *_GAP_ENDPOINTS),
     )
     return gap
 

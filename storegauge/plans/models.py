@@ -1,10 +1,9 @@
 """How the models feed each other."""
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from datetime import date
 from functools import partial
-from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -52,10 +51,9 @@ class Models:
         self.workspace = workspace
         self.report_month = report_month or date.today().replace(day=1)
         self.rules = workspace.rules
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, Future[DataFrame]] = {}
         self._writers: dict[str, Callable[[DataFrame], DataFrame]] = {}
         self._written: set[str] = set()
-        self._locks: dict[str, Lock] = defaultdict(Lock)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -82,7 +80,9 @@ class Models:
 
     def use(self, **written: DataFrame) -> Self:
         """Take these models from rows that are already written."""
-        self._frames |= written
+        for name, rows in written.items():
+            self._frames[name] = Future()
+            self._frames[name].set_result(rows)
         self._written.update(written)
         return self
 
@@ -99,11 +99,15 @@ class Models:
         return self._frame(name, lambda _: self.workspace.read(name))
 
     def _frame(self, name: str, build: Callable[["Models"], DataFrame]) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._frames:
+        """The first caller builds the model. Others wait, and share its rows or its failure."""
+        mine = Future()
+        if self._frames.setdefault(name, mine) is mine:
+            try:
                 rows = build(self)
-                self._frames[name] = self._writers[name](rows) if name in self._writers else rows
-            return self._frames[name]
+                mine.set_result(self._writers[name](rows) if name in self._writers else rows)
+            except BaseException as failure:
+                mine.set_exception(failure)
+        return self._frames[name].result()
 
     def _write_table(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.workspace.table(name)
@@ -393,8 +397,11 @@ class Models:
     def genre_growth(self):
         """Concentration with growth: from the written scorecard, or built without the rest."""
         if "genre_scorecard" in self._written:
-            return self.genre_scorecard
-        return concentration.with_tam_growth(self.genre_concentration)
+            genres = self.genre_scorecard
+        else:
+            genres = concentration.with_tam_growth(self.genre_concentration)
+        measures = ("genre_tam_usd", "hhi_top10", "concentration_tier", "tam_growth_3m")
+        return genres.select(*estimates.CATEGORY_MONTH, *measures)
 
     @model
     def game_scorecard(self):

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import computed_once
+from storegauge.functions.frames import computed_once, spread
 from storegauge.functions.text import leading_date
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,8 @@ def records(responses: DataFrame, *endpoints: str) -> DataFrame:
     """The records of some endpoints, each as a variant in ``record``, beside its request.
 
     ``app_id``, ``country`` and ``record_date`` are the record's own; the request's country is
-    ``request_country``. A repeated response repeats its records, which costs less than shuffling
-    bodies, because every loader keeps one record per key anyway.
+    ``request_country``. A repeated response repeats its records, since every loader keeps one
+    record per key anyway.
     """
     return _exploded(_parsed(responses.where(F.col("endpoint").isin(*endpoints))))
 
@@ -92,7 +92,7 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 
 def log_rejected(responses: DataFrame, *endpoints: str) -> None:
-    """Warn, per endpoint and problem, of responses without records; of all endpoints if none."""
+    """Log how many responses of these endpoints, or of all, have no records, by problem."""
     if endpoints:
         responses = responses.where(F.col("endpoint").isin(*endpoints))
     tally = rejected_responses(responses).groupBy("problem").count()
@@ -146,7 +146,8 @@ def _exploded(parsed: DataFrame, with_text: bool = False) -> DataFrame:
     numbered = items.selectExpr(
         *_REQUEST, "country AS request_country", "envelope", "offset + 1 AS record_no", "item.*"
     )
-    return _identified(numbered)
+    # Reading a record's fields costs far more than moving it, and one response may hold most.
+    return _identified(spread(numbered))
 
 
 def _identified(numbered: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            # Tests run much code briefly, so the optimizing compiler would only compete with them.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -147,9 +147,12 @@ def test_monthly_and_lifetime_revenue_per_download(spark):
 
 def test_downloads_borrow_the_primary_countrys_median(spark):
     signals = triangulation.download_signals(
-        frame(spark, UNIFIED, [("u", code, "ios", month(1), 40, 10000) for code in ("MY", "US")]),
+        frame(
+            spark,
+            f"{UNIFIED}, sub_genre string",
+            [("u", country, "ios", month(1), 40, 10000, "Idle") for country in ("MY", "US")],
+        ),
         frame(spark, "sub_genre string, country string, median_rpd double", [("Idle", "SG", 2.0)]),
-        frame(spark, "unified_app_id string, sub_genre string", [("u", "Idle")]),
         sample_rules(spark),
     )
     assert rows_of(signals, "country", "synth_usd", "best_estimate_usd", "confidence") == [

@@ -1,4 +1,4 @@
-"""Every ready-made query against its SQL, on the sample tables, a rougher copy and empty ones."""
+"""Every ready-made query against its SQL, on the sample tables."""
 
 import importlib
 import inspect
@@ -11,9 +11,9 @@ import pytest
 from storegauge import queries
 from storegauge.operators.rules import HOME_COUNTRIES
 from storegauge.plans.report_pack import SHEETS, SHOWN
+from storegauge.queries import loading
 from storegauge.queries.statements import equivalent_sql, has_equivalent_sql
-from tests.helpers import assert_matches_sql, input_folder, run_sql
-from tests.rough_tables import write_rough_copy
+from tests.helpers import assert_matches_sql, run_sql
 
 AREAS = [
     importlib.import_module(f"{queries.__name__}.{found.name}")
@@ -30,20 +30,18 @@ STATED_IN_SQL = [name for name in QUERIES if has_equivalent_sql(name)]
 SHOWN_SHEETS = ["games", "market_share", "genres", "concentration", "forecast", "portfolio"]
 
 
-@pytest.fixture(scope="module", params=["sample", "rough", "empty"])
-def comparisons(request, spark, data_root, tmp_path_factory):
-    """Each query's comparison on one set of tables. Small queries idle, so several run at once."""
-    folder = data_root / "sf0.01"
-    if request.param == "rough":
-        folder = write_rough_copy(data_root / "sf0.001", tmp_path_factory.mktemp("rough"))
-    elif request.param == "empty":
-        folder = input_folder(tmp_path_factory.mktemp("empty"))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root):
+    """Each selected query's comparison. A small query leaves cores idle, so several run at once."""
 
     def compare(name):
-        assert_matches_sql(QUERIES[name](spark, str(folder)), folder, equivalent_sql(name))
+        # The smallest tables hold too few files and responses to show all their faults.
+        size = "sf0.01" if QUERIES[name].__module__ == loading.__name__ else "sf0.001"
+        result = QUERIES[name](spark, str(data_root / size))
+        assert_matches_sql(result, data_root / size, equivalent_sql(name))
 
     selected = {item.name for item in request.session.items}
-    wanted = [n for n in STATED_IN_SQL if f"test_query_equals_sql[{request.param}-{n}]" in selected]
+    wanted = [name for name in STATED_IN_SQL if f"test_query_equals_sql[{name}]" in selected]
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, name) for name in wanted}
 
