@@ -58,12 +58,13 @@ JOBS: dict[str, tuple[Callable[..., Any], tuple[str, ...]]] = {
     "opportunity": (analytics.run_opportunity_models, ()),
     "mean-forecast": (analytics.run_mean_forecast, ("months_ahead",)),
     "report": (report_pack.write_stored_report, ("output_dir",)),
-    "export": (ad_hoc.export_model, ("model", "output_dir")),
+    "export": (ad_hoc.export_model, ("model", "report_month", "output_dir")),
     "sql": (ad_hoc.run_sql, ("statement",)),
     "rebuild": (rebuild.full_rebuild, ("today", "report_month", "stages")),
     "follow-sales": (sales.upsert_landed_sales, ("landing",)),
     "follow-estimates": (category_totals.track_category_revenue, ("landing",)),
     "follow-charts": (chart_careers.track_chart_careers, ("landing",)),
+    "backfill-requests": (fetched.export_backfill_requests, ("today", "output_dir")),
     "backfill": (backfill.run_backfill, ("landing", "reset")),
     "core-after-backfill": (backfill.run_analytics_after_backfill, ("landing", "report_month")),
 }

@@ -1,6 +1,7 @@
 """One-off questions to the store: any model as a file, or any Spark SQL over the tables."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +13,10 @@ from storegauge.storage.schemas import TABLES
 log = logging.getLogger(__name__)
 
 
-def export_model(workspace: Workspace, model: str, output_dir: str) -> str:
+def export_model(workspace: Workspace, model: str, report_month: date, output_dir: str) -> str:
     """Compute one model and write it as CSV in a new folder. Returns that folder."""
     folder = stamped_folder(output_dir, model)
-    write_csv(Models(workspace)[model], folder)
+    write_csv(Models(workspace, report_month)[model], folder)
     log.info("Wrote %s to %s", model, folder)
     return folder
 

@@ -1,25 +1,30 @@
 """Loads from landed API responses. They merge into stored tables and are safe to repeat."""
 
 import logging
-from collections.abc import Sequence
-from datetime import date
-from functools import partial
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storegauge.concurrency import side_by_side
-from storegauge.operators.coverage import bulk_coverage, coverage_gap
+from storegauge.operators.coverage import backfill_worklist, bulk_coverage, coverage_gap
 from storegauge.operators.listings import LISTING_KEY, own_listings
 from storegauge.operators.rules import FETCHED_COUNTRIES
 from storegauge.plans.workspace import Workspace
 from storegauge.sources import payloads
 from storegauge.sources.responses import log_rejected
+from storegauge.storage.exports import stamped_folder, write_csv
 from storegauge.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+# A function of ``sources.payloads``, from responses to the rows of one table.
+Normalizer = Callable[[DataFrame], DataFrame]
+
+HISTORY_START = date(2019, 1, 1)
+
 _GAP_ENDPOINTS = ("sales", "store_totals", "genre_totals", "active_users", "retention")
 
 
@@ -92,7 +97,7 @@ def fill_gap(
     # might take the month before for the last and widen the gap.
     remembered = workspace.table("bulk_coverage")
     stored = workspace.table("app_estimates")
-    estimates = stored.read() if stored.exists() else workspace.input("app_estimates")
+    estimates = stored.read() if stored.is_loaded() else workspace.input("app_estimates")
     covered = bulk_coverage(remembered.read().unionByName(bulk_coverage(estimates)))
     found = coverage_gap(covered, today).first()
     if found is None:
@@ -109,22 +114,40 @@ def fill_gap(
         sales = payloads.sales_estimates(responses).where("granularity = 'monthly'")
         return sales.where(F.col("country").isin(*countries)).join(own, LISTING_KEY, "left_semi")
 
-    def merge(open_table, name: str, normalize, dated_by: str) -> None:
-        rows = normalize(responses).where(gap.holds(dated_by))
-        open_table(name).upsert(rows, newest_by="response_id")
+    def merge(table: Table, normalize: Normalizer, dated_by: str = "period_date") -> None:
+        table.upsert(normalize(responses).where(gap.holds(dated_by)), newest_by="response_id")
 
     side_by_side(
         workspace.spark,
-        partial(merge, workspace.adopt, "app_estimates", own_sales, "period_date"),
-        partial(merge, workspace.adopt, "market_totals", payloads.market_totals, "period_date"),
-        partial(merge, workspace.table, "active_users", payloads.active_users, "period_date"),
-        partial(merge, workspace.adopt, "app_retention", payloads.app_retention, "cohort_date"),
-        partial(log_rejected, responses, *_GAP_ENDPOINTS),
+        lambda: merge(workspace.adopt("app_estimates"), own_sales),
+        lambda: merge(workspace.adopt("market_totals"), payloads.market_totals),
+        lambda: merge(workspace.table("active_users"), payloads.active_users),
+        lambda: merge(workspace.adopt("app_retention"), payloads.app_retention, "cohort_date"),
+        lambda: log_rejected(responses, *_GAP_ENDPOINTS),
     )
     return gap
 
 
-def _load(workspace: Workspace, table: Table, normalize, *endpoints: str) -> DataFrame:
+def open_backfill_requests(workspace: Workspace, today: date) -> DataFrame:
+    """The usage and retention requests still to be made, for the history up to last month."""
+    return backfill_worklist(
+        workspace.read("app_listings"),
+        workspace.read("company_games"),
+        workspace.input("api_responses"),
+        start=HISTORY_START,
+        end=today.replace(day=1) - timedelta(days=1),
+    )
+
+
+def export_backfill_requests(workspace: Workspace, today: date, output_dir: str) -> str:
+    """Write the open backfill requests as CSV in a new folder. Returns that folder."""
+    folder = stamped_folder(output_dir, "backfill_requests")
+    write_csv(open_backfill_requests(workspace, today), folder)
+    log.info("Wrote the open requests to %s", folder)
+    return folder
+
+
+def _load(workspace: Workspace, table: Table, normalize: Normalizer, *endpoints: str) -> DataFrame:
     responses = workspace.input("api_responses")
     side_by_side(
         workspace.spark,

@@ -16,7 +16,9 @@ from storegauge.operators import (
     advertising,
     calibration,
     concentration,
+    curation,
     curves,
+    decline,
     diagnostics,
     estimates,
     forecasts,
@@ -68,7 +70,7 @@ class Models:
 
     def store(self, *names: str, keep: Sequence[str] = ()) -> Self:
         """Write these models to their tables, each as soon as those it reads are written."""
-        if self.workspace.table("app_estimates").exists():
+        if self.workspace.table("app_estimates").is_loaded():
             self._written.add("monthly_estimates")  # only a filter on that table, not worth a copy
         writers = {name: partial(materialize, purpose=name) for name in set(keep) - self._written}
         writers |= {name: partial(self._write_table, name) for name in names}
@@ -89,7 +91,7 @@ class Models:
     def use_stored(self, *names: str) -> Self:
         """Take these models from the tables that an earlier run wrote."""
         tables = {name: self.workspace.table(name) for name in names}
-        missing = [name for name, table in tables.items() if not table.exists()]
+        missing = [name for name, table in tables.items() if not table.is_loaded()]
         if missing:
             raise LookupError(f"No run has stored these models yet: {', '.join(missing)}")
         return self.use(**{name: table.read() for name, table in tables.items()})
@@ -192,6 +194,11 @@ class Models:
             self.source("company_games"), self.source("app_listings"), self.source("public_charts")
         )
 
+    @model
+    def unmatched_game_edits(self):
+        edits = self.workspace.input("game_edits")
+        return curation.unmatched_edits(self.source("company_games"), edits)
+
     # Benchmarks and calibration
 
     @model
@@ -330,6 +337,12 @@ class Models:
     def rank_revenue_curve(self):
         return curves.rank_revenue_curve(self.monthly_estimates, self.source("chart_ranks"))
 
+    @model
+    def decline_risk(self):
+        return decline.predict_revenue_decline(
+            self.monthly_estimates, self.source("app_retention"), self.report_month
+        )
+
     # Market structure and opportunity
 
     @model

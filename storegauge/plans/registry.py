@@ -46,7 +46,7 @@ def apply_game_settings(workspace: Workspace) -> DataFrame:
         unmatched.count,
     )
     if ignored:
-        log.warning("%d edits match no game; the query unmatched_game_edits lists them", ignored)
+        log.warning("%d edits match no game; the model unmatched_game_edits lists them", ignored)
     return edited
 
 

@@ -24,10 +24,10 @@ _CONVERTED = {
 
 
 class Workspace:
-    """Reads each table from the store if it is there, else from the input. Input is never changed.
+    """Reads each table from the store once a job has loaded it there, else from the input.
 
     So the same jobs run on a store built from raw deliveries, and directly on tables that were
-    loaded by other means.
+    loaded by other means. The input is never changed.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, store_dir: str):
@@ -57,19 +57,21 @@ class Workspace:
         return Table(self.spark, self.store_dir, TABLES[name])
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table, one per key."""
+        """The current rows of a table, one per key; none if it has only been created so far."""
         table = self.table(name)
-        return table.read() if table.exists() else self._from_input(name)
+        if table.is_loaded():
+            return table.read()
+        source, convert = _CONVERTED.get(name, (name, lambda rows: rows))
+        try:
+            return convert(self.input(source))
+        except FileNotFoundError:
+            if table.exists():
+                return table.read()
+            raise
 
     def adopt(self, name: str) -> Table:
         """A table of the store that is about to be changed, copied from the input on first use."""
         table = self.table(name)
-        if not table.exists():
-            table.replace(self._from_input(name), verify=name not in _CONVERTED)
+        if not table.is_loaded():
+            table.replace(self.read(name), verify=name not in _CONVERTED)
         return table
-
-    def _from_input(self, name: str) -> DataFrame:
-        if name not in _CONVERTED:
-            return self.input(name)
-        source, convert = _CONVERTED[name]
-        return convert(self.input(source))

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storegauge.operators import curation, mapping
+from storegauge.operators import mapping
 from storegauge.plans import registry
 from storegauge.plans.workspace import Workspace
 from storegauge.queries.context import models_of
-from storegauge.sources.inputs import read_input
 from storegauge.storage.scratch import scratch_path
 
 _GAME = ("game_id", "product_name", "market")
@@ -49,9 +48,7 @@ def apply_game_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_game_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysts' edits that have no effect, because they name no game."""
-    return curation.unmatched_edits(
-        read_input(spark, data_dir, "company_games"), read_input(spark, data_dir, "game_edits")
-    )
+    return models_of(spark, data_dir).unmatched_game_edits
 
 
 def assign_genres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading delivered files and landed responses, and loading them into tables."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from storegauge.queries.context import TODAY
 from storegauge.sources import company_exports, payloads, responses, vendor_dumps
 from storegauge.sources.inputs import read_input
 
-HISTORY_START = date(2019, 1, 1)
 ESTIMATE_COLUMNS = [*ESTIMATE_KEY, "downloads", "revenue_cents", "origin"]
 
 
@@ -187,13 +186,7 @@ def gap_fill_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly usage and retention requests still to be made for the mapped apps."""
-    return coverage.backfill_worklist(
-        read_input(spark, data_dir, "app_listings"),
-        read_input(spark, data_dir, "company_games"),
-        read_input(spark, data_dir, "api_responses"),
-        start=HISTORY_START,
-        end=TODAY.replace(day=1) - timedelta(days=1),
-    )
+    return fetched.open_backfill_requests(Workspace.temporary(spark, data_dir), TODAY)
 
 
 def _marked(merged: DataFrame) -> DataFrame:

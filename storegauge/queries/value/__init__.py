@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storegauge.operators import decline
 from storegauge.plans import analytics
+from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
 from storegauge.queries.context import models_of
 
@@ -54,7 +54,4 @@ def rank_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_revenue_decline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each earning app's risk of collapsing within three months, beside what then happened."""
-    models = models_of(spark, data_dir)
-    return decline.predict_revenue_decline(
-        models.monthly_estimates, models.source("app_retention"), SCORE_MONTH
-    )
+    return Models(Workspace.temporary(spark, data_dir), SCORE_MONTH).decline_risk

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storegauge.storage.scratch import materialize
+
 _FILE = ["kind", "file_name"]
 
 
@@ -28,7 +30,8 @@ class DeliveryFolder:
     def lines(self, kind: str, layout: Mapping[str, Column]) -> DataFrame:
         """Like ``lines.file_lines``, for UTF-8 files of any size: Spark reads them in splits.
 
-        ``file_id`` and ``line_no`` are not numbers here, but sort in the same order.
+        ``file_id`` and ``line_no`` are not numbers here, but sort in the same order. The headers
+        are written first, so that Spark sees how small they are and does not shuffle the lines.
         """
         place = F.struct("split_start", F.monotonically_increasing_id())
         lines = self._scan("text").where(F.col("kind") == kind).withColumn("line_no", place)
@@ -40,7 +43,7 @@ class DeliveryFolder:
         )
         return (
             lines.withColumns({"file_id": F.col("file_name"), "line": F.make_valid_utf8("value")})
-            .join(headers, _FILE)
+            .join(materialize(headers, "headers"), _FILE)
             .where("line != header")
             .select("file_id", *_FILE, *layout, "line_no", "line")
         )

@@ -45,6 +45,8 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
     ``landed_files`` may also be a folder of the delivered files themselves.
     """
+    if name not in INPUT_SCHEMAS:
+        raise FileNotFoundError(f"{name} is not an input table, so a job has to store it first")
     schema, path = INPUT_SCHEMAS[name], f"{input_dir}/{name}"
     if Location(spark, f"{path}.parquet").exists():
         return spark.read.schema(schema).parquet(f"{path}.parquet")

@@ -20,6 +20,9 @@ from storegauge.storage.scratch import materialized
 PART = "part"
 WHOLE_TABLE = "all"
 
+# For each part of a table, the folders that hold its rows.
+Folders = dict[str, list[str]]
+
 
 class KeyViolation(ValueError):
     """Rows were refused because a key repeats or a required value is missing."""
@@ -70,6 +73,11 @@ class Table:
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
+    def is_loaded(self) -> bool:
+        """Whether a job has set its contents, if only to no rows. Creating it does not count."""
+        version = self._versions.latest()
+        return version is not None and version["folders"] is not None
+
     def read(self, parts: Collection[str] | None = None, stamped: bool = False) -> DataFrame:
         """The rows as they are now, of all parts or some, optionally with their write time."""
         rows = self._rows(self._versions.latest(), parts)
@@ -82,7 +90,7 @@ class Table:
         """
         version = self._versions.latest()
         added = [name for name in self.spec.types if name not in self._stored_types(version)]
-        self._publish(version, _folders(version))
+        self._publish(version, version["folders"] if version else None)
         return added
 
     def clear(self) -> None:
@@ -210,7 +218,7 @@ class Table:
             )
         return sorted(parts)
 
-    def _write(self, rows: DataFrame, verify: bool) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, verify: bool) -> Folders:
         """Write rows to a new folder that no reader knows yet. Returns its folders by part."""
         write = uuid4().hex
         if self.spec.partition_date:
@@ -228,7 +236,7 @@ class Table:
             self._verify(self._scan(written))
         return written
 
-    def _publish(self, previous: dict | None, folders: dict[str, list[str]]) -> None:
+    def _publish(self, previous: dict | None, folders: Folders | None) -> None:
         version = {"columns": self._stored_types(previous) | self.spec.types, "folders": folders}
         if previous is None or previous | version != previous:
             self._versions.add(version, after=previous)
@@ -244,12 +252,14 @@ class Table:
         folders = _folders(version)
         return self._scan({p: folders[p] for p in folders if parts is None or p in parts})
 
-    def _scan(self, folders: dict[str, list[str]]) -> DataFrame:
+    def _scan(self, folders: Folders) -> DataFrame:
         paths = [f"{self.folder.path}/{name}" for names in folders.values() for name in names]
+        if not paths:
+            return self._aligned(self.spark.range(0).limit(0))
         schema = f"{self.spec.columns}, {self.spec.stamp} timestamp"
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def _folders(version: dict | None, without: Collection[str] = ()) -> dict[str, list[str]]:
-    folders = version["folders"] if version else {}
+def _folders(version: dict | None, without: Collection[str] = ()) -> Folders:
+    folders = (version and version["folders"]) or {}
     return {part: names for part, names in folders.items() if part not in without}

@@ -1,5 +1,7 @@
 """Monthly category revenue that follows the estimates and their restatements."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from storegauge.functions.measures import positive
 from storegauge.operators.estimates import CATEGORY_MONTH, current_estimates
 from storegauge.operators.listings import app_category
 from storegauge.plans.workspace import Workspace
+from storegauge.storage.scratch import materialized
 from storegauge.streaming.landing import Landing, drain, progress_folder
 
 
@@ -17,19 +20,26 @@ def track_category_revenue(workspace: Workspace, landing: Landing) -> None:
     in ``categorized_estimates``. After each batch the months it touched are summed again from
     there. Nothing is ever added to a running total, so a repeated batch changes nothing.
     """
-    figures = workspace.table("categorized_estimates")
-    totals = workspace.table("live_category_revenue")
-    categories = app_category(workspace.read("app_listings")).select("app_id", "category")
+    log = landing.stream(workspace.spark, "app_estimates").where("granularity = 'monthly'")
+    progress = progress_folder(workspace, "category_revenue")
+    apps = app_category(workspace.read("app_listings")).select("app_id", "category")
+    with materialized(apps, "categories") as categories:
+        drain(log, progress, partial(_apply_batch, workspace, categories))
+
 
-    def update(log: DataFrame, _batch_no: int) -> None:
-        latest = current_estimates(log).withColumnRenamed("period_date", "month")
-        months = figures.upsert(latest.join(categories, "app_id"), newest_by="load_id")
-        sums = figures.read(months).groupBy(*CATEGORY_MONTH).agg(
+def _apply_batch(
+    workspace: Workspace, categories: DataFrame, log: DataFrame, _batch_no: int
+) -> None:
+    figures = workspace.table("categorized_estimates")
+    latest = current_estimates(log).withColumnRenamed("period_date", "month")
+    months = figures.upsert(latest.join(categories, "app_id"), newest_by="load_id")
+    totals = (
+        figures.read(months)
+        .groupBy(*CATEGORY_MONTH)
+        .agg(
             F.zeroifnull(F.sum(positive("revenue_cents"))).alias("revenue_cents"),
             F.zeroifnull(F.sum(positive("downloads"))).alias("downloads"),
             F.count("*").alias("row_count"),
         )
-        totals.replace_slices(sums, ["month"])
-
-    log = landing.stream(workspace.spark, "app_estimates").where("granularity = 'monthly'")
-    drain(log, progress_folder(workspace, "category_revenue"), update)
+    )
+    workspace.table("live_category_revenue").replace_slices(totals, ["month"])
