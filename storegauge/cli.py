@@ -21,7 +21,7 @@ from storegauge.plans import (
 from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
 from storegauge.session import build_session
-from storegauge.streaming import backfill, category_totals, chart_careers, sales
+from storegauge.streaming import backfill, category_totals, chart_careers, ingest
 from storegauge.streaming.landing import Landing
 
 SHOWN_ROWS = 50
@@ -61,7 +61,7 @@ JOBS: dict[str, tuple[Callable[..., Any], tuple[str, ...]]] = {
     "export": (ad_hoc.export_model, ("model", "report_month", "output_dir")),
     "sql": (ad_hoc.run_sql, ("statement",)),
     "rebuild": (rebuild.full_rebuild, ("today", "report_month", "stages")),
-    "follow-sales": (sales.upsert_landed_sales, ("landing",)),
+    "follow-responses": (ingest.follow_responses, ("landing", "tables")),
     "follow-estimates": (category_totals.track_category_revenue, ("landing",)),
     "follow-charts": (chart_careers.track_chart_careers, ("landing",)),
     "backfill-requests": (fetched.export_backfill_requests, ("today", "output_dir")),
@@ -78,6 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
         "months_ahead": {"type": int, "default": 12},
         "output_dir": {"required": True, "help": "where to create the time-stamped folder"},
         "landing": {"type": Landing, "required": True, "help": "folder of landing Parquet files"},
+        "tables": {"nargs": "+", "choices": list(fetched.FEEDS), "default": list(fetched.FEEDS)},
         "stages": {"nargs": "+", "choices": rebuild.STAGES, "default": rebuild.STAGES},
         "model": {"required": True, "choices": Models.names()},
         "statement": {"required": True},

@@ -1,8 +1,11 @@
 """What a new launch can expect to earn, judged by the publisher's past launches."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storegauge.functions.measures import percent_error
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.actuals import GAME_KEY, launch_cells
 from storegauge.operators.calibration import GENRE_MARKET
@@ -61,9 +64,7 @@ def forecast_calibrated(
     A curve ends before the first month in which no launch earned, and needs a first full month.
     It is scaled by how far trustworthy composite estimates lie from the vendor's.
     """
-    labelled = launches.dropna(subset="ob_date").join(
-        games.select(*GAME_KEY, "genre").dropna(subset="genre"), GAME_KEY
-    )
+    labelled = _with_genre(launches, games)
     medians = exact_quantiles(
         launch_cells(labelled, periods).where("gross_usd > 0"),
         [*GENRE_MARKET, "period"],
@@ -102,3 +103,27 @@ def forecast_calibrated(
             "mid * (1 + band) AS revenue_high_usd",
         )
     )
+
+
+def forecast_backtest(launches: DataFrame, games: DataFrame, test_from: date) -> DataFrame:
+    """How far the median launch curve, as known before ``test_from``, missed later launches.
+
+    Per genre and market, over the later launches' earning months that the curve reaches.
+    """
+    curve = [*GENRE_MARKET, "period"]
+    cells = launch_cells(_with_genre(launches, games)).where("gross_usd > 0")
+    known = cells.where(F.last_day(F.add_months("ob_date", "period")) < test_from)
+    medians = exact_quantiles(known, curve, {"median_usd": Quantile("gross_usd")})
+    bias = percent_error("median_usd", "gross_usd")
+    scored = cells.where(F.col("ob_date") >= test_from).join(medians, curve)
+    return exact_quantiles(
+        scored.withColumns({"bias": bias, "error": F.abs(bias)}),
+        GENRE_MARKET,
+        {"median_bias_pct": Quantile("bias"), "median_error_pct": Quantile("error")},
+    ).withColumnRenamed("sample_size", "test_months")
+
+
+def _with_genre(launches: DataFrame, games: DataFrame) -> DataFrame:
+    """The dated launches of games that have a genre."""
+    genres = games.select(*GAME_KEY, "genre").dropna(subset="genre")
+    return launches.dropna(subset="ob_date").join(genres, GAME_KEY)

@@ -210,6 +210,31 @@ def game_scorecard(
     )
 
 
+def launch_scoring(forecast: DataFrame, recent_genres: DataFrame, rules: Rules) -> DataFrame:
+    """Where to launch next: each genre and market's first year beside its category's grades.
+
+    ``recent_genres`` holds the category scorecard's latest months. ``outlook`` runs from -1,
+    always LOW, to 1, always HIGH, and is null where the category or the market is unknown.
+    """
+    first_year = (
+        forecast.where("period < 12")
+        .groupBy("genre", "market")
+        .agg(
+            F.count("*").alias("forecast_months"),
+            F.sum("revenue_mid_usd").alias("first_year_usd"),
+            F.sum("revenue_low_usd").alias("first_year_low_usd"),
+        )
+    )
+    points = "CASE opportunity WHEN 'HIGH' THEN 1 WHEN 'LOW' THEN -1 ELSE 0 END"
+    outlooks = recent_genres.groupBy(*_CATEGORY_MARKET).agg(F.expr(f"avg({points}) AS outlook"))
+    return (
+        rules.with_category(first_year)
+        .join(rules.context_countries, "market", "left")
+        .join(outlooks, _CATEGORY_MARKET, "left")
+        .select(*first_year.columns, *_CATEGORY_MARKET, "outlook")
+    )
+
+
 def _opportunity(high: Column, low: Column) -> Column:
     return F.when(high, "HIGH").when(low, "LOW").otherwise("MEDIUM").alias("opportunity")
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,16 +17,39 @@ from storegauge.plans.workspace import Workspace
 from storegauge.sources import payloads
 from storegauge.sources.responses import log_rejected
 from storegauge.storage.exports import stamped_folder, write_csv
-from storegauge.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-# A function of ``sources.payloads``, from responses to the rows of one table.
-Normalizer = Callable[[DataFrame], DataFrame]
-
 HISTORY_START = date(2019, 1, 1)
 
-_GAP_ENDPOINTS = ("sales", "store_totals", "genre_totals", "active_users", "retention")
+
+class Feed(NamedTuple):
+    """How responses fill a table. With ``snapshot``, a response replaces such a slice whole."""
+
+    endpoints: tuple[str, ...]
+    normalize: Callable[[DataFrame], DataFrame]
+    snapshot: tuple[str, ...] | None = None
+
+
+FEEDS = {
+    "app_estimates": Feed(("sales",), payloads.sales_estimates),
+    "app_listings": Feed(("app_metadata",), payloads.app_listings),
+    "market_totals": Feed(("store_totals", "genre_totals"), payloads.market_totals),
+    "chart_ranks": Feed(("top_charts",), payloads.chart_ranks),
+    "public_charts": Feed(("public_charts",), payloads.public_charts, ("country", "chart_date")),
+    "active_users": Feed(("active_users",), payloads.active_users),
+    "app_retention": Feed(("retention",), payloads.app_retention),
+    "app_ratings": Feed(("ratings",), payloads.app_ratings),
+    "ad_activity": Feed(("ad_intel",), payloads.ad_activity),
+}
+
+# The tables whose gap is filled, and the date by which a row falls into it.
+_FILLED_TABLES = {
+    "app_estimates": "period_date",
+    "market_totals": "period_date",
+    "active_users": "period_date",
+    "app_retention": "cohort_date",
+}
 
 
 class Gap(NamedTuple):
@@ -38,51 +62,68 @@ class Gap(NamedTuple):
         return F.col(name).between(self.start, self.end)
 
 
+def merge_responses(
+    workspace: Workspace,
+    responses: DataFrame,
+    *tables: str,
+    wanted: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+) -> None:
+    """Merge responses into these tables, side by side, and log those that cannot be used.
+
+    ``wanted`` may narrow the rows for a table. The latest response wins, whenever it lands.
+    """
+
+    def merge(name: str) -> None:
+        feed, table = FEEDS[name], workspace.adopt(name)
+        rows = wanted(name, feed.normalize(responses))
+        if feed.snapshot:
+            table.replace_slices(rows, feed.snapshot, newest_by="response_id")
+        else:
+            table.upsert(rows, newest_by="response_id")
+
+    endpoints = [endpoint for name in tables for endpoint in FEEDS[name].endpoints]
+    steps = (partial(merge, name) for name in tables)
+    side_by_side(workspace.spark, *steps, partial(log_rejected, responses, *endpoints))
+
+
 def load_top_charts(workspace: Workspace) -> DataFrame:
     """Upsert the vendor's chart ranks. Apps missing from a newer list keep their rank."""
-    return _load(workspace, workspace.adopt("chart_ranks"), payloads.chart_ranks, "top_charts")
+    return _load(workspace, "chart_ranks")
+
+
+def load_public_charts(workspace: Workspace) -> DataFrame:
+    """Replace each country's public chart of a day that has a usable response; keep the rest."""
+    return _load(workspace, "public_charts")
 
 
 def load_market_totals(workspace: Workspace) -> DataFrame:
     """Upsert the totals of stores and genres."""
-    table = workspace.adopt("market_totals")
-    return _load(workspace, table, payloads.market_totals, "store_totals", "genre_totals")
+    return _load(workspace, "market_totals")
 
 
 def load_app_metadata(workspace: Workspace) -> DataFrame:
     """Upsert listings from their store details, replacing each row whole."""
-    return _load(workspace, workspace.adopt("app_listings"), payloads.app_listings, "app_metadata")
+    return _load(workspace, "app_listings")
 
 
 def load_retention(workspace: Workspace) -> DataFrame:
     """Upsert retention cohorts."""
-    return _load(workspace, workspace.adopt("app_retention"), payloads.app_retention, "retention")
+    return _load(workspace, "app_retention")
 
 
 def load_active_users(workspace: Workspace) -> DataFrame:
     """Upsert daily, weekly and monthly active users."""
-    return _load(workspace, workspace.table("active_users"), payloads.active_users, "active_users")
+    return _load(workspace, "active_users")
 
 
 def load_app_ratings(workspace: Workspace) -> DataFrame:
     """Upsert store ratings."""
-    return _load(workspace, workspace.table("app_ratings"), payloads.app_ratings, "ratings")
+    return _load(workspace, "app_ratings")
 
 
 def load_ad_activity(workspace: Workspace) -> DataFrame:
     """Upsert advertising per app and network."""
-    return _load(workspace, workspace.table("ad_activity"), payloads.ad_activity, "ad_intel")
-
-
-def load_public_charts(workspace: Workspace) -> DataFrame:
-    """Replace each country's public chart of a day that has a usable response; keep the rest."""
-    table, responses = workspace.table("public_charts"), workspace.input("api_responses")
-    side_by_side(
-        workspace.spark,
-        lambda: table.replace_slices(payloads.public_charts(responses), ["country", "chart_date"]),
-        lambda: log_rejected(responses, "public_charts"),
-    )
-    return table.read()
+    return _load(workspace, "ad_activity")
 
 
 def fill_gap(
@@ -107,24 +148,15 @@ def fill_gap(
     log.info("Filling the gap from %s to %s", *gap)
     remembered.replace(covered, verify=False)
 
-    responses = workspace.input("api_responses")
     own = own_listings(workspace.read("app_listings"), workspace.read("company_games"))
 
-    def own_sales(responses: DataFrame) -> DataFrame:
-        sales = payloads.sales_estimates(responses).where("granularity = 'monthly'")
-        return sales.where(F.col("country").isin(*countries)).join(own, LISTING_KEY, "left_semi")
+    def wanted(name: str, rows: DataFrame) -> DataFrame:
+        if name == "app_estimates":
+            rows = rows.where(F.col("country").isin(*countries)).where("granularity = 'monthly'")
+            rows = rows.join(own, LISTING_KEY, "left_semi")
+        return rows.where(gap.holds(_FILLED_TABLES[name]))
 
-    def merge(table: Table, normalize: Normalizer, dated_by: str = "period_date") -> None:
-        table.upsert(normalize(responses).where(gap.holds(dated_by)), newest_by="response_id")
-
-    side_by_side(
-        workspace.spark,
-        lambda: merge(workspace.adopt("app_estimates"), own_sales),
-        lambda: merge(workspace.adopt("market_totals"), payloads.market_totals),
-        lambda: merge(workspace.table("active_users"), payloads.active_users),
-        lambda: merge(workspace.adopt("app_retention"), payloads.app_retention, "cohort_date"),
-        lambda: log_rejected(responses, *_GAP_ENDPOINTS),
-    )
+    merge_responses(workspace, workspace.input("api_responses"), *_FILLED_TABLES, wanted=wanted)
     return gap
 
 
@@ -147,11 +179,6 @@ def export_backfill_requests(workspace: Workspace, today: date, output_dir: str)
     return folder
 
 
-def _load(workspace: Workspace, table: Table, normalize: Normalizer, *endpoints: str) -> DataFrame:
-    responses = workspace.input("api_responses")
-    side_by_side(
-        workspace.spark,
-        lambda: table.upsert(normalize(responses), newest_by="response_id"),
-        lambda: log_rejected(responses, *endpoints),
-    )
-    return table.read()
+def _load(workspace: Workspace, name: str) -> DataFrame:
+    merge_responses(workspace, workspace.input("api_responses"), name)
+    return workspace.table(name).read()

@@ -123,53 +123,53 @@ class Models:
     # The vendor's side
 
     @model
-    def monthly_estimates(self):
+    def monthly_estimates(self) -> DataFrame:
         return estimates.monthly_estimates(self.source("app_estimates"))
 
     @model
-    def app_category(self):
+    def app_category(self) -> DataFrame:
         return listings.app_category(self.source("app_listings"))
 
     @model
-    def sub_genres(self):
+    def sub_genres(self) -> DataFrame:
         return listings.sub_genres(self.source("app_catalog"))
 
     @model
-    def unified_listings(self):
+    def unified_listings(self) -> DataFrame:
         return listings.unified_listings(self.source("app_listings"))
 
     @model
-    def unified_estimates(self):
+    def unified_estimates(self) -> DataFrame:
         return estimates.unified_estimates(self.monthly_estimates, self.unified_listings)
 
     @model
-    def market_estimates(self):
+    def market_estimates(self) -> DataFrame:
         return estimates.market_estimates(self.unified_estimates, self.rules)
 
     @model
-    def category_revenue(self):
+    def category_revenue(self) -> DataFrame:
         return estimates.category_revenue(self.monthly_estimates, self.app_category)
 
     @model
-    def best_grossing_rank(self):
+    def best_grossing_rank(self) -> DataFrame:
         return listings.best_grossing_rank(
             self.source("chart_ranks"), self.source("app_listings"), self.rules
         )
 
     @model
-    def app_identity_clusters(self):
+    def app_identity_clusters(self) -> DataFrame:
         return identity.identity_clusters(self.source("app_listings"))
 
     # The publisher's side
 
     @model
-    def calendar_revenue(self):
+    def calendar_revenue(self) -> DataFrame:
         return actuals.calendar_revenue(
             self.source("launch_revenue"), self.source("company_games"), self.rules
         )
 
     @model
-    def own_estimates(self):
+    def own_estimates(self) -> DataFrame:
         """The mapped listings are written first. Knowing how few they are, Spark can pick their
         estimates while it scans instead of shuffling all estimates."""
         own = listings.own_listings(self.source("app_listings"), self.source("company_games"))
@@ -177,86 +177,86 @@ class Models:
         return estimates.own_estimates(self.monthly_estimates, own)
 
     @model
-    def own_market_estimates(self):
+    def own_market_estimates(self) -> DataFrame:
         return estimates.market_estimates(self.own_estimates, self.rules)
 
     @model
-    def mapping_candidates(self):
+    def mapping_candidates(self) -> DataFrame:
         return mapping.mapping_candidates(self.source("company_games"), self.source("app_listings"))
 
     @model
-    def mapping_coverage(self):
+    def mapping_coverage(self) -> DataFrame:
         return mapping.mapping_coverage(self.source("company_games"), self.calendar_revenue)
 
     @model
-    def mapping_name_mismatches(self):
+    def mapping_name_mismatches(self) -> DataFrame:
         return mapping.mapping_name_mismatches(
             self.source("company_games"), self.source("app_listings"), self.source("public_charts")
         )
 
     @model
-    def unmatched_game_edits(self):
+    def unmatched_game_edits(self) -> DataFrame:
         edits = self.workspace.input("game_edits")
         return curation.unmatched_edits(self.source("company_games"), edits)
 
     # Benchmarks and calibration
 
     @model
-    def benchmark_accuracy(self):
+    def benchmark_accuracy(self) -> DataFrame:
         return accuracy.benchmark_accuracy(self.calendar_revenue, self.own_market_estimates)
 
     @model
-    def rate_observations(self):
+    def rate_observations(self) -> DataFrame:
         return accuracy.rate_observations(self.calendar_revenue, self.own_market_estimates)
 
     @model
-    def iap_sensitivity(self):
+    def iap_sensitivity(self) -> DataFrame:
         return iap_rates.iap_sensitivity(self.rate_observations)
 
     @model
-    def refitted_rates(self):
+    def refitted_rates(self) -> DataFrame:
         return iap_rates.refit_rates_until_stable(self.rate_observations)
 
     @model
-    def game_drilldown(self):
+    def game_drilldown(self) -> DataFrame:
         return diagnostics.game_drilldown(self.benchmark_accuracy, self.source("app_listings"))
 
     @model
-    def high_variance_games(self):
+    def high_variance_games(self) -> DataFrame:
         return diagnostics.high_variance_games(self.benchmark_accuracy)
 
     @model
-    def revenue_collapse_cutoffs(self):
+    def revenue_collapse_cutoffs(self) -> DataFrame:
         return diagnostics.revenue_collapse_cutoffs(
             self.benchmark_accuracy, self.source("company_games")
         )
 
     @model
-    def calibration_median(self):
+    def calibration_median(self) -> DataFrame:
         return calibration.calibration_median(self.benchmark_accuracy)
 
     @model
-    def calibration_weighted(self):
+    def calibration_weighted(self) -> DataFrame:
         return calibration.calibration_weighted(self.benchmark_accuracy, self.best_grossing_rank)
 
     @model
-    def rpd_model(self):
+    def rpd_model(self) -> DataFrame:
         return rpd.rpd_model(self.own_estimates)
 
     @model
-    def rpd_distribution(self):
+    def rpd_distribution(self) -> DataFrame:
         return rpd.rpd_distribution(self.rpd_model)
 
     @model
-    def approx_market_rpd(self):
+    def approx_market_rpd(self) -> DataFrame:
         return rpd.approx_market_rpd(self.unified_estimates, self.sub_genres)
 
     @model
-    def subgenre_rpd(self):
+    def subgenre_rpd(self) -> DataFrame:
         return rpd.subgenre_rpd(self.rpd_model, self.sub_genres)
 
     @model
-    def rpd_benchmark(self):
+    def rpd_benchmark(self) -> DataFrame:
         return triangulation.rpd_benchmark(
             self.benchmark_accuracy,
             self.own_market_estimates,
@@ -266,7 +266,7 @@ class Models:
         )
 
     @model
-    def download_triangulation(self):
+    def download_triangulation(self) -> DataFrame:
         """Sub-genres join the listings first, which spares the estimates a shuffle."""
         described = listings.with_sub_genre(self.unified_listings, self.sub_genres)
         unified = estimates.unified_estimates(self.monthly_estimates, described)
@@ -274,7 +274,7 @@ class Models:
         return triangulation.download_triangulation(signals, self.benchmark_accuracy)
 
     @model
-    def own_download_signals(self):
+    def own_download_signals(self) -> DataFrame:
         """The triangulation of mapped apps: from the written whole, or built for them alone."""
         if "download_triangulation" in self._written:
             return listings.of_own_apps(self.download_triangulation, self.source("company_games"))
@@ -282,11 +282,11 @@ class Models:
         return triangulation.download_signals(own, self.subgenre_rpd, self.rules)
 
     @model
-    def rank_implied_revenue(self):
+    def rank_implied_revenue(self) -> DataFrame:
         return triangulation.rank_implied_revenue(self.benchmark_accuracy, self.best_grossing_rank)
 
     @model
-    def composite_benchmark(self):
+    def composite_benchmark(self) -> DataFrame:
         return triangulation.composite_benchmark(
             self.benchmark_accuracy,
             self.calibration_weighted,
@@ -298,17 +298,17 @@ class Models:
     # Retention, lifetime value and forecasts
 
     @model
-    def cohort_retention(self):
+    def cohort_retention(self) -> DataFrame:
         return retention.cohort_retention(
             self.source("app_retention"), self.app_category, self.source("app_estimates")
         )
 
     @model
-    def retention_curve(self):
+    def retention_curve(self) -> DataFrame:
         return retention.retention_curve(self.cohort_retention)
 
     @model
-    def ltv_from_active_users(self):
+    def ltv_from_active_users(self) -> DataFrame:
         return retention.ltv_from_active_users(
             self.monthly_estimates,
             self.source("active_users"),
@@ -317,11 +317,11 @@ class Models:
         )
 
     @model
-    def ltv_from_rpd(self):
+    def ltv_from_rpd(self) -> DataFrame:
         return retention.ltv_from_rpd(self.rpd_model, self.app_category, self.retention_curve)
 
     @model
-    def forecast_calibrated(self):
+    def forecast_calibrated(self) -> DataFrame:
         return forecasts.forecast_calibrated(
             self.source("launch_revenue"),
             self.source("company_games"),
@@ -330,15 +330,15 @@ class Models:
         )
 
     @model
-    def launch_decay_fit(self):
+    def launch_decay_fit(self) -> DataFrame:
         return curves.launch_decay_fit(self.monthly_estimates, self.source("app_listings"))
 
     @model
-    def rank_revenue_curve(self):
+    def rank_revenue_curve(self) -> DataFrame:
         return curves.rank_revenue_curve(self.monthly_estimates, self.source("chart_ranks"))
 
     @model
-    def decline_risk(self):
+    def decline_risk(self) -> DataFrame:
         return decline.predict_revenue_decline(
             self.monthly_estimates, self.source("app_retention"), self.report_month
         )
@@ -346,49 +346,49 @@ class Models:
     # Market structure and opportunity
 
     @model
-    def genre_concentration(self):
+    def genre_concentration(self) -> DataFrame:
         return concentration.genre_concentration(self.monthly_estimates, self.app_category)
 
     @model
-    def breakout_alerts(self):
+    def breakout_alerts(self) -> DataFrame:
         return concentration.breakout_alerts(self.genre_concentration)
 
     @model
-    def expansion_markets(self):
+    def expansion_markets(self) -> DataFrame:
         return concentration.expansion_markets(
             self.genre_concentration, self.calendar_revenue, self.rules
         )
 
     @model
-    def top_publishers(self):
+    def top_publishers(self) -> DataFrame:
         return concentration.top_publishers(self.monthly_estimates, self.source("app_listings"))
 
     @model
-    def advertising_lift(self):
+    def advertising_lift(self) -> DataFrame:
         return advertising.advertising_lift(
             self.monthly_estimates, self.app_category, self.source("ad_activity")
         )
 
     @model
-    def market_share(self):
+    def market_share(self) -> DataFrame:
         return share.market_share(
             self.calendar_revenue, self.category_revenue, self.source("market_totals"), self.rules
         )
 
     @model
-    def portfolio_summary(self):
+    def portfolio_summary(self) -> DataFrame:
         return share.portfolio_summary(self.market_share)
 
     @model
-    def portfolio_rebalancing(self):
+    def portfolio_rebalancing(self) -> DataFrame:
         return share.portfolio_rebalancing(self.market_share)
 
     @model
-    def category_app_signals(self):
+    def category_app_signals(self) -> DataFrame:
         return self._app_signals(self.monthly_estimates)
 
     @model
-    def genre_scorecard_month(self):
+    def genre_scorecard_month(self) -> DataFrame:
         return scorecards.genre_scorecard_month(
             self.source("market_totals"),
             self._app_signals(self.monthly_estimates.where(F.col("month") == self.report_month)),
@@ -398,7 +398,7 @@ class Models:
         )
 
     @model
-    def genre_scorecard(self):
+    def genre_scorecard(self) -> DataFrame:
         return scorecards.genre_scorecard(
             self.genre_concentration,
             self.monthly_estimates,
@@ -407,7 +407,7 @@ class Models:
         )
 
     @model
-    def genre_growth(self):
+    def genre_growth(self) -> DataFrame:
         """Concentration with growth: from the written scorecard, or built without the rest."""
         if "genre_scorecard" in self._written:
             genres = self.genre_scorecard
@@ -417,7 +417,7 @@ class Models:
         return genres.select(*estimates.CATEGORY_MONTH, *measures)
 
     @model
-    def game_scorecard(self):
+    def game_scorecard(self) -> DataFrame:
         return scorecards.game_scorecard(
             self.market_share,
             self.source("launch_revenue"),
@@ -427,14 +427,19 @@ class Models:
             self.rules,
         )
 
+    @model
+    def launch_scoring(self) -> DataFrame:
+        last_year = reports.recent_months(self.genre_scorecard, 11)
+        return scorecards.launch_scoring(self.forecast_calibrated, last_year, self.rules)
+
     # Report rows
 
     @model
-    def executive_summary(self):
+    def executive_summary(self) -> DataFrame:
         return reports.executive_summary(self.game_scorecard)
 
     @model
-    def data_quality(self):
+    def data_quality(self) -> DataFrame:
         """Monthly estimates are at hand, so only the daily and weekly ones are compacted here."""
         finer = self.source("app_estimates").where("granularity != 'monthly'")
         dated_revenue = finer.select("period_date", "revenue_cents").union(

@@ -6,7 +6,7 @@ from storegauge.operators.estimates import current_estimates
 from storegauge.operators.listings import current_catalog
 from storegauge.operators.rules import Rules
 from storegauge.sources import payloads
-from storegauge.sources.inputs import read_dumps, read_input
+from storegauge.sources.inputs import INPUT_SCHEMAS, read_dumps, read_input
 from storegauge.sources.vendor_dumps import Dumps
 from storegauge.storage.schemas import TABLES
 from storegauge.storage.scratch import scratch_path
@@ -70,8 +70,8 @@ class Workspace:
             raise
 
     def adopt(self, name: str) -> Table:
-        """A table of the store that is about to be changed, copied from the input on first use."""
+        """A table that is about to be changed. An input table is first copied into the store."""
         table = self.table(name)
-        if not table.is_loaded():
+        if name in INPUT_SCHEMAS and not table.is_loaded():
             table.replace(self.read(name), verify=name not in _CONVERTED)
         return table

@@ -1,15 +1,11 @@
 """Measuring the vendor's estimates against real revenue, and correcting them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from storegauge.operators import accuracy, calibration
 from storegauge.operators.actuals import GAME_SETTINGS
 from storegauge.plans.analytics import COMPOSITE_STEPS
-from storegauge.queries.context import models_of
-
-HOLDOUT_FROM = date(2025, 1, 1)
+from storegauge.queries.context import HOLDOUT_FROM, models_of
 
 
 def calendar_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

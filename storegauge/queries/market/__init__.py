@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storegauge.operators import listings
-from storegauge.plans.analytics import SCORECARD_STEPS
+from storegauge.plans.analytics import COMPOSITE_STEPS, SCORECARD_STEPS
 from storegauge.queries.context import models_of
 from storegauge.sources.company_exports import taxonomy_changes
 from storegauge.sources.inputs import read_input
@@ -78,3 +78,9 @@ def genre_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each own game's month with share, market context, forecast, value and a grade."""
     return models_of(spark, data_dir, *SCORECARD_STEPS).game_scorecard
+
+
+def launch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new title's first-year forecast per genre and market, beside its category's outlook."""
+    steps = (*COMPOSITE_STEPS, *GENRE_SCORECARD_STEPS, "genre_scorecard", "forecast_calibrated")
+    return models_of(spark, data_dir, *steps).launch_scoring

@@ -5,6 +5,7 @@ its recorded progress, as it does between scheduled runs.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from storegauge.storage.scratch import scratch_path
 from storegauge.streaming.backfill import run_analytics_after_backfill, run_backfill
 from storegauge.streaming.category_totals import track_category_revenue
 from storegauge.streaming.chart_careers import track_chart_careers
+from storegauge.streaming.ingest import follow_responses
 from storegauge.streaming.landing import Landing
-from storegauge.streaming.sales import upsert_landed_sales
 
 # The column that tells when a row of each log arrived.
 _ARRIVAL = {
@@ -28,7 +29,8 @@ _ARRIVAL = {
 
 def stream_sales_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimates after upserting every sales response as it landed."""
-    workspace, _ = _catch_up(spark, data_dir, "api_responses", upsert_landed_sales)
+    follow_sales = partial(follow_responses, tables=["app_estimates"])
+    workspace, _ = _catch_up(spark, data_dir, "api_responses", follow_sales)
     return workspace.table("app_estimates").read().drop("load_id", "response_id")
 
 

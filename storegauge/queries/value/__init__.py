@@ -1,15 +1,13 @@
 """Retention, lifetime value and forecasts."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
+from storegauge.operators import forecasts
 from storegauge.plans import analytics
 from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
-from storegauge.queries.context import models_of
-
-SCORE_MONTH = date(2025, 6, 1)
+from storegauge.queries.context import HOLDOUT_FROM, SCORE_MONTH, models_of
+from storegauge.sources.inputs import read_input
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +40,13 @@ def forecast_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     return models_of(spark, data_dir, *analytics.COMPOSITE_STEPS).forecast_calibrated
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the median launch curve missed the launches that came after it was drawn."""
+    launches = read_input(spark, data_dir, "launch_revenue")
+    games = read_input(spark, data_dir, "company_games")
+    return forecasts.forecast_backtest(launches, games, HOLDOUT_FROM)
+
+
 def launch_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A revenue decay curve for every app's first three years."""
     return models_of(spark, data_dir).launch_decay_fit

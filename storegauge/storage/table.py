@@ -6,7 +6,7 @@ Until that note exists readers see the previous contents, and frames read earlie
 Large tables have a folder per month or year, and a change rewrites only the parts it touches.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal
 from uuid import uuid4
@@ -108,37 +108,34 @@ class Table:
         written = self._write(self._aligned(rows).where(self._part().isin(*parts)), verify=True)
         self._publish(version, _folders(version, without=parts) | written)
 
-    def replace_slices(self, rows: DataFrame, slice_key: Sequence[str]) -> list[str]:
-        """Replace each slice that ``rows`` has, whole. Returns the parts changed.
-
-        A slice must lie within one part.
-        """
-
-        def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            slices = incoming.select(*slice_key).distinct().alias("incoming")
-            return stored.join(slices, self._same(slice_key), "left_anti").unionByName(incoming)
-
-        return self._merge(rows, merge)
-
     def upsert(self, rows: DataFrame, newest_by: str | None = None) -> list[str]:
-        """Replace whole rows with the same key and add the rest. Returns the parts changed.
+        """Replace whole rows with the same key and add the rest. Returns the parts rewritten.
 
         With ``newest_by``, a stored row stays if its value there is greater than the incoming
         one, which makes the outcome independent of the order and repetition of deliveries.
         """
+        return self.replace_slices(rows, self.spec.key, newest_by)
 
-        def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            same_key = self._same(self.spec.key)
-            if not newest_by:
-                return stored.join(incoming, same_key, "left_anti").unionByName(incoming)
-            is_late = F.expr(f"(stored.`{newest_by}` > incoming.`{newest_by}`) IS TRUE")
-            # Deliveries mostly come in order, and then no stored row passes this filter.
-            rivals = stored.where(F.col(newest_by) > incoming.agg(F.min(newest_by)).scalar())
-            return stored.join(incoming, same_key & ~is_late, "left_anti").unionByName(
-                incoming.join(rivals, same_key & is_late, "left_anti")
-            )
+    def replace_slices(
+        self, rows: DataFrame, slice_key: Sequence[str], newest_by: str | None = None
+    ) -> list[str]:
+        """Like ``upsert``, but replaces whole each slice that ``rows`` has, such as one chart.
 
-        return self._merge(rows, merge)
+        A slice must lie within one part. The incoming rows are written first: that computes them
+        once, and tells Spark whether they are few enough to broadcast past the stored ones.
+        """
+        version = self._versions.latest()
+        if not _folders(version):
+            written = self._write(self._aligned(rows), verify=True)
+        else:
+            with materialized(self._aligned(rows), self.spec.name) as incoming:
+                parts = self._verify(incoming)
+                if not parts:
+                    return []
+                merged = self._merged(self._rows(version, parts), incoming, slice_key, newest_by)
+                written = self._write(merged, verify=False)
+        self._publish(version, _folders(version) | written)
+        return sorted(written)
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Append the rows whose key is not stored yet, and return them. Nothing is rewritten."""
@@ -181,26 +178,22 @@ class Table:
         equals = {name: "=" if name in self.spec.required else "<=>" for name in key}
         return F.expr(" AND ".join(f"stored.`{c}` {op} incoming.`{c}`" for c, op in equals.items()))
 
-    def _merge(
-        self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[str]:
-        """Rewrite the parts that ``rows`` touch as ``merge`` of their stored and incoming rows.
-
-        The incoming rows are written first. That computes them once, and tells Spark whether
-        they are few enough to broadcast past the stored ones.
-        """
-        version = self._versions.latest()
-        if not _folders(version):
-            written = self._write(self._aligned(rows), verify=True)
-        else:
-            with materialized(self._aligned(rows), self.spec.name) as incoming:
-                parts = self._verify(incoming)
-                if not parts:
-                    return []
-                stored = self._rows(version, parts).alias("stored")
-                written = self._write(merge(stored, incoming.alias("incoming")), verify=False)
-        self._publish(version, _folders(version) | written)
-        return sorted(written)
+    def _merged(
+        self, stored: DataFrame, incoming: DataFrame, key: Sequence[str], newest_by: str | None
+    ) -> DataFrame:
+        def slices(rows: DataFrame) -> DataFrame:
+            keys = rows.select(*key, *([newest_by] if newest_by else []))
+            return keys if set(key) == set(self.spec.key) else keys.distinct()
+
+        stored, incoming, same = stored.alias("stored"), incoming.alias("incoming"), self._same(key)
+        if not newest_by:
+            return stored.join(slices(incoming), same, "left_anti").unionByName(incoming)
+        is_late = F.expr(f"(stored.`{newest_by}` > incoming.`{newest_by}`) IS TRUE")
+        # Deliveries mostly come in order, and then no stored row passes this filter.
+        rivals = stored.where(F.col(newest_by) > incoming.agg(F.min(newest_by)).scalar())
+        return stored.join(slices(incoming), same & ~is_late, "left_anti").unionByName(
+            incoming.join(slices(rivals), same & is_late, "left_anti")
+        )
 
     def _verify(self, rows: DataFrame) -> list[str]:
         """Raise unless keys are unique and required columns filled. Returns the rows' parts."""

@@ -6,19 +6,17 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from storegauge.concurrency import side_by_side
-from storegauge.operators.coverage import BACKFILL_ENDPOINTS
 from storegauge.plans.analytics import run_core_analytics
+from storegauge.plans.fetched import merge_responses
 from storegauge.plans.workspace import Workspace
-from storegauge.sources import payloads
-from storegauge.sources.responses import log_rejected
 from storegauge.storage.location import Journal
 from storegauge.streaming.landing import Landing, drain, progress_folder
 
 log = logging.getLogger(__name__)
 
+_TABLES = ("active_users", "app_retention")
+
 
 class BackfillIncomplete(RuntimeError):
     """The models were asked to run before the backfill had handled every landed response."""
@@ -36,11 +34,8 @@ def run_backfill(workspace: Workspace, landing: Landing, reset: bool = False) ->
     state = {"attempt": attempt, "landed_files": landing.count_files(workspace.spark)}
     started = marks.add(state | {"complete": False}, after=last)
 
-    workspace.adopt("app_retention")
-    workspace.table("active_users").create_or_migrate()
-    responses = landing.stream(workspace.spark, "api_responses")
     drain(
-        responses.where(F.col("endpoint").isin(*BACKFILL_ENDPOINTS)),
+        landing.stream(workspace.spark, "api_responses"),
         progress_folder(workspace, "backfill") / attempt,
         partial(_load_batch, workspace),
     )
@@ -70,15 +65,6 @@ def _marks(workspace: Workspace) -> Journal:
 
 
 def _load_batch(workspace: Workspace, responses: DataFrame, batch_no: int) -> None:
-    def upsert(name: str, rows: DataFrame) -> int:
-        table = workspace.table(name)
-        table.upsert(rows, newest_by="response_id")
-        return table.read().count()
-
-    usage, retention, _ = side_by_side(
-        workspace.spark,
-        lambda: upsert("active_users", payloads.active_users(responses)),
-        lambda: upsert("app_retention", payloads.app_retention(responses)),
-        lambda: log_rejected(responses, *BACKFILL_ENDPOINTS),
-    )
+    merge_responses(workspace, responses, *_TABLES)
+    usage, retention = (workspace.table(name).read().count() for name in _TABLES)
     log.info("After batch %d: %d usage rows, %d retention rows", batch_no, usage, retention)

@@ -9,8 +9,8 @@ from storegauge.storage.table import Table
 from storegauge.streaming import backfill
 from storegauge.streaming.category_totals import track_category_revenue
 from storegauge.streaming.chart_careers import track_chart_careers
+from storegauge.streaming.ingest import follow_responses
 from storegauge.streaming.landing import Landing
-from storegauge.streaming.sales import upsert_landed_sales
 from tests.helpers import month, response, rows_of, workspace_with, write_input
 
 
@@ -49,17 +49,32 @@ def test_sales_survive_late_repeated_and_broken_responses(spark, tmp_path, landi
     workspace = workspace_with(spark, tmp_path, app_estimates=stored)
     newest = response("sales", [record(units=9)], response_id=9)
     land("api_responses", newest)
-    crash_after_writing(upsert_landed_sales, workspace, landing)
+    crash_after_writing(follow_responses, workspace, landing, ["app_estimates"])
     # The cut-off body is made up for the test.
     land("api_responses", response("sales", '[{"app_id"', response_id=10), newest)
     land("api_responses", response("sales", [record(units=5)], response_id=5))
-    upsert_landed_sales(workspace, landing)
+    follow_responses(workspace, landing, ["app_estimates"])
     assert rows_of(workspace.read("app_estimates"), "app_id", "downloads", "origin") == [
         ("a", 9, "api"),
         ("b", 1, "file"),
     ]
 
 
+def test_a_late_chart_does_not_replace_the_newer_one_of_its_day(spark, tmp_path, landing, land):
+    workspace = workspace_with(spark, tmp_path)
+
+    def chart(response_id, country, *apps):
+        feed = {"feed": {"results": [{"id": app} for app in apps]}}
+        return response("public_charts", feed, country=country, response_id=response_id)
+
+    land("api_responses", chart(5, "vn", "a", "b"), chart(6, "sg", "c", "d"), chart(7, "th", "e"))
+    follow_responses(workspace, landing, ["public_charts"])
+    land("api_responses", chart(4, "vn", "late"), chart(8, "sg", "new"), chart(9, "th"))
+    follow_responses(workspace, landing, ["public_charts"])
+    stored = rows_of(workspace.read("public_charts"), "country", "app_id")
+    assert stored == [("SG", "new"), ("TH", "e"), ("VN", "a"), ("VN", "b")]
+
+
 def test_a_restatement_takes_back_the_earlier_figure(spark, tmp_path, landing, land):
     listings = [{"app_id": app, "category_id": "RPG"} for app in "ab"]
     workspace = workspace_with(spark, tmp_path, app_listings=listings)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from storegauge.operators import curves, decline, forecasts, retention
-from storegauge.queries.context import models_of
+from storegauge.queries.context import SCORE_MONTH, models_of
 from storegauge.queries.statements import equivalent_sql
-from storegauge.queries.value import SCORE_MONTH, predict_revenue_decline
+from storegauge.queries.value import predict_revenue_decline
 from tests.helpers import assert_matches_sql, frame, given, month, rows_of, sample_rules
 
 MONTHLY = """app_id string, country string, os string, month date, downloads bigint,
