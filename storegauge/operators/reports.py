@@ -11,11 +11,11 @@ from storegauge.functions.text import is_filled
 _TIERS_BY_SEVERITY = ["LOW", "MEDIUM", "HIGH"]
 
 
-def executive_summary(game_scorecard: DataFrame) -> DataFrame:
+def executive_summary(graded_games: DataFrame) -> DataFrame:
     """One line per game and market: its good months, its means and the worst concentration."""
     tiers = F.lit(_TIERS_BY_SEVERITY)
     severity = F.max(F.array_position(tiers, F.col("concentration_tier"))).cast("int")
-    return game_scorecard.groupBy("product_name", "market", "genre").agg(
+    return graded_games.groupBy("product_name", "market", "genre").agg(
         F.count_if(F.col("opportunity") == "HIGH").alias("high_months"),
         F.avg("gross_usd").alias("avg_gross_usd"),
         F.avg("share_pct").alias("avg_share_pct"),

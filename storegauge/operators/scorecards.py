@@ -146,47 +146,44 @@ def genre_scorecard(
     )
 
 
-def game_scorecard(
-    shares: DataFrame,
-    launches: DataFrame,
-    genres: DataFrame,
-    ltv: DataFrame,
-    forecast: DataFrame,
-    rules: Rules,
-) -> DataFrame:
-    """Each game's month beside its market, forecast and lifetime value, with a grade.
+def game_grades(shares: DataFrame, genres: DataFrame, rules: Rules) -> DataFrame:
+    """Grade each game's month by its share trend and its category in the context ``country``.
 
     ``genres`` is the category scorecard, or any concentration rows with their growth. Growth is
     averaged over all months, so it describes the market and not the month of the row.
     """
     structure = genres.select(*CATEGORY_MONTH, "hhi_top10", "concentration_tier")
-    outlook = (
-        genres.select(*_CATEGORY_MARKET, "tam_growth_3m")
-        .unionByName(ltv.select(*_CATEGORY_MARKET, "ltv_usd"), allowMissingColumns=True)
-        .groupBy(*_CATEGORY_MARKET)
-        .agg(F.avg("tam_growth_3m").alias("tam_growth_3m"), F.avg("ltv_usd").alias("ltv_90_usd"))
-    )
-    first_launches = launches.groupBy(*GAME_KEY).agg(F.min("ob_date").alias("first_launch"))
-    forecasts = {f"revenue_{end}_usd": f"forecast_{end}_usd" for end in ("mid", "low", "high")}
-    expected = forecast.selectExpr(
-        "genre", "market", "period AS months_since_launch", *forecasts
-    ).withColumnsRenamed(forecasts)
+    outlook = genres.groupBy(*_CATEGORY_MARKET).agg(F.avg("tam_growth_3m").alias("tam_growth_3m"))
     trend, growth, hhi = F.col("trend_3m_pp"), F.col("tam_growth_3m"), F.col("hhi_top10")
     grade = _opportunity(
         high=(trend > 0) & (growth > 0) & (hhi < CONCENTRATED_ABOVE_HHI),
         low=(trend < -2) | (growth < SHRINKING_BELOW) | (hhi > DOMINATED_ABOVE_HHI),
     )
     return (
-        shares.join(first_launches, GAME_KEY, "left")
+        shares.join(rules.context_countries, "market", "left")
+        .join(outlook, _CATEGORY_MARKET, "left")
+        .join(structure, CATEGORY_MONTH, "left")
+        .select("*", grade)
+    )
+
+
+def game_scorecard(
+    grades: DataFrame, launches: DataFrame, ltv: DataFrame, forecast: DataFrame
+) -> DataFrame:
+    """Each graded month beside the game's age, revenue trend, forecast and lifetime value."""
+    first_launches = launches.groupBy(*GAME_KEY).agg(F.min("ob_date").alias("first_launch"))
+    values = ltv.groupBy(*_CATEGORY_MARKET).agg(F.avg("ltv_usd").alias("ltv_90_usd"))
+    forecasts = {f"revenue_{end}_usd": f"forecast_{end}_usd" for end in ("mid", "low", "high")}
+    expected = forecast.withColumnsRenamed(forecasts | {"period": "months_since_launch"})
+    return (
+        grades.join(first_launches, GAME_KEY, "left")
         .withColumns(
             {
                 "months_since_launch": month_number("month") - month_number("first_launch"),
                 "revenue_trend_3m": relative_change("gross_usd", trend_base("gross_usd", GAME_KEY)),
             }
         )
-        .join(rules.context_countries, "market", "left")
-        .join(outlook, _CATEGORY_MARKET, "left")
-        .join(structure, CATEGORY_MONTH, "left")
+        .join(values, _CATEGORY_MARKET, "left")
         .join(expected, ["genre", "market", "months_since_launch"], "left")
         .select(
             *GAME_MONTH,
@@ -205,7 +202,7 @@ def game_scorecard(
             "months_since_launch",
             *forecasts.values(),
             "revenue_trend_3m",
-            grade,
+            "opportunity",
         )
     )
 

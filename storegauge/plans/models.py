@@ -416,15 +416,17 @@ class Models:
         measures = ("genre_tam_usd", "hhi_top10", "concentration_tier", "tam_growth_3m")
         return genres.select(*estimates.CATEGORY_MONTH, *measures)
 
+    @model
+    def game_grades(self) -> DataFrame:
+        return scorecards.game_grades(self.market_share, self.genre_growth, self.rules)
+
     @model
     def game_scorecard(self) -> DataFrame:
         return scorecards.game_scorecard(
-            self.market_share,
+            self.game_grades,
             self.source("launch_revenue"),
-            self.genre_growth,
             self.ltv_from_rpd,
             self.forecast_calibrated,
-            self.rules,
         )
 
     @model
@@ -436,7 +438,9 @@ class Models:
 
     @model
     def executive_summary(self) -> DataFrame:
-        return reports.executive_summary(self.game_scorecard)
+        """From the written scorecard, or from its grades alone, which need no forecast."""
+        is_written = "game_scorecard" in self._written
+        return reports.executive_summary(self.game_scorecard if is_written else self.game_grades)
 
     @model
     def data_quality(self) -> DataFrame:

@@ -45,8 +45,11 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's rows spread over its accuracy, confidence or opportunity grades."""
-    models = models_of(spark, data_dir, *SCORECARD_STEPS, "composite_benchmark")
-    return quality.grade_distribution({name: models[name] for name in GRADE_COLUMNS}, GRADE_COLUMNS)
+    steps = (*COMPOSITE_STEPS, *GENRE_SCORECARD_STEPS, "composite_benchmark", "market_share")
+    models = models_of(spark, data_dir, *steps)
+    graded = {name: models[name] for name in GRADE_COLUMNS if name != "game_scorecard"}
+    graded["game_scorecard"] = models.game_grades  # the same rows without the costly forecast
+    return quality.grade_distribution(graded, GRADE_COLUMNS)
 
 
 def write_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,8 @@ def write_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_executive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game and market on one line, unrounded."""
-    return models_of(spark, data_dir, "monthly_estimates", "genre_concentration").executive_summary
+    steps = ("monthly_estimates", "app_category", "genre_growth", "market_share")
+    return models_of(spark, data_dir, *steps).executive_summary
 
 
 def report_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,20 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern."""
+        return len(self._matches(pattern))
+
+    def last(self, pattern: str) -> "Location | None":
+        """What comes last by name among the matches of a glob pattern in this folder."""
+        matches = self._matches(pattern)
+        return self / matches[-1].getPath().getName() if len(matches) else None
+
+    def _matches(self, pattern: str):
+        """The matches in name order. They stay in the JVM, as there may be very many."""
+        file_system, path = (self / pattern).hadoop()
+        return file_system.globStatus(path)
+
     def read_json(self) -> dict:
         file_system, path = self.hadoop()
         stream = file_system.open(path)
@@ -60,8 +74,8 @@ class Journal:
         self.folder = folder
 
     def latest(self) -> dict | None:
-        names = [name for name in self.folder.names() if name.endswith(".json")]
-        return (self.folder / names[-1]).read_json() if names else None
+        newest = self.folder.last("[0-9]*.json")
+        return newest.read_json() if newest else None
 
     def add(self, note: dict, after: dict | None) -> dict:
         """Record the note that follows ``after``; fails if another writer got there first."""

@@ -30,7 +30,7 @@ class Landing:
 
     def count_files(self, spark: SparkSession) -> int:
         """How many files have landed, not counting those that Spark treats as hidden."""
-        return sum(not name.startswith(("_", ".")) for name in Location(spark, self.folder).names())
+        return Location(spark, self.folder).count("[^_.]*")
 
     def replay(self, log: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[int]:
         """Land all rows of a stored log in order of ``arrival``, pausing after each delivery.

@@ -89,15 +89,15 @@ def test_an_impossible_share_is_withheld_after_the_trend_is_taken(shares):
 
 @pytest.mark.parametrize(("hhi", "grade"), [(None, "MEDIUM"), (0.1, "HIGH"), (0.6, "LOW")])
 def test_a_missing_value_never_earns_a_high_grade(spark, shares, hhi, grade):
+    genres = frame(
+        spark,
+        """category string, country string, month date, hhi_top10 double,
+        concentration_tier string, tam_growth_3m double""",
+        [("RPG", "VN", month(10), hhi, None, 0.2)],
+    )
     scorecard = scorecards.game_scorecard(
-        shares,
+        scorecards.game_grades(shares, genres, sample_rules(spark)),
         given(spark, "launch_revenue", {"product_code": "K", "ob_date": date(2025, 1, 31)}),
-        frame(
-            spark,
-            """category string, country string, month date, hhi_top10 double,
-            concentration_tier string, tam_growth_3m double""",
-            [("RPG", "VN", month(10), hhi, None, 0.2)],
-        ),
         frame(spark, "category string, country string, ltv_usd double", []),
         frame(
             spark,
