@@ -32,6 +32,18 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
+def join_hot_keys(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An ordinary equi-join, for ``rows`` of which a large share may have one key.
+
+    Spark splits a hot partition only if both sides come straight from a shuffle and no later step
+    relies on its partitioning. A lookup just aggregated by the key, or a later aggregate on it,
+    would silently prevent that. A null-safe join shuffles on an expression of its own instead.
+    """
+    return join_null_safe(rows, lookup.dropna(subset=list(key)), key, how)
+
+
 def narrowed(aggregated: DataFrame, selective: DataFrame, key: Sequence[str]) -> DataFrame:
     """Prepare a large aggregate for an inner join with a side that matches only a small part.
 

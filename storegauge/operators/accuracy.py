@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import stack
+from storegauge.functions.frames import join_hot_keys, stack
 from storegauge.functions.measures import accuracy_tier, percent_error
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.functions.text import lookup_key
@@ -75,4 +75,4 @@ def method_accuracy(errors: Mapping[str, DataFrame]) -> DataFrame:
 
 def _with_estimate(actuals: DataFrame, market_estimates: DataFrame) -> DataFrame:
     earning = market_estimates.select(*APP_MARKET_MONTH, "estimate_usd")
-    return actuals.join(earning.dropna(subset="estimate_usd"), APP_MARKET_MONTH)
+    return join_hot_keys(actuals, earning.dropna(subset="estimate_usd"), APP_MARKET_MONTH)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import join_null_safe
+from storegauge.functions.frames import join_hot_keys, join_null_safe
 from storegauge.functions.measures import percent_error
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.listings import APP_MARKET_MONTH
@@ -56,7 +56,7 @@ def calibration_weighted(
         .when(best_ranks.exists(), "longtail")
         .otherwise("all")
     )
-    weighted = settled.join(best_ranks, APP_MARKET_MONTH, "left").withColumns(
+    weighted = join_hot_keys(settled, best_ranks, APP_MARKET_MONTH, "left").withColumns(
         {"rank_bucket": bucket, "weight": F.when(F.col("month") >= recent_from, 2).otherwise(1)}
     )
     factors = weighted.groupBy(*group).agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import join_hot_keys
 from storegauge.functions.substrings import join_on_substring
 from storegauge.operators.actuals import GAME_KEY
 from storegauge.operators.rules import Rules
@@ -31,7 +32,7 @@ def clear_denied_mappings(games: DataFrame, edits: DataFrame) -> DataFrame:
     """Unmap denied products in every market; ``is_cleared`` marks mappings that were removed."""
     denied = edits.where("kind = 'deny'").selectExpr("product_name", "true AS denied").distinct()
     return (
-        games.join(denied, "product_name", "left")
+        join_hot_keys(games, denied, ["product_name"], "left")
         .withColumns(
             {
                 "unified_app_id": F.when(F.isnull("denied"), F.col("unified_app_id")),
@@ -51,7 +52,7 @@ def apply_game_settings(games: DataFrame, edits: DataFrame) -> DataFrame:
         changes[setting] = F.nvl2(f"{kind}_id", value, setting)
     is_edited = F.coalesce(*(f"{kind}_id" for kind in SETTINGS)).isNotNull()
     return (
-        games.join(edits.groupBy(*_ADDRESS).agg(*latest), _ADDRESS, "left")
+        join_hot_keys(games, edits.groupBy(*_ADDRESS).agg(*latest), _ADDRESS, "left")
         .withColumns(changes)
         .select(*games.columns, is_edited.alias("is_edited"))
     )
@@ -59,13 +60,13 @@ def apply_game_settings(games: DataFrame, edits: DataFrame) -> DataFrame:
 
 def unmatched_edits(games: DataFrame, edits: DataFrame) -> DataFrame:
     """The edits that address no game, most often through a misspelled name, each once."""
-    settings = edits.where(F.col("kind").isin(*SETTINGS)).join(
-        games.select(*_ADDRESS).distinct(), _ADDRESS, "left_anti"
-    )
-    denials = edits.where("kind = 'deny'").join(
-        games.select("product_name").distinct(), "product_name", "left_anti"
-    )
-    return settings.unionByName(denials).select("edit_id", "kind", *_ADDRESS).distinct()
+
+    def unmatched(kinds: list[str], address: list[str]) -> DataFrame:
+        chosen = edits.where(F.col("kind").isin(kinds)).select("edit_id", "kind", *_ADDRESS)
+        return join_hot_keys(chosen, games.select(*address).distinct(), address, "left_anti")
+
+    denials = unmatched(["deny"], ["product_name"])
+    return unmatched(list(SETTINGS), _ADDRESS).unionByName(denials).distinct()
 
 
 def assign_genres(games: DataFrame, rules: Rules) -> DataFrame:

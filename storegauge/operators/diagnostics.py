@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import join_null_safe
+from storegauge.functions.frames import join_hot_keys, join_null_safe
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.actuals import GAME_KEY, GAME_MONTH
 
@@ -19,7 +19,7 @@ def game_drilldown(benchmark: DataFrame, listings: DataFrame) -> DataFrame:
         F.min("variance_pct").alias("min_variance_pct"),
         F.max("variance_pct").alias("max_variance_pct"),
     )
-    months = benchmark.join(app_names, "unified_app_id", "left").select(
+    months = join_hot_keys(benchmark, app_names, ["unified_app_id"], "left").select(
         *GAME_MONTH,
         "product_name",
         "unified_app_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import join_hot_keys
 from storegauge.functions.text import is_filled
 from storegauge.operators.listings import unified_listings
 from storegauge.storage.scratch import materialize
@@ -35,7 +36,7 @@ def identity_clusters(listings: DataFrame) -> DataFrame:
         F.count("*").alias("unified_ids"),
         F.sum("apps").alias("store_ids"),
     )
-    return members.join(clusters, "component").selectExpr(
+    return join_hot_keys(members, clusters, ["component"]).selectExpr(
         "node AS unified_app_id", "cluster_id", "unified_ids", "store_ids"
     )
 
@@ -68,7 +69,6 @@ def _components(links: DataFrame) -> DataFrame:
         )
     labels = links.limit(0).toDF("node", "component")
     for move in reversed(moves):
-        labels = move.join(labels.toDF("target", "component"), "target", "left").selectExpr(
-            "node", "coalesce(component, target) AS component"
-        )
+        followed = join_hot_keys(move, labels.toDF("target", "component"), ["target"], "left")
+        labels = followed.selectExpr("node", "coalesce(component, target) AS component")
     return labels

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import latest_per_key
+from storegauge.functions.frames import join_hot_keys, latest_per_key
 from storegauge.functions.text import is_filled
 from storegauge.operators.rules import Rules
 
@@ -42,7 +42,7 @@ def sub_genres(catalog: DataFrame) -> DataFrame:
 
 def with_sub_genre(rows: DataFrame, sub_genres: DataFrame) -> DataFrame:
     """Add the ``sub_genre`` of each row's unified app, or null."""
-    return rows.join(sub_genres, "unified_app_id", "left")
+    return join_hot_keys(rows, sub_genres, ["unified_app_id"], "left")
 
 
 def taxonomy_shifts(changes: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def unified_listings(listings: DataFrame) -> DataFrame:
 def of_own_apps(rows: DataFrame, games: DataFrame) -> DataFrame:
     """The rows of unified apps that at least one of the publisher's games is mapped to."""
     mapped = games.where(is_filled("unified_app_id")).select("unified_app_id").distinct()
-    return rows.join(mapped, "unified_app_id", "left_semi")
+    return join_hot_keys(rows, mapped, ["unified_app_id"], "left_semi")
 
 
 def own_listings(listings: DataFrame, games: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import join_salted
+from storegauge.functions.frames import join_hot_keys, join_salted
 from storegauge.functions.measures import percent_of
 from storegauge.functions.ranking import top_rows
 from storegauge.functions.substrings import join_on_substring
@@ -77,7 +77,7 @@ def mapping_candidates(games: DataFrame, listings: DataFrame, count: int = 5) ->
         return ranked.where(F.col("candidate_no") <= count).distinct()
 
     by_token = first_distinct(hits.join(by_word, "word"), ["token"])
-    return first_distinct(product_tokens.join(by_token, "token"), _PRODUCT).select(
+    return first_distinct(join_hot_keys(product_tokens, by_token, ["token"]), _PRODUCT).select(
         *_PRODUCT, "candidate_no", "unified_app_id", "app_name", "publisher_name"
     )
 

@@ -6,6 +6,7 @@ In every blend a signal weighs 1 over its relative uncertainty.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import join_hot_keys
 from storegauge.functions.measures import accuracy_tier, blend, dollars, percent_error, positive
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.actuals import GAME_MONTH
@@ -46,7 +47,7 @@ def rpd_benchmark(
     both = blend(("estimate_usd", vendor_uncertainty), ("rpd_estimate_usd", rpd_uncertainty))
     return (
         benchmark.where("actual_usd > 0")
-        .join(from_downloads, APP_MARKET_MONTH, "left")
+        .transform(join_hot_keys, from_downloads, APP_MARKET_MONTH, "left")
         .select(
             *GAME_MONTH,
             "estimate_usd",
@@ -60,8 +61,23 @@ def rpd_benchmark(
     )
 
 
+def download_totals(unified: DataFrame, *carried: str) -> DataFrame:
+    """Downloads and dollars of the rows with downloads, per app, country, store and month.
+
+    ``carried`` names further columns that describe the unified app.
+    """
+    return (
+        unified.where("downloads > 0")
+        .groupBy(*SERIES, "month", *carried)
+        .agg(
+            F.sum("downloads").alias("downloads"),
+            dollars(F.sum("revenue_cents")).alias("estimate_usd"),
+        )
+    )
+
+
 def download_signals(
-    unified: DataFrame,
+    totals: DataFrame,
     subgenre_rpd: DataFrame,
     rules: Rules,
     vendor_uncertainty: float = 0.6,
@@ -69,8 +85,8 @@ def download_signals(
 ) -> DataFrame:
     """Per app, country, store and month: revenue built from downloads, and how well it agrees.
 
-    ``unified`` holds monthly estimates with their unified id and ``sub_genre``. A country of a
-    market borrows the median RPD of that market's primary country.
+    ``totals`` holds ``download_totals`` with their ``sub_genre``. A country of a market borrows
+    the median RPD of that market's primary country.
     """
     medians = subgenre_rpd.selectExpr("sub_genre", "country AS rpd_country", "median_rpd")
     vendor, synth = positive("estimate_usd"), positive("synth_usd")
@@ -78,13 +94,7 @@ def download_signals(
     confidence = F.when(gap < 0.2, "HIGH").when(gap < 0.5, "MEDIUM").otherwise("LOW")
     both = blend(("estimate_usd", vendor_uncertainty), ("synth_usd", synth_uncertainty))
     return (
-        unified.where("downloads > 0")
-        .groupBy(*SERIES, "month", "sub_genre")
-        .agg(
-            F.sum("downloads").alias("downloads"),
-            dollars(F.sum("revenue_cents")).alias("estimate_usd"),
-        )
-        .join(rules.countries, "country", "left")
+        totals.join(rules.countries, "country", "left")
         .join(rules.primary_countries, "market", "left")
         .withColumn("rpd_country", F.nvl2("market", "primary_country", "country"))
         .join(medians, ["sub_genre", "rpd_country"], "left")
@@ -122,7 +132,7 @@ def rank_implied_revenue(benchmark: DataFrame, best_ranks: DataFrame) -> DataFra
     """For each charting game and month, the median actual of all games in its rank tier."""
     rank = F.col("best_rank")
     tier = F.when(rank <= 10, "top10").when(rank <= 50, "top50").otherwise("top100")
-    charting = benchmark.join(best_ranks, APP_MARKET_MONTH).withColumn("rank_tier", tier)
+    charting = join_hot_keys(benchmark, best_ranks, APP_MARKET_MONTH).withColumn("rank_tier", tier)
     medians = exact_quantiles(charting, ["rank_tier"], {"median": Quantile("actual_usd")})
     # A map of three entries: a join would have to shuffle every row on just three keys.
     by_tier = medians.agg(F.map_from_entries(F.collect_list(F.struct("rank_tier", "median"))))
@@ -159,7 +169,7 @@ def composite_benchmark(
     band = F.get(F.lit(COMPOSITE_BANDS), F.size("used"))
     return (
         benchmark.withColumn("factor_genre", genre_or_unknown())
-        .join(downloads, APP_MARKET_MONTH, "left")
+        .transform(join_hot_keys, downloads, APP_MARKET_MONTH, "left")
         .join(factors, ["factor_genre", "market"], "left")
         .join(rank_estimates.select(*GAME_MONTH, "rank_estimate_usd"), GAME_MONTH, "left")
         .withColumn("calibrated_usd", F.expr("estimate_usd * coalesce(factor, 1)"))

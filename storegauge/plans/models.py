@@ -270,7 +270,8 @@ class Models:
         """Sub-genres join the listings first, which spares the estimates a shuffle."""
         described = listings.with_sub_genre(self.unified_listings, self.sub_genres)
         unified = estimates.unified_estimates(self.monthly_estimates, described)
-        signals = triangulation.download_signals(unified, self.subgenre_rpd, self.rules)
+        totals = triangulation.download_totals(unified, "sub_genre")
+        signals = triangulation.download_signals(totals, self.subgenre_rpd, self.rules)
         return triangulation.download_triangulation(signals, self.benchmark_accuracy)
 
     @model
@@ -278,8 +279,9 @@ class Models:
         """The triangulation of mapped apps: from the written whole, or built for them alone."""
         if "download_triangulation" in self._written:
             return listings.of_own_apps(self.download_triangulation, self.source("company_games"))
-        own = listings.with_sub_genre(self.own_estimates, self.sub_genres)
-        return triangulation.download_signals(own, self.subgenre_rpd, self.rules)
+        totals = triangulation.download_totals(self.own_estimates)
+        totals = listings.with_sub_genre(totals, self.sub_genres)
+        return triangulation.download_signals(totals, self.subgenre_rpd, self.rules)
 
     @model
     def rank_implied_revenue(self) -> DataFrame:

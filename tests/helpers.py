@@ -120,7 +120,10 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:

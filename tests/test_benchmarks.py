@@ -146,12 +146,14 @@ def test_monthly_and_lifetime_revenue_per_download(spark):
 
 
 def test_downloads_borrow_the_primary_countrys_median(spark):
+    figures = [("MY", 40, 10000), ("MY", 0, 555), ("US", 40, 10000)]
+    unified = frame(
+        spark,
+        f"{UNIFIED}, sub_genre string",
+        [("u", country, "ios", month(1), *sums, "Idle") for country, *sums in figures],
+    )
     signals = triangulation.download_signals(
-        frame(
-            spark,
-            f"{UNIFIED}, sub_genre string",
-            [("u", country, "ios", month(1), 40, 10000, "Idle") for country in ("MY", "US")],
-        ),
+        triangulation.download_totals(unified, "sub_genre"),
         frame(spark, "sub_genre string, country string, median_rpd double", [("Idle", "SG", 2.0)]),
         sample_rules(spark),
     )

@@ -105,7 +105,6 @@ def test_a_missing_value_never_earns_a_high_grade(spark, shares, hhi, grade):
             revenue_low_usd double, revenue_high_usd double""",
             [],
         ),
-        sample_rules(spark),
     )
     last = rows_of(scorecard, "months_since_launch", "revenue_trend_3m", "opportunity")[-1]
     assert last == (9, 2.0, grade)
