@@ -37,6 +37,11 @@ def monthly_estimates(current: DataFrame) -> DataFrame:
     )
 
 
+def in_markets(monthly: DataFrame, rules: Rules) -> DataFrame:
+    """The monthly estimates of countries that belong to a market. No others get compacted."""
+    return narrowed(monthly, rules.countries, ["country"])
+
+
 def unified_estimates(monthly: DataFrame, unified_listings: DataFrame) -> DataFrame:
     """The monthly estimates whose listing has a ``unified_app_id``, with that id."""
     return monthly.join(unified_listings, LISTING_KEY)

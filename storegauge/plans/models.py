@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from datetime import date
 from functools import partial
+from threading import Semaphore
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,9 @@ from storegauge.operators import (
 from storegauge.plans.workspace import Workspace
 from storegauge.storage.scratch import materialize
 
+# Enough to keep a cluster busy. Each running write holds its broadcasts in memory.
+CONCURRENT_WRITES = 6
+
 
 def model(build: Callable[["Models"], DataFrame]) -> property:
     """Make a method a property that is built once, and written first if that was asked for."""
@@ -56,6 +60,7 @@ class Models:
         self._frames: dict[str, Future[DataFrame]] = {}
         self._writers: dict[str, Callable[[DataFrame], DataFrame]] = {}
         self._written: set[str] = set()
+        self._write_slots = Semaphore(CONCURRENT_WRITES)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -106,7 +111,10 @@ class Models:
         if self._frames.setdefault(name, mine) is mine:
             try:
                 rows = build(self)
-                mine.set_result(self._writers[name](rows) if name in self._writers else rows)
+                if name in self._writers:
+                    with self._write_slots:
+                        rows = self._writers[name](rows)
+                mine.set_result(rows)
             except BaseException as failure:
                 mine.set_exception(failure)
         return self._frames[name].result()
@@ -144,7 +152,9 @@ class Models:
 
     @model
     def market_estimates(self) -> DataFrame:
-        return estimates.market_estimates(self.unified_estimates, self.rules)
+        in_markets = estimates.in_markets(self.monthly_estimates, self.rules)
+        unified = estimates.unified_estimates(in_markets, self.unified_listings)
+        return estimates.market_estimates(unified, self.rules)
 
     @model
     def category_revenue(self) -> DataFrame:
@@ -373,8 +383,10 @@ class Models:
 
     @model
     def market_share(self) -> DataFrame:
+        in_markets = estimates.in_markets(self.monthly_estimates, self.rules)
+        categories = estimates.category_revenue(in_markets, self.app_category)
         return share.market_share(
-            self.calendar_revenue, self.category_revenue, self.source("market_totals"), self.rules
+            self.calendar_revenue, categories, self.source("market_totals"), self.rules
         )
 
     @model

@@ -71,10 +71,16 @@ def active_users(responses: DataFrame) -> DataFrame:
     return _latest(counts.dropna(subset="users"), key, active_users=F.col("users"))
 
 
-def app_retention(responses: DataFrame) -> DataFrame:
-    """Six retention horizons per app and install month, in percent. Zero is a value."""
+def app_retention(responses: DataFrame, scale: float = 1.0) -> DataFrame:
+    """Six retention horizons per app and install month, in percent. Zero is a value.
+
+    For responses that state fractions, pass a ``scale`` of 100.
+    """
     cohorts = records(responses, "retention").withColumnRenamed("record_date", "cohort_date")
-    horizons = {name: first_stated(number(), *names) for name, names in RETENTION_FIELDS.items()}
+    horizons = {
+        name: first_stated(number(), *spellings) * scale
+        for name, spellings in RETENTION_FIELDS.items()
+    }
     return _latest(cohorts, ["app_id", "os", "cohort_date"], **horizons)
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from storegauge.queries import benchmarks, curation, market, runs
+from storegauge.queries import benchmarks, curation, estimates, market, runs
 from tests.helpers import session_setting
 
 
@@ -61,7 +61,15 @@ def test_concentration_prunes_its_scan_and_limits_before_shuffling(spark, folder
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
-@pytest.mark.parametrize("query", [benchmarks.benchmark_accuracy, benchmarks.iap_sensitivity])
-def test_only_the_mapped_apps_estimates_are_compacted(spark, folder, query):
+@pytest.mark.parametrize(
+    "query",
+    [
+        benchmarks.benchmark_accuracy,
+        benchmarks.iap_sensitivity,
+        estimates.market_estimates,
+        market.market_share,
+    ],
+)
+def test_only_the_estimates_that_a_query_needs_are_compacted(spark, folder, query):
     pushed_down = r"partial_max_by\(.*load_id.*\n(.*Project.*\n)?.*BroadcastHashJoin .*LeftSemi"
     assert re.search(pushed_down, plan_of(query(spark, folder)))

@@ -133,6 +133,8 @@ def test_retention_keeps_zero_and_the_latest_record_whole(spark):
     retention = payloads.app_retention(landed(spark, response("retention", records)))
     horizons = ("retention_d1", "retention_d7", "retention_d30", "retention_m3")
     assert rows_of(retention, *horizons) == [(0.0, 12.5, None, 2.0)]
+    fractions = landed(spark, response("retention", [{"id": "a", "d1": 0.25}]))
+    assert rows_of(payloads.app_retention(fractions, scale=100), "retention_d1") == [(25.0,)]
 
 
 def test_stores_and_genres_prefer_different_category_fields(spark):
