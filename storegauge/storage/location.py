@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder. Used for listings and small JSON notes; Spark itself moves the data."""
+    """A file or folder. Used for listings and small files; Spark itself moves the data."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -46,21 +46,32 @@ class Location:
         file_system, path = (self / pattern).hadoop()
         return file_system.globStatus(path)
 
+    def qualified(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        file_system, path = self.hadoop()
+        return file_system.makeQualified(path).toUri().toString()
+
     def read_json(self) -> dict:
+        return json.loads(self.read_bytes())
+
+    def read_bytes(self) -> bytes:
         file_system, path = self.hadoop()
         stream = file_system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_json(self, content: dict) -> None:
+        self.create(json.dumps(content, indent=1).encode())
+
+    def create(self, content: bytes) -> None:
         """Make the file appear whole or not at all. An existing file is never replaced."""
         file_system, path = self.hadoop()
         draft = path.suffix(f".{uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from storegauge.storage.location import Location
 
 _own_folders: dict[str, str] = {}
 _own_folders_lock = Lock()
+_written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -33,22 +35,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The result has no lineage and outlives any executor. Later plans also learn its real size
     and read only the columns they need, which a cached or checkpointed frame does not offer.
     """
-    return _written(rows, scratch_path(rows.sparkSession, purpose))
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written_to[written] = path
+    return written
+
+
+def discard(*written: DataFrame) -> None:
+    """Free the space of frames that ``materialize`` returned and that nothing will read again."""
+    for rows in written:
+        _remove_own_folder(*Location(rows.sparkSession, _written_to.pop(rows)).hadoop())
 
 
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but frees the space after the block, as a long stream must."""
-    path = scratch_path(rows.sparkSession, purpose)
+    written = materialize(rows, purpose)
     try:
-        yield _written(rows, path)
+        yield written
     finally:
-        _remove_own_folder(*Location(rows.sparkSession, path).hadoop())
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        discard(written)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -56,10 +63,9 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="storegauge-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _remove_own_folder(file_system, path) -> None:
