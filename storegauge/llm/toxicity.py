@@ -24,8 +24,10 @@ THRESHOLD = 0.3
 _SENTENCE = re.compile(r"[^\s.!?。！？][^\n.!?。！？]*[.!?。！？]*")
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = range(3, 9)
-# The likelihood-ratio statistic that chance alone exceeds once in 200 times.
-_LEAST_EVIDENCE = 7.88
+# The likelihood-ratio statistics that chance alone exceeds once in 200, and in ten million, times.
+_LEAST_EVIDENCE, _CLEAR_EVIDENCE = 7.88, 28.4
+# The hazard of a document being labelled toxic by mistake, and that at which it counts as explained.
+_LABEL_NOISE, _EXPLAINED = 0.005, 8.0
 _NEVER_TOXIC = -40.0
 _ASSESSMENT = "struct<score:double,offending:array<struct<start:int,end:int,score:double>>>"
 
@@ -67,15 +69,16 @@ def train_toxicity(
     labels: DataFrame,
     sample_bytes: int = 16_000_000,
     max_features: int = 5_000,
-    sparsity: float = 0.05,
+    sparsity: float = 1.5,
     steps: int = 400,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     It learns from a reproducible sample of at most ``sample_bytes`` of distinct whole texts per
     label, weighted back to the labels' real shares. Spark picks the ``max_features`` words and
-    stems most typical of toxic documents. The fit then pays ``sparsity`` for each unit of weight,
-    so that words which merely accompany an insult end at zero.
+    stems most typical of toxic documents. The fit pays up to ``sparsity`` for each unit of weight on
+    those that may be chance. Clear ones are free, or an insult that always comes with others would
+    end at zero and its sentences could not be located.
 
     Labels with a null id or another value are ignored, and a document labelled both ways is toxic.
     Without evidence, as with no labels or only one kind, the model scores every text near 0.
@@ -100,7 +103,7 @@ def train_toxicity(
     discard(stored)
     if not examples:
         return ToxicityModel(_NEVER_TOXIC, {})
-    bias, weights = _fit_noisy_or(examples, len(features), sparsity, steps)
+    bias, weights = _fit_noisy_or(examples, np.array(list(features.values())), sparsity, steps)
     return ToxicityModel(bias, {name: value for name, value in zip(features, weights) if value})
 
 
@@ -141,24 +144,25 @@ def _distinct_features(text: str) -> Collection[str]:
     return {feature for word in set(_WORD.findall(text.lower())) for feature in _features(word)}
 
 
-def _telling_features(sample: DataFrame, count: int) -> list[str]:
-    """The features whose documents are toxic more often than chance explains, the clearest first."""
+def _telling_features(sample: DataFrame, count: int) -> dict[str, float]:
+    """The features whose documents are toxic more often than chance explains, with the evidence."""
     toxic, total = sample.agg(F.count_if("toxic"), F.count("*")).first()
     if toxic in (0, total):
-        return []
-    share = toxic / total
+        return {}
     of_text = value_function(sample.sparkSession, _distinct_features, "array<string>")
-    evidence = f"""2 * (hot * ln(hot / (seen * {share}d))
-        + zeroifnull((seen - hot) * ln((seen - hot) / (seen * {1 - share}d))))"""
+    evidence = """2 * (hot * ln(hot / expected)
+        + zeroifnull((seen - hot) * ln((seen - hot) / (seen - expected)))) AS evidence"""
     ranked = (
         sample.select("toxic", F.explode_outer(of_text("text")).alias("feature"))
         .groupBy("feature")
         .agg(F.count_if("toxic").alias("hot"), F.count("*").alias("seen"))
-        .withColumn("evidence", F.expr(evidence))
-        .where(f"feature IS NOT NULL AND hot > seen * {share}d AND evidence >= {_LEAST_EVIDENCE}")
+        .withColumn("expected", F.col("seen") * (toxic / total))
+        .where("feature IS NOT NULL AND hot > expected")
+        .selectExpr("feature", evidence)
+        .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
     )
-    return [row.feature for row in ranked.take(count)]
+    return dict(ranked.take(count))
 
 
 def _bag(text: str, numbers: dict[str, int]) -> dict:
@@ -177,7 +181,7 @@ def _bag(text: str, numbers: dict[str, int]) -> dict:
 
 
 def _fit_noisy_or(
-    bags: Sequence[Row], features: int, sparsity: float, steps: int
+    bags: Sequence[Row], evidence: np.ndarray, sparsity: float, steps: int
 ) -> tuple[float, list[float]]:
     """Maximise the penalised likelihood of the labels with Adam, keeping weights at 0 or above.
 
@@ -192,18 +196,19 @@ def _fit_noisy_or(
     sentence_of = np.repeat(np.arange(len(sentences)), [len(sentence) for sentence in sentences])
     feature_of = np.concatenate(sentences)
 
-    values = np.zeros(features + 1)
+    penalties = sparsity * (1 - evidence / _CLEAR_EVIDENCE).clip(0)
+    values = np.zeros(len(evidence) + 1)
     weights, bias = values[:-1], values[-1:]
     bias[0] = np.log(importance @ toxic / (importance @ plain + importance[bag_of].sum()))
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         hazards = np.logaddexp(0, bias + np.bincount(sentence_of, weights[feature_of]))
         plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(bag_of, hazards, len(bags)) + plain * plain_hazard
-        by_total = importance * np.where(toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
+        totals = np.bincount(bag_of, hazards, len(bags)) + plain * plain_hazard + _LABEL_NOISE
+        by_total = importance * np.where(toxic, -1 / np.expm1(totals.clip(max=_EXPLAINED)), 1)
         by_sentence = by_total[bag_of] * -np.expm1(-hazards)
         gradient = np.append(
-            np.bincount(feature_of, by_sentence[sentence_of], features) + sparsity,
+            np.bincount(feature_of, by_sentence[sentence_of], len(weights)) + penalties,
             by_sentence.sum() + by_total @ plain * -np.expm1(-plain_hazard),
         )
         momentum += 0.1 * (gradient - momentum)
