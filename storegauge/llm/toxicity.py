@@ -6,12 +6,13 @@ the document labels teaches the sentence model, which then points at the offendi
 """
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property, lru_cache, partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storegauge.functions.frames import spread
@@ -26,7 +27,7 @@ _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = range(3, 9)
 # The likelihood-ratio statistics that chance alone exceeds once in 200, and in ten million, times.
 _LEAST_EVIDENCE, _CLEAR_EVIDENCE = 7.88, 28.4
-# The hazard of a document being labelled toxic by mistake, and that at which it counts as explained.
+# The hazard of a toxic label given by mistake, and that at which a label counts as explained.
 _LABEL_NOISE, _EXPLAINED = 0.005, 8.0
 _NEVER_TOXIC = -40.0
 _ASSESSMENT = "struct<score:double,offending:array<struct<start:int,end:int,score:double>>>"
@@ -76,9 +77,9 @@ def train_toxicity(
 
     It learns from a reproducible sample of at most ``sample_bytes`` of distinct whole texts per
     label, weighted back to the labels' real shares. Spark picks the ``max_features`` words and
-    stems most typical of toxic documents. The fit pays up to ``sparsity`` for each unit of weight on
-    those that may be chance. Clear ones are free, or an insult that always comes with others would
-    end at zero and its sentences could not be located.
+    stems most typical of toxic documents. The fit pays up to ``sparsity`` for each unit of weight
+    on those that may be chance. Clear ones are free, or an insult that always comes with others
+    would end at zero and its sentences could not be located.
 
     Labels with a null id or another value are ignored, and a document labelled both ways is toxic.
     Without evidence, as with no labels or only one kind, the model scores every text near 0.
@@ -90,7 +91,8 @@ def train_toxicity(
     )
     sized = keyed(documents, n_bytes=F.octet_length(whole_text()))
     stored = sample_texts(documents, sized.distinct().join(verdicts, "doc_id"), sample_bytes)
-    sample = spread(stored.selectExpr("make_valid_utf8(text) AS text", "stratum AS toxic", "weight"))
+    readable = stored.withColumn("text", F.make_valid_utf8("text"))
+    sample = spread(readable.withColumnRenamed("stratum", "toxic"))
     features = _telling_features(sample, max_features)
     numbers = {feature: number for number, feature in enumerate(features)}
     as_bag = value_function(
@@ -98,10 +100,10 @@ def train_toxicity(
         partial(_bag, numbers=numbers),
         "struct<plain:int,marked:array<array<int>>>",
     )
-    bags = sample.withColumn("bag", as_bag("text")).select("toxic", "weight", "bag.*")
-    examples = sorted(bags.where("plain + size(marked) > 0").collect()) if features else []
+    bags = sample.withColumns({"bag": as_bag("text"), "order": F.xxhash64("text", "toxic")})
+    examples = bags.drop("text").toArrow().sort_by("order").flatten()
     discard(stored)
-    if not examples:
+    if not features:
         return ToxicityModel(_NEVER_TOXIC, {})
     bias, weights = _fit_noisy_or(examples, np.array(list(features.values())), sparsity, steps)
     return ToxicityModel(bias, {name: value for name, value in zip(features, weights) if value})
@@ -181,20 +183,18 @@ def _bag(text: str, numbers: dict[str, int]) -> dict:
 
 
 def _fit_noisy_or(
-    bags: Sequence[Row], evidence: np.ndarray, sparsity: float, steps: int
+    bags: pa.Table, evidence: np.ndarray, sparsity: float, steps: int
 ) -> tuple[float, list[float]]:
     """Maximise the penalised likelihood of the labels with Adam, keeping weights at 0 or above.
 
     A sentence's hazard is ``-log(1 - p)``. Under noisy-or, hazards add up over a document.
     """
-    toxic = np.array([bag.toxic for bag in bags])
-    plain = np.array([bag.plain for bag in bags])
-    importance = np.array([bag.weight for bag in bags])
-    importance /= importance.min()
-    sentences = [sentence for bag in bags for sentence in bag.marked]
-    bag_of = np.repeat(np.arange(len(bags)), [len(bag.marked) for bag in bags])
-    sentence_of = np.repeat(np.arange(len(sentences)), [len(sentence) for sentence in sentences])
-    feature_of = np.concatenate(sentences)
+    toxic, plain, weight = (bags[name].to_numpy() for name in ("toxic", "bag.plain", "weight"))
+    importance = weight / weight.min()
+    marked = bags["bag.marked"].combine_chunks()
+    bag_of = marked.value_parent_indices().to_numpy()
+    sentence_of = marked.flatten().value_parent_indices().to_numpy()
+    feature_of = marked.flatten(recursive=True).to_numpy().astype(np.intp)
 
     penalties = sparsity * (1 - evidence / _CLEAR_EVIDENCE).clip(0)
     values = np.zeros(len(evidence) + 1)
