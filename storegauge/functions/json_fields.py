@@ -1,7 +1,9 @@
-"""Typed access to a JSON record: a variant in ``record``, and a map of variants in ``fields``.
+"""Reading JSON of any size without losing how each value was written.
 
-A variant keeps ``12``, ``12.0`` and ``"12"`` apart, which a declared schema cannot, and the
-vendor uses that difference to tell cents from dollars.
+The vendor tells cents from dollars by writing ``12``, ``12.0`` or ``"12"``. Spark's parser would
+read all three alike and round long fractions, and its variant type has size limits. So before
+parsing, ``marked`` turns every scalar into a string that shows its kind: the number ``12.0`` becomes
+``"12.0|"`` and the string ``"12"`` becomes ``"|12"``. The other functions take such marked values.
 
 A field's spellings are read in a loop over an array. Written out one by one, they grow Spark's
 generated code past the size that the JVM is willing to compile.
@@ -9,20 +11,55 @@ generated code past the size that the JVM is willing to compile.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import computed_once
+from storegauge.functions.text import to_exact, without_exponent
+
 Reader = Callable[[Column], Column]
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_UP_TO_NEXT_SCALAR = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)'
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
+
+def marked(json: Column) -> Column:
+    """The JSON text with its scalars marked. It is valid exactly if the original is."""
+    scalar = rf'(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*+:))'
+    return F.regexp_replace(json, _UP_TO_NEXT_SCALAR + scalar, '$1"$3|$2"')
+
+
+def parsed(json: Column, schema: str) -> Column:
+    """Marked JSON as this type, or null. Where the type says ``string``, any value fits."""
+    return F.from_json(json, schema, _STRICT_AND_UNLIMITED)
 
-def text_field(path: str) -> Column:
-    """The field at a dotted path as text, or null where it is missing."""
-    return F.expr(f"try_variant_get(record, '$.{path}', 'string')")
+
+def member(value: Column, path: str) -> Column:
+    """The value at a dotted path inside an object."""
+    for name in path.split("."):
+        value = parsed(F.when(value.startswith("{"), value), f"`{name}` string")[name]
+    return value
+
+
+def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Take an object apart for ``stated``. Of a repeated name the last counts."""
+    fields = parsed(F.when(record.startswith("{"), record), "map<string,string>")
+    return computed_once(
+        computed_once(rows, fields=fields),
+        field_names=F.expr("reverse(map_keys(fields))"),
+        field_values=F.expr("reverse(map_values(fields))"),
+    )
 
 
 def stated(read: Reader, *names: str) -> Column:
     """An array of what ``read`` makes of the named fields, without the nulls."""
-    values = ", ".join(f"fields['{name}']" for name in names)
+    values = ", ".join(map(_field, names))
     return F.array_compact(F.transform(F.expr(f"array_compact(array({values}))"), read))
 
 
@@ -31,17 +68,55 @@ def first_stated(read: Reader, *names: str) -> Column:
     return F.get(stated(read, *names), 0)
 
 
+def text_field(path: str) -> Column:
+    """The field at a dotted path as text, or null where it is missing."""
+    name, _, inside = path.partition(".")
+    found = stated(lambda value: member(value, inside) if inside else value, name)
+    return F.get(F.transform(found, as_text), 0)
+
+
 def is_quoted(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+    return value.startswith("|")
+
+
+def as_text(value: Column) -> Column:
+    """Reads a string's characters, and any other value as it was written."""
+    return F.when(is_quoted(value), F.substr(value, F.lit(2))).otherwise(_as_written(value))
+
+
+def as_json(value: Column) -> Column:
+    """Reads any value, null included, as JSON text."""
+    quoted = F.regexp_replace(F.to_json(F.array(F.substr(value, F.lit(2)))), r"\A\[|\]\z", "")
+    return F.when(is_quoted(value), quoted).otherwise(F.coalesce(_as_written(value), F.lit("null")))
+
+
+def digits(value: Column) -> Column:
+    """Reads a JSON number as plain digits, for ``to_exact``. Other values give no number."""
+    return F.when(~is_quoted(value), without_exponent(F.btrim(value, F.lit("|"))))
 
 
 def number(as_type: str = "double") -> Reader:
     """Reads a JSON number, zero included, as this type. Quoted digits do not count."""
-    return lambda value: F.when(
-        ~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(as_type)
-    )
+    if as_type == "double":
+        return lambda value: F.when(~is_quoted(value), F.btrim(value, F.lit("|")).try_cast(as_type))
+    return lambda value: F.coalesce(_integer(value), to_exact(digits(value))).try_cast(as_type)
 
 
 def nonzero_integer(value: Column) -> Column:
     """Reads a JSON integer other than zero."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.nullifzero(value.cast("bigint")))
+    return F.nullifzero(_integer(value))
+
+
+def _integer(value: Column) -> Column:
+    is_whole = ~is_quoted(value) & ~value.contains(".")
+    return F.when(is_whole, F.btrim(value, F.lit("|")).try_cast("bigint"))
+
+
+def _field(name: str) -> str:
+    return f"get(field_values, int(array_position(field_names, '{name}')) - 1)"
+
+
+def _as_written(value: Column) -> Column:
+    scalar = rf'(?:(")\|({_CHARACTERS}")|"([^|]++)\|")'
+    restored = F.regexp_replace(value, _UP_TO_NEXT_SCALAR + scalar, "$1$2$3$4")
+    return F.when(value.endswith("|"), F.btrim(value, F.lit("|"))).otherwise(restored)

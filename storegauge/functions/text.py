@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 EXACT = "decimal(38,18)"
 
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_SCIENTIFIC = r"\A(-?)([0-9]++)\.?([0-9]*+)[eE]([+-]?[0-9]+)\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -26,9 +27,36 @@ def lookup_key(name: str) -> Column:
     return F.lower(F.trim(name))
 
 
-def to_number(text: Column, number_type: str = EXACT) -> Column:
-    """An optional minus, digits and an optional fraction."""
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(number_type))
+def to_number(text: Column) -> Column:
+    """An optional minus, digits and an optional fraction, as a double."""
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
+
+
+def to_exact(text: Column, precision: int = 38, scale: int = 18) -> Column:
+    """Such a number as a decimal that rounds or truncates to fewer places just as the text would.
+
+    A cast would round a long fraction once already. Here the last place instead takes the first
+    digit from there on that is not zero, which is all that any later rounding depends on.
+    """
+    fitted = F.regexp_replace(text, rf"(\.[0-9]{{{scale - 1}}})0*+([0-9]?)[0-9]*", "$1$2")
+    return F.when(text.rlike(_PLAIN_NUMBER), fitted.try_cast(f"decimal({precision},{scale})"))
+
+
+def to_cents(dollars: Column) -> Column:
+    """Such a number times 100, exactly, for the caller to round or truncate to whole cents."""
+    return to_exact(dollars, precision=24, scale=4) * 100
+
+
+def without_exponent(text: Column) -> Column:
+    """A number such as ``1.5e3`` in plain digits, by moving its point. Other text is unchanged."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _SCIENTIFIC, n) for n in (1, 2, 3, 4))
+    # Moved any further, the number is too large or too small for every decimal type.
+    farthest = F.length(text) + 40
+    shift = F.greatest(F.least(exponent.try_cast("double"), farthest), -farthest)
+    point, digits, zero = F.length(whole) + shift.cast("int"), F.concat(whole, fraction), F.lit("0")
+    after = F.concat(F.repeat(zero, -point), F.substr(digits, F.greatest(point, F.lit(0)) + 1))
+    moved = F.concat(sign, zero, F.rpad(digits, point, zero), F.lit("."), after, zero)
+    return F.when(text.rlike(_SCIENTIFIC), moved).otherwise(text)
 
 
 def to_date(text: Column) -> Column:

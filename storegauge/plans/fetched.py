@@ -15,7 +15,7 @@ from storegauge.operators.listings import LISTING_KEY, own_listings
 from storegauge.operators.rules import FETCHED_COUNTRIES
 from storegauge.plans.workspace import Workspace
 from storegauge.sources import payloads
-from storegauge.sources.responses import log_rejected
+from storegauge.sources.responses import Rejections
 from storegauge.storage.exports import stamped_folder, write_csv
 
 log = logging.getLogger(__name__)
@@ -67,23 +67,25 @@ def merge_responses(
     responses: DataFrame,
     *tables: str,
     wanted: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
-) -> None:
+) -> dict[str, int]:
     """Merge responses into these tables, side by side, and log those that cannot be used.
 
     ``wanted`` may narrow the rows for a table. The latest response wins, whenever it lands.
+    Returns the number of records read for each table.
     """
 
-    def merge(name: str) -> None:
+    def merge(name: str) -> int:
         feed, table = FEEDS[name], workspace.adopt(name)
-        rows = wanted(name, feed.normalize(responses))
+        rejections = Rejections(responses, *feed.endpoints)
+        rows = wanted(name, feed.normalize(rejections.responses))
         if feed.snapshot:
-            table.replace_slices(rows, feed.snapshot, newest_by="response_id")
+            parts = table.replace_slices(rows, feed.snapshot, newest_by="response_id")
         else:
-            table.upsert(rows, newest_by="response_id")
+            parts = table.upsert(rows, newest_by="response_id")
+        return rejections.report(rows_written=bool(parts))
 
-    endpoints = [endpoint for name in tables for endpoint in FEEDS[name].endpoints]
     steps = (partial(merge, name) for name in tables)
-    side_by_side(workspace.spark, *steps, partial(log_rejected, responses, *endpoints))
+    return dict(zip(tables, side_by_side(workspace.spark, *steps)))
 
 
 def load_top_charts(workspace: Workspace) -> DataFrame:

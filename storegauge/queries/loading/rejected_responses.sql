@@ -1,5 +1,6 @@
 -- uses: landed_records
 SELECT DISTINCT response_id, endpoint, os, country, app_id, request_date, http_status,
+       granularity, chart_type, category_id,
        CASE WHEN http_status IS NULL THEN 'timeout'
             WHEN http_status <> 200 THEN 'http_error'
             WHEN coalesce(trim(body, ' '), '') = '' THEN 'empty_body'

@@ -16,9 +16,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A broken character in an export, or a JSON field given twice, should not cost its file.
-    "spark.sql.legacy.codingErrorAction": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A model run has some hundred stages, many of which share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the models.

@@ -128,4 +128,4 @@ def _product_name(code: Column) -> Column:
 
 
 def _amount(cell: Column) -> Column:
-    return to_number(F.trim(F.translate(cell, "$,", "")), "double")
+    return to_number(F.trim(F.translate(cell, "$,", "")))

@@ -1,19 +1,29 @@
 """Deliveries that lie in a folder as plain files, with a subfolder for each kind."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storegauge.storage.location import Location
 from storegauge.storage.scratch import materialize
 
 _FILE = ["kind", "file_name"]
+_SCHEME_AND_HOST = r"\A[^:]*:(//[^/]*)?"
+# CSV without separator or quotes is plain lines, but its reader can skip each file's first.
+_LINES_AFTER_HEADER = {
+    "schema": "value string", "header": True, "sep": "\x01no\x02sep", "quote": ""
+}
 
 
 @dataclass(frozen=True)
 class DeliveryFolder:
-    """Files at ``<path>/<kind>/<file name>``. Within a kind, a later name is a later delivery."""
+    """Files at ``<path>/<kind>/<file name>``. Within a kind, a later name is a later delivery.
+
+    A name may include folders of its own, as in ``estimates/2026/march.txt``.
+    """
 
     spark: SparkSession
     path: str
@@ -34,25 +44,30 @@ class DeliveryFolder:
         are written first, so that Spark sees how small they are and does not shuffle the lines.
         """
         place = F.struct("split_start", F.monotonically_increasing_id())
-        lines = self._scan("text").where(F.col("kind") == kind).withColumn("line_no", place)
         headers = (
-            lines.where("split_start = 0")
+            self._scan("text")
+            .where((F.col("kind") == kind) & (F.col("split_start") == 0))
+            .withColumn("line_no", place)
             .groupBy(*_FILE)
             .agg(F.make_valid_utf8(F.min_by("value", "line_no")).alias("header"))
             .withColumns(dict(layout))
         )
         return (
-            lines.withColumns({"file_id": F.col("file_name"), "line": F.make_valid_utf8("value")})
+            self._scan("csv", **_LINES_AFTER_HEADER)
+            .where(F.col("kind") == kind)
+            .withColumns({"file_id": F.col("file_name"), "line_no": place, "line": F.col("value")})
             .join(materialize(headers, "headers"), _FILE)
-            .where("line != header")
             .select("file_id", *_FILE, *layout, "line_no", "line")
         )
 
-    def _scan(self, file_format: str) -> DataFrame:
-        files = self.spark.read.load(self.path, file_format, recursiveFileLookup=True)
-        return files.selectExpr(
+    def _scan(self, file_format: str, **options) -> DataFrame:
+        files = self.spark.read.load(self.path, file_format, recursiveFileLookup=True, **options)
+        root = re.sub(_SCHEME_AND_HOST, "", Location(self.spark, self.path).qualified())
+        below_root = rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{root.count('/')}}}/([^/]+)/(.+)"
+        address = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+        return files.select(
             "*",
-            "split_part(_metadata.file_path, '/', -2) AS kind",
-            "_metadata.file_name",
-            "_metadata.file_block_start AS split_start",
+            F.url_decode(F.regexp_extract(address, below_root, 2)).alias("kind"),
+            F.url_decode(F.regexp_extract(address, below_root, 3)).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
         )

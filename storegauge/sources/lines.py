@@ -22,8 +22,24 @@ def utf8_text() -> Column:
 
 
 def utf16_text() -> Column:
-    """A file's text in the byte order that its mark gives, less a cut-off last byte."""
-    return F.expr("decode(left(file_bytes, int(length(file_bytes) div 2 * 2)), 'UTF-16')")
+    """A file's text in the byte order that its mark gives, less a cut-off last byte.
+
+    Spark's decoder fails on half a surrogate pair, so those first become replacement characters.
+    """
+    raw = F.expr("decode(left(file_bytes, int(length(file_bytes) div 2 * 2)), 'ISO-8859-1')")
+
+    def mended(unit: str, replacement: str) -> Column:
+        plain, high, low = map(unit.format, (r"[^\xD8-\xDF]", r"[\xD8-\xDB]", r"[\xDC-\xDF]"))
+        return F.regexp_replace(raw, rf"(?s)\G((?:{plain}|{high}{low})*+)..", f"$1{replacement}")
+
+    is_little_endian = F.expr("left(file_bytes, 2) = x'FFFE'")
+    sound = F.when(is_little_endian, mended(".{}", "\xfd\xff")).otherwise(mended("{}.", "\xff\xfd"))
+    return F.decode(F.encode(sound, "ISO-8859-1"), "UTF-16")
+
+
+def first_line(text: Column, line: str) -> Column:
+    """The text's first match of the expression for a ``line``, without a carriage return after it."""
+    return F.regexp_replace(F.regexp_extract(text, rf"\A{line}", 0), r"\r\z", "")
 
 
 def file_lines(
@@ -38,7 +54,7 @@ def file_lines(
     block = F.lit(rf"(?:{line}\n){{1,{LINES_PER_BLOCK}}}+")
     blocks = (
         files.select(*_FILE_COLUMNS, F.concat(text, F.lit("\n")).alias("text"))
-        .withColumn("header", F.regexp_replace(F.substring_index("text", "\n", 1), r"\r\z", ""))
+        .withColumn("header", first_line(F.col("text"), line))
         .select(
             *_FILE_COLUMNS,
             "header",

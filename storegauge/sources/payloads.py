@@ -9,8 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import latest_per_key
 from storegauge.functions.json_fields import (
     Reader,
+    as_text,
+    digits,
     first_stated,
     is_quoted,
     nonzero_integer,
@@ -18,8 +21,7 @@ from storegauge.functions.json_fields import (
     stated,
     text_field,
 )
-from storegauge.functions.frames import latest_per_key
-from storegauge.functions.text import EXACT, null_if_empty, to_date, to_number
+from storegauge.functions.text import EXACT, null_if_empty, to_cents, to_date, to_exact
 from storegauge.sources.responses import RECORD_ORDER, records
 
 # Field names of a figure: spellings of the total, then the per-device parts that add up to it.
@@ -40,7 +42,7 @@ _LISTING = ("app_id", "country", "os")
 def sales_estimates(responses: DataFrame) -> DataFrame:
     """Downloads and revenue. Integers are cents; fractions and quoted numbers are dollars."""
     dated = records(responses, "sales").withColumnRenamed("record_date", "period_date")
-    downloads = _total_or_parts(_amount, *DOWNLOAD_FIELDS, EXACT).try_cast("bigint")
+    downloads = _total_or_parts(_units, *DOWNLOAD_FIELDS, EXACT).try_cast("bigint")
     latest = _latest(
         dated,
         [*_LISTING, "period_date", "granularity"],
@@ -215,20 +217,26 @@ def _total_or_parts(
     return F.coalesce(first_stated(read, *totals), summed, F.lit(0))
 
 
-def _amount(value: Column) -> Column:
+def _amount(value: Column, read: Reader) -> Column:
     """A number or quoted number. The number zero is how the vendor leaves a field unset."""
-    unquoted = F.nullifzero(number(EXACT)(value))
-    return F.when(is_quoted(value), to_number(value.cast("string"))).otherwise(unquoted)
+    text = F.when(is_quoted(value), F.substr(value, F.lit(2))).when(
+        value.rlike(r"\A[-0.]*+[1-9]"), digits(value)
+    )
+    return read(text)
+
+
+def _units(value: Column) -> Column:
+    return F.coalesce(nonzero_integer(value), _amount(value, to_exact))
 
 
 def _cents(value: Column) -> Column:
-    return F.coalesce(nonzero_integer(value), (_amount(value) * 100).try_cast("bigint"))
+    return F.coalesce(nonzero_integer(value), _amount(value, to_cents).try_cast("bigint"))
 
 
 def _first_code(*names: str) -> Column:
     """The first category code that is set, as text. The number zero is no code."""
 
     def code(value: Column) -> Column:
-        return F.when(~number()(value).eqNullSafe(0), null_if_empty(value.cast("string")))
+        return F.when(~number()(value).eqNullSafe(0), null_if_empty(as_text(value)))
 
     return first_stated(code, *names)

@@ -6,11 +6,14 @@ A response that failed or cannot be read gives no records and never stops a job;
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from storegauge.functions import json_fields
 from storegauge.functions.frames import computed_once, spread
-from storegauge.functions.text import leading_date
+from storegauge.functions.json_fields import as_text, member, parsed, text_field
+from storegauge.functions.text import leading_date, null_if_empty
+from storegauge.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +34,8 @@ DATE_FIELDS = ("date", "d")
 BARE_LIST = "list"
 LONE_RECORD = "record"
 RECORD_ORDER = ("response_id", "record_no")
+PROBLEMS = ("empty_body", "http_error", "malformed", "no_records", "timeout")
 
-_END_MARK = "storegauge: end of body"
 _REQUEST = (
     "response_id",
     "endpoint",
@@ -44,130 +47,145 @@ _REQUEST = (
 )
 
 
+class Rejections:
+    """Counts the responses without records during the one pass that reads the others.
+
+    Read the records from ``responses``, write what comes of them, and then call ``report``.
+    """
+
+    def __init__(self, responses: DataFrame, *endpoints: str):
+        self._label = ", ".join(endpoints) or "all kinds"
+        self._counts = [F.expr(f"count_if(problem = '{name}') AS {name}") for name in PROBLEMS]
+        self._counts.append(F.expr("zeroifnull(sum(array_size(elements))) AS records"))
+        self._seen = Observation()
+        self._unwrapped = _unwrapped(responses, *endpoints)
+        self.responses = self._unwrapped.observe(self._seen, *self._counts)
+
+    def report(self, rows_written: bool) -> int:
+        """Log the counts, and return how many records the other responses had.
+
+        Spark drops the counts from a plan that gives no rows. Only then is a second pass needed.
+        """
+        if rows_written:
+            counts = self._seen.get
+        else:
+            counts = self._unwrapped.agg(*self._counts).first().asDict()
+        if problems := {name: counts[name] for name in PROBLEMS if counts[name]}:
+            log.warning("Responses of %s skipped: %s", self._label, problems)
+        return counts["records"]
+
+
 def records(responses: DataFrame, *endpoints: str) -> DataFrame:
-    """The records of some endpoints, each as a variant in ``record``, beside its request.
+    """The records of some endpoints beside their request, to be read with ``json_fields``.
 
     ``app_id``, ``country`` and ``record_date`` are the record's own; the request's country is
     ``request_country``. A repeated response repeats its records, since every loader keeps one
     record per key anyway.
     """
-    return _exploded(_parsed(responses.where(F.col("endpoint").isin(*endpoints))))
+    items = _unwrapped(responses, *endpoints).selectExpr(
+        *_REQUEST,
+        "country AS request_country",
+        "envelope",
+        "posexplode(elements) AS (offset, record)",
+    )
+    # Reading a record's fields costs far more than moving it, and one response may hold most.
+    return _identified(spread(items).withColumn("record_no", F.col("offset") + 1))
 
 
 def response_records(responses: DataFrame) -> DataFrame:
-    """Every record of every endpoint once, numbered from 1 and with its JSON text."""
-    parsed = _parsed(responses.dropDuplicates(["response_id"]))
-    numbered = _exploded(parsed, with_text=True)
-    # A variant prints 12.0 as 12, which would turn dollars into cents. Objects keep their text.
-    as_json = "coalesce(if(fields IS NULL, NULL, text), to_json(record), 'null') AS record_json"
-    return numbered.selectExpr(
-        *RECORD_ORDER, "endpoint", "app_id", "country", "record_date", as_json
-    )
-
+    """Every record of every endpoint once, numbered from 1 and with its JSON text.
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
-    """The responses without records and why, so that their requests can be made again."""
-    problem = (
-        F.when(F.isnull("http_status"), "timeout")
-        .when(F.col("http_status") != 200, "http_error")
-        .when(F.coalesce(F.trim("body"), F.lit("")) == "", "empty_body")
-        .when(F.isnull("document"), "malformed")
-        .otherwise("no_records")
-    )
-    return (
-        _parsed(responses)
-        .where("envelope IS NULL")
-        .select(
-            "response_id",
-            "endpoint",
-            "os",
-            "country",
-            "app_id",
-            "request_date",
-            "http_status",
-            problem.alias("problem"),
-        )
-        .distinct()
+    The records are written to scratch space, and the responses without any are logged.
+    """
+    rejections = Rejections(responses.dropDuplicates(["response_id"]))
+    found = records(rejections.responses).select(
+        *RECORD_ORDER,
+        "endpoint",
+        "app_id",
+        "country",
+        "record_date",
+        json_fields.as_json(F.col("record")).alias("record_json"),
     )
+    written = materialize(found, "records")
+    rejections.report(rows_written=not written.isEmpty())
+    return written
 
 
-def log_rejected(responses: DataFrame, *endpoints: str) -> None:
-    """Log how many responses of these endpoints, or of all, have no records, by problem."""
-    if endpoints:
-        responses = responses.where(F.col("endpoint").isin(*endpoints))
-    tally = rejected_responses(responses).groupBy("problem").count()
-    problems = dict(sorted(tally.collect()))
-    if problems:
-        log.warning("Responses of %s skipped: %s", ", ".join(endpoints) or "all kinds", problems)
+def rejected_responses(responses: DataFrame) -> DataFrame:
+    """The responses without records and why, with all it takes to make their requests again."""
+    rejected = _unwrapped(responses).where("problem IS NOT NULL")
+    return rejected.select(*_REQUEST, "country", "app_id", "http_status", "problem").distinct()
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    """Add the body as a variant ``document`` and the ``envelope`` that holds its records.
+def _unwrapped(responses: DataFrame, *endpoints: str) -> DataFrame:
+    """Add each response's records as ``elements`` with their ``envelope``, or else its ``problem``.
 
-    Spark's parser stops after the first JSON value and ignores what follows. The body is
-    therefore parsed in a list before an end mark, which is reached only if nothing follows it.
+    Responses that have been through this already, as those of ``Rejections``, stay as they are.
     """
-    text = f"""if(http_status = 200, concat('[', body, ',"{_END_MARK}"]'), NULL)"""
-    is_whole = f"try_variant_get(wrapped, '$[1]', 'string') = '{_END_MARK}'"
-    return (
-        computed_once(responses, wrapped=F.try_parse_json(F.expr(text)))
-        .withColumn("document", F.expr(f"if({is_whole}, variant_get(wrapped, '$[0]'), NULL)"))
-        .withColumn("envelope", _envelope())
+    if "elements" in responses.columns:
+        return responses
+    if endpoints:
+        responses = responses.where(F.col("endpoint").isin(*endpoints))
+    body = json_fields.marked(F.col("body"))
+    is_list = F.when(F.col("http_status") == 200, F.col("body").rlike(r"\A\s*+\["))
+    bodies = computed_once(
+        responses,
+        as_list=F.when(is_list, _whole(body, "array<string>", '["end"]', F.array(F.lit("end")))),
+        as_other=F.when(~is_list, _whole(body, "string", '"end"', F.lit("end"))),
     )
+    problem = """CASE
+        WHEN found IS NOT NULL THEN NULL
+        WHEN http_status IS NULL THEN 'timeout'
+        WHEN http_status != 200 THEN 'http_error'
+        WHEN coalesce(trim(body), '') = '' THEN 'empty_body'
+        WHEN as_list IS NULL AND as_other IS NULL THEN 'malformed'
+        ELSE 'no_records' END AS problem"""
+    found = _first_envelope(F.get("as_list", 0), F.get("as_other", 0))
+    return computed_once(bodies, found=found).selectExpr("*", "found.*", problem)
+
+
+def _whole(body: Column, schema: str, end_json: str, end: Column) -> Column:
+    """An array that starts with the parsed body; null unless that is one valid JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. The body is therefore
+    parsed in a list before an end mark, which comes second only if nothing lies between them.
+    """
+    pair = parsed(F.concat(F.lit("["), body, F.lit(f",{end_json}]")), f"array<{schema}>")
+    return F.get(F.filter(F.array(pair), lambda values: F.get(values, 1) == end), 0)
 
 
-def _envelope() -> Column:
-    """Which envelope has the records; null if there are none."""
-    has_items = "variant_get(document, '{}[0]') IS NOT NULL".format
-    has_app = "variant_get(document, '$.app_id', 'string') != ''"
-    tests = {BARE_LIST: has_items("$")}
+def _first_envelope(bare_list: Column, other: Column) -> Column:
+    """The name and the elements of the first envelope that has any."""
+    lists = {BARE_LIST: bare_list}
     for path, endpoint in ENVELOPES.items():
-        tests[path] = f"endpoint = '{endpoint}' AND " + has_items(f"$.{path}")
-    tests[LONE_RECORD] = f"endpoint = 'retention' AND {has_app}"
-    cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items())
-    return F.expr(f"CASE {cases} END")
-
-
-def _by_envelope(whole: str, extract: str, as_list: str) -> Column:
-    """The envelope's list, given SQL templates to take a part of ``whole`` and to list it."""
-    lists = {BARE_LIST: as_list.format(whole), LONE_RECORD: f"array({whole})"}
-    lists |= {path: as_list.format(f"{extract}({whole}, '$.{path}')") for path in ENVELOPES}
-    cases = " ".join(f"WHEN '{name}' THEN {items}" for name, items in lists.items())
-    return F.expr(f"CASE envelope {cases} END")
-
-
-def _exploded(parsed: DataFrame, with_text: bool = False) -> DataFrame:
-    variants = _by_envelope("document", "variant_get", "cast({} AS array<variant>)")
-    forms = [variants.alias("record")]
-    if with_text:
-        texts = _by_envelope("body", "get_json_object", "from_json({}, 'array<string>')")
-        forms.append(texts.alias("text"))
-    items = parsed.select("*", F.posexplode(F.arrays_zip(*forms)).alias("offset", "item"))
-    numbered = items.selectExpr(
-        *_REQUEST, "country AS request_country", "envelope", "offset + 1 AS record_no", "item.*"
+        value = F.when(F.col("endpoint") == endpoint, member(other, path))
+        lists[path] = parsed(value, "array<string>")
+    is_record = (F.col("endpoint") == "retention") & (member(other, "app_id") != "|")
+    lists[LONE_RECORD] = F.when(is_record, F.array(other))
+    options = (
+        F.struct(F.lit(name).alias("envelope"), elements.alias("elements"))
+        for name, elements in lists.items()
     )
-    # Reading a record's fields costs far more than moving it, and one response may hold most.
-    return _identified(spread(numbered))
+    return F.get(F.filter(F.array(*options), lambda option: F.size(option["elements"]) > 0), 0)
 
 
 def _identified(numbered: DataFrame) -> DataFrame:
     """Add each record's app, country and date. One without a date takes that of its request."""
 
-    def first(*names: str) -> str:
-        texts = (f"nullif(string(fields['{name}']), '')" for name in names)
-        return f"coalesce({', '.join(texts)})"
+    def first(*names: str) -> Column:
+        return F.get(F.array_remove(json_fields.stated(as_text, *names), ""), 0)
 
-    app_id = f"""CASE
-        WHEN envelope = 'ranking' THEN nullif(string(record), '')
-        WHEN envelope = 'feed.entry'
-            THEN nullif(variant_get(record, '$.id.attributes.im:id', 'string'), '')
-        WHEN endpoint = 'app_metadata' THEN {first("id", "app_id")}
-        ELSE {first(*APP_ID_FIELDS)} END"""
+    app_id = (
+        F.when(F.col("envelope") == "ranking", null_if_empty(as_text(F.col("record"))))
+        .when(F.col("envelope") == "feed.entry", null_if_empty(text_field("id.attributes.im:id")))
+        .when(F.col("endpoint") == "app_metadata", first("id", "app_id"))
+        .otherwise(first(*APP_ID_FIELDS))
+    )
     stated = computed_once(
-        computed_once(numbered, fields=F.expr("try_cast(record AS map<string, variant>)")),
-        app_id=F.expr(app_id),
-        country=F.expr(first(*COUNTRY_FIELDS)),
-        stated_date=F.expr(first(*DATE_FIELDS)),
+        json_fields.with_fields(numbered, F.col("record")),
+        app_id=app_id,
+        country=first(*COUNTRY_FIELDS),
+        stated_date=first(*DATE_FIELDS),
     )
     record_date = F.nvl2("stated_date", leading_date(F.col("stated_date")), "request_date")
     return computed_once(stated, record_date=record_date)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from storegauge.operators.rules import Rules
 from storegauge.plans.workspace import Workspace
+from storegauge.session import SETTINGS
 from storegauge.sources.inputs import INPUT_SCHEMAS
 
 NOON = datetime(2026, 4, 1, 12, tzinfo=UTC)
@@ -59,6 +60,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     )
 
 
+def model_rows(spark: SparkSession, names: str, rows: Iterable[Sequence], **alike) -> DataFrame:
+    """Rows of a model, with types inferred. ``alike`` gives columns that are equal in all rows."""
+    named = [alike | dict(zip(names.split(), row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named))
+
+
 def given(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
     """An input table from partial rows. A running id is filled in where the table has one."""
     return spark.createDataFrame(_input_table(table, rows))
@@ -126,6 +133,14 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, before)
 
 
+def with_default_settings(spark: SparkSession) -> SparkSession:
+    """Another session, with Spark's own defaults in place of the recommended settings."""
+    session = spark.newSession()
+    for name in filter(session.conf.isModifiable, SETTINGS):
+        session.conf.unset(name)
+    return session
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, with floats cut to nine significant digits."""
     found = (rows.select(*columns) if columns else rows).collect()

@@ -2,11 +2,21 @@
 
 from datetime import date
 
+import pytest
+
 from storegauge.sources import company_exports, vendor_dumps
 from storegauge.sources.inputs import read_dumps, read_input
 from storegauge.sources.lines import LINES_PER_BLOCK
 from storegauge.sources.mapping_files import product_mappings
-from tests.helpers import delivered, given, month, rows_of, sample_rules, session_setting
+from tests.helpers import (
+    delivered,
+    given,
+    month,
+    rows_of,
+    sample_rules,
+    session_setting,
+    with_default_settings,
+)
 
 ESTIMATES = """\
 | app_id | country | os      | month      | downloads | revenue |
@@ -24,6 +34,11 @@ ESTIMATES = """\
 SHEET_HEADER = "Product\tMarket\tOb Date\t\tGrand Total\tM0\tM1\tM2\tM3\r\n"
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    return with_default_settings(spark)
+
+
 def files(spark, *rows):
     return given(spark, "landed_files", *rows)
 
@@ -62,6 +77,21 @@ def test_estimates_are_typed_and_the_last_line_wins(spark):
     ]
 
 
+def test_cents_are_rounded_once_from_all_digits(spark):
+    cents = {
+        "0.014999999999999999": 1,
+        "0.005000000000000001": 1,
+        f"0.025{'0' * 27}": 2,
+        f"-0.025{'0' * 26}1": -3,
+        f"0.014{'9' * 60}": 1,
+        "92233720368547758.07": 2**63 - 1,
+    }
+    lines = "".join(f"|{dollars}|VN|ios|2025-01|0.{'9' * 30}|{dollars}|\n" for dollars in cents)
+    dump = files(spark, delivered("estimates", ESTIMATES.splitlines(True)[0] + lines))
+    loaded = rows_of(vendor_dumps.monthly_estimates(dump), "app_id", "revenue_cents", "downloads")
+    assert loaded == sorted((*case, 0) for case in cents.items())
+
+
 def test_listings_follow_each_header_and_the_latest_file(spark):
     dumps = files(
         spark,
@@ -88,14 +118,23 @@ def test_damaged_bytes_do_not_stop_a_read(spark):
     assert rows_of(company_exports.taxonomy_changes(both), "unified_id") == [("u1",)]
 
 
+@pytest.mark.parametrize("encoding", ["utf-16-le", "utf-16-be"])
+def test_half_a_surrogate_pair_costs_one_character(spark, encoding):
+    text = "\N{BYTE ORDER MARK}Unified ID\r\na\ud83db\r\nØ\udc09🐉\r\nc\ud83d"
+    broken = {"kind": "changelog", "file_bytes": text.encode(encoding, "surrogatepass")}
+    changes = company_exports.taxonomy_changes(files(spark, broken))
+    assert rows_of(changes, "unified_id") == [("a\ufffdb",), ("c\ufffd",), ("Ø\ufffd🐉",)]
+
+
 def test_a_folder_of_plain_files_reads_like_the_table(spark, tmp_path):
     restated = "os|app_id|country|month|downloads|revenue\r\n" + "".join(
         f"ios|a{n % 40}|SG|2025-01|{n}|1\r\n" for n in range(3000)
     )
     deliveries = [
         delivered("estimates", ESTIMATES, file_name="2026-01.txt"),
-        delivered("estimates", restated, file_name="2026-02.txt"),
-        delivered("changelog", "Unified ID\r\nu1", file_name="changes.csv", file_id=1),
+        delivered("estimates", restated, file_name="2026/catalog/02.txt"),
+        delivered("changelog", "Unified ID\r\nu1", file_name="new/a+b changes.csv", file_id=1),
+        delivered("variants", 'app_id|country|os\n#"a,|VN|ios\napp_id|country|os', file_name="v"),
     ]
     for delivery in deliveries:
         path = tmp_path / "landed_files" / delivery["kind"] / delivery["file_name"]
@@ -106,7 +145,10 @@ def test_a_folder_of_plain_files_reads_like_the_table(spark, tmp_path):
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
         in_splits = rows_of(vendor_dumps.monthly_estimates(folder))
     assert in_splits == rows_of(vendor_dumps.monthly_estimates(table))
-    assert rows_of(vendor_dumps.app_catalog(folder)) == []
+    catalog = vendor_dumps.app_catalog(folder)
+    assert rows_of(catalog) == []
+    listed = rows_of(vendor_dumps.app_listings(folder, catalog), "app_id")
+    assert listed == [('#"a,',), ("app_id",)]
     whole = read_input(spark, str(tmp_path), "landed_files")
     changes = company_exports.taxonomy_changes
     assert rows_of(changes(whole)) == rows_of(changes(table))

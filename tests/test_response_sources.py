@@ -3,14 +3,21 @@
 import json
 import logging
 
+import pytest
+
 from storegauge.queries.statements import equivalent_sql
 from storegauge.sources import payloads, responses
 from storegauge.sources.inputs import read_input
-from tests.helpers import NOON, given, month, response, rows_of, run_sql
+from tests.helpers import NOON, given, month, response, rows_of, run_sql, with_default_settings
 
 WHERE = {"country": "VN", "date": "2025-01-01"}
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    return with_default_settings(spark)
+
+
 def landed(spark, *rows):
     return given(spark, "api_responses", *rows)
 
@@ -80,15 +87,56 @@ def test_unusable_responses_are_reported_and_give_no_records(spark, caplog):
         (response("sales", good + " trailing"), "malformed"),
         (response("sales", good + "]"), "malformed"),
         (response("sales", f"{good},{good}"), "malformed"),
+        (response("sales", good + ',["end"]]'), "malformed"),
+        (response("sales", "[{1: 2}]"), "malformed"),
+        (response("sales", "[{'app_id': 1}]"), "malformed"),
+        (response("sales", '[{"units": 01}]'), "malformed"),
+        (response("sales", '[{"units": NaN}]'), "malformed"),
+        (response("retention", '{"app_id": "a"}}'), "malformed"),
         (response("sales", "[]"), "no_records"),
+        (response("sales", "null"), "no_records"),
+        (response("retention", {"data": "[1]", "results": {}, "app_id": ""}), "no_records"),
     ]
     bad = landed(spark, *(row for row, _ in cases))
-    assert responses.response_records(bad).isEmpty()
+    usable = landed(spark, response("sales", good, response_id=99))
+    with caplog.at_level(logging.WARNING):
+        assert responses.response_records(bad).isEmpty()
+        assert responses.response_records(bad.union(usable)).count() == 1
+    assert caplog.text.count("'malformed': 11") == 2
     problems = rows_of(responses.rejected_responses(bad), "response_id", "problem")
     assert [problem for _, problem in problems] == [problem for _, problem in cases]
-    with caplog.at_level(logging.WARNING):
-        responses.log_rejected(bad, "sales")
-    assert "'malformed': 5" in caplog.text
+
+
+def test_a_rejected_response_holds_its_whole_request(spark):
+    request = {"country": "VN", "granularity": "daily", "chart_type": "free", "category_id": "7"}
+    rejected = responses.rejected_responses(landed(spark, response("top_charts", "", **request)))
+    assert rows_of(rejected, *request) == [tuple(request.values())]
+
+
+def test_no_body_is_too_large(spark):
+    def body(records, characters):
+        return [{"id": number, "note": "x" * characters} for number in range(records)]
+
+    large = (response("app_metadata", body(1500, 100_000), country="VN"),)
+    large += (response("app_metadata", body(2, 21_000_000), country="SG"),)
+    listings = payloads.app_listings(landed(spark, *large))
+    assert rows_of(listings.groupBy("country").count()) == [("SG", 2), ("VN", 1500)]
+
+
+def test_the_last_of_a_repeated_field_counts_and_costs_no_record(spark):
+    body = """[{"id": "a", "cc": "VN", "units": 1, "units": 2, "extra": {"k": 1, "k": 2}},
+        {"id": "b", "cc": "VN", "units": 3}]"""
+    sales = payloads.sales_estimates(landed(spark, response("sales", body)))
+    assert rows_of(sales, "app_id", "downloads") == [("a", 2), ("b", 3)]
+
+
+def test_every_value_comes_back_as_it_was_written(spark):
+    awkward = ["12|", "|", '"|a"', "a\\", '{"b": 1}', "true", "-", "é🐉\n", True, -1.5e-7, [1, "1"]]
+    elements = [*awkward, {'k"1|": 2': awkward, "|": {"5": None}, "id": "7|"}]
+    found = responses.response_records(landed(spark, response("sales", elements)))
+    rows = rows_of(found, "record_no", "record_json", "app_id")
+    assert [json.loads(text) for _, text, _ in rows] == elements
+    assert rows[-1][2] == "7|"
 
 
 def test_money_units_and_device_splits(spark):
@@ -102,12 +150,18 @@ def test_money_units_and_device_splits(spark):
         ('"revenue": null, "revenue_cents": 250, "r": 9', 0, 250),
         ('"ir": 3, "ar": 1.5', 0, 153),
         ('"note": "no figures"', 0, 0),
+        ('"revenue": 0.09999999999999999', 0, 9),
+        ('"revenue": "0.29999999999999999"', 0, 29),
+        (f'"revenue": -1.{"9" * 30}, "units": 2.{"9" * 60}', 2, -199),
+        (f'"revenue": 0.{"0" * 50}1, "r": 5, "units": 0.0e3, "u": 6', 6, 0),
+        ('"revenue": 1.2345E+2, "units": 2e3', 2000, 12345),
+        ('"revenue": 9.999999999999999e-2, "units": 1e-999', 0, 9),
     ]
     records = (f'{{"app_id": {n}, "cc": "VN", {fields}}}' for n, (fields, _, _) in enumerate(cases))
     sales = payloads.sales_estimates(landed(spark, response("sales", f"[{', '.join(records)}]")))
-    assert rows_of(sales, "app_id", "downloads", "revenue_cents") == [
+    assert rows_of(sales, "app_id", "downloads", "revenue_cents") == sorted(
         (str(n), downloads, cents) for n, (_, downloads, cents) in enumerate(cases)
-    ]
+    )
 
 
 def test_a_later_record_without_users_erases_nothing(spark):
@@ -137,6 +191,20 @@ def test_retention_keeps_zero_and_the_latest_record_whole(spark):
     assert rows_of(payloads.app_retention(fractions, scale=100), "retention_d1") == [(25.0,)]
 
 
+def test_ratings_and_ads_keep_the_last_record_of_each_key(spark):
+    app = WHERE | {"id": "a"}
+    ratings = [app | {"rating_avg": 1, "ratings_count": 5}, app | {"rating_avg": 4.5}]
+    ads = [app | {"network": "X", "ad_count": count, "impression_share": 0.5} for count in (1, 0)]
+    both = landed(
+        spark, response("ratings", ratings), response("ad_intel", [*ads, app, {"id": "b"}])
+    )
+    assert rows_of(payloads.app_ratings(both), "rating_avg", "ratings_count") == [(4.5, None)]
+    assert rows_of(payloads.ad_activity(both), "network", "ad_count", "impression_share") == [
+        ("", None, None),
+        ("X", 0, 0.5),
+    ]
+
+
 def test_stores_and_genres_prefer_different_category_fields(spark):
     record = WHERE | {
         "category": 91, "category_id": "RPG", "revenue": "5", "ir": 2, "units": 3, "na": 4
