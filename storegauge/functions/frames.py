@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -45,25 +45,28 @@ def join_hot_keys(
 
 
 def narrowed(aggregated: DataFrame, selective: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Prepare a large aggregate for an inner join with a side that matches only a small part.
+    """Prepare a large aggregate for an inner join with a side of fixed size, such as the rules.
 
-    Spark cannot move a join below an aggregate, but it does move a semi join there if it finds
-    the other side small enough to broadcast. Then only the matching rows are ever shuffled.
+    Spark cannot move a join below an aggregate, but it does move a semi join there if it can
+    broadcast the other side. Then only the matching rows are ever shuffled.
     """
     return aggregated.join(selective, list(key), "left_semi")
 
 
-def join_salted(
-    left: DataFrame, right: DataFrame, key: Sequence[str], salt_by: str, salts: int = 16
-) -> DataFrame:
-    """An inner join that deals each key's left rows out to ``salts`` tasks by ``salt_by``.
+def join_salted(left: DataFrame, right: DataFrame, key: Sequence[str], salt_by: str) -> DataFrame:
+    """An inner join that deals each key's left rows out to several tasks by ``salt_by``.
 
     Spark splits a hot key by itself when its input is large. This is for joins whose input is
-    modest but whose output for one key may not be.
+    modest but whose output for one key may not be. A key gets the share of the shuffle width that
+    it has of the left rows, so only the right rows of hot keys are copied.
     """
-    salted = left.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
-    copied = right.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
-    return spread(salted, *key, "_salt").join(copied, [*key, "_salt"]).drop("_salt")
+    share = F.col("count") / left.agg(F.count("*")).scalar()
+    tasks = F.ceil(share * shuffle_width(left.sparkSession)).alias("_salts")
+    salts = left.groupBy(*key).count().select(*key, tasks)
+    salted = join_hot_keys(left, salts, key).withColumn("_salt", F.pmod(F.hash(salt_by), "_salts"))
+    copied = right.join(salts, list(key)).selectExpr("*", "explode(sequence(0, _salts - 1)) _salt")
+    salted_key = [*key, "_salt", "_salts"]
+    return spread(salted, *salted_key).join(copied, salted_key).drop("_salt", "_salts")
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = 2**20) -> DataFrame:
@@ -92,4 +95,8 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     The width is given explicitly, or Spark would merge the partitions again by their size.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_width(rows.sparkSession), *key)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,9 +1,11 @@
 """The two locations of every job: a folder of input tables and the store that it writes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storegauge.operators.estimates import current_estimates
-from storegauge.operators.listings import current_catalog
 from storegauge.operators.rules import Rules
 from storegauge.sources import payloads
 from storegauge.sources.inputs import INPUT_SCHEMAS, read_dumps, read_input
@@ -15,7 +17,6 @@ from storegauge.storage.table import Table
 # Store tables that the input holds in another form: the input table and how to convert it.
 _CONVERTED = {
     "app_estimates": ("app_estimates", current_estimates),
-    "app_catalog": ("app_catalog", current_catalog),
     "active_users": ("api_responses", payloads.active_users),
     "app_ratings": ("api_responses", payloads.app_ratings),
     "ad_activity": ("api_responses", payloads.ad_activity),
@@ -69,6 +70,21 @@ class Workspace:
                 return table.read()
             raise
 
+    def read_between(self, name: str, start: date, end: date) -> DataFrame:
+        """The rows of a dated table from ``start`` through ``end``. No other month is opened."""
+        table = self.table(name)
+        first, last = (day.year * 12 + day.month - 1 for day in (start, end))
+        months = [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in range(first, last + 1)]
+        rows = table.read(months) if table.is_loaded() else self.read(name)
+        return rows.where(F.col(table.spec.partition_date).between(start, end))
+
+    def estimate_log(self) -> DataFrame | None:
+        """The input's log of loads, if that is what ``read`` would compact into the estimates."""
+        try:
+            return None if self.table("app_estimates").is_loaded() else self.input("app_estimates")
+        except FileNotFoundError:
+            return None
+
     def adopt(self, name: str) -> Table:
         """A table that is about to be changed. An input table is first copied into the store."""
         table = self.table(name)

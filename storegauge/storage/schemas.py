@@ -1,5 +1,7 @@
 """The declared tables of the store, in four layers: raw, dim, fact and analytics."""
 
+from dataclasses import replace
+
 from storegauge.storage.table import TableSpec
 
 LAUNCH_MONTHS = tuple(f"m{period}" for period in range(37))
@@ -14,13 +16,15 @@ _SEGMENT = "category string not null, country string not null, os string not nul
 _CATEGORY_MONTH = "category string not null, country string not null, month date not null"
 
 # ``response_id`` names the response that a row came from. It is null for rows from elsewhere.
+# Likewise ``entry_id``: a staged catalogue may list an app several times, but a dump gives it once.
 _LOADED = (
     TableSpec(
         "raw",
         "app_catalog",
-        """unified_app_id string not null, app_name string, genre string, sub_genre string,
-        theme string, art_style string""",
-        key=("unified_app_id",),
+        """unified_app_id string, app_name string, genre string, sub_genre string, theme string,
+        art_style string, entry_id bigint""",
+        key=("unified_app_id", "entry_id"),
+        bucket_column="unified_app_id",
     ),
     TableSpec(
         "raw",
@@ -35,6 +39,7 @@ _LOADED = (
         publisher_id string, category_id string, release_date date, icon_url string,
         price double, rating double, ratings_count bigint, response_id bigint""",
         key=("app_id", "country", "os"),
+        bucket_column="app_id",
     ),
     TableSpec(
         "dim",
@@ -68,7 +73,6 @@ _LOADED = (
         active_users bigint not null, response_id bigint""",
         key=("app_id", "country", "os", "period_date", "time_period"),
         partition_date="period_date",
-        partition_unit="year",
     ),
     TableSpec(
         "fact",
@@ -78,7 +82,6 @@ _LOADED = (
         retention_m1 double, retention_m3 double, response_id bigint""",
         key=("app_id", "os", "cohort_date"),
         partition_date="cohort_date",
-        partition_unit="year",
     ),
     TableSpec(
         "fact",
@@ -103,7 +106,6 @@ _LOADED = (
         category_id string not null, chart_rank int, response_id bigint""",
         key=("app_id", "country", "os", "chart_date", "chart_type", "category_id"),
         partition_date="chart_date",
-        partition_unit="year",
     ),
     TableSpec(
         "fact",
@@ -113,7 +115,6 @@ _LOADED = (
         response_id bigint""",
         key=("country", "chart_date", "app_id"),
         partition_date="chart_date",
-        partition_unit="year",
     ),
     TableSpec(
         "fact",
@@ -122,7 +123,6 @@ _LOADED = (
         response_id bigint""",
         key=("app_id", "country", "os", "period_date"),
         partition_date="period_date",
-        partition_unit="year",
     ),
     TableSpec(
         "fact",
@@ -131,7 +131,6 @@ _LOADED = (
         impression_share double, response_id bigint""",
         key=("app_id", "country", "os", "period_date", "network"),
         partition_date="period_date",
-        partition_unit="year",
     ),
 )
 
@@ -206,6 +205,7 @@ _BENCHMARKS = (
         best_estimate_usd double, confidence string, actual_usd double,
         estimate_variance_pct double, synth_variance_pct double""",
         key=("unified_app_id", "country", "os", "month"),
+        partition_date="month",
     ),
     TableSpec(
         "analytics",
@@ -335,7 +335,21 @@ _STREAMED = (
         first_date date, last_date date, latest_rank int, best_rank int, best_date date,
         snapshots bigint, top10_snapshots bigint""",
         key=("app_id", "country", "os", "chart_type", "category_id"),
+        bucket_column="app_id",
     ),
 )
 
 TABLES = {spec.name: spec for spec in (*_LOADED, *_BENCHMARKS, *_VALUE, *_MARKET, *_STREAMED)}
+
+# What the accuracy review proposes, kept beside the tables that it starts from.
+_PROPOSED = (
+    replace(TABLES["company_games"], layer="analytics", name="reviewed_games"),
+    replace(TABLES["benchmark_accuracy"], name="reviewed_accuracy"),
+    TableSpec(
+        "analytics",
+        "reviewed_rules",
+        "rule_id bigint, kind string, market string, term string, maps_to string, rate double",
+        key=("kind", "market", "term"),
+    ),
+)
+TABLES |= {spec.name: spec for spec in _PROPOSED}

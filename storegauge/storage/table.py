@@ -3,17 +3,17 @@
 Overwriting Parquet in place deletes the old rows before the new ones are safe. So each write goes
 to a new folder, and a small note in ``_versions`` then names the folders that make up the table.
 Until that note exists readers see the previous contents, and frames read earlier stay valid.
-Large tables have a folder per month or year, and a change rewrites only the parts it touches.
+Large tables have a folder per month or hash bucket, and a change rewrites only those it touches.
 """
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import Literal
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import shuffle_width
 from storegauge.storage.location import Journal, Location
 from storegauge.storage.scratch import materialized
 
@@ -33,7 +33,9 @@ class TableSpec:
     """A table's declaration.
 
     ``columns`` is Spark DDL, with ``not null`` on required columns. ``partition_date`` names a
-    required date of the key, by whose ``month`` or ``year`` the table is split into parts.
+    required date of the key, by whose month the table is split into parts. A table without one may
+    name a ``bucket_column`` of its key instead. It gets as many buckets as the session has shuffle
+    partitions when it is written whole.
     """
 
     layer: str
@@ -41,7 +43,7 @@ class TableSpec:
     columns: str
     key: tuple[str, ...]
     partition_date: str | None = None
-    partition_unit: Literal["month", "year"] = "month"
+    bucket_column: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -61,7 +63,7 @@ class Table:
     """One table of the store. It takes one writer at a time and any number of readers.
 
     Incoming rows are matched to the declaration by name: undeclared columns are dropped and
-    missing ones are null. Parts are named ``YYYY-MM``, ``YYYY`` or ``all``.
+    missing ones are null. Parts are named ``YYYY-MM``, by their bucket's number, or ``all``.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str, spec: TableSpec):
@@ -78,6 +80,10 @@ class Table:
         version = self._versions.latest()
         return version is not None and version["folders"] is not None
 
+    def generation(self) -> str | None:
+        """A token that changes whenever the table is emptied or replaced, but not by a merge."""
+        return (self._versions.latest() or {}).get("generation")
+
     def read(self, parts: Collection[str] | None = None, stamped: bool = False) -> DataFrame:
         """The rows as they are now, of all parts or some, optionally with their write time."""
         rows = self._rows(self._versions.latest(), parts)
@@ -95,17 +101,19 @@ class Table:
 
     def clear(self) -> None:
         """Make the table empty."""
-        self._publish(self._versions.latest(), {})
+        self._publish(self._versions.latest(), {}, anew=True)
 
     def replace(self, rows: DataFrame, verify: bool = True) -> None:
-        """Replace all rows. Rows that were just grouped by the key need not be verified again."""
+        """Replace all rows. Verifying the key costs a shuffle, which rows unique by construction
+        can skip. Missing required values are always refused, as they are counted while writing."""
         version = self._versions.latest()
-        self._publish(version, self._write(self._aligned(rows), verify))
+        self._publish(version, self._write(self._aligned(rows), None, verify), anew=True)
 
     def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
         """Replace the given parts, even where ``rows`` has none, and leave all others."""
         version = self._versions.latest()
-        written = self._write(self._aligned(rows).where(self._part().isin(*parts)), verify=True)
+        in_parts = F.expr(self._part_by(version)).isin(*parts)
+        written = self._write(self._aligned(rows).where(in_parts), version, verify=True)
         self._publish(version, _folders(version, without=parts) | written)
 
     def upsert(self, rows: DataFrame, newest_by: str | None = None) -> list[str]:
@@ -126,14 +134,14 @@ class Table:
         """
         version = self._versions.latest()
         if not _folders(version):
-            written = self._write(self._aligned(rows), verify=True)
+            written = self._write(self._aligned(rows), version, verify=True)
         else:
             with materialized(self._aligned(rows), self.spec.name) as incoming:
-                parts = self._verify(incoming)
+                parts = self._verify(incoming, version)
                 if not parts:
                     return []
                 merged = self._merged(self._rows(version, parts), incoming, slice_key, newest_by)
-                written = self._write(merged, verify=False)
+                written = self._write(merged, version, verify=False)
         self._publish(version, _folders(version) | written)
         return sorted(written)
 
@@ -141,9 +149,9 @@ class Table:
         """Append the rows whose key is not stored yet, and return them. Nothing is rewritten."""
         version = self._versions.latest()
         with materialized(self._aligned(rows), self.spec.name) as incoming:
-            stored = self._rows(version, self._verify(incoming)).alias("stored")
+            stored = self._rows(version, self._verify(incoming, version)).alias("stored")
             unseen = incoming.alias("incoming").join(stored, self._same(self.spec.key), "left_anti")
-            written = self._write(unseen, verify=False)
+            written = self._write(unseen, version, verify=False)
         before = _folders(version)
         grown = {part: before.get(part, []) + folders for part, folders in written.items()}
         self._publish(version, before | grown)
@@ -167,11 +175,20 @@ class Table:
         ]
         return rows.selectExpr(*columns, f"current_timestamp() AS {self.spec.stamp}")
 
-    def _part(self) -> Column:
-        if not self.spec.partition_date:
-            return F.lit(WHOLE_TABLE)
-        spelling = {"month": "yyyy-MM", "year": "yyyy"}[self.spec.partition_unit]
-        return F.expr(f"left(string(`{self.spec.partition_date}`), {len(spelling)})")
+    def _part_by(self, version: dict | None) -> str:
+        """SQL for a row's part. A table keeps its layout until it is written whole again."""
+        date, bucketed = self.spec.partition_date, self.spec.bucket_column
+        if parts := list(_folders(version)):
+            # Notes from before layouts were recorded show theirs in the names of their parts.
+            by_name = f"left(string(`{date}`), {len(parts[0])})"
+            return version.get("part_by", f"'{WHOLE_TABLE}'" if parts == [WHOLE_TABLE] else by_name)
+        if bucketed:
+            return f"string(pmod(xxhash64(`{bucketed}`), {shuffle_width(self.spark)}))"
+        return f"left(string(`{date}`), 7)" if date else f"'{WHOLE_TABLE}'"
+
+    def _count_incomplete(self) -> Column:
+        lacks_value = " OR ".join(["false", *(f"`{name}` IS NULL" for name in self.spec.required)])
+        return F.expr(f"count_if({lacks_value}) AS _incomplete")
 
     def _same(self, key: Sequence[str]) -> Column:
         """A ``stored`` and an ``incoming`` row agree on the key, in which null equals null."""
@@ -195,42 +212,54 @@ class Table:
             incoming.join(slices(rivals), same & is_late, "left_anti")
         )
 
-    def _verify(self, rows: DataFrame) -> list[str]:
+    def _verify(self, rows: DataFrame, version: dict | None) -> list[str]:
         """Raise unless keys are unique and required columns filled. Returns the rows' parts."""
-        is_incomplete = " OR ".join(["false", *(f"`{c}` IS NULL" for c in self.spec.required)])
         repeated, incomplete, parts = (
             rows.groupBy(*self.spec.key)
-            .agg(F.count("*").alias("_rows"), F.expr(f"count_if({is_incomplete}) AS _incomplete"))
-            .agg(F.expr("count_if(_rows > 1)"), F.sum("_incomplete"), F.collect_set(self._part()))
+            .agg(F.count("*").alias("_rows"), self._count_incomplete())
+            .selectExpr(
+                "count_if(_rows > 1)", "sum(_incomplete)", f"collect_set({self._part_by(version)})"
+            )
             .first()
         )
-        if repeated or incomplete:
-            raise KeyViolation(
-                f"{self.spec.name}: {repeated} keys {self.spec.key} repeat and "
-                f"{incomplete} rows lack one of {self.spec.required}"
-            )
+        if repeated:
+            raise KeyViolation(f"{self.spec.name}: {repeated} keys {self.spec.key} repeat")
+        self._refuse_incomplete(incomplete)
         return sorted(parts)
 
-    def _write(self, rows: DataFrame, verify: bool) -> Folders:
-        """Write rows to a new folder that no reader knows yet. Returns its folders by part."""
-        write = uuid4().hex
-        if self.spec.partition_date:
-            # Gathers each part into few files, yet splits a part too large for one task.
-            balanced = rows.withColumn(PART, self._part()).hint("rebalance", PART)
-            balanced.write.partitionBy(PART).parquet((self.folder / write).path)
+    def _refuse_incomplete(self, count: int | None) -> None:
+        if count:
+            raise KeyViolation(f"{self.spec.name}: {count} rows lack one of {self.spec.required}")
+
+    def _write(self, rows: DataFrame, version: dict | None, verify: bool) -> Folders:
+        """Write rows in a version's layout to a folder that no reader knows yet."""
+        write, seen, part_by = uuid4().hex, Observation(), self._part_by(version)
+        if part_by == f"'{WHOLE_TABLE}'":
+            writer = rows.observe(seen, self._count_incomplete()).write
+            writer.parquet((self.folder / write / f"{PART}={WHOLE_TABLE}").path)
         else:
-            rows.write.parquet((self.folder / write / f"{PART}={WHOLE_TABLE}").path)
+            # Gathers each part into few files, yet splits a part too large for one task.
+            balanced = rows.withColumn(PART, F.expr(part_by)).hint("rebalance", PART)
+            writer = balanced.observe(seen, self._count_incomplete()).write
+            writer.partitionBy(PART).parquet((self.folder / write).path)
+        self._refuse_incomplete(seen.get["_incomplete"])
         written = {
             name.removeprefix(f"{PART}="): [f"{write}/{name}"]
             for name in (self.folder / write).names()
             if name.startswith(f"{PART}=")
         }
         if verify:
-            self._verify(self._scan(written))
+            self._verify(self._scan(written), version)
         return written
 
-    def _publish(self, previous: dict | None, folders: Folders | None) -> None:
-        version = {"columns": self._stored_types(previous) | self.spec.types, "folders": folders}
+    def _publish(self, previous: dict | None, folders: Folders | None, anew: bool = False) -> None:
+        continued = None if anew else previous
+        version = {
+            "columns": self._stored_types(previous) | self.spec.types,
+            "generation": (continued or {}).get("generation") or uuid4().hex,
+            "part_by": self._part_by(continued) if folders else None,
+            "folders": folders,
+        }
         if previous is None or previous | version != previous:
             self._versions.add(version, after=previous)
 

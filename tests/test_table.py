@@ -11,7 +11,7 @@ from storegauge.storage import scratch
 from storegauge.storage.location import Journal, Location
 from storegauge.storage.schemas import TABLES
 from storegauge.storage.table import KeyViolation, Table, TableSpec
-from tests.helpers import frame, month, rows_of
+from tests.helpers import frame, given, month, rows_of, session_setting, workspace_with
 
 COLUMNS = "app string, day date, amount int, delivery bigint"
 SALES = TableSpec(
@@ -41,6 +41,42 @@ def test_upsert_replaces_whole_rows_and_leaves_other_months_unwritten(spark, tab
     assert table.read(["2025-01"]).inputFiles() == january_files
 
 
+def test_a_day_of_charts_rewrites_one_month_and_one_app_one_bucket(spark, tmp_path):
+    workspace = workspace_with(
+        spark,
+        tmp_path,
+        chart_ranks=[{"app_id": "a", "chart_date": month(n)} for n in (1, 2, 3)],
+        app_listings=[{"app_id": str(number)} for number in range(40)],
+    )
+    one_day = given(spark, "chart_ranks", {"app_id": "b", "chart_date": month(2)})
+    assert workspace.adopt("chart_ranks").upsert(one_day) == ["2025-02"]
+    february = workspace.read_between("chart_ranks", month(2), month(2))
+    assert {Path(file).parent.name for file in february.inputFiles()} == {"part=2025-02"}
+
+    listings = workspace.adopt("app_listings")
+    with session_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        listings.upsert(given(spark, "app_listings", {"app_id": "7", "app_name": "Seven"}))
+    assert len(listings.superseded_folders()) == 1 < len(listings.read().inputFiles())
+    assert listings.read().count() == 40
+
+
+def test_a_table_keeps_the_layout_that_it_was_written_in(spark, tmp_path):
+    Table(spark, str(tmp_path), replace(SALES, partition_date=None)).replace(
+        frame(spark, COLUMNS, START)
+    )
+    table = Table(spark, str(tmp_path), SALES)
+    assert table.upsert(frame(spark, COLUMNS, START[:1])) == ["all"]
+    table.replace(table.read())
+    assert table.upsert(frame(spark, COLUMNS, START[:1])) == ["2025-01"]
+    assert rows_of(table.read()) == START
+
+
+def test_missing_values_are_refused_even_without_the_key_check(spark, table):
+    with pytest.raises(KeyViolation, match="1 rows lack"):
+        table.replace(frame(spark, COLUMNS, [("a", None, 1, 1)]), verify=False)
+    assert rows_of(table.read()) == START
+
+
 def test_a_late_delivery_never_overwrites_a_newer_one(spark, table):
     incoming = [("a", JANUARY, 10, 4), ("a", FEBRUARY, 20, 6), ("b", FEBRUARY, 30, 1)]
     table.upsert(frame(spark, COLUMNS, incoming), newest_by="delivery")
@@ -123,6 +159,7 @@ def test_the_second_of_two_simultaneous_writers_fails(spark, tmp_path):
 def test_declarations_are_consistent(spec):
     assert set(spec.key) <= set(spec.types)
     assert spec.partition_date is None or spec.partition_date in set(spec.key) & set(spec.required)
+    assert spec.bucket_column is None or spec.bucket_column in spec.key
 
 
 def test_staged_rows_are_removed_after_use(spark):
