@@ -6,6 +6,7 @@ its recorded progress, as it does between scheduled runs.
 
 from collections.abc import Callable
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,13 +64,15 @@ def backfill_usage_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value per user from a core model run that waited for the backfill."""
-    workspace, landing = _catch_up(spark, data_dir, "api_responses", run_backfill)
-    run_analytics_after_backfill(workspace, landing, REPORT_MONTH)
+    run_id = uuid4().hex
+    awaited_run = partial(run_backfill, run_id=run_id)
+    workspace, landing = _catch_up(spark, data_dir, "api_responses", awaited_run)
+    run_analytics_after_backfill(workspace, landing, REPORT_MONTH, run_id)
     return workspace.table("ltv_from_active_users").read()
 
 
 def _catch_up(
-    spark: SparkSession, data_dir: str, log: str, job: Callable[[Workspace, Landing], None]
+    spark: SparkSession, data_dir: str, log: str, job: Callable[[Workspace, Landing], object]
 ) -> tuple[Workspace, Landing]:
     workspace = Workspace.temporary(spark, data_dir)
     landing = Landing(scratch_path(spark, "landing"))

@@ -1,5 +1,6 @@
 """Resumable jobs that follow a landing folder of Parquet files.
 
 Each call processes whatever has landed since the last and then returns. None uses a watermark,
-because a restatement must be applied however old its month is.
+because a restatement must be applied however old its month is. With ``reset``, a job forgets its
+progress and reads every landed file again.
 """

@@ -1,8 +1,8 @@
 """The long backfill of usage and retention history, and the model run that waits for it."""
 
 import logging
+from collections import Counter
 from datetime import date
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from storegauge.plans.analytics import run_core_analytics
 from storegauge.plans.fetched import merge_responses
 from storegauge.plans.workspace import Workspace
-from storegauge.storage.location import Journal
-from storegauge.streaming.landing import Landing, drain, progress_folder
+from storegauge.streaming.landing import Landing
+from storegauge.streaming.progress import Progress
 
 log = logging.getLogger(__name__)
 
@@ -22,49 +22,46 @@ class BackfillIncomplete(RuntimeError):
     """The models were asked to run before the backfill had handled every landed response."""
 
 
-def run_backfill(workspace: Workspace, landing: Landing, reset: bool = False) -> None:
+def run_backfill(
+    workspace: Workspace, landing: Landing, reset: bool = False, run_id: str | None = None
+) -> str:
     """Upsert newly landed active-user and retention responses, then leave a completion mark.
 
     ``reset`` forgets the progress and reads every landed response again. The tables keep their
-    rows meanwhile, since upserting a response twice changes nothing.
+    rows meanwhile, since upserting a response twice changes nothing. Returns the ``run_id`` that
+    the mark bears, which is a new one unless a scheduler passes its own.
     """
-    marks = _marks(workspace)
-    last = marks.latest()
-    attempt = uuid4().hex if reset or last is None else last["attempt"]
-    state = {"attempt": attempt, "landed_files": landing.count_files(workspace.spark)}
-    started = marks.add(state | {"complete": False}, after=last)
+    run_id, totals = run_id or uuid4().hex, Counter()
 
-    drain(
-        landing.stream(workspace.spark, "api_responses"),
-        progress_folder(workspace, "backfill") / attempt,
-        partial(_load_batch, workspace),
-    )
-    marks.add(state | {"complete": True}, after=started)
-    log.info("Backfill complete after %d landed files", state["landed_files"])
+    def load(responses: DataFrame, batch_no: int) -> None:
+        totals.update(merge_responses(workspace, responses, *_TABLES))
+        log.info("After batch %d this run has read these records: %s", batch_no, dict(totals))
 
+    for name in _TABLES:
+        workspace.adopt(name)
+    progress, landed = _progress(workspace, landing), landing.inventory(workspace.spark)
+    progress.begin(reset)
+    progress.note(completed=None)
+    progress.drain(landing.stream(workspace.spark, "api_responses"), load)
+    progress.note(completed={"run_id": run_id} | landed)
+    log.info("Backfill %s complete after %d landed files", run_id, landed["files"])
+    return run_id
 
-def is_backfill_complete(workspace: Workspace, landing: Landing) -> bool:
-    """Whether the latest run finished, and nothing has landed since it began."""
-    mark = _marks(workspace).latest()
-    if mark is None:
-        return False
-    return mark["complete"] and mark["landed_files"] == landing.count_files(workspace.spark)
+
+def is_backfill_complete(workspace: Workspace, landing: Landing, run_id: str) -> bool:
+    """Whether this run is the latest and has finished, on these very files and tables."""
+    mark = (_progress(workspace, landing).current() or {}).get("completed")
+    return mark is not None and mark == {"run_id": run_id} | landing.inventory(workspace.spark)
 
 
 def run_analytics_after_backfill(
-    workspace: Workspace, landing: Landing, report_month: date
+    workspace: Workspace, landing: Landing, report_month: date, run_id: str
 ) -> DataFrame:
-    """Run the core models on the backfilled tables, but refuse while the backfill is unfinished."""
-    if not is_backfill_complete(workspace, landing):
-        raise BackfillIncomplete("Run the backfill to its end before the models")
+    """Run the core models on the backfilled tables, but only once the awaited run has finished."""
+    if not is_backfill_complete(workspace, landing, run_id):
+        raise BackfillIncomplete(f"Run the backfill {run_id} to its end before the models")
     return run_core_analytics(workspace, report_month)
 
 
-def _marks(workspace: Workspace) -> Journal:
-    return Journal(progress_folder(workspace, "backfill") / "marks")
-
-
-def _load_batch(workspace: Workspace, responses: DataFrame, batch_no: int) -> None:
-    merge_responses(workspace, responses, *_TABLES)
-    usage, retention = (workspace.table(name).read().count() for name in _TABLES)
-    log.info("After batch %d: %d usage rows, %d retention rows", batch_no, usage, retention)
+def _progress(workspace: Workspace, landing: Landing) -> Progress:
+    return Progress(workspace, "backfill", landing, _TABLES)

@@ -10,10 +10,13 @@ from storegauge.operators.estimates import CATEGORY_MONTH, current_estimates
 from storegauge.operators.listings import app_category
 from storegauge.plans.workspace import Workspace
 from storegauge.storage.scratch import materialized
-from storegauge.streaming.landing import Landing, drain, progress_folder
+from storegauge.streaming.landing import Landing
+from storegauge.streaming.progress import Progress
 
+_TABLES = ("categorized_estimates", "live_category_revenue")
 
-def track_category_revenue(workspace: Workspace, landing: Landing) -> None:
+
+def track_category_revenue(workspace: Workspace, landing: Landing, reset: bool = False) -> None:
     """Bring ``live_category_revenue`` up to date with newly landed estimates.
 
     A restatement has to take back the earlier figure, so the latest figure of every key is kept
@@ -21,10 +24,11 @@ def track_category_revenue(workspace: Workspace, landing: Landing) -> None:
     there. Nothing is ever added to a running total, so a repeated batch changes nothing.
     """
     log = landing.stream(workspace.spark, "app_estimates").where("granularity = 'monthly'")
-    progress = progress_folder(workspace, "category_revenue")
+    progress = Progress(workspace, "category_revenue", landing, _TABLES)
+    progress.begin(reset)
     apps = app_category(workspace.read("app_listings")).select("app_id", "category")
     with materialized(apps, "categories") as categories:
-        drain(log, progress, partial(_apply_batch, workspace, categories))
+        progress.drain(log, partial(_apply_batch, workspace, categories))
 
 
 def _apply_batch(

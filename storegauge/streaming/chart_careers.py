@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from storegauge.operators.listings import LISTING_KEY
 from storegauge.plans.workspace import Workspace
-from storegauge.streaming.landing import Landing, drain, progress_folder
+from storegauge.streaming.landing import Landing
+from storegauge.streaming.progress import Progress
 
 
 def chart_careers(ranks: DataFrame) -> DataFrame:
@@ -26,15 +27,19 @@ def chart_careers(ranks: DataFrame) -> DataFrame:
     )
 
 
-def track_chart_careers(workspace: Workspace, landing: Landing) -> None:
+def track_chart_careers(workspace: Workspace, landing: Landing, reset: bool = False) -> None:
     """Bring ``chart_careers`` up to date with newly landed snapshots.
 
     Spark's state store counts each batch exactly once, and only changed careers are upserted.
+    The table mirrors that state, so it starts empty whenever the state does.
     """
     table = workspace.table("chart_careers")
-    drain(
+    progress = Progress(workspace, "chart_careers", landing, ["chart_careers"])
+    if reset or not progress.current():
+        table.clear()
+    progress.begin(reset)
+    progress.drain(
         chart_careers(landing.stream(workspace.spark, "chart_ranks")),
-        progress_folder(workspace, "chart_careers"),
         lambda changed, _batch_no: table.upsert(changed),
         output_mode="update",
     )

@@ -4,11 +4,15 @@ from collections.abc import Sequence
 
 from storegauge.plans.fetched import FEEDS, merge_responses
 from storegauge.plans.workspace import Workspace
-from storegauge.streaming.landing import Landing, drain, progress_folder
+from storegauge.streaming.landing import Landing
+from storegauge.streaming.progress import Progress
 
 
 def follow_responses(
-    workspace: Workspace, landing: Landing, tables: Sequence[str] = tuple(FEEDS)
+    workspace: Workspace,
+    landing: Landing,
+    tables: Sequence[str] = tuple(FEEDS),
+    reset: bool = False,
 ) -> None:
     """Merge newly landed responses into their tables. Each choice of tables has its own progress.
 
@@ -16,8 +20,9 @@ def follow_responses(
     """
     for name in tables:
         workspace.adopt(name)
-    drain(
+    progress = Progress(workspace, "responses", landing, tables)
+    progress.begin(reset)
+    progress.drain(
         landing.stream(workspace.spark, "api_responses"),
-        progress_folder(workspace, "responses") / "-".join(sorted(tables)),
         lambda responses, _batch_no: merge_responses(workspace, responses, *tables),
     )

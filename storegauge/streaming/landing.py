@@ -1,14 +1,12 @@
-"""What the streaming jobs share: the landing folder, its stream and the run to its end."""
+"""The folder that a streaming job follows."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storegauge.plans.workspace import Workspace
 from storegauge.sources.inputs import INPUT_SCHEMAS
-from storegauge.storage.location import Location
 
 
 @dataclass(frozen=True)
@@ -28,9 +26,11 @@ class Landing:
             .parquet(str(self.folder))
         )
 
-    def count_files(self, spark: SparkSession) -> int:
-        """How many files have landed, not counting those that Spark treats as hidden."""
-        return Location(spark, self.folder).count("[^_.]*")
+    def inventory(self, spark: SparkSession) -> dict[str, int]:
+        """How many ``files`` have landed, and a ``digest`` of their names, sizes and times."""
+        files = spark.read.format("binaryFile").load(str(self.folder))
+        digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+        return files.selectExpr("count(*) AS files", digest).first().asDict()
 
     def replay(self, log: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[int]:
         """Land all rows of a stored log in order of ``arrival``, pausing after each delivery.
@@ -45,28 +45,3 @@ class Landing:
             delivery = timed.where((F.col("_arrived") > start) & (F.col("_arrived") <= end))
             delivery.drop("_arrived").write.mode("append").parquet(str(self.folder))
             yield number
-
-
-def progress_folder(workspace: Workspace, job: str) -> Location:
-    """Where a job records its progress: in the store, beside the tables that it describes."""
-    return Location(workspace.spark, workspace.store_dir) / "progress" / job
-
-
-def drain(
-    stream: DataFrame,
-    progress: Location,
-    handle_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
-    """Hand over every batch not handled yet. The one at hand when a run stopped comes again."""
-    query = (
-        stream.writeStream.foreachBatch(handle_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", progress.path)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

@@ -1,10 +1,13 @@
 """Streaming jobs under late, repeated and broken deliveries, and under a crash."""
 
 import logging
+from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from storegauge.plans import rebuild
 from storegauge.storage.table import Table
 from storegauge.streaming import backfill
 from storegauge.streaming.category_totals import track_category_revenue
@@ -20,9 +23,11 @@ def landing(tmp_path):
 
 
 @pytest.fixture
-def land(spark, tmp_path, landing):
-    def land_file(table, *rows):
-        write_input(tmp_path / "landing" / f"{landing.count_files(spark)}.parquet", table, rows)
+def land(tmp_path):
+    numbers = count()
+
+    def land_file(table, *rows, folder="landing"):
+        write_input(tmp_path / folder / f"{next(numbers)}.parquet", table, rows)
 
     return land_file
 
@@ -114,23 +119,81 @@ def test_the_backfill_resumes_and_holds_back_the_models(spark, tmp_path, landing
     def batches_handled(**options):
         caplog.clear()
         with caplog.at_level(logging.INFO, "storegauge"):
-            backfill.run_backfill(workspace, landing, **options)
-        assert backfill.is_backfill_complete(workspace, landing)
+            backfill.run_backfill(workspace, landing, run_id="nightly", **options)
+        assert backfill.is_backfill_complete(workspace, landing, "nightly")
         return caplog.text.count("After batch")
 
     land("api_responses", response("active_users", [record(mau=7)], response_id=2))
-    assert not backfill.is_backfill_complete(workspace, landing)
+    assert not backfill.is_backfill_complete(workspace, landing, "nightly")
     assert batches_handled() == 1
 
     land("api_responses", response("active_users", [record(mau=1, dau=3)], response_id=1))
     land("api_responses", response("retention", [record(d1=40)], response_id=3))
-    assert not backfill.is_backfill_complete(workspace, landing)
+    assert not backfill.is_backfill_complete(workspace, landing, "nightly")
     crash_after_writing(backfill.run_backfill, workspace, landing)
     with pytest.raises(backfill.BackfillIncomplete):
-        backfill.run_analytics_after_backfill(workspace, landing, month(1))
+        backfill.run_analytics_after_backfill(workspace, landing, month(1), "nightly")
 
     for options, batches in (({}, 2), ({}, 0), ({"reset": True}, 3)):
         assert batches_handled(**options) == batches
         users = rows_of(workspace.read("active_users"), "time_period", "active_users")
         assert users == [("day", 3), ("month", 7)]
         assert rows_of(workspace.read("app_retention"), "retention_d1") == [(40.0,)]
+
+
+def test_a_completion_mark_holds_only_for_its_run_files_and_tables(spark, tmp_path, landing, land):
+    workspace = workspace_with(spark, tmp_path)
+    land("api_responses", response("active_users", [record(mau=7)]))
+    land("api_responses", response("active_users", [record(mau=8)]), folder="other")
+    run_id = backfill.run_backfill(workspace, landing)
+    assert backfill.is_backfill_complete(workspace, landing, run_id)
+    assert not backfill.is_backfill_complete(workspace, landing, "a run that is still to come")
+    assert not backfill.is_backfill_complete(workspace, Landing(str(tmp_path / "other")), run_id)
+
+    rebuild.full_rebuild(workspace, month(1), month(1), stages=["initialize"])
+    with pytest.raises(backfill.BackfillIncomplete):
+        backfill.run_analytics_after_backfill(workspace, landing, month(1), run_id)
+    run_id = backfill.run_backfill(workspace, landing)
+    assert rows_of(workspace.read("active_users"), "active_users") == [(7,)]
+
+    (tmp_path / "landing" / "0.parquet").rename(tmp_path / "landing" / "unread.parquet")
+    assert not backfill.is_backfill_complete(workspace, landing, run_id)
+
+
+@pytest.mark.parametrize(
+    ("job", "log", "row", "table"),
+    [
+        (
+            partial(follow_responses, tables=["app_ratings"]),
+            "api_responses",
+            response("ratings", [record()]),
+            "app_ratings",
+        ),
+        (
+            track_category_revenue,
+            "app_estimates",
+            {"app_id": "a", "period_date": month(1)},
+            "live_category_revenue",
+        ),
+        (
+            track_chart_careers,
+            "chart_ranks",
+            {"app_id": "a", "chart_date": month(1), "chart_rank": 1},
+            "chart_careers",
+        ),
+    ],
+    ids=["responses", "estimates", "charts"],
+)
+def test_the_next_run_restores_an_emptied_table(
+    spark, tmp_path, landing, land, job, log, row, table
+):
+    workspace = workspace_with(
+        spark, tmp_path, app_listings=[{"app_id": "a", "category_id": "RPG"}]
+    )
+    land(log, row)
+    job(workspace, landing)
+    (before,) = rows_of(workspace.read(table))
+    workspace.table(table).clear()
+    for reset in (False, True):
+        job(workspace, landing, reset=reset)
+        assert rows_of(workspace.read(table)) == [before]
