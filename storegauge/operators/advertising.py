@@ -3,38 +3,51 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.measures import by_month, relative_change
+from storegauge.functions.frames import join_hot_keys
+from storegauge.functions.measures import by_month, positive, relative_change
+from storegauge.operators.listings import LISTING_KEY
 
 
 def advertising_lift(monthly: DataFrame, categories: DataFrame, ads: DataFrame) -> DataFrame:
     """Per category and country: next month's revenue growth of advertisers and of all others.
 
-    Only countries and months with advertising data count. Growth is pooled over their earning
-    apps, and an app that earns nothing next month has lost it all. The lift is a correlation:
-    publishers tend to advertise the games that are doing well anyway.
+    A country's month counts if it has advertising data and the month after it has been delivered.
+    Growth is pooled over the listings that earn in it and have a row in the next. A row of zero is
+    a real loss, but a missing row is not: apps without any are counted as ``unobserved_months``.
+    The lift is a correlation: publishers tend to advertise the games that are doing well anyway.
     """
-    app = ["app_id", "country"]
-    advertisers = ads.selectExpr(*app, "trunc(period_date, 'month') AS month").distinct()
-    is_next = F.lead("month").over(by_month(app)) == F.add_months("month", 1)
-    next_cents = F.when(is_next, F.lead("cents").over(by_month(app))).otherwise(0)
-    advertises = F.isnotnull("advertises")
+    app_month, place = ["app_id", "country", "month"], ["country", "month"]
+    advertisers = ads.selectExpr(
+        "app_id", "country", "trunc(period_date, 'month') AS month"
+    ).distinct()
+    by_calendar = monthly.withColumn("month", F.trunc("month", "month"))
+    followed = by_calendar.selectExpr("country", "add_months(month, -1) AS month")
+    comparable = advertisers.select(*place).distinct().join(followed.distinct(), place)
+    is_next = F.lead("month").over(by_month(LISTING_KEY)) == F.add_months("month", 1)
+    observed, advertises = F.isnotnull("next_cents"), F.isnotnull("advertises")
 
     def growth_pct(chosen: Column) -> Column:
         then, now = (F.sum(F.when(chosen, F.col(name))) for name in ("next_cents", "cents"))
         return relative_change(then, now) * 100
 
     return (
-        monthly.where("revenue_cents > 0")
+        by_calendar.groupBy(*LISTING_KEY, "month")
+        .agg(F.zeroifnull(F.sum(positive("revenue_cents"))).alias("cents"))
+        .withColumn("next_cents", F.when(is_next, F.lead("cents").over(by_month(LISTING_KEY))))
+        .where("cents > 0")
+        .transform(join_hot_keys, comparable, place)
+        .groupBy(*app_month)
+        .agg(
+            F.sum(F.when(observed, F.col("cents"))).alias("cents"),
+            F.sum("next_cents").alias("next_cents"),
+        )
+        .join(advertisers.withColumn("advertises", F.lit(True)), app_month, "left")
         .join(categories.select("app_id", "category"), "app_id")
-        .groupBy("category", *app, F.trunc("month", "month").alias("month"))
-        .agg(F.sum("revenue_cents").alias("cents"))
-        .withColumn("next_cents", next_cents)
-        .join(advertisers.select("country", "month").distinct(), ["country", "month"])
-        .join(advertisers.withColumn("advertises", F.lit(True)), [*app, "month"], "left")
         .groupBy("category", "country")
         .agg(
-            F.count_if(advertises).alias("advertised_months"),
-            F.count_if(~advertises).alias("other_months"),
+            F.count_if(observed & advertises).alias("advertised_months"),
+            F.count_if(observed & ~advertises).alias("other_months"),
+            F.count_if(~observed).alias("unobserved_months"),
             growth_pct(advertises).alias("advertiser_growth_pct"),
             growth_pct(~advertises).alias("other_growth_pct"),
         )
