@@ -33,24 +33,47 @@ def top_rows(
 def with_dense_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Add each row's dense rank in its group, greatest ``value`` first. Values must not be null.
 
-    Groups are split into value bands that are ranked in parallel. A row's rank is its rank in
-    the band plus the number of distinct values in the bands above.
+    Only distinct values are ranked, so tied rows meet in no window, but in a splittable join.
     """
-    banded = rows.withColumn("_band", value_band(value, resolution=64))
+    values = rows.select(*group, value).distinct().withColumn("weight", F.lit(1))
+    return join_null_safe(rows, _ranks(values, group, value, name), [*group, value])
+
+
+def with_shared_rank(rows: DataFrame, group: Sequence[str], **ranked_by: str) -> DataFrame:
+    """Add, under each name, 1 plus the number of rows in the group with a greater value in that
+    column. Rows with a null there are not ranked."""
+    ranked = rows
+    for name, value in ranked_by.items():
+        values = rows.dropna(subset=value).groupBy(*group, value).agg(F.count("*").alias("weight"))
+        ranked = join_null_safe(ranked, _ranks(values, group, value, name), [*group, value], "left")
+    return ranked
+
+
+def with_weight_above(values: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Add ``above``: the total ``weight`` of the group's greater values. Each value has one row.
+
+    Groups are split into narrow value bands that are summed in parallel, each continuing from the
+    totals of the bands above it.
+    """
+
+    def weight_before(partition: Sequence[str], order: str) -> Column:
+        greater = Window.partitionBy(*partition).orderBy(F.desc(order))
+        return F.sum("weight").over(greater) - F.col("weight")
+
+    banded = values.withColumn("_band", value_band(value, resolution=2**14))
     band = [*group, "_band"]
-    higher_bands = (
-        Window.partitionBy(*group)
-        .orderBy(F.desc("_band"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = (
+    carries = (
         banded.groupBy(*band)
-        .agg(F.count_distinct(value).alias("_values"))
-        .select(*band, F.zeroifnull(F.sum("_values").over(higher_bands)).alias("_above"))
+        .agg(F.sum("weight").alias("weight"))
+        .select(*band, weight_before(group, "_band").alias("_carry"))
     )
-    in_band = F.dense_rank().over(Window.partitionBy(*band).orderBy(F.desc(value)))
     return (
-        join_null_safe(banded.withColumn(name, in_band), offsets, band)
-        .withColumn(name, (F.col(name) + F.col("_above")).cast("int"))
-        .drop("_band", "_above")
+        join_null_safe(banded.withColumn("above", weight_before(band, value)), carries, band)
+        .withColumn("above", F.col("above") + F.col("_carry"))
+        .drop("_band", "_carry")
     )
+
+
+def _ranks(values: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    rank = (F.col("above") + 1).cast("int").alias(name)
+    return with_weight_above(values, group, value).select(*group, value, rank)

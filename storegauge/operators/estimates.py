@@ -1,13 +1,13 @@
 """The vendor's download and revenue estimates: compacting their log and rolling them up.
 
-Compaction comes first everywhere. It aggregates before it shuffles, and leaves an app at most a
-row per country, store and month, so the app that comes with every pull skews no later join.
+Compaction aggregates before it shuffles, and leaves an app at most a row per country, store and
+month, so the app that comes with every pull skews no later join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import narrowed
+from storegauge.functions.frames import join_hot_keys, narrowed
 from storegauge.functions.measures import dollars, positive
 from storegauge.operators.listings import APP_MARKET_MONTH, LISTING_KEY
 from storegauge.operators.rules import Rules
@@ -16,24 +16,31 @@ ESTIMATE_KEY = [*LISTING_KEY, "period_date", "granularity"]
 CATEGORY_MONTH = ["category", "country", "month"]
 
 
-def current_estimates(log: DataFrame) -> DataFrame:
+def current_estimates(log: DataFrame, *carried: str) -> DataFrame:
     """Apply restatements and drop repeats: each key's latest load wins, and nulls read 0.
 
-    Rows of one load are copies, so the columns can be picked one by one. Readers that need only
-    the figures then get a hash aggregate with no sort.
+    Rows of one load are copies, so the columns can be picked one by one. Picking a string would
+    make Spark sort the whole log, so the few names of origins pass through as hashes. ``carried``
+    names further columns that the key determines.
     """
-    return log.groupBy(*ESTIMATE_KEY).agg(
-        F.zeroifnull(F.max_by("downloads", "load_id")).alias("downloads"),
-        F.zeroifnull(F.max_by("revenue_cents", "load_id")).alias("revenue_cents"),
-        F.max_by("origin", "load_id").alias("origin"),
-        F.max("load_id").alias("load_id"),
+    origins = log.select(F.struct(F.xxhash64("origin"), "origin").alias("entry")).distinct()
+    names = origins.agg(F.map_from_entries(F.collect_list("entry"))).scalar()
+    return (
+        log.groupBy(*ESTIMATE_KEY, *carried)
+        .agg(
+            F.zeroifnull(F.max_by("downloads", "load_id")).alias("downloads"),
+            F.zeroifnull(F.max_by("revenue_cents", "load_id")).alias("revenue_cents"),
+            F.max_by(F.xxhash64("origin"), "load_id").alias("origin"),
+            F.max("load_id").alias("load_id"),
+        )
+        .withColumn("origin", F.try_element_at(names, "origin"))
     )
 
 
-def monthly_estimates(current: DataFrame) -> DataFrame:
+def monthly_estimates(current: DataFrame, *carried: str) -> DataFrame:
     """The monthly rows of the current estimates, dated by ``month``."""
     return current.where("granularity = 'monthly'").selectExpr(
-        *LISTING_KEY, "period_date AS month", "downloads", "revenue_cents"
+        *LISTING_KEY, "period_date AS month", "downloads", "revenue_cents", *carried
     )
 
 
@@ -47,9 +54,13 @@ def unified_estimates(monthly: DataFrame, unified_listings: DataFrame) -> DataFr
     return monthly.join(unified_listings, LISTING_KEY)
 
 
-def own_estimates(monthly: DataFrame, own_listings: DataFrame) -> DataFrame:
-    """The unified estimates of the apps that the publisher's games are mapped to."""
-    return narrowed(monthly, own_listings, LISTING_KEY).join(own_listings, LISTING_KEY)
+def own_estimates(log: DataFrame, own_listings: DataFrame) -> DataFrame:
+    """The unified estimates of the publisher's apps, straight from the log of loads.
+
+    They are picked by one join before the compaction, so no other app's rows are compacted.
+    """
+    own = join_hot_keys(log, own_listings, LISTING_KEY)
+    return monthly_estimates(current_estimates(own, "unified_app_id"), "unified_app_id")
 
 
 def market_estimates(unified: DataFrame, rules: Rules) -> DataFrame:

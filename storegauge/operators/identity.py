@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storegauge.functions.frames import join_hot_keys
 from storegauge.functions.text import is_filled
 from storegauge.operators.listings import unified_listings
-from storegauge.storage.scratch import materialize
+from storegauge.storage.scratch import discard, materialize
 
 
 def identity_clusters(listings: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def _components(links: DataFrame) -> DataFrame:
     The hash changes from pass to pass, so the graph shrinks by a constant factor whatever its
     shape, and even a long chain takes only logarithmically many passes.
     """
-    moves = []
+    moves, earlier = [], []
     edges = links.where("node != neighbour")
     while not edges.isEmpty():
         ends = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
@@ -67,8 +67,12 @@ def _components(links: DataFrame) -> DataFrame:
             .distinct(),
             "id-edges",
         )
+        discard(*earlier)
+        earlier = [edges]
     labels = links.limit(0).toDF("node", "component")
     for move in reversed(moves):
         followed = join_hot_keys(move, labels.toDF("target", "component"), ["target"], "left")
         labels = followed.selectExpr("node", "coalesce(component, target) AS component")
+    labels = materialize(labels, "id-labels")
+    discard(*moves, *earlier)
     return labels

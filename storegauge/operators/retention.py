@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import narrowed
+from storegauge.functions.frames import join_hot_keys
 from storegauge.functions.measures import dollars
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.listings import LISTING_KEY
@@ -25,18 +25,20 @@ def cohort_retention(
     """The percent of users left after 0, 1 and 3 months, per segment and install month.
 
     The vendor gives retention without a country, so a cohort counts once in every country where
-    its app has an estimate of that date. ``cohort_size`` counts apps.
+    its app has an estimate of that date. ``cohort_size`` counts apps. ``estimates`` may be the log of
+    loads, whose repeats are dropped only after the join has picked the few rows that matter.
     """
     cohort = ["app_id", "cohort_date"]
-    presence = estimates.selectExpr("app_id", "country", "period_date AS cohort_date").distinct()
+    presence = estimates.selectExpr("app_id", "country", "period_date AS cohort_date")
     horizons = [name for pair in PERIOD_HORIZONS.values() for name in pair]
+    cohorts = retention.join(categories, "app_id").select(*cohort, "os", "category", *horizons)
     periods = ", ".join(
         f"{period}, coalesce(({early} + {late}) / 2, {early}, {late})"
         for period, (early, late) in PERIOD_HORIZONS.items()
     )
     return (
-        narrowed(presence, retention, cohort)
-        .join(retention.join(categories.select("app_id", "category"), "app_id"), cohort)
+        join_hot_keys(presence, cohorts, cohort)
+        .distinct()
         .groupBy(*SEGMENT, "cohort_date")
         .agg(*(F.avg(name).alias(name) for name in horizons), F.count("*").alias("cohort_size"))
         .selectExpr(

@@ -4,7 +4,16 @@ from contextlib import ExitStack
 
 import pytest
 
-from storegauge.operators import accuracy, curation, diagnostics, identity, listings, mapping
+from storegauge.functions.ranking import with_dense_rank
+from storegauge.operators import (
+    accuracy,
+    curation,
+    diagnostics,
+    estimates,
+    identity,
+    listings,
+    mapping,
+)
 from storegauge.storage.scratch import materialize
 from tests.helpers import session_setting
 
@@ -19,6 +28,7 @@ MINIATURE_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+ESTIMATE_FIGURES = ("load_id", "downloads", "revenue_cents")
 JOINS = {
     "own listings": lambda rows: listings.own_listings(rows, rows),
     "sub-genres": lambda rows: listings.with_sub_genre(
@@ -33,6 +43,24 @@ JOINS = {
     "rate observations": lambda rows: accuracy.rate_observations(
         rows.drop("estimate_usd"), rows.dropDuplicates(listings.APP_MARKET_MONTH)
     ),
+    "tied ranks": lambda rows: with_dense_rank(
+        rows.selectExpr("app_id", "genre", "double(unified_app_id) AS usd"),
+        ["genre"],
+        "usd",
+        "rank",
+    ),
+    "own estimates": lambda rows: estimates.own_estimates(
+        rows.selectExpr(
+            "unified_app_id AS app_id",
+            "country",
+            "os",
+            "month AS period_date",
+            "'monthly' AS granularity",
+            "kind AS origin",
+            *(f"xxhash64(app_id, '{name}') AS {name}" for name in ESTIMATE_FIGURES),
+        ),
+        rows.selectExpr("unified_app_id AS app_id", "country", "os", "unified_app_id").distinct(),
+    ),
     "drilldown": lambda rows: diagnostics.game_drilldown(rows.drop("app_name"), rows),
     "clusters": lambda rows: identity.identity_clusters(
         rows.selectExpr("unified_app_id AS app_id", "app_id AS unified_app_id", "country", "os")

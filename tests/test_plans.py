@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from storegauge.queries import benchmarks, curation, estimates, market, runs
+from storegauge.queries import benchmarks, curation, estimates, market, runs, value
+from storegauge.queries.context import models_of
+from storegauge.storage.table import Table
 from tests.helpers import session_setting
 
 
@@ -71,5 +73,29 @@ def test_concentration_prunes_its_scan_and_limits_before_shuffling(spark, folder
     ],
 )
 def test_only_the_estimates_that_a_query_needs_are_compacted(spark, folder, query):
-    pushed_down = r"partial_max_by\(.*load_id.*\n(.*Project.*\n)?.*BroadcastHashJoin .*LeftSemi"
+    pushed_down = r"partial_max_by\(.*load_id.*\n(.*Project.*\n)?.*BroadcastHashJoin "
     assert re.search(pushed_down, plan_of(query(spark, folder)))
+
+
+@pytest.mark.parametrize(
+    ("query", "joins"), [(estimates.rpd_model, 1), (value.cohort_retention, 2)]
+)
+def test_without_broadcasts_the_log_is_scanned_once_and_joined_before_any_aggregate(
+    spark, folder, query, joins
+):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(query(spark, folder))
+    above_scan, _ = plan.split("app_estimates.parquet")
+    assert plan.count("Join ") == joins
+    assert "Aggregate" not in above_scan[above_scan.rindex("Join ") :]
+
+
+def test_compacting_the_log_needs_no_sort(spark, folder):
+    assert "Sort" not in plan_of(estimates.current_estimates(spark, folder))
+
+
+def test_a_model_that_is_unique_by_construction_is_not_grouped_again(spark, folder, monkeypatch):
+    monkeypatch.delattr(Table, "_verify")
+    assert not models_of(spark, folder).store(
+        "download_triangulation"
+    ).download_triangulation.isEmpty()
