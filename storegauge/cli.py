@@ -4,23 +4,26 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import Any
+from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame
 
 from storegauge.plans import (
+    accuracy_review,
     ad_hoc,
     analytics,
     fetched,
     imports,
     maintenance,
     rebuild,
+    refresh,
     registry,
     report_pack,
 )
 from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
 from storegauge.session import build_session
+from storegauge.storage.exports import stamped_folder, write_csv
 from storegauge.streaming import backfill, category_totals, chart_careers, ingest
 from storegauge.streaming.landing import Landing
 
@@ -53,20 +56,25 @@ JOBS: dict[str, tuple[Callable[..., Any], tuple[str, ...]]] = {
     "assign-genres": (registry.assign_genres, ("dry_run",)),
     "cut-off-collapsed": (registry.cut_off_collapsed_games, ()),
     "core": (analytics.run_core_analytics, ("report_month",)),
-    "calibrated": (analytics.run_calibrated_analytics, ()),
+    "calibrated": (analytics.run_calibrated_analytics, ("scorecard_month",)),
     "market": (analytics.run_market_analytics, ()),
     "opportunity": (analytics.run_opportunity_models, ()),
     "mean-forecast": (analytics.run_mean_forecast, ("months_ahead",)),
     "report": (report_pack.write_stored_report, ("output_dir",)),
-    "export": (ad_hoc.export_model, ("model", "report_month", "output_dir")),
+    "export": (ad_hoc.export_model, ("model", "report_month", "output_dir", "where")),
     "sql": (ad_hoc.run_sql, ("statement",)),
     "rebuild": (rebuild.full_rebuild, ("today", "report_month", "stages")),
-    "follow-responses": (ingest.follow_responses, ("landing", "tables")),
-    "follow-estimates": (category_totals.track_category_revenue, ("landing",)),
-    "follow-charts": (chart_careers.track_chart_careers, ("landing",)),
+    "refresh": (refresh.monthly_refresh, ("output_dir", "scorecard_month")),
+    "review-accuracy": (accuracy_review.run_accuracy_review, ("output_dir", "product_name")),
+    "follow-responses": (ingest.follow_responses, ("landing", "tables", "reset")),
+    "follow-estimates": (category_totals.track_category_revenue, ("landing", "reset")),
+    "follow-charts": (chart_careers.track_chart_careers, ("landing", "reset")),
     "backfill-requests": (fetched.export_backfill_requests, ("today", "output_dir")),
-    "backfill": (backfill.run_backfill, ("landing", "reset")),
-    "core-after-backfill": (backfill.run_analytics_after_backfill, ("landing", "report_month")),
+    "backfill": (backfill.run_backfill, ("landing", "reset", "run_id")),
+    "core-after-backfill": (
+        backfill.run_analytics_after_backfill,
+        ("landing", "report_month", "run_id"),
+    ),
 }
 
 
@@ -75,6 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
     options = {
         "today": {"type": date.fromisoformat, "default": today, "help": "YYYY-MM-DD"},
         "report_month": {"type": _month, "default": today.replace(day=1), "help": "YYYY-MM"},
+        "scorecard_month": {"type": _month, "help": "store only this month's category scorecard"},
+        "product_name": {"help": "drill down into this game alone"},
+        "where": {"default": "true", "help": "a SQL condition on the rows"},
         "months_ahead": {"type": int, "default": 12},
         "output_dir": {"required": True, "help": "where to create the time-stamped folder"},
         "landing": {"type": Landing, "required": True, "help": "folder of landing Parquet files"},
@@ -82,8 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
         "stages": {"nargs": "+", "choices": rebuild.STAGES, "default": rebuild.STAGES},
         "model": {"required": True, "choices": Models.names()},
         "statement": {"required": True},
-        "dry_run": {"action": "store_true", "help": "show the result and write nothing"},
+        "dry_run": {"action": "store_true", "help": "only return the result; change no table"},
         "reset": {"action": "store_true", "help": "forget the progress and start over"},
+        "run_id": {"help": "the name of a backfill run, by which the models wait for it"},
     }
     parser = argparse.ArgumentParser(prog="storegauge", description="App-store market analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -94,6 +106,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--store", required=True, help="folder of the stored tables")
         for option in wanted:
             command.add_argument(f"--{option.replace('_', '-')}", **options[option])
+        if "output_dir" not in wanted and get_type_hints(job)["return"] is DataFrame:
+            command.add_argument("--output-dir", help="write the whole result here, as CSV")
     return parser
 
 
@@ -105,10 +119,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, wanted = JOBS[chosen.job]
     workspace = Workspace(build_session(), chosen.input, chosen.store)
     result = job(workspace, **{option: getattr(chosen, option) for option in wanted})
-    if isinstance(result, DataFrame):
+    if isinstance(result, DataFrame) and "output_dir" not in wanted and chosen.output_dir:
+        folder = stamped_folder(chosen.output_dir, chosen.job)
+        write_csv(result, folder)
+        print(folder)
+    elif isinstance(result, DataFrame):
         result.show(SHOWN_ROWS, truncate=False)
+        if "output_dir" not in wanted:
+            print(f"A preview of at most {SHOWN_ROWS} rows. --output-dir writes the whole result.")
     elif isinstance(result, list):
         print(*result, sep="\n")
+    elif isinstance(result, str):
+        print(result)
 
 
 def _month(text: str) -> date:

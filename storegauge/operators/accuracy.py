@@ -1,6 +1,6 @@
 """How close the vendor's estimates come to the publisher's real store revenue."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from storegauge.functions.text import lookup_key
 from storegauge.operators.actuals import GAME_KEY, GAME_MONTH
 from storegauge.operators.listings import APP_MARKET_MONTH
 
+# What the benchmark should reach before the estimates are relied on.
+TARGETS = ("accurate_pct > 20", "unreliable_pct < 40", "median_abs_variance_pct < 30")
+
 
 def benchmark_accuracy(actuals: DataFrame, market_estimates: DataFrame) -> DataFrame:
     """Estimate against actual for each game and month up to its cutoff, with a grade.
@@ -73,6 +76,36 @@ def method_accuracy(errors: Mapping[str, DataFrame]) -> DataFrame:
     return medians.join(shares, group)
 
 
+def by_stage(benchmarks: Mapping[str, DataFrame]) -> DataFrame:
+    """The grades and absolute errors of several versions of the benchmark, under their ``stage``."""
+    error = F.abs("variance_pct").alias("error_pct")
+    return stack(
+        rows.select(F.lit(stage).alias("stage"), *GAME_KEY, "accuracy_tier", error)
+        for stage, rows in benchmarks.items()
+    )
+
+
+def progress_to_targets(graded: DataFrame, stages: Sequence[str]) -> DataFrame:
+    """One row for each stage of ``by_stage``, even an empty one, with how many ``TARGETS`` it meets."""
+    numbered = F.posexplode(F.lit(list(stages))).alias("stage_no", "stage")
+    shares = graded.groupBy("stage").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(*GAME_KEY).alias("game_count"),
+        F.expr("count_if(accuracy_tier = 'Accurate') * 100 / count(*) AS accurate_pct"),
+        F.expr("count_if(accuracy_tier = 'Unreliable') * 100 / count(*) AS unreliable_pct"),
+    )
+    medians = exact_quantiles(graded, ["stage"], {"median_abs_variance_pct": Quantile("error_pct")})
+    met = " + ".join(f"if({target}, 1, 0)" for target in TARGETS)
+    return (
+        graded.sparkSession.range(1)
+        .select(numbered)
+        .join(shares, "stage", "left")
+        .join(medians, "stage", "left")
+        .fillna({"row_count": 0, "game_count": 0})
+        .selectExpr("stage_no", *shares.columns, "median_abs_variance_pct", f"{met} AS targets_met")
+    )
+
+
 def _with_estimate(actuals: DataFrame, market_estimates: DataFrame) -> DataFrame:
     earning = market_estimates.select(*APP_MARKET_MONTH, "estimate_usd")
     return join_hot_keys(actuals, earning.dropna(subset="estimate_usd"), APP_MARKET_MONTH)

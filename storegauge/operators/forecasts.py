@@ -1,11 +1,11 @@
-"""What a new launch can expect to earn, judged by the publisher's past launches."""
+"""What a new launch can expect to earn, and how large its category is going to be."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storegauge.functions.measures import percent_error
+from storegauge.functions.measures import month_number, percent_error
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.actuals import GAME_KEY, launch_cells
 from storegauge.operators.calibration import GENRE_MARKET
@@ -123,6 +123,48 @@ def forecast_backtest(launches: DataFrame, games: DataFrame, test_from: date) ->
     ).withColumnRenamed("sample_size", "test_months")
 
 
+def forecast_market_size(
+    category_revenue: DataFrame, report_month: date, min_points: int = 24
+) -> DataFrame:
+    """Each category's revenue per country for the twelve months after ``report_month``.
+
+    Log revenue is fitted by least squares as one slope over time plus a level for each month of the
+    year, so a peak season is not taken for growth. With such levels the slope is that of the
+    points' deviations from their own season's means. A series must have seen every season.
+    """
+    series = Window.partitionBy("category", "country")
+    elapsed, log_usd = month_number("month") - month_number(
+        F.lit(report_month)
+    ), F.ln("genre_tam_usd")
+    seasons = (
+        category_revenue.where((F.col("genre_tam_usd") > 0) & (F.col("month") <= report_month))
+        .groupBy("category", "country", (F.pmod(elapsed - 1, 12) + 1).alias("months_ahead"))
+        .agg(
+            F.count("*").alias("points"),
+            F.avg(elapsed).alias("mean_elapsed"),
+            F.avg(log_usd).alias("mean_log"),
+            F.regr_sxy(log_usd, elapsed).alias("covariation"),
+            F.regr_sxx(log_usd, elapsed).alias("variation"),
+        )
+    )
+    slope = F.try_divide(F.sum("covariation").over(series), F.sum("variation").over(series))
+    totals = {"points": F.sum("points").over(series), "seasons": F.count("*").over(series)}
+    return (
+        seasons.withColumns(totals | {"slope": slope})
+        .where((F.col("points") >= min_points) & (F.col("seasons") == 12))
+        .withColumn("level", F.expr("mean_log - slope * mean_elapsed"))
+        .select(
+            "category",
+            "country",
+            F.add_months(F.lit(report_month), "months_ahead").alias("month"),
+            "points",
+            F.expr("exp(12 * slope) AS yearly_factor"),
+            F.exp(F.col("level") - F.avg("level").over(series)).alias("seasonal_index"),
+            F.expr("exp(level + slope * months_ahead) AS forecast_usd"),
+        )
+    )
+
+
 def _with_genre(launches: DataFrame, games: DataFrame) -> DataFrame:
     """The dated launches of games that have a genre."""
     genres = games.select(*GAME_KEY, "genre").dropna(subset="genre")

@@ -11,7 +11,7 @@ from storegauge.functions.measures import ACCURATE_BELOW_PCT, percent_error
 from storegauge.functions.quantiles import Quantile, exact_quantiles
 from storegauge.operators.actuals import GAME_KEY
 from storegauge.operators.diagnostics import BAD_MAPPING_ERROR_PCT
-from storegauge.storage.scratch import materialize
+from storegauge.storage.scratch import discard, materialize
 
 # The configured rate follows from the other two; grouping by it just carries it along.
 _RATE_GROUP = ["genre_key", "market", "configured_rate"]
@@ -47,6 +47,16 @@ def iap_sensitivity(
     )
 
 
+def rate_changes(sensitivity: DataFrame, min_sample: int = 2) -> DataFrame:
+    """The genres and markets whose ``old_rate`` the data contradicts, with the implied ``new_rate``."""
+    supported = sensitivity.where(
+        f"needs_update AND genre_key != '' AND sample_size >= {min_sample}"
+    )
+    return supported.selectExpr(
+        "genre_key", "market", "current_iap_pct AS old_rate", "implied_iap_pct AS new_rate"
+    )
+
+
 def refit_rates_until_stable(
     observations: DataFrame, limit_pct: float = BAD_MAPPING_ERROR_PCT
 ) -> DataFrame:
@@ -55,9 +65,11 @@ def refit_rates_until_stable(
     Returns each game with the pass that dropped it, if any, and its last rate and median error.
     A group that lost no game would fit the same again, so each pass refits only the others.
     """
-    verdicts = []
+    verdicts, earlier = [], []
     for pass_no in count(1):
         observations = materialize(observations, "rate-observations")
+        discard(*earlier)
+        earlier = [observations]
         verdict = materialize(_judge_games(observations, limit_pct), "rate-verdicts")
         verdicts.append(verdict.withColumn("pass_no", F.lit(pass_no)))
         dropped = verdict.where("drops")
@@ -66,6 +78,7 @@ def refit_rates_until_stable(
         observations = join_null_safe(
             observations, dropped.select(*_RATE_GROUP).distinct(), _RATE_GROUP, "left_semi"
         ).join(dropped.select(*GAME_KEY), GAME_KEY, "left_anti")
+    discard(*earlier)
     return latest_per_key(stack(verdicts), GAME_KEY, "pass_no").selectExpr(
         *GAME_KEY,
         "genre_key",

@@ -68,6 +68,19 @@ class Rules:
             .drop("_genre", "_rate", "_default")
         )
 
+    def with_rates(self, changes: DataFrame) -> DataFrame:
+        """The rule table with each ``genre_key`` and ``market`` set to its ``new_rate``.
+
+        A rule that this adds has no ``rule_id``, which only name patterns need.
+        """
+        new = changes.selectExpr("'rate' AS kind", "market", "genre_key AS term", "new_rate")
+        return (
+            self.rule_sets.join(new, ["kind", "market", "term"], "full")
+            .withColumn("rate", F.coalesce("new_rate", "rate"))
+            .fillna({"maps_to": ""})
+            .select(*self.rule_sets.columns)
+        )
+
     def _lookup(self, kind: str, *columns: str) -> DataFrame:
         """Rules are joined on a handful of values, which a shuffle would not spread."""
         return broadcast_if_small(self._of_kind(kind, *columns))

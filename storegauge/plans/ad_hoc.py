@@ -13,10 +13,15 @@ from storegauge.storage.schemas import TABLES
 log = logging.getLogger(__name__)
 
 
-def export_model(workspace: Workspace, model: str, report_month: date, output_dir: str) -> str:
-    """Compute one model and write it as CSV in a new folder. Returns that folder."""
+def export_model(
+    workspace: Workspace, model: str, report_month: date, output_dir: str, where: str = "true"
+) -> str:
+    """Compute one model and write it as CSV in a new folder. Returns that folder.
+
+    ``where`` is a SQL condition on the model's rows, such as one game's name or one month.
+    """
     folder = stamped_folder(output_dir, model)
-    write_csv(Models(workspace, report_month)[model], folder)
+    write_csv(Models(workspace, report_month)[model].where(where), folder)
     log.info("Wrote %s to %s", model, folder)
     return folder
 

@@ -1,7 +1,6 @@
 """The model runs. Each stores a set of tables and returns their sizes and control totals.
 
-Every table is replaced in one step and checked against its key first, so a stopped run can
-simply be started again.
+Every table is replaced in one step, so a stopped run can simply be started again.
 """
 
 import logging
@@ -9,6 +8,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storegauge.operators import forecasts, quality
 from storegauge.plans import registry
@@ -79,10 +79,13 @@ def run_core_analytics(workspace: Workspace, report_month: date) -> DataFrame:
     return _totals(Models(workspace, report_month).store(*CORE_TABLES, keep=shared), CORE_TABLES)
 
 
-def run_calibrated_analytics(workspace: Workspace) -> DataFrame:
+def run_calibrated_analytics(
+    workspace: Workspace, scorecard_month: date | None = None
+) -> DataFrame:
     """Curate genres and cutoffs, then store the calibration, market and opportunity tables.
 
-    Cutoffs are found from a first benchmark; the stored one is built with them in place.
+    Cutoffs are found from a first benchmark; the stored one is built with them in place. With
+    ``scorecard_month`` the category scorecard is stored for that month, and its other months stay.
     """
     registry.assign_genres(workspace)
     unaffected = ("monthly_estimates", "own_estimates", "app_category", "cohort_retention")
@@ -91,7 +94,14 @@ def run_calibrated_analytics(workspace: Workspace) -> DataFrame:
 
     tables = CALIBRATION_TABLES | MARKET_TABLES | OPPORTUNITY_TABLES
     models = Models(workspace).use(**{name: first[name] for name in unaffected})
-    models.store(*tables, keep=SCORECARD_STEPS)
+    if scorecard_month is None:
+        models.store(*tables, keep=SCORECARD_STEPS)
+    else:
+        scorecard = "genre_scorecard"
+        models.store(*tables.keys() - {scorecard}, keep=(*SCORECARD_STEPS, scorecard))
+        one_month = models[scorecard].where(F.col("month") == scorecard_month)
+        workspace.table(scorecard).replace_slices(one_month, ["month"])
+        models.use_stored(scorecard)
     _log_opportunities(models)
     return _totals(models, tables)
 

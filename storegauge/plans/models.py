@@ -8,14 +8,15 @@ from threading import Semaphore
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storegauge.concurrency import side_by_side
 from storegauge.operators import (
     accuracy,
     actuals,
     advertising,
+    audience,
     calibration,
+    competitors,
     concentration,
     curation,
     curves,
@@ -27,6 +28,7 @@ from storegauge.operators import (
     identity,
     listings,
     mapping,
+    reclassification,
     reports,
     retention,
     rpd,
@@ -35,11 +37,16 @@ from storegauge.operators import (
     triangulation,
 )
 from storegauge.plans.workspace import Workspace
+from storegauge.sources.company_exports import taxonomy_changes
 from storegauge.storage.scratch import materialize
 
 # Enough to keep a cluster busy. Each running write holds its broadcasts in memory.
 CONCURRENT_WRITES = 6
 
+# Their key holds only if the registry lists each game once. Every other stored model is grouped by
+# its key, or adds unique lookups to one of these, so a check would shuffle it again for nothing.
+_CHECKED_FOR_REPEATS = ("benchmark_accuracy", "market_share")
+
 
 def model(build: Callable[["Models"], DataFrame]) -> property:
     """Make a method a property that is built once, and written first if that was asked for."""
@@ -125,7 +132,7 @@ class Models:
             months = [f"{self.report_month:%Y-%m}"]
             table.replace_parts(rows, months)
             return table.read(months)
-        table.replace(rows)
+        table.replace(rows, verify=name in _CHECKED_FOR_REPEATS)
         return table.read()
 
     # The vendor's side
@@ -138,9 +145,13 @@ class Models:
     def app_category(self) -> DataFrame:
         return listings.app_category(self.source("app_listings"))
 
+    @model
+    def current_catalog(self) -> DataFrame:
+        return listings.current_catalog(self.source("app_catalog"))
+
     @model
     def sub_genres(self) -> DataFrame:
-        return listings.sub_genres(self.source("app_catalog"))
+        return listings.sub_genres(self.current_catalog)
 
     @model
     def unified_listings(self) -> DataFrame:
@@ -184,7 +195,10 @@ class Models:
         estimates while it scans instead of shuffling all estimates."""
         own = listings.own_listings(self.source("app_listings"), self.source("company_games"))
         own = materialize(own, "own_listings")
-        return estimates.own_estimates(self.monthly_estimates, own)
+        log = None if "monthly_estimates" in self._written else self.workspace.estimate_log()
+        if log is None:
+            return estimates.unified_estimates(self.monthly_estimates, own)
+        return estimates.own_estimates(log, own)
 
     @model
     def own_market_estimates(self) -> DataFrame:
@@ -307,13 +321,43 @@ class Models:
             self.rules,
         )
 
+    # Competitors
+
+    @model
+    def competitor_estimates(self) -> DataFrame:
+        return competitors.competitor_estimates(
+            self.market_estimates, self.source("company_games"), self.current_catalog
+        )
+
+    @model
+    def competitor_revenue(self) -> DataFrame:
+        return competitors.competitor_revenue(
+            self.competitor_estimates, self.calibration_median, self.rules
+        )
+
+    @model
+    def rival_launches(self) -> DataFrame:
+        return competitors.rival_launches(
+            self.competitor_estimates, self.source("app_listings"), self.rules, self.report_month
+        )
+
+    @model
+    def own_launches(self) -> DataFrame:
+        return competitors.own_launches(
+            self.calendar_revenue, self.source("launch_revenue"), self.rules, self.report_month
+        )
+
+    @model
+    def launch_benchmark(self) -> DataFrame:
+        return competitors.launch_benchmark(self.own_launches, self.rival_launches)
+
     # Retention, lifetime value and forecasts
 
     @model
     def cohort_retention(self) -> DataFrame:
-        return retention.cohort_retention(
-            self.source("app_retention"), self.app_category, self.source("app_estimates")
-        )
+        log = self.workspace.estimate_log()
+        dated = self.source("app_estimates") if log is None else log
+        return retention.cohort_retention(self.source("app_retention"), self.app_category, dated)
 
     @model
     def retention_curve(self) -> DataFrame:
@@ -341,6 +385,10 @@ class Models:
             self.rules,
         )
 
+    @model
+    def forecast_market_size(self) -> DataFrame:
+        return forecasts.forecast_market_size(self.category_revenue, self.report_month)
+
     @model
     def launch_decay_fit(self) -> DataFrame:
         return curves.launch_decay_fit(self.monthly_estimates, self.source("app_listings"))
@@ -381,6 +429,23 @@ class Models:
             self.monthly_estimates, self.app_category, self.source("ad_activity")
         )
 
+    @model
+    def audiences(self) -> DataFrame:
+        users = self.source("active_users")
+        return audience.audiences(users, self.monthly_estimates, self.app_category)
+
+    @model
+    def monetization_gap(self) -> DataFrame:
+        return audience.monetization_gap(self.audiences)
+
+    @model
+    def restate_category_revenue(self) -> DataFrame:
+        files = self.workspace.input("landed_files")
+        histories = reclassification.genre_histories(taxonomy_changes(files), files)
+        return reclassification.restate_category_revenue(
+            self.monthly_estimates, self.app_category, histories
+        )
+
     @model
     def market_share(self) -> DataFrame:
         in_markets = estimates.in_markets(self.monthly_estimates, self.rules)
@@ -403,9 +468,10 @@ class Models:
 
     @model
     def genre_scorecard_month(self) -> DataFrame:
+        month = self.workspace.read_between("app_estimates", self.report_month, self.report_month)
         return scorecards.genre_scorecard_month(
             self.source("market_totals"),
-            self._app_signals(self.monthly_estimates.where(F.col("month") == self.report_month)),
+            self._app_signals(estimates.monthly_estimates(month)),
             self.ltv_from_active_users,
             self.retention_curve,
             self.report_month,

@@ -78,3 +78,13 @@ def method_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
             "composite": models.composite_benchmark,
         }
     )
+
+
+def competitor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every competitor's monthly estimate, scaled by the factors learned on the own games."""
+    return models_of(spark, data_dir, "benchmark_accuracy", "calibration_median").competitor_revenue
+
+
+def launch_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each own game's first four months beside all rival launches of its category and market."""
+    return models_of(spark, data_dir, "own_launches", "rival_launches").launch_benchmark

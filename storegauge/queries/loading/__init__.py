@@ -11,7 +11,9 @@ from storegauge.plans import fetched, imports
 from storegauge.plans.workspace import Workspace
 from storegauge.queries.context import TODAY
 from storegauge.sources import company_exports, payloads, responses, vendor_dumps
+from storegauge.sources.headers import file_headers
 from storegauge.sources.inputs import read_input
+from storegauge.storage.scratch import materialize
 
 ESTIMATE_COLUMNS = [*ESTIMATE_KEY, "downloads", "revenue_cents", "origin"]
 
@@ -23,7 +25,7 @@ def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_app_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's catalogue as staged from its dumps, one row per unified app."""
-    return imports.load_app_catalog(Workspace.temporary(spark, data_dir))
+    return imports.load_app_catalog(Workspace.temporary(spark, data_dir)).drop("entry_id")
 
 
 def load_app_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,12 @@ def profile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of every landed file, and how they drift from the usual ones of its kind."""
+    headers = file_headers(read_input(spark, data_dir, "landed_files"))
+    return quality.header_drift(materialize(headers, "headers"))
+
+
 def insert_missing_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimates after adding a bulk delivery that may not overwrite any figure."""
     workspace = Workspace.temporary(spark, data_dir)
@@ -103,9 +111,7 @@ def replace_month_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response unwrapped into numbered records; unusable ones are logged."""
-    landed = read_input(spark, data_dir, "api_responses")
-    responses.log_rejected(landed)
-    return responses.response_records(landed)
+    return responses.response_records(read_input(spark, data_dir, "api_responses"))
 
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,12 +181,9 @@ def gap_fill_load(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("existed"), "updated")
         .otherwise("inserted")
     )
-    return (
-        workspace.table("app_estimates")
-        .read()
-        .where(in_gap)
-        .join(earlier.withColumn("existed", F.lit(True)), ESTIMATE_KEY, "left")
-        .select(*ESTIMATE_COLUMNS, outcome.alias("outcome"))
+    filled = workspace.read_between("app_estimates", *gap or (TODAY, TODAY)).where(in_gap)
+    return filled.join(earlier.withColumn("existed", F.lit(True)), ESTIMATE_KEY, "left").select(
+        *ESTIMATE_COLUMNS, outcome.alias("outcome")
     )
 
 

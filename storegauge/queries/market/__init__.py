@@ -49,17 +49,17 @@ def taxonomy_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each own game's monthly share of its category and of the store, with rank and trend."""
-    return models_of(spark, data_dir).market_share
+    return models_of(spark, data_dir, "calendar_revenue").market_share
 
 
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher's games summed per genre, market and month."""
-    return models_of(spark, data_dir).portfolio_summary
+    return models_of(spark, data_dir, "calendar_revenue").portfolio_summary
 
 
 def portfolio_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games sorted by whether they gain or lose share in a growing or shrinking market."""
-    return models_of(spark, data_dir, "market_share").portfolio_rebalancing
+    return models_of(spark, data_dir, "calendar_revenue", "market_share").portfolio_rebalancing
 
 
 def genre_scorecard_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +84,13 @@ def launch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new title's first-year forecast per genre and market, beside its category's outlook."""
     steps = (*COMPOSITE_STEPS, *GENRE_SCORECARD_STEPS, "genre_scorecard", "forecast_calibrated")
     return models_of(spark, data_dir, *steps).launch_scoring
+
+
+def monetization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps ranked by audience and by revenue, to find those that earn less than they could."""
+    return models_of(spark, data_dir, "audiences").monetization_gap
+
+
+def restate_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category revenue as classified at the time and as classified now, and what moved."""
+    return models_of(spark, data_dir).restate_category_revenue

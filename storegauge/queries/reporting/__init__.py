@@ -46,7 +46,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's rows spread over its accuracy, confidence or opportunity grades."""
     steps = (*COMPOSITE_STEPS, *GENRE_SCORECARD_STEPS, "composite_benchmark", "market_share")
-    models = models_of(spark, data_dir, *steps)
+    models = models_of(spark, data_dir, "calendar_revenue", *steps)
     graded = {name: models[name] for name in GRADE_COLUMNS if name != "game_scorecard"}
     graded["game_scorecard"] = models.game_grades  # the same rows without the costly forecast
     return quality.grade_distribution(graded, GRADE_COLUMNS)
@@ -60,8 +60,8 @@ def write_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_executive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game and market on one line, unrounded."""
-    steps = ("monthly_estimates", "app_category", "genre_growth", "market_share")
-    return models_of(spark, data_dir, *steps).executive_summary
+    shared = ("monthly_estimates", "app_category", "calendar_revenue")
+    return models_of(spark, data_dir, *shared, "genre_growth", "market_share").executive_summary
 
 
 def report_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def report_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet of every game's monthly shares."""
-    return _sheet(spark, data_dir, "market_share")
+    return _sheet(spark, data_dir, "market_share", "calendar_revenue")
 
 
 def report_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def report_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet of portfolio totals."""
-    return _sheet(spark, data_dir, "portfolio")
+    return _sheet(spark, data_dir, "portfolio", "calendar_revenue")
 
 
 def _sheet(spark: SparkSession, data_dir: str, name: str, *keep: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storegauge.plans import analytics, rebuild
+from storegauge.plans import accuracy_review, analytics, rebuild, refresh
 from storegauge.plans.workspace import Workspace
 from storegauge.queries.context import REPORT_MONTH, TODAY
+from storegauge.storage.scratch import scratch_path
 
 
 def run_core_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +31,15 @@ def run_opportunity_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything from landed files and responses alone: loads, gap fill and all models."""
     return rebuild.full_rebuild(Workspace.temporary(spark, data_dir), TODAY, REPORT_MONTH)
+
+
+def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery merged into the existing tables, then all models and the report."""
+    workspace = Workspace.temporary(spark, data_dir)
+    return refresh.monthly_refresh(workspace, scratch_path(spark, "reports"))
+
+
+def run_accuracy_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark against its targets after each of six kinds of correction."""
+    workspace = Workspace.temporary(spark, data_dir)
+    return accuracy_review.run_accuracy_review(workspace, scratch_path(spark, "reports"))

@@ -60,3 +60,8 @@ def rank_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_revenue_decline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each earning app's risk of collapsing within three months, beside what then happened."""
     return Models(Workspace.temporary(spark, data_dir), SCORE_MONTH).decline_risk
+
+
+def forecast_market_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue per country a year ahead, with growth told apart from seasons."""
+    return models_of(spark, data_dir).forecast_market_size

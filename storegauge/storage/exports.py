@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -19,8 +20,14 @@ def stamped_folder(output_dir: str, name: str) -> str:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files. In name order they hold sorted rows in their order."""
-    rows.write.options(**_DIALECT).csv(folder)
+    """Write a new folder of CSV files. In name order they hold sorted rows in their order.
+
+    Lists, maps and structs, which CSV cannot hold, are written as JSON.
+    """
+    nested = {
+        name: F.to_json(rows[at]) for at, (name, kind) in enumerate(rows.dtypes) if "<" in kind
+    }
+    rows.withColumns(nested).write.options(**_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -85,6 +85,7 @@ def test_queries_without_sql_are_those_tested_another_way():
         "approx_market_rpd",
         "approx_tracked_apps",
         "predict_revenue_decline",
+        "profile_headers",
         "refit_rates_until_stable",
         "response_records",
         *(f"report_{name}" for name in SHOWN_SHEETS),
