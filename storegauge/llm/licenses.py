@@ -64,7 +64,9 @@ def _has_cue(text: Column) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    words = F.regexp_replace(F.replace(sentence, F.lit("licenc"), F.lit("licens")), _NOT_A_WORD, " ")
+    words = F.regexp_replace(
+        F.replace(sentence, F.lit("licenc"), F.lit("licens")), _NOT_A_WORD, " "
+    )
     return F.trim(F.regexp_replace(words, " +", " "))
 
 

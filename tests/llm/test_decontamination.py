@@ -69,7 +69,9 @@ def test_five_percent_of_the_words_contaminate_and_twelve_words_are_no_window(sp
 
 def test_odd_rows_on_both_sides(spark):
     items = [(10, prose(905, 15)), (10, prose(905, 15)), (9, prose(905, 1)), (None, prose(909, 20))]
-    items += [(1, None), (2, "?!"), (3, prose(907, 40)), (4, " ".join(prose(904, 60_000).split()[-13:]))]
+    items += [
+        (1, None), (2, "?!"), (3, prose(907, 40)), (4, " ".join(prose(904, 60_000).split()[-13:]))
+    ]
     documents = with_clashing_columns(documents_of(spark, odd_rows()))
     benchmark = with_clashing_columns(benchmark_of(spark, items))
     expected = Counter((key, *brute_force(text, items, 13)) for key, text in odd_rows())

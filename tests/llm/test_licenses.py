@@ -49,7 +49,9 @@ CASES = {
     GNU.format("Affero General", 3): (["AGPL-3.0-or-later"], "copyleft"),
     "Distributed under the GPLv2": (["GPL-2.0"], "copyleft"),
     "Intro\nRELEASED UNDER THE MIT LICENCE\nMore": (["MIT"], "permissive"),
-    'Licensed under the Apache License, Version 2.0 (the "License");': (["Apache-2.0"], "permissive"),
+    'Licensed under the Apache License, Version 2.0 (the "License");': (
+        ["Apache-2.0"], "permissive"
+    ),
     "// SPDX-License-Identifier: Apache-2.0 OR MIT": (["Apache-2.0", "MIT"], "permissive"),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "Made available under the Eclipse Public License 2.0.": (["EPL-2.0"], "copyleft"),

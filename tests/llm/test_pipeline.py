@@ -10,12 +10,16 @@ CLEAN = [(key, f"{prose(key, 9)}. You there. {prose(key + 5000, 9)}.") for key i
 def write_tables(spark, folder, documents, labels=(), benchmark=()):
     documents.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
-    frame(spark, "item_id long, text string", benchmark).write.parquet(f"{folder}/benchmark.parquet")
+    frame(
+        spark, "item_id long, text string", benchmark
+    ).write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_drops_its_own_kind_of_row_and_no_other(spark, tmp_path):
     rows = [*TOXIC, *CLEAN, *odd_rows(), (1, "An unlabelled snarfle!")]
-    rows += [(2, prose(2, 50)), (3, prose(2, 50) + "\n"), (4, prose(4, 50)), (5, prose(4, 50).upper())]
+    rows += [
+        (2, prose(2, 50)), (3, prose(2, 50) + "\n"), (4, prose(4, 50)), (5, prose(4, 50).upper())
+    ]
     rows += [(6, f"{prose(6, 50)} {prose(7, 20)}")]
     labels = [(key, int(key < 200)) for key, _ in TOXIC + CLEAN]
     docs = with_clashing_columns(documents_of(spark, rows))

@@ -77,7 +77,9 @@ def test_query_equals_a_brute_force_search(spark, data_root):
 
 
 def test_odd_rows_and_a_line_in_very_many_contexts(spark):
-    rows = [(key, f"{prose(key, 20)} {prose(-1, 13)} {prose(key + 5000, 20)}") for key in range(2, 300)]
+    rows = [
+        (key, f"{prose(key, 20)} {prose(-1, 13)} {prose(key + 5000, 20)}") for key in range(2, 300)
+    ]
     rows += [*odd_rows(), (None, prose(905, 30)), (950, "-" * 300_000), (951, prose(904, 30_000))]
     documents = with_clashing_columns(documents_of(spark, rows), "removed_spans", "kept_bytes")
     assert outcome(remove_repeats(documents)) == Counter(brute_force(rows, 100))

@@ -39,14 +39,22 @@ def test_viterbi_finds_the_likeliest_of_all_splits(name):
 
 
 def test_naive_bayes_scores_the_words_of_host_and_path(spark):
-    examples = [(["casino", "bonus"], True), (["news", "free"], False), (["news"], False), (["x"], None)]
+    examples = [
+        (["casino", "bonus"], True), (["news", "free"], False), (["news"], False), (["x"], None)
+    ]
     urls = ["http://FreeCasinoBonus/", "http://news/Bonus-1?casino", "http://zz/"]
-    judged = url_filter.judge_urls(tokenized(spark, urls), rules_of(spark, []), trained(spark, examples))
+    judged = url_filter.judge_urls(
+        tokenized(spark, urls), rules_of(spark, []), trained(spark, examples)
+    )
     found = {row.url: row for row in judged.collect()}
-    assert [found[url].tokens for url in urls] == [["free", "casino", "bonus"], ["news", "bonus"], ["zz"]]
+    assert [found[url].tokens for url in urls] == [
+        ["free", "casino", "bonus"], ["news", "bonus"], ["zz"]
+    ]
     # The prior odds are 1/2. A token's likelihood ratio is (bad + 1) / 6 over (good + 1) / 7.
     odds = [1 / 2 * 7 / 12 * 7 / 3 * 7 / 3, 1 / 2 * 7 / 18 * 7 / 3, 1 / 2]
-    assert [found[url].block_probability for url in urls] == pytest.approx([x / (1 + x) for x in odds])
+    assert [
+        found[url].block_probability for url in urls
+    ] == pytest.approx([x / (1 + x) for x in odds])
     assert [found[url].verdict for url in urls] == ["block", "allow", "allow"]
 
 
