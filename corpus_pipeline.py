@@ -25,7 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the texts that are equal but for white space, and one of repeated rows."""
+    """Keep the longest of texts that are equal but for white space, and one of repeated rows."""
     return drop_exact_duplicates(docs)
 
 
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written, then read by the next."""
+    """Apply the stages to the table ``documents``. Each result is written for the next to read."""
     docs, earlier = queries.read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
