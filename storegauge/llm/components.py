@@ -34,9 +34,8 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
             merge,
             "node long, target long, draw long",
         )
-        move = settle(
-            reached.groupBy("node").agg(F.min_by("target", "draw").alias("target")), "moves"
-        )
+        lowest = reached.groupBy("node").agg(F.min_by("target", "draw").alias("target"))
+        move = settle(lowest, "moves")
         moves.append(move)
         contracted = settle(
             links.join(move, "node")

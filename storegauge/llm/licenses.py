@@ -64,9 +64,8 @@ def _has_cue(text: Column) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    words = F.regexp_replace(
-        F.replace(sentence, F.lit("licenc"), F.lit("licens")), _NOT_A_WORD, " "
-    )
+    respelled = F.replace(sentence, F.lit("licenc"), F.lit("licens"))
+    words = F.regexp_replace(respelled, _NOT_A_WORD, " ")
     return F.trim(F.regexp_replace(words, " +", " "))
 
 

@@ -87,11 +87,9 @@ def keep_chosen(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def each_copy(rows: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times, numbered from 0 in ``copy``, over many tasks if need be."""
-    blocks = rows.withColumn(
-        "copy", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_TASK}))")
-    )
+    block = F.expr(f"explode(sequence(0, copies - 1, {_COPIES_PER_TASK}))")
     in_block = F.expr(f"explode(sequence(copy, least(copy + {_COPIES_PER_TASK}, copies) - 1))")
-    return spread(blocks).withColumn("copy", in_block).drop("copies")
+    return spread(rows.withColumn("copy", block)).withColumn("copy", in_block).drop("copies")
 
 
 def with_total_before(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The work inside the tasks of ``substring_dedup``: cutting segments and comparing their windows."""
+"""What the tasks of ``substring_dedup`` do: cutting segments and comparing their windows."""
 
 from collections.abc import Iterator
 from itertools import pairwise
@@ -91,7 +91,7 @@ def _cut(
     inside = edges[:-1] < limits[part]
     first, last, part = edges[:-1][inside], edges[1:][inside], part[inside]
 
-    # In periodic text an anchor recurs without end, so runs are cut at their natural greatest length.
+    # In periodic text an anchor recurs without end, so runs are cut to the length of any other.
     longest = window - anchor_bytes + 1
     cuts = -((first - last) // longest)
     first = np.repeat(first, cuts) + ranges(np.zeros_like(cuts), cuts) * longest

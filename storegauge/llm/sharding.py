@@ -78,7 +78,7 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
 
 
 def write_shards(documents: DataFrame, path: str, shards: int, seed: int = 0) -> None:
-    """Write a new folder with one ``shard=n`` folder each, whose files are in the order of slots."""
+    """Write a new folder of ``shard=n`` folders, whose files are in the order of their slots."""
     placed = assign_shards(documents, shards, seed)
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

@@ -115,7 +115,7 @@ def _recurring(segments: DataFrame) -> DataFrame:
 
 
 def _distinct_segments(rows: DataFrame, window: int, anchor_bytes: int, limit: float) -> DataFrame:
-    """The earliest of each kind of segment, and whether its anchor is ``crowded`` by over ``limit``.
+    """The earliest of each kind of segment, ``crowded`` if over ``limit`` share its anchor.
 
     ``data`` is null where the anchor no longer recurs, as there is nothing to compare it with.
     """

@@ -10,7 +10,7 @@ import numpy as np
 def suffix_arrays(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For texts of these ``sizes`` laid end to end in ``data``: each one's positions in the order
     of its suffixes, again laid end to end."""
-    # Each text gets a leading sentinel below all bytes, so every suffix has a smaller one before it.
+    # A leading sentinel below all bytes gives every suffix of a text a smaller one before it.
     ends = np.cumsum(sizes + 1)
     starts = ends - sizes - 1
     text_of = np.repeat(np.arange(len(sizes)), sizes + 1)

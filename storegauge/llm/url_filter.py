@@ -85,12 +85,8 @@ def train_url_model(examples: DataFrame, smoothing: float = 0.1) -> UrlModel:
     """
     labelled = examples.where(F.isnotnull("blocked"))
     per_label = [F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")]
-    counts = settle(
-        labelled.select(
-            "blocked", F.explode("tokens").alias("token")
-        ).groupBy("token").agg(*per_label),
-        "url-token-counts",
-    )
+    tokens = labelled.select("blocked", F.explode("tokens").alias("token"))
+    counts = settle(tokens.groupBy("token").agg(*per_label), "url-token-counts")
     bad_urls, good_urls = labelled.agg(*per_label).first()
     bad, good, vocabulary = counts.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
     if not (bad and good):

@@ -10,9 +10,8 @@ CLEAN = [(key, f"{prose(key, 9)}. You there. {prose(key + 5000, 9)}.") for key i
 def write_tables(spark, folder, documents, labels=(), benchmark=()):
     documents.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
-    frame(
-        spark, "item_id long, text string", benchmark
-    ).write.parquet(f"{folder}/benchmark.parquet")
+    items = frame(spark, "item_id long, text string", benchmark)
+    items.write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_drops_its_own_kind_of_row_and_no_other(spark, tmp_path):

@@ -79,18 +79,16 @@ def test_query_equals_a_comparison_of_all_pairs(spark, data_root):
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
     expected = [(key, f"{prints[key]:016x}", min(g)) for g in groups_of(prints, links) for key in g]
     assert links
-    assert bag(
-        queries.near_duplicate_groups(spark, str(data_root / "sf0.001"))
-    ) == Counter(expected)
+    result = queries.near_duplicate_groups(spark, str(data_root / "sf0.001"))
+    assert bag(result) == Counter(expected)
 
 
 def test_odd_rows(spark):
     documents = with_clashing_columns(documents_of(spark, odd_rows()))
     alone = [(key, key) for key in (903, 904, 905, 905, 906, 906, -(2**63), None)]
     blank = [(key, 900) for key in (900, 901, 902, None)]
-    assert bag(
-        simhash.near_duplicates(documents), "doc_id", "component_id"
-    ) == Counter(alone + blank)
+    result = simhash.near_duplicates(documents)
+    assert bag(result, "doc_id", "component_id") == Counter(alone + blank)
     kept = simhash.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     staying = [900, 903, 904, 905, 906, 906, -(2**63), None]
