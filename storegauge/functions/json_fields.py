@@ -2,8 +2,8 @@
 
 The vendor tells cents from dollars by writing ``12``, ``12.0`` or ``"12"``. Spark's parser would
 read all three alike and round long fractions, and its variant type has size limits. So before
-parsing, ``marked`` turns every scalar into a string that shows its kind: the number ``12.0`` becomes
-``"12.0|"`` and the string ``"12"`` becomes ``"|12"``. The other functions take such marked values.
+parsing, ``marked`` turns every scalar into a string that shows its kind: the number ``12.0`` into
+``"12.0|"`` and the string ``"12"`` into ``"|12"``. The other functions take such marked values.
 
 A field's spellings are read in a loop over an array. Written out one by one, they grow Spark's
 generated code past the size that the JVM is willing to compile.

@@ -77,7 +77,7 @@ def method_accuracy(errors: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def by_stage(benchmarks: Mapping[str, DataFrame]) -> DataFrame:
-    """The grades and absolute errors of several versions of the benchmark, under their ``stage``."""
+    """The grades and absolute errors of several versions of the benchmark, by ``stage``."""
     error = F.abs("variance_pct").alias("error_pct")
     return stack(
         rows.select(F.lit(stage).alias("stage"), *GAME_KEY, "accuracy_tier", error)
@@ -86,7 +86,7 @@ def by_stage(benchmarks: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def progress_to_targets(graded: DataFrame, stages: Sequence[str]) -> DataFrame:
-    """One row for each stage of ``by_stage``, even an empty one, with how many ``TARGETS`` it meets."""
+    """One row per stage of ``by_stage``, even an empty one, with how many ``TARGETS`` it meets."""
     numbered = F.posexplode(F.lit(list(stages))).alias("stage_no", "stage")
     shares = graded.groupBy("stage").agg(
         F.count("*").alias("row_count"),

@@ -22,7 +22,7 @@ _ARENA = ["category", "market"]
 def competitor_estimates(
     market_estimates: DataFrame, games: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """The earning months of apps that no own game is mapped to, with their catalogue ``category``."""
+    """The earning months of apps that no own game is mapped to, with their ``category``."""
     return (
         market_estimates.dropna(subset="estimate_usd")
         .join(games.select("unified_app_id").distinct(), "unified_app_id", "left_anti")
@@ -38,15 +38,11 @@ def competitor_revenue(
     A category's factor is the mean of its genres' factors in that market, weighted by their
     samples. Where nothing was learned the factor is 1.
     """
+    weighted = "sum(calibration_factor * sample_size) / sum(sample_size) AS calibration_factor"
     factors = (
         rules.with_category(median_factors)
         .groupBy(*_ARENA)
-        .agg(
-            F.expr(
-                "sum(calibration_factor * sample_size) / sum(sample_size) AS calibration_factor"
-            ),
-            F.sum("sample_size").alias("sample_size"),
-        )
+        .agg(F.expr(weighted), F.sum("sample_size").alias("sample_size"))
     )
     return (
         join_hot_keys(competitors, factors, _ARENA, "left")
@@ -67,9 +63,7 @@ def rival_launches(
 ) -> DataFrame:
     """Each competitor's uncalibrated opening revenue in a market, from its first release there."""
     launch = ["unified_app_id", "market"]
-    releases = listings.join(rules.countries, "country").selectExpr(
-        *launch, "release_date AS start"
-    )
+    releases = listings.join(rules.countries, "country").withColumnRenamed("release_date", "start")
     revenue = competitors.withColumnRenamed("estimate_usd", "usd")
     return _openings(revenue, releases, launch, last_month)
 
@@ -117,18 +111,15 @@ def _openings(
     revenue: DataFrame, starts: DataFrame, launch: list[str], last_month: date
 ) -> DataFrame:
     """The ``launch_usd`` of launches whose opening months all have complete estimates."""
-    first_months = starts.groupBy(*launch).agg(
-        F.trunc(F.min("start"), "month").alias("launch_month")
-    )
+    first_months = starts.groupBy(*launch).agg(F.expr("trunc(min(start), 'month') AS launch_month"))
     latest_start = F.add_months(F.lit(last_month), 1 - OPENING_MONTHS)
     covered = first_months.where(F.col("launch_month").between(FIRST_ESTIMATED_MONTH, latest_start))
     # Added in a fixed order, so that the sum is the same in every plan that compares it.
     total = "aggregate(sort_array(collect_list(usd)), 0d, (so_far, usd) -> so_far + usd)"
+    age = month_number("month") - month_number("launch_month")
     return (
         revenue.join(covered, launch)
-        .where(
-            (month_number("month") - month_number("launch_month")).between(0, OPENING_MONTHS - 1)
-        )
+        .where(age.between(0, OPENING_MONTHS - 1))
         .groupBy(*launch, "category", "launch_month")
         .agg(F.expr(total).alias("launch_usd"))
     )

@@ -133,9 +133,8 @@ def forecast_market_size(
     points' deviations from their own season's means. A series must have seen every season.
     """
     series = Window.partitionBy("category", "country")
-    elapsed, log_usd = month_number("month") - month_number(
-        F.lit(report_month)
-    ), F.ln("genre_tam_usd")
+    elapsed = month_number("month") - month_number(F.lit(report_month))
+    log_usd = F.ln("genre_tam_usd")
     seasons = (
         category_revenue.where((F.col("genre_tam_usd") > 0) & (F.col("month") <= report_month))
         .groupBy("category", "country", (F.pmod(elapsed - 1, 12) + 1).alias("months_ahead"))

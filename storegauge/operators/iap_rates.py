@@ -48,11 +48,9 @@ def iap_sensitivity(
 
 
 def rate_changes(sensitivity: DataFrame, min_sample: int = 2) -> DataFrame:
-    """The genres and markets whose ``old_rate`` the data contradicts, with the implied ``new_rate``."""
-    supported = sensitivity.where(
-        f"needs_update AND genre_key != '' AND sample_size >= {min_sample}"
-    )
-    return supported.selectExpr(
+    """The genres and markets whose ``old_rate`` the data contradicts, with their ``new_rate``."""
+    is_supported = f"needs_update AND genre_key != '' AND sample_size >= {min_sample}"
+    return sensitivity.where(is_supported).selectExpr(
         "genre_key", "market", "current_iap_pct AS old_rate", "implied_iap_pct AS new_rate"
     )
 

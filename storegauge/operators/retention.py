@@ -25,8 +25,8 @@ def cohort_retention(
     """The percent of users left after 0, 1 and 3 months, per segment and install month.
 
     The vendor gives retention without a country, so a cohort counts once in every country where
-    its app has an estimate of that date. ``cohort_size`` counts apps. ``estimates`` may be the log of
-    loads, whose repeats are dropped only after the join has picked the few rows that matter.
+    its app has an estimate of that date. ``cohort_size`` counts apps. ``estimates`` may be the log
+    of loads, whose repeats are dropped only after the join has picked the few rows that matter.
     """
     cohort = ["app_id", "cohort_date"]
     presence = estimates.selectExpr("app_id", "country", "period_date AS cohort_date")

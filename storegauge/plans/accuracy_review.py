@@ -25,7 +25,7 @@ def run_accuracy_review(
     """Correct mappings, denials, settings, genres, cutoffs and rates in turn, measuring each step.
 
     The outcome is a proposal. It is stored as ``reviewed_games``, ``reviewed_rules`` and
-    ``reviewed_accuracy``, and the tables it starts from stay as they are, so a rerun gives the same.
+    ``reviewed_accuracy``, and the tables it starts from stay unchanged, so a rerun gives the same.
     A new folder gets the changed rates, the games that are still far off, and the drill-down of all
     games or of ``product_name``. Returns the benchmark's record after each stage.
     """

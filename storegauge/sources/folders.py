@@ -13,9 +13,7 @@ from storegauge.storage.scratch import materialize
 _FILE = ["kind", "file_name"]
 _SCHEME_AND_HOST = r"\A[^:]*:(//[^/]*)?"
 # CSV without separator or quotes is plain lines, but its reader can skip each file's first.
-_LINES_AFTER_HEADER = {
-    "schema": "value string", "header": True, "sep": "\x01no\x02sep", "quote": ""
-}
+_LINES_AFTER_HEADER = {"schema": "value string", "header": True, "sep": "\1no\2sep", "quote": ""}
 
 
 @dataclass(frozen=True)

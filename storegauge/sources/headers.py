@@ -9,7 +9,7 @@ from storegauge.sources.lines import PLAIN_LINE, first_line, utf8_text, utf16_te
 
 
 def file_headers(files: DataFrame) -> DataFrame:
-    """Each file's ``column_names`` as its loader sees them; none if it or its kind has no header."""
+    """Each file's ``column_names`` as its loader sees them; none if it has no known header."""
     kind = F.col("kind")
     is_dump, is_export = kind.isin(*vendor_dumps.FIELDS), kind.isin("performance", "changelog")
     header = (
@@ -23,6 +23,5 @@ def file_headers(files: DataFrame) -> DataFrame:
         .when(is_export, F.split("header", "\t"))
         .otherwise(mapping_files.cells("header"))
     )
-    return computed_once(files, header=header).select(
-        "file_id", "kind", names.alias("column_names")
-    )
+    headed = computed_once(files, header=header)
+    return headed.select("file_id", "kind", names.alias("column_names"))

@@ -38,7 +38,7 @@ def utf16_text() -> Column:
 
 
 def first_line(text: Column, line: str) -> Column:
-    """The text's first match of the expression for a ``line``, without a carriage return after it."""
+    """What the expression for a ``line`` matches at the start, without a final carriage return."""
     return F.regexp_replace(F.regexp_extract(text, rf"\A{line}", 0), r"\r\z", "")
 
 

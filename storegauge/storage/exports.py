@@ -24,10 +24,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     Lists, maps and structs, which CSV cannot hold, are written as JSON.
     """
-    nested = {
-        name: F.to_json(rows[at]) for at, (name, kind) in enumerate(rows.dtypes) if "<" in kind
-    }
-    rows.withColumns(nested).write.options(**_DIALECT).csv(folder)
+    nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
+    flat = rows.withColumns({name: F.to_json(f"`{name}`") for name in nested})
+    flat.write.options(**_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

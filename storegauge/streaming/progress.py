@@ -21,9 +21,8 @@ class Progress:
 
     def __init__(self, workspace: Workspace, job: str, landing: Landing, tables: Sequence[str]):
         self._tables = [workspace.table(name) for name in sorted(tables)]
-        subject = json.dumps(
-            [Location(workspace.spark, landing.folder).qualified(), sorted(tables)]
-        )
+        followed = Location(workspace.spark, landing.folder).qualified()
+        subject = json.dumps([followed, sorted(tables)])
         progress = Location(workspace.spark, workspace.store_dir) / "progress"
         self._folder = progress / job / sha256(subject.encode()).hexdigest()[:32]
         self._notes = Journal(self._folder / "notes")

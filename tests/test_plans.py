@@ -96,6 +96,5 @@ def test_compacting_the_log_needs_no_sort(spark, folder):
 
 def test_a_model_that_is_unique_by_construction_is_not_grouped_again(spark, folder, monkeypatch):
     monkeypatch.delattr(Table, "_verify")
-    assert not models_of(spark, folder).store(
-        "download_triangulation"
-    ).download_triangulation.isEmpty()
+    models = models_of(spark, folder).store("download_triangulation")
+    assert not models.download_triangulation.isEmpty()

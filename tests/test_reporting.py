@@ -58,9 +58,8 @@ def test_rounding(spark, name):
     expected = {
         column: Decimal(text) for text, names in ROUNDED.items() for column in names.split()
     }
-    (row,) = shown(
-        spark, name, "country month", [("VN", month(1))]
-    ).drop("country", "month").collect()
+    sheet = shown(spark, name, "country month", [("VN", month(1))])
+    (row,) = sheet.drop("country", "month").collect()
     assert row.asDict() == {column: expected.get(column, 1.234567) for column in row.asDict()}
 
 
@@ -94,7 +93,8 @@ def test_the_executive_line_skips_nulls_and_names_the_worst_concentration(spark)
         ("Moon", "LOW", 30.0, None, 0.3, 0.0, "LOW"),
         (None, "MEDIUM", 5.0, None, None, None, None),
     ]
-    columns = "product_name opportunity gross_usd share_pct hhi_top10 tam_growth_3m concentration_tier"
+    columns = """product_name opportunity gross_usd share_pct hhi_top10 tam_growth_3m
+        concentration_tier"""
     lines = reports.executive_summary(
         model_rows(spark, columns, rows, market="Vietnam", genre="RPG")
     )

@@ -88,7 +88,7 @@ def test_a_months_grade_follows_share_and_revenue_per_user(spark, curve):
 
 
 def test_a_categorys_grade_follows_growth_concentration_and_value(spark, curve):
-    # The size three rows after one of 1,000, the HHI, the value, and the grade. The median value is 2.
+    # The size three rows after one of 1,000, the HHI, the value (median: 2), and the grade.
     cases = {
         "RPG": (1101.0, 0.249, 3.0, "HIGH"),
         "ten percent up": (1100.0, 0.1, 3.0, "MEDIUM"),
