@@ -27,8 +27,9 @@ _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = range(3, 9)
 # The likelihood-ratio statistics that chance alone exceeds once in 200, and in ten million, times.
 _LEAST_EVIDENCE, _CLEAR_EVIDENCE = 7.88, 28.4
-# The hazard of a toxic label given by mistake, and that at which a label counts as explained.
-_LABEL_NOISE, _EXPLAINED = 0.005, 8.0
+# Hazards: of a toxic label given by mistake, of one that is explained, and of one explained amply.
+_LABEL_NOISE, _EXPLAINED, _MARGIN = 0.005, 7.0, 50.0
+_WEIGHT_DECAY = 0.001
 _NEVER_TOXIC = -40.0
 _ASSESSMENT = "struct<score:double,offending:array<struct<start:int,end:int,score:double>>>"
 
@@ -78,7 +79,7 @@ def train_toxicity(
     It learns from a reproducible sample of at most ``sample_bytes`` of distinct whole texts per
     label, weighted back to the labels' real shares. Spark picks the ``max_features`` words and
     stems most typical of toxic documents. The fit pays up to ``sparsity`` for each unit of weight
-    on those that may be chance. Clear ones are free, or an insult that always comes with others
+    on those that may be chance. Clear ones pay nothing, or an insult that always comes with others
     would end at zero and its sentences could not be located.
 
     Labels with a null id or another value are ignored, and a document labelled both ways is toxic.
@@ -187,7 +188,9 @@ def _fit_noisy_or(
 ) -> tuple[float, list[float]]:
     """Maximise the penalised likelihood of the labels with Adam, keeping weights at 0 or above.
 
-    A sentence's hazard is ``-log(1 - p)``. Under noisy-or, hazards add up over a document.
+    A sentence's hazard is ``-log(1 - p)``. Under noisy-or, hazards add up over a document. A toxic
+    one pulls gently on its doubtful sentences up to a margin, so that all its insults are learned.
+    Beyond it weights decay, or every word of a much-copied toxic text would become an insult.
     """
     toxic, plain, weight = (bags[name].to_numpy() for name in ("toxic", "bag.plain", "weight"))
     importance = weight / weight.min()
@@ -204,16 +207,18 @@ def _fit_noisy_or(
     for step in range(1, steps + 1):
         hazards = np.logaddexp(0, bias + np.bincount(sentence_of, weights[feature_of]))
         plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(bag_of, hazards, len(bags)) + plain * plain_hazard + _LABEL_NOISE
-        by_total = importance * np.where(toxic, -1 / np.expm1(totals.clip(max=_EXPLAINED)), 1)
+        totals = np.bincount(bag_of, hazards.clip(max=_EXPLAINED), len(bags))
+        totals += plain * plain_hazard + _LABEL_NOISE
+        pull = (totals < _MARGIN) / np.expm1(totals.clip(max=_EXPLAINED))
+        by_total = importance * np.where(toxic, -pull, 1)
         by_sentence = by_total[bag_of] * -np.expm1(-hazards)
-        gradient = np.append(
-            np.bincount(feature_of, by_sentence[sentence_of], len(weights)) + penalties,
-            by_sentence.sum() + by_total @ plain * -np.expm1(-plain_hazard),
-        )
-        momentum += 0.1 * (gradient - momentum)
-        scale += 0.05 * (gradient**2 - scale)
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-8)
+        by_sentence[(hazards > _EXPLAINED) & (by_sentence < 0)] = 0
+        by_weight = np.bincount(feature_of, by_sentence[sentence_of], len(weights))
+        by_bias = by_sentence.sum() + by_total @ plain * -np.expm1(-plain_hazard)
+        gradient = np.append(by_weight + penalties + _WEIGHT_DECAY * weights, by_bias)
+        momentum += 0.3 * (gradient - momentum)
+        scale += 0.2 * (gradient**2 - scale)
+        direction = momentum / (1 - 0.7**step) / (np.sqrt(scale / (1 - 0.8**step)) + 1e-8)
         values -= 0.3 * (1 - step / steps) * direction
         weights.clip(0, out=weights)
     return float(bias[0]), weights.tolist()

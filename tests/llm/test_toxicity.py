@@ -9,7 +9,7 @@ import pytest
 from storegauge.llm import queries
 from storegauge.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.helpers import frame
-from tests.llm.corpus import bag, documents_of, odd_rows, sample_rows, with_clashing_columns
+from tests.llm.corpus import bag, documents_of, odd_rows, prose, sample_rows, with_clashing_columns
 
 # The insults and all other words are made up for the test.
 INSULTS = ["grumblewort", "snarfle", "vexnoodle"]
@@ -63,6 +63,16 @@ def test_an_insult_that_never_came_alone_is_located_too(spark):
     assert len(trained.assess(rows[0][1])["offending"]) == len(INSULTS)
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    draw, copied = random.Random(4), ". ".join(prose(seed, 15) for seed in range(20))
+    rows = [(key, f"{copied}. {sentence(draw, INSULTS[0])}") for key in range(30)]
+    rows += [(key, sentence(draw, INSULTS[0])) for key in range(30, 50)]
+    rows += [(key, sentence(draw)) for key in range(50, 300)]
+    labels = labels_of(spark, [(key, int(key < 50)) for key, _ in rows])
+    trained = train_toxicity(documents_of(spark, rows), labels)
+    assert max(trained.assess(word)["score"] for word in copied.split()) < 0.3
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = data_root / "sf0.1"
     labels = dict(sample_rows(folder, "labels", "doc_id", "toxic"))
