@@ -130,7 +130,7 @@ def test_strict_numbers_and_dates(spark):
     texts = ["-12.5", "NaN", "1d", "1,204.50", "1e3", ".5", "7\n", "2025-02-01T09:00", "2025-02-30"]
     parsed = frame(spark, "text string", zip([*texts, "2025-2-1", "0000-01-01"])).select(
         "text",
-        to_number(F.col("text"), "double").alias("n"),
+        to_number(F.col("text")).alias("n"),
         leading_date(F.col("text")).alias("d"),
     )
     assert rows_of(parsed.dropna(how="all", subset=["n", "d"])) == [
