@@ -79,10 +79,10 @@ def merge_responses(
         rejections = Rejections(responses, *feed.endpoints)
         rows = wanted(name, feed.normalize(rejections.responses))
         if feed.snapshot:
-            parts = table.replace_slices(rows, feed.snapshot, newest_by="response_id")
+            table.replace_slices(rows, feed.snapshot, newest_by="response_id")
         else:
-            parts = table.upsert(rows, newest_by="response_id")
-        return rejections.report(rows_written=bool(parts))
+            table.upsert(rows, newest_by="response_id")
+        return rejections.report()
 
     steps = (partial(merge, name) for name in tables)
     return dict(zip(tables, side_by_side(workspace.spark, *steps)))

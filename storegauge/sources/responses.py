@@ -6,6 +6,7 @@ A response that failed or cannot be read gives no records and never stops a job;
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -61,14 +62,14 @@ class Rejections:
         self._unwrapped = _unwrapped(responses, *endpoints)
         self.responses = self._unwrapped.observe(self._seen, *self._counts)
 
-    def report(self, rows_written: bool) -> int:
+    def report(self) -> int:
         """Log the counts, and return how many records the other responses had.
 
-        Spark drops the counts from a plan that gives no rows. Only then is a second pass needed.
+        Spark may drop the counts from a plan that gives no rows. Only then is there a second pass.
         """
-        if rows_written:
+        try:
             counts = self._seen.get
-        else:
+        except Py4JJavaError:
             counts = self._unwrapped.agg(*self._counts).first().asDict()
         if problems := {name: counts[name] for name in PROBLEMS if counts[name]}:
             log.warning("Responses of %s skipped: %s", self._label, problems)
@@ -107,7 +108,7 @@ def response_records(responses: DataFrame) -> DataFrame:
         json_fields.as_json(F.col("record")).alias("record_json"),
     )
     written = materialize(found, "records")
-    rejections.report(rows_written=not written.isEmpty())
+    rejections.report()
     return written
 
 
