@@ -23,7 +23,8 @@ from storegauge.storage.scratch import discard
 THRESHOLD = 0.3
 
 _SENTENCE = re.compile(r"[^\s.!?。！？][^\n.!?。！？]*[.!?。！？]*")
-_WORD = re.compile(r"\w+")
+# A longer run of letters counts as several words, which keeps the cache of words small.
+_WORD = re.compile(r"\w{1,40}")
 _STEM_LENGTHS = range(3, 9)
 # The likelihood-ratio statistics that chance alone exceeds once in 200, and in ten million, times.
 _LEAST_EVIDENCE, _CLEAR_EVIDENCE = 7.88, 28.4
@@ -42,6 +43,7 @@ class ToxicityModel:
     weights: dict[str, float]
 
     def __reduce__(self):
+        """Leave the cache of words behind."""
         return ToxicityModel, (self.bias, self.weights)
 
     def assess(self, text: str, threshold: float = THRESHOLD) -> dict:
