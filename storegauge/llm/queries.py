@@ -6,6 +6,7 @@ They report on every row, with digests in place of the texts and ids that the op
 import os
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,19 +121,10 @@ def stored_token_ids(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, whether its url is allowed, by ``URL_RULES`` or else by a model of these pages.
-
-    Host names are split with the words of the pages' text. The pages have no labels, so the model
-    learns from which addresses hold one of ``UNWANTED_WORDS``, and extends that to their company.
-    """
+    """Per page, whether its url is allowed, by ``URL_RULES`` or else by a model of these pages."""
+    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"]))
     pages = read_table(spark, data_dir, "pages")
-    visible = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
-    listed = spark.range(1).select(F.lit(" ".join(UNWANTED_WORDS)))
-    counts = url_filter.word_counts(visible.union(listed))
-    urls = settle(url_filter.tokenize_urls(pages.select("page_id", "url"), counts), "url-tokens")
-    model = url_filter.train_url_model(url_filter.label_by_words(urls, UNWANTED_WORDS))
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_filter.judge_urls(urls, rules, model).select(
+    return url_filter.judge_pages(pages, rules, UNWANTED_WORDS).select(
         "page_id",
         "host",
         "path",

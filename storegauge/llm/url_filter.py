@@ -33,6 +33,19 @@ class UrlModel:
     weights: DataFrame
 
 
+def judge_pages(pages: DataFrame, rules: DataFrame, unwanted_words: Sequence[str]) -> DataFrame:
+    """``judge_urls`` for a crawl (``url``, ``html``) without labels. ``html`` is not returned.
+
+    Host names are split with the words of the pages' own text. The model learns from which
+    addresses hold one of the ``unwanted_words``, and extends that to the words in their company.
+    """
+    visible = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
+    listed = pages.sparkSession.range(1).select(F.lit(" ".join(unwanted_words)))
+    tokenized = tokenize_urls(pages.drop("html"), word_counts(visible.union(listed)))
+    urls = settle(tokenized, "url-tokens")
+    return judge_urls(urls, rules, train_url_model(label_by_words(urls, unwanted_words)))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """The unigram model: the ``count`` of each lower-case ``word`` in the column ``text``."""
     return texts.select(F.explode(_letter_runs("text")).alias("word")).groupBy("word").count()
