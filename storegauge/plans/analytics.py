@@ -140,5 +140,5 @@ def _totals(models: Models, controls: Mapping[str, str]) -> DataFrame:
 def _log_opportunities(models: Models) -> None:
     grades = dict.fromkeys(["genre_scorecard", "game_scorecard"], "opportunity")
     tally = quality.grade_distribution({name: models[name] for name in grades}, grades)
-    for row in sorted(tally.collect()):
+    for row in sorted(tally.collect(), key=str):
         log.info("%s: %d rows are %s", row.model_name, row.row_count, row.grade)
