@@ -20,7 +20,7 @@ from storegauge.functions.quantiles import Quantile, exact_quantiles, quartiles
 from storegauge.functions.ranking import with_dense_rank
 from storegauge.functions.substrings import join_on_substring
 from storegauge.functions.text import leading_date, to_number
-from tests.helpers import assert_same_rows, frame, month, rows_of
+from tests.helpers import assert_same_rows, frame, month, rows_of, session_setting
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +120,14 @@ def test_null_safe_and_salted_joins(spark):
     assert rows_of(join_null_safe(left, right, ["key"])) == [(None, 0, "none"), *plain]
 
 
+def test_a_hot_key_is_salted_over_its_share_of_the_shuffle_width(spark):
+    left = spark.range(6000).selectExpr("if(id % 2 = 0, -1, id) AS key", "id AS n")
+    with session_setting(spark, "spark.sql.shuffle.partitions", "100"):
+        joined = join_salted(left, frame(spark, "key long", [(-1,)]), ["key"], salt_by="n")
+        tasks = set(joined.select(F.spark_partition_id()).collect())
+    assert 30 < len(tasks) <= 50
+
+
 def test_only_a_small_table_is_marked_for_broadcast(spark):
     small, large = spark.range(10), spark.range(10**9)
     assert broadcast_if_small(small) is not small
