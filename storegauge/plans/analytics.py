@@ -76,7 +76,8 @@ def run_core_analytics(workspace: Workspace, report_month: date) -> DataFrame:
     """Clear false mappings, then store accuracy, RPD, retention, value and a month's scorecard."""
     registry.clear_denied_mappings(workspace)
     shared = ("monthly_estimates", "own_estimates")
-    return _totals(Models(workspace, report_month).store(*CORE_TABLES, keep=shared), CORE_TABLES)
+    models = Models(workspace, report_month).store(*CORE_TABLES, keep=shared).discard_kept()
+    return _totals(models, CORE_TABLES)
 
 
 def run_calibrated_analytics(
@@ -102,6 +103,8 @@ def run_calibrated_analytics(
         one_month = models[scorecard].where(F.col("month") == scorecard_month)
         workspace.table(scorecard).replace_slices(one_month, ["month"])
         models.use_stored(scorecard)
+    first.discard_kept()
+    models.discard_kept()
     _log_opportunities(models)
     return _totals(models, tables)
 
@@ -109,13 +112,13 @@ def run_calibrated_analytics(
 def run_market_analytics(workspace: Workspace) -> DataFrame:
     """Store market share, the portfolio summary and concentration. Returns totals by month."""
     shared = ("monthly_estimates", "app_category", "calendar_revenue")
-    models = Models(workspace).store(*MARKET_TABLES, keep=shared)
+    models = Models(workspace).store(*MARKET_TABLES, keep=shared).discard_kept()
     return quality.monthly_totals({name: models[name] for name in MARKET_TABLES}, MARKET_TABLES)
 
 
 def run_opportunity_models(workspace: Workspace) -> DataFrame:
     """Store lifetime value, both scorecards and the launch forecast."""
-    models = Models(workspace).store(*OPPORTUNITY_TABLES, keep=SCORECARD_STEPS)
+    models = Models(workspace).store(*OPPORTUNITY_TABLES, keep=SCORECARD_STEPS).discard_kept()
     _log_opportunities(models)
     return _totals(models, OPPORTUNITY_TABLES)
 

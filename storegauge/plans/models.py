@@ -38,7 +38,7 @@ from storegauge.operators import (
 )
 from storegauge.plans.workspace import Workspace
 from storegauge.sources.company_exports import taxonomy_changes
-from storegauge.storage.scratch import materialize
+from storegauge.storage.scratch import discard, materialize
 
 # Enough to keep a cluster busy. Each running write holds its broadcasts in memory.
 CONCURRENT_WRITES = 6
@@ -67,6 +67,7 @@ class Models:
         self._frames: dict[str, Future[DataFrame]] = {}
         self._writers: dict[str, Callable[[DataFrame], DataFrame]] = {}
         self._written: set[str] = set()
+        self._kept: list[DataFrame] = []
         self._write_slots = Semaphore(CONCURRENT_WRITES)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -84,7 +85,7 @@ class Models:
         """Write these models to their tables, each as soon as those it reads are written."""
         if self.workspace.table("app_estimates").is_loaded():
             self._written.add("monthly_estimates")  # only a filter on that table, not worth a copy
-        writers = {name: partial(materialize, purpose=name) for name in set(keep) - self._written}
+        writers = {name: partial(self._write_scratch, name) for name in set(keep) - self._written}
         writers |= {name: partial(self._write_table, name) for name in names}
         self._frames = {name: rows for name, rows in self._frames.items() if name not in writers}
         self._writers |= writers
@@ -92,6 +93,12 @@ class Models:
         side_by_side(self.workspace.spark, *(partial(getattr, self, name) for name in writers))
         return self
 
+    def discard_kept(self) -> Self:
+        """Free the scratch space of kept models. Afterwards only stored ones can be read."""
+        while self._kept:
+            discard(self._kept.pop())
+        return self
+
     def use(self, **written: DataFrame) -> Self:
         """Take these models from rows that are already written."""
         for name, rows in written.items():
@@ -126,6 +133,11 @@ class Models:
                 mine.set_exception(failure)
         return self._frames[name].result()
 
+    def _write_scratch(self, name: str, rows: DataFrame) -> DataFrame:
+        kept = materialize(rows, name)
+        self._kept.append(kept)
+        return kept
+
     def _write_table(self, name: str, rows: DataFrame) -> DataFrame:
         table = self.workspace.table(name)
         if table.spec.partition_date == "report_month":
@@ -194,7 +206,7 @@ class Models:
         """The mapped listings are written first. Knowing how few they are, Spark can pick their
         estimates while it scans instead of shuffling all estimates."""
         own = listings.own_listings(self.source("app_listings"), self.source("company_games"))
-        own = materialize(own, "own_listings")
+        own = self._write_scratch("own_listings", own)
         log = None if "monthly_estimates" in self._written else self.workspace.estimate_log()
         if log is None:
             return estimates.unified_estimates(self.monthly_estimates, own)

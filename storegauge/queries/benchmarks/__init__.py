@@ -52,7 +52,7 @@ def rpd_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def download_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every app's revenue estimate cross-checked against one built from its downloads."""
-    models = models_of(spark, data_dir, "monthly_estimates", "benchmark_accuracy", "subgenre_rpd")
+    models = models_of(spark, data_dir, "own_estimates", "benchmark_accuracy", "subgenre_rpd")
     return models.download_triangulation
 
 
