@@ -14,7 +14,7 @@ from storegauge.llm import packing, token_store, toxicity, url_filter
 from storegauge.llm.decontamination import contamination
 from storegauge.llm.exact_dedup import exact_duplicates
 from storegauge.llm.licenses import scan_licenses
-from storegauge.llm.rows import covered, settle, whole_text
+from storegauge.llm.rows import covered, whole_text
 from storegauge.llm.sharding import assign_shards
 from storegauge.llm.simhash import near_duplicates
 from storegauge.llm.substring_dedup import remove_repeats
