@@ -19,6 +19,7 @@ from storegauge.llm.rows import (
     attach,
     covered,
     keyed,
+    select_documents,
     settle,
     spans_or_none,
     whole_text,
@@ -76,8 +77,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that ``contamination`` finds clean, with their own columns."""
     hits = _hits(documents, benchmark, window_words, shingle_words, words_per_pass)
-    contaminated = hits.where(_is_contaminated(threshold_pct)).select(*ROW_KEY)
-    return attach(documents, contaminated, "left_anti")
+    return select_documents(documents, hits.where(_is_contaminated(threshold_pct)), "left_anti")
 
 
 def _is_contaminated(threshold_pct: float) -> Column:

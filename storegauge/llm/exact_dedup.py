@@ -11,13 +11,13 @@ from storegauge.functions.frames import join_hot_keys
 from storegauge.llm.digest_index import DigestIndex
 from storegauge.llm.rows import (
     ROW_KEY,
-    attach,
     counted,
     each_copy,
     join_keyed,
     keep_chosen,
     keyed,
     precedence,
+    select_documents,
     settle,
     whole_text,
 )
@@ -44,8 +44,7 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
 
 def digests(documents: DataFrame) -> DataFrame:
     """What a ``DigestIndex`` takes to insert or delete these documents."""
-    rows = keyed(documents, n_chars=F.length(whole_text()), digest=_digest(_content()))
-    return settle(counted(rows), "digests")
+    return settle(counted(keyed(documents, digest=_digest(_content()))), "digests")
 
 
 def append_content(documents: DataFrame, table: str, buckets: int) -> None:
@@ -70,7 +69,7 @@ def drop_known(documents: DataFrame, index: DigestIndex, content: DataFrame) ->
         .agg(F.bool_or(F.col("content") == F.col("stored")).alias("verified"))
         .where("verified")
     )
-    return attach(documents, settle(known.select(*ROW_KEY), "known-rows"), "left_anti")
+    return select_documents(documents, settle(known, "known-rows"), "left_anti")
 
 
 def _content() -> Column:
@@ -83,9 +82,10 @@ def _digest(content: Column) -> Column:
 
 def _with_content(documents: DataFrame, rows: DataFrame, hits: DataFrame) -> DataFrame:
     """A keyed row with ``content`` for each document whose digest is among the hits."""
-    wanted = settle(join_hot_keys(rows.drop("copies"), hits, ["digest"], "left_semi"), "hit-rows")
-    found = attach(documents.select("doc_id", "text"), wanted, "inner")
-    return keyed(found, "n_chars", "digest", content=_content())
+    wanted = settle(join_hot_keys(rows, hits, ["digest"], "left_semi").select(*ROW_KEY), "hit-rows")
+    found = select_documents(documents, wanted, "left_semi")
+    contents = keyed(found, n_chars=F.length(whole_text()), content=_content())
+    return contents.withColumn("digest", _digest(F.col("content")))
 
 
 def _verdicts(documents: DataFrame) -> DataFrame:

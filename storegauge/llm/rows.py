@@ -17,6 +17,8 @@ ROW_KEY_SCHEMA = "doc_id long, text_hash long"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COPIES_PER_TASK = 10_000
+# A broadcast key takes about a hundred bytes.
+_MOST_KEYS_TO_BROADCAST = 1_000_000
 # What a sampled row counts for besides its text, so that a limit in bytes also limits the rows.
 _ROW_BYTES = 100
 
@@ -68,17 +70,24 @@ def join_keyed(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataF
     return _join_by(F.struct(*ROW_KEY), rows, findings, how)
 
 
+def select_documents(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with keyed rows. The texts are shuffled only if those are very many."""
+    keys = keys.select(*ROW_KEY)
+    is_small = keys.count() <= _MOST_KEYS_TO_BROADCAST
+    return attach(documents, F.broadcast(keys) if is_small else keys, how)
+
+
 def keep_chosen(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One document for each of the keyed ``verdicts`` that is ``kept``, whatever its ``copies``."""
     exceptions = settle(
         verdicts.where("NOT kept OR copies > 1").select(*ROW_KEY, "kept"), "dropped-rows"
     )
-    others = attach(documents, exceptions.select(*ROW_KEY), "left_anti")
-    repeated = exceptions.where("kept").select(*ROW_KEY)
+    others = select_documents(documents, exceptions, "left_anti")
+    repeated = exceptions.where("kept")
     if repeated.isEmpty():
         return others
     one_of_each = (
-        keyed(attach(documents, repeated, "left_semi"), row=F.struct("*"))
+        keyed(select_documents(documents, repeated, "left_semi"), row=F.struct("*"))
         .groupBy(*ROW_KEY)
         .agg(F.min_by("row", F.to_json("row")).alias("row"))
     )
