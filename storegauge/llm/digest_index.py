@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import shuffle_width
 from storegauge.llm.cuckoo import CuckooFilter
 from storegauge.llm.rows import settle
-from storegauge.llm.tasks import Batches, map_batches, ship_library
+from storegauge.llm.tasks import Batches, map_batches, prepare_workers
 from storegauge.storage.location import Location
 
 _SCHEMA = "bucket long, filter binary, digests array<binary>, counts array<long>"
@@ -38,8 +39,8 @@ class DigestIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, keys_per_bucket: int = 30_000) -> "DigestIndex":
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(spark.createDataFrame(_ARROW_SCHEMA.empty_table()), tasks, keys_per_bucket)
+        no_buckets = spark.createDataFrame(_ARROW_SCHEMA.empty_table())
+        return cls(no_buckets, shuffle_width(spark), keys_per_bucket)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DigestIndex":
@@ -66,7 +67,7 @@ class DigestIndex:
 
     def hits(self, digests: DataFrame) -> DataFrame:
         """The distinct digests that may be live. Reads only the filters, not the stored keys."""
-        ship_library(digests.sparkSession)
+        prepare_workers(digests.sparkSession)
         asked = digests.select("digest").distinct().withColumn("bucket", self._bucket())
         filters = self.buckets.select("bucket", "filter")
         together = asked.groupBy("bucket").cogroup(filters.groupBy("bucket"))

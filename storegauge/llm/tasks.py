@@ -19,27 +19,23 @@ from storegauge.storage.scratch import scratch_path
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors where it is not installed."""
-    package = Path(storegauge.__file__).parent
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    archive = BytesIO()
-    with ZipFile(archive, "w", strict_timestamps=False) as files:
-        for module in package.rglob("*.py"):
-            files.write(module, module.relative_to(package.parent))
-    target = Location(spark, scratch_path(spark, "library") + ".zip")
-    target.create(archive.getvalue())
-    spark.sparkContext.addPyFile(target.qualified())
-    _supplied_contexts.add(spark.sparkContext)
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has a limit of its own, keep batches small.
+
+    Spark's default is 64 MB of texts, of which an executor holds several copies for each core.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
+    _ship_library(spark)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -47,7 +43,7 @@ def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], returns: str
 ) -> Callable[..., Column]:
     """A column function that hands whole Arrow arrays to ``function``."""
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(lambda *arrays: function(*arrays), returns)
 
 
@@ -75,3 +71,18 @@ def bundles(items: Iterable, limit: int, weigh: Callable[[Any], int] = len) -> I
             bundle, weight = [], 0
     if bundle:
         yield bundle
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Make the library importable on executors where it is not installed."""
+    package = Path(storegauge.__file__).parent
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    archive = BytesIO()
+    with ZipFile(archive, "w", strict_timestamps=False) as files:
+        for module in package.rglob("*.py"):
+            files.write(module, module.relative_to(package.parent))
+    target = Location(spark, scratch_path(spark, "library") + ".zip")
+    target.create(archive.getvalue())
+    spark.sparkContext.addPyFile(target.qualified())
+    _supplied_contexts.add(spark.sparkContext)
