@@ -229,8 +229,7 @@ def _cut(batches: Batches, encoding: Encoding, capacity: int) -> Batches:
 def _each_piece(batches: Batches, encoding: Encoding, capacity: int) -> Iterator[dict]:
     encoder = encoding.encoder()
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encoder.encode(text.as_py())
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
                 start = max(0, end - capacity)
                 yield {

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from storegauge.functions.frames import spread
 from storegauge.llm.rows import keyed, sample_texts, sum_before, whole_text
-from storegauge.llm.tasks import Batches, bundles, map_batches, value_function
+from storegauge.llm.tasks import Batches, batch_function, bundles, map_batches
 from storegauge.llm.tokenizing import ID_TYPE, Encoding, encodable_text
 from storegauge.storage.location import Location
 from storegauge.storage.scratch import discard
@@ -89,7 +89,7 @@ def write_tokens(
     an id come last, other columns are ignored, and an empty table gives an empty store.
     """
     spark = documents.sparkSession
-    id_type = "<u2" if encoding.encoder().highest_id() < 2**16 else "<u4"
+    id_type = "<u2" if encoding.encoder().highest_id < 2**16 else "<u4"
     samples = _sampled_ids(documents, encoding, id_type, sample_bytes)
     codec = _Codec(_trained_dictionary(samples, dictionary_bytes, level), id_type)
     folder = Location(spark, path)
@@ -146,11 +146,12 @@ def _sampled_ids(
 ) -> list[bytes]:
     sized = keyed(documents, n_bytes=F.octet_length(whole_text()), stratum=F.lit(0))
     sample = sample_texts(documents, sized.where(f"n_bytes <= {_SHORT_TEXT_BYTES}"), sample_bytes)
-    serialized = value_function(
-        documents.sparkSession,
-        lambda text: encoding.encoder().encode(text).astype(id_type).tobytes(),
-        "binary",
-    )
+
+    def serialize(texts: pa.Array) -> pa.Array:
+        arrays = encoding.encoder().encode(texts)
+        return pa.array([ids.astype(id_type).tobytes() for ids in arrays], pa.binary())
+
+    serialized = batch_function(documents.sparkSession, serialize, "binary")
     rows = spread(sample).select(F.xxhash64("text"), serialized(encodable_text())).collect()
     discard(sample)
     return [bytes(ids) for _, ids in sorted(rows)]
@@ -192,8 +193,7 @@ def _frames(
     encoder = encoding.encoder()
     compressor = zstandard.ZstdCompressor(level, codec.shared(), write_checksum=True)
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encoder.encode(text.as_py())
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             yield doc_id, len(ids), compressor.compress(ids.astype(codec.id_type).tobytes())
 
 
@@ -202,7 +202,7 @@ def _unpack(batches: Batches, codec: _Codec, doc_ids: set[int] | None) -> Batche
     schema = pa.schema(
         {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
     )
-    for block in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+    for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
         if block["dictionary_sha256"] != digest:
             raise ValueError("A block was written with another dictionary than its store holds")
         found = []

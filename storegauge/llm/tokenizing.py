@@ -3,25 +3,31 @@
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cache, lru_cache
 from hashlib import sha256
-from itertools import filterfalse
+from itertools import pairwise
 from pathlib import Path
-from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from storegauge.llm.rows import whole_text
+from storegauge.llm.tasks import bundles
 
 # How ids are laid out wherever a column holds them as bytes.
 ID_TYPE = np.dtype("<u4")
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+_PUNCTUATION = b".,;:!?"
+# Texts are always cut between these two characters, so no word holds them.
+_SEPARATOR = "0;"
+# A byte that begins a character which is certainly not white space.
+_SOLID = rb"[!-~\xC3-\xE0\xE4-\xF4]"
 # The pattern with which tokenizers that mark word ends split a text. No match holds white space.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = [
@@ -30,8 +36,9 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_CHARACTERS_AT_ONCE = 100_000
-_CACHED_WORDS = 500_000
+_BYTES_AT_ONCE = 2_000_000
+_WORDS_ASKED_AT_ONCE = 200
+_CACHE_BYTES = 45_000_000
 
 
 @dataclass(frozen=True)
@@ -61,8 +68,8 @@ class Encoding:
 class Encoder:
     """Gives exactly the tokenizer's ids, but asks it about each distinct word only once.
 
-    That is several times faster, and sound if no token reaches across the space before a word.
-    Tokenizers that are not known to have this property get whole texts.
+    That is several times faster, and sound where texts are cut only at places that no token can
+    span. Tokenizers for which such places are not known get whole texts.
     """
 
     def __init__(self, encoding: Encoding):
@@ -72,33 +79,114 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = encoding.specials_as_text
-        self._end = pack("<I", encoding.end_id)
-        self._after_space: dict[str, bytes] = {}
-        self.works_by_word = _splits_before_words(self._tokenizer)
-
-    def highest_id(self) -> int:
-        return max(int.from_bytes(self._end, "little"), *self._tokenizer.get_vocab().values())
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of the whole text, without the tokenizer's own framing, and the end id."""
-        parts = map(self._by_word, _passages(text)) if self.works_by_word else self._ask([text])
-        return np.frombuffer(b"".join([*parts, self._end]), ID_TYPE)
-
-    def _by_word(self, passage: str) -> bytes:
-        known = self._after_space
-        if len(known) > _CACHED_WORDS:
-            # Frequent words are met early, so the latest entries are the least useful.
-            for _ in range(len(known) // 3):
-                known.popitem()
-        opening, *words = _SPACE_BEFORE_WORD.split(passage)
-        unseen = list(filterfalse(known.__contains__, words))
-        opening_ids, *unseen_ids = self._ask([opening, *(" " + word for word in unseen)])
-        known.update(zip(unseen, unseen_ids))
-        return opening_ids + b"".join(map(known.__getitem__, words))
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack(f"<{len(each)}I", *each.ids) for each in encoded]
+        self._end = np.array([encoding.end_id], ID_TYPE)
+        self.works_by_word = _splits_at_words(self._tokenizer)
+        self._cache = _WordCache(self._ask)
+        # Before an added token the tokenizer sees the end of a text, so that starts no word.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        initials = {re.escape(token.content.encode()[:1]) for token in added}
+        self._word_start = b"".join(b"(?!%s)" % initial for initial in initials) + _SOLID
+        self.highest_id = max(encoding.end_id, *self._tokenizer.get_vocab().values())
+        if self.works_by_word:
+            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each whole text, without the tokenizer's own framing, and the end id."""
+        unfinished = []
+        for lot in bundles(self._passages(texts), _BYTES_AT_ONCE, lambda part: len(part[0]) + 100):
+            passages, ends_text = zip(*lot)
+            encoded = self._by_word(passages) if self.works_by_word else map(self._whole, passages)
+            for ids, is_last in zip(encoded, ends_text):
+                unfinished.append(ids)
+                if is_last:
+                    yield np.concatenate([*unfinished, self._end])
+                    unfinished = []
+        pa.default_memory_pool().release_unused()
+
+    def _passages(self, texts: pa.Array) -> Iterator[tuple[bytes, bool]]:
+        """The texts, long ones in parts that begin with a word, and whether a part ends one."""
+        space_before_word = re.compile(b" " + self._word_start)
+        for text in texts:
+            data, start = text.as_buffer().to_pybytes(), 0
+            while self.works_by_word and (
+                cut := space_before_word.search(data, start + _BYTES_AT_ONCE)
+            ):
+                yield data[start : cut.start()], False
+                start = cut.start()
+            yield data[start:], True
+
+    def _whole(self, text: bytes) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE)
+
+    def _by_word(self, passages: Sequence[bytes]) -> list[np.ndarray]:
+        data, bounds = b"".join(passages), np.cumsum([0, *map(len, passages)])
+        is_cut = self._word_boundaries(np.frombuffer(data, np.uint8))
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+        _, offsets, ids = self._cache.ids_of(words.dictionary).take(words.indices).buffers()
+        edges = np.frombuffer(offsets, np.int32)[cuts.searchsorted(bounds)].tolist()
+        return [np.frombuffer(ids[start:end], ID_TYPE) for start, end in pairwise(edges)]
+
+    def _word_boundaries(self, data: np.ndarray) -> np.ndarray:
+        """Before the space before a word, between a word and its punctuation, and after a lone
+        line break."""
+        starts_word = _byte_class(self._word_start).take(data)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & starts_word[1:]
+        marks = np.flatnonzero(_byte_class(b"[%s]" % _PUNCTUATION).take(data[1:]))
+        is_cut[marks[_byte_class(b"[a-zA-Z0-9]")[data[marks]]] + 1] = True
+        breaks = np.flatnonzero(data[1:-1] == ord("\n"))
+        is_cut[breaks[_byte_class(b"[!-~]")[data[breaks]] & starts_word[breaks + 2]] + 2] = True
+        return is_cut
+
+    def _ask(self, words: list[bytes]) -> pa.Array:
+        """Each word's ids as bytes. Many go into one text, which is cheaper than one text each."""
+        separator = _SEPARATOR.encode()
+        firsts = range(0, len(words), _WORDS_ASKED_AT_ONCE)
+        texts = (separator.join([*words[at : at + _WORDS_ASKED_AT_ONCE], b""]) for at in firsts)
+        ids = np.concatenate(list(map(self._whole, texts)))
+        separates = ids == self._tokenizer.token_to_id(_SEPARATOR)
+        ends = (np.flatnonzero(separates) - np.arange(len(words))) * ID_TYPE.itemsize
+        buffers = map(pa.py_buffer, [np.append(0, ends).astype(np.int32), ids[~separates]])
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
+
+
+class _WordCache:
+    """The ids of a million words or so, in flat arrays that take a quarter of a dict's memory."""
+
+    def __init__(self, ask: Callable[[list[bytes]], pa.Array]):
+        self._ask = ask
+        self._words = self._ids = pa.array([b""])
+        self._sorted_hashes, self._places = np.array([hash(b"")]), np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of these distinct words, as bytes."""
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._forget_latest()
+        spelled = words.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, spelled), np.int64, len(words))
+        by_hash = hashes.argsort()
+        slots = self._sorted_hashes.searchsorted(hashes[by_hash])
+        places = np.empty(len(words), np.int32)
+        places[by_hash] = self._places.take(slots, mode="clip")
+        differs = np.array(pc.not_equal(self._words.take(places), words), bool)[by_hash]
+        if len(unseen := by_hash[differs]):
+            places[unseen] = len(self._words) + np.arange(len(unseen))
+            self._ids = pa.concat_arrays([self._ids, self._ask(spelled[unseen].tolist())])
+            self._words = pa.concat_arrays([self._words, words.take(unseen)])
+            self._sorted_hashes = np.insert(self._sorted_hashes, slots[differs], hashes[unseen])
+            self._places = np.insert(self._places, slots[differs], places[unseen])
+        return self._ids.take(places)
+
+    def _forget_latest(self) -> None:
+        """Frequent words are met early, so the latest are the least useful."""
+        count = max(1, len(self._words) * 3 // 4)
+        stays = self._places < count
+        self._words, self._ids = self._words[:count], self._ids[:count]
+        self._sorted_hashes, self._places = self._sorted_hashes[stays], self._places[stays]
 
 
 def encodable_text() -> Column:
@@ -109,16 +197,12 @@ def encodable_text() -> Column:
 _shared_encoder = lru_cache(maxsize=1)(Encoder)
 
 
-def _passages(text: str) -> Iterator[str]:
-    """The text in parts of a bounded length, each cut before the space before a word."""
-    start = 0
-    while cut := _SPACE_BEFORE_WORD.search(text, start + _CHARACTERS_AT_ONCE):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+@cache
+def _byte_class(pattern: bytes) -> np.ndarray:
+    return np.array([re.fullmatch(pattern, bytes([byte])) is not None for byte in range(256)])
 
 
-def _splits_before_words(tokenizer: Tokenizer) -> bool:
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
     match _steps(tokenizer.pre_tokenizer, "pretokenizers"):
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
             splits = True
@@ -130,11 +214,15 @@ def _splits_before_words(tokenizer: Tokenizer) -> bool:
         case _:
             splits = False
     added = tokenizer.get_added_tokens_decoder().values()
+    spellings = "".join(token.content for token in added).encode()
+    normalizers = _steps(tokenizer.normalizer, "normalizers")
     return (
         splits
         and not getattr(tokenizer.model, "dropout", None)
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
-        and all(step in _WORDWISE_NORMALIZERS for step in _steps(tokenizer.normalizer, "normalizers"))
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(token.content.endswith(_SEPARATOR[0]) for token in added)
+        and set(spellings).isdisjoint(b" \n" + _PUNCTUATION)
+        and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
     )
 
 

@@ -1,8 +1,10 @@
 import os
+from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -10,7 +12,7 @@ from storegauge.llm import tokenizing
 from storegauge.llm.tokenizing import Encoder, Encoding
 from tests.llm.corpus import prose
 
-AWKWARD = [*"  \n\t\r\x1c\x85\u00a0\u2003\u0301aB7.,'İΣß你🙂", "'s", "'ll", "<|endoftext|>"]
+AWKWARD = [*"  \n\t\r\x1c\x85\u00a0\u2003\u0301aB7.,'İΣß你🙂", "'s", "'ll", *"0;", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -18,17 +20,23 @@ def path(request):
     return Path(os.environ["TOKENIZER_DIR"], request.param)
 
 
-def test_encoding_by_word_equals_encoding_whole_texts(path, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CHARACTERS_AT_ONCE", 9)
-    monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 50)
+def encoded(encoder, *texts):
+    return [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
+
+
+@pytest.mark.parametrize("bytes_at_once", [9, 1000])
+def test_encoding_by_word_equals_encoding_whole_texts(path, monkeypatch, bytes_at_once):
+    monkeypatch.setattr(tokenizing, "_BYTES_AT_ONCE", bytes_at_once)
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 1000)
     encoder, tokenizer = Encoder(Encoding.from_file(path, 5)), Tokenizer.from_file(str(path))
     assert encoder.works_by_word
 
-    @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
-    @given(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join) | st.just(prose(1, 99)))
-    def check(text):
-        expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text).tolist() == [*expected, 5]
+    @settings(max_examples=500, deadline=None, database=None, derandomize=True)
+    @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), max_size=5))
+    @example([prose(1, 99), "", "".join(map("".join, product(AWKWARD, repeat=3)))[:3000]])
+    def check(texts):
+        whole = tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert encoded(encoder, *texts) == [[*each.ids, 5] for each in whole]
 
     check()
 
@@ -38,10 +46,11 @@ def test_other_kinds_of_tokenizer_get_whole_texts(path):
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
     encoder = Encoder(Encoding(tokenizer.to_str(), 0))
     assert not encoder.works_by_word
-    assert encoder.encode("a few words").tolist() == [*tokenizer.encode("a few words").ids, 0]
+    assert encoded(encoder, "a few words") == [[*tokenizer.encode("a few words").ids, 0]]
 
 
 def test_special_tokens_can_be_read_as_plain_text(path):
     special = Tokenizer.from_file(str(path)).token_to_id("<|endoftext|>")
-    assert special in Encoder(Encoding.from_file(path, 0)).encode("a <|endoftext|>")
-    assert special not in Encoder(Encoding.from_file(path, 0, True)).encode("a <|endoftext|>")
+    for as_text in (False, True):
+        (ids,) = encoded(Encoder(Encoding.from_file(path, 0, as_text)), "a <|endoftext|>")
+        assert (special not in ids) == as_text
