@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import stack
+from storegauge.functions.frames import shuffle_width, stack
 from storegauge.llm.rows import private_name, settle, sum_before
 from storegauge.llm.tasks import Batches, bundles, map_batches
 from storegauge.llm.tokenizing import Encoding, encodable_text
@@ -47,7 +47,7 @@ def cut_pieces(documents: DataFrame, encoding: Encoding, capacity: int) -> DataF
     )
 
 
-def pack(pieces: DataFrame, capacity: int, rows_per_range: int = 2_000_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add each piece's ``sequence_id`` and ``offset``, using as few sequences as best fit finds.
 
     Any rows with a ``length`` from 1 to ``capacity`` will do, and each gets a place of its own,
@@ -55,8 +55,8 @@ def pack(pieces: DataFrame, capacity: int, rows_per_range: int = 2_000_000) -> D
     Pieces of equal length rank in their input order. Rows of another or no length get null in both
     columns. See the package for empty tables and clashing columns.
 
-    Of all the pieces, only a count per length leaves the executors. A length with more than
-    ``rows_per_range`` rows is swept by several tasks.
+    Of all the pieces, only a count per length leaves the executors. A length with more than one
+    task's share of the rows is swept by several tasks.
     """
     number = private_name("number")
     numbered = settle(
@@ -66,7 +66,7 @@ def pack(pieces: DataFrame, capacity: int, rows_per_range: int = 2_000_000) -> D
     is_partial = F.coalesce(F.col("length").between(1, capacity - 1), F.lit(False))
     partial_pieces = numbered.where(is_partial)
     waiting = partial_pieces.selectExpr("false AS is_gap", f"{number} AS id", "int(length) AS size")
-    places, opened = _best_fit(waiting, capacity, rows_per_range)
+    places, opened = _best_fit(waiting, capacity)
     is_full = F.col("length") == capacity
     on_their_own = numbered.where(~is_partial).withColumns(
         {
@@ -141,14 +141,16 @@ class _Census:
             most *= 2
         return certain.clip(1, most)
 
-    def lanes(self, rows_per_range: int) -> Column:
-        """Into how many ranges the rows of a ``size`` are split."""
-        lanes = -(-np.maximum(self.pieces, self.gaps * self.seats()) // rows_per_range)
+    def lanes(self, tasks: int) -> Column:
+        """Into how many ranges the rows of a ``size`` are split, each a task's share at most."""
+        rows = np.maximum(self.pieces, self.gaps * self.seats())
+        rows[: self.lengths[0]] = 0
+        lanes = np.ceil(rows / rows.sum() * tasks).astype(int)
         pairs = "".join(f", {size}, {lanes[size]}" for size in np.flatnonzero(lanes > 1))
-        return F.expr(f"coalesce(try_element_at(map(-1, 1{pairs}), size), 1)")
+        return F.expr(f"coalesce(try_element_at(map(0, 1{pairs}), size), 1)")
 
 
-def _best_fit(entries: DataFrame, capacity: int, rows_per_range: int) -> tuple[DataFrame, int]:
+def _best_fit(entries: DataFrame, capacity: int) -> tuple[DataFrame, int]:
     """Each piece's ``id``, ``sequence_id`` and ``offset``, and the number of sequences."""
     none_placed = entries.limit(0).selectExpr("id", "id AS sequence_id", "id AS offset")
     steps, opened = [], 0
@@ -158,7 +160,7 @@ def _best_fit(entries: DataFrame, capacity: int, rows_per_range: int) -> tuple[D
         empty = entries.sparkSession.range(opened, opened + fresh)
         opened += fresh
         entries = entries.union(empty.selectExpr("true", "id", str(capacity)))
-        matched = _match(entries, census, rows_per_range)
+        matched = _match(entries, census)
         steps.append(settle(_fill(matched, capacity), "packing-step"))
         entries = steps[-1].where("offset IS NULL").select("is_gap", "id", "size")
     placed = (step.where("offset IS NOT NULL").select(*none_placed.columns) for step in steps)
@@ -167,7 +169,7 @@ def _best_fit(entries: DataFrame, capacity: int, rows_per_range: int) -> tuple[D
     return places, opened
 
 
-def _match(entries: DataFrame, census: _Census, rows_per_range: int) -> DataFrame:
+def _match(entries: DataFrame, census: _Census) -> DataFrame:
     """Add to gaps, and to the pieces that win a seat, the ``sequence_id`` and its ``room``.
 
     Swept from large to small, free seats pile up on a stack and each piece takes the top one. The
@@ -175,10 +177,11 @@ def _match(entries: DataFrame, census: _Census, rows_per_range: int) -> DataFram
     So no stack is needed: a piece's seat is the row before it at the same height.
     """
     seats = f"least(greatest(size div {census.lengths[-1]}, 1), {census.seats()[-1]})"
+    lanes = census.lanes(shuffle_width(entries.sparkSession))
     rows = (
         entries.where(F.col("size") >= census.lengths[0])
         .withColumn("seat", F.expr(f"explode(sequence(1, if(is_gap, {seats}, 1)))"))
-        .withColumn("lane", F.pmod(F.xxhash64("id", "seat"), census.lanes(rows_per_range)))
+        .withColumn("lane", F.pmod(F.xxhash64("id", "seat"), lanes))
         .withColumn("step", F.expr("if(is_gap, 1, -1)"))
     )
     cell, order = ["size", "is_gap", "lane"], [F.desc("size"), F.desc("is_gap"), F.asc("lane")]
@@ -229,7 +232,7 @@ def _cut(batches: Batches, encoding: Encoding, capacity: int) -> Batches:
 def _each_piece(batches: Batches, encoding: Encoding, capacity: int) -> Iterator[dict]:
     encoder = encoding.encoder()
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
                 start = max(0, end - capacity)
                 yield {

@@ -46,9 +46,9 @@ def best_fit_decreasing(lengths, capacity):
     return len(gaps)
 
 
-def packed_lengths(spark, lengths, capacity, **options):
+def packed_lengths(spark, lengths, capacity):
     pieces = frame(spark, "length long", [(length,) for length in lengths])
-    return packing.pack(pieces, capacity, **options).collect()
+    return packing.pack(pieces, capacity).collect()
 
 
 def test_each_piece_takes_the_tightest_gap_that_a_longer_one_has_left(spark):
@@ -62,7 +62,7 @@ def test_each_piece_takes_the_tightest_gap_that_a_longer_one_has_left(spark):
 def test_about_as_few_sequences_as_the_sequential_method(spark, shortest, longest):
     draw = random.Random(1)
     lengths = [draw.randint(shortest, longest) for _ in range(2000)] + [longest // 3] * 1000
-    packed = packed_lengths(spark, lengths, 200, rows_per_range=100)
+    packed = packed_lengths(spark, lengths, 200)
     assert Counter(row.length for row in packed) == Counter(lengths)
     assert len(sequence_lengths(packed, 200)) <= 1.002 * best_fit_decreasing(lengths, 200) + 1
 
