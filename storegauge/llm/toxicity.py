@@ -15,8 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import spread
-from storegauge.llm.rows import keyed, private_name, sample_texts, whole_text
+from storegauge.functions.frames import join_hot_keys, spread
+from storegauge.llm.components import connected_components
+from storegauge.llm.rows import (
+    ROW_KEY,
+    keyed,
+    private_name,
+    sample_texts,
+    select_documents,
+    settle,
+    whole_text,
+)
+from storegauge.llm.simhash import fingerprint, hamming_links
 from storegauge.llm.tasks import value_function
 from storegauge.storage.scratch import discard
 
@@ -26,6 +36,7 @@ _SENTENCE = re.compile(r"[^\s.!?。！？][^\n.!?。！？]*[.!?。！？]*")
 # A longer run of letters counts as several words, which keeps the cache of words small.
 _WORD = re.compile(r"\w{1,40}")
 _STEM_LENGTHS = range(3, 9)
+_NEAR_COPY_BITS = 3
 # The likelihood-ratio statistics that chance alone exceeds once in 200, and in ten million, times.
 _LEAST_EVIDENCE, _CLEAR_EVIDENCE = 7.88, 28.4
 # Hazards: of a toxic label given by mistake, of one that is explained, and of one explained amply.
@@ -72,17 +83,18 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     sample_bytes: int = 16_000_000,
-    max_features: int = 5_000,
     sparsity: float = 1.5,
     steps: int = 400,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    It learns from a reproducible sample of at most ``sample_bytes`` of distinct whole texts per
-    label, weighted back to the labels' real shares. Spark picks the ``max_features`` words and
-    stems most typical of toxic documents. The fit pays up to ``sparsity`` for each unit of weight
-    on those that may be chance. Clear ones pay nothing, or an insult that always comes with others
-    would end at zero and its sentences could not be located.
+    Near copies with the same label count as one text, so a much-copied one neither fills the sample
+    nor makes its ordinary words look typical. The model learns from a reproducible sample of at
+    most ``sample_bytes`` of whole texts per label, weighted back to the labels' real shares.
+
+    Spark finds all words and stems that are typical of toxic documents. The fit pays up to
+    ``sparsity`` for each unit of weight on those that may be chance. Clear ones pay nothing, or an
+    insult that always comes with others would end at zero and its sentences could not be located.
 
     Labels with a null id or another value are ignored, and a document labelled both ways is toxic.
     Without evidence, as with no labels or only one kind, the model scores every text near 0.
@@ -92,11 +104,12 @@ def train_toxicity(
         .groupBy("doc_id")
         .agg((F.max("toxic") == 1).alias("stratum"))
     )
-    sized = keyed(documents, n_bytes=F.octet_length(whole_text()))
-    stored = sample_texts(documents, sized.distinct().join(verdicts, "doc_id"), sample_bytes)
+    labelled = settle(_fingerprinted(documents, verdicts), "labelled-fingerprints")
+    stored = sample_texts(documents, _without_near_copies(labelled), sample_bytes)
+    discard(labelled)
     readable = stored.withColumn("text", F.make_valid_utf8("text"))
     sample = spread(readable.withColumnRenamed("stratum", "toxic"))
-    features = _telling_features(sample, max_features)
+    features = _telling_features(sample)
     numbers = {feature: number for number, feature in enumerate(features)}
     as_bag = value_function(
         documents.sparkSession,
@@ -141,6 +154,33 @@ def _assessed(documents: DataFrame, model: ToxicityModel, threshold: float, name
     return documents.withColumn(name, of_text(F.make_valid_utf8(whole_text())))
 
 
+def _fingerprinted(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Keyed rows of the labelled documents, with ``n_bytes``, ``fingerprint`` and ``stratum``."""
+    of_text = value_function(documents.sparkSession, _fingerprint_of_words, "long")
+    rows = keyed(
+        select_documents(documents, keyed(documents).join(verdicts, "doc_id"), "left_semi"),
+        n_bytes=F.octet_length(whole_text()),
+        fingerprint=of_text(F.make_valid_utf8(whole_text())),
+    )
+    return rows.distinct().join(verdicts, "doc_id")
+
+
+def _fingerprint_of_words(text: str) -> int:
+    return fingerprint(" ".join(_WORD.findall(text.lower())).encode())
+
+
+def _without_near_copies(labelled: DataFrame) -> DataFrame:
+    """For each label, the row of the shortest text in each group of linked fingerprints."""
+    links = hamming_links(labelled, _NEAR_COPY_BITS)
+    components = connected_components(links).toDF("fingerprint", "component")
+    return (
+        join_hot_keys(labelled, components, ["fingerprint"], "left")
+        .groupBy("stratum", F.coalesce("component", "fingerprint"))
+        .agg(F.min(F.struct("n_bytes", *ROW_KEY)).alias("shortest"))
+        .select("stratum", "shortest.*")
+    )
+
+
 def _features(word: str) -> list[str]:
     return [word, *(word[:length] + "*" for length in _STEM_LENGTHS if length < len(word))]
 
@@ -149,7 +189,7 @@ def _distinct_features(text: str) -> Collection[str]:
     return {feature for word in set(_WORD.findall(text.lower())) for feature in _features(word)}
 
 
-def _telling_features(sample: DataFrame, count: int) -> dict[str, float]:
+def _telling_features(sample: DataFrame) -> dict[str, float]:
     """The features whose documents are toxic more often than chance explains, with the evidence."""
     toxic, total = sample.agg(F.count_if("toxic"), F.count("*")).first()
     if toxic in (0, total):
@@ -157,7 +197,7 @@ def _telling_features(sample: DataFrame, count: int) -> dict[str, float]:
     of_text = value_function(sample.sparkSession, _distinct_features, "array<string>")
     evidence = """2 * (hot * ln(hot / expected)
         + zeroifnull((seen - hot) * ln((seen - hot) / (seen - expected)))) AS evidence"""
-    ranked = (
+    telling = (
         sample.select("toxic", F.explode_outer(of_text("text")).alias("feature"))
         .groupBy("feature")
         .agg(F.count_if("toxic").alias("hot"), F.count("*").alias("seen"))
@@ -165,9 +205,9 @@ def _telling_features(sample: DataFrame, count: int) -> dict[str, float]:
         .where("feature IS NOT NULL AND hot > expected")
         .selectExpr("feature", evidence)
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
     )
-    return dict(ranked.take(count))
+    # The sample's size bounds their number. A fixed order keeps the fit reproducible.
+    return dict(sorted(telling.collect()))
 
 
 def _bag(text: str, numbers: dict[str, int]) -> dict:

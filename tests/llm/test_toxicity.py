@@ -73,6 +73,42 @@ def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     assert max(trained.assess(word)["score"] for word in copied.split()) < 0.3
 
 
+@pytest.mark.parametrize("sample_bytes", [16_000_000, 100_000])
+def test_near_copies_of_a_long_toxic_text_do_not_hide_other_insults(spark, sample_bytes):
+    draw, words = random.Random(5), ". ".join(prose(seed, 20) for seed in range(250)).split()
+
+    def near_copy(key):
+        edited = [*words[:key], f"edit{key}", *words[key + 1 :]] if key % 2 else words
+        return " ".join(edited) + "." + " " * key
+
+    rows = [(key, f"{near_copy(key)} {INSULTS[0]}.") for key in range(100)]
+    rows += [(key, sentence(draw, INSULTS[key % 3])) for key in range(100, 145)]
+    rows += [(key, sentence(draw)) for key in range(145, 300)]
+    labels = labels_of(spark, [(key, int(key < 145)) for key, _ in rows])
+    trained = train_toxicity(documents_of(spark, rows), labels, sample_bytes)
+    assert all(trained.assess(sentence(draw, word))["score"] > 0.8 for word in INSULTS)
+    assert all((trained.assess(text)["score"] >= 0.3) == (key < 145) for key, text in rows)
+    assert not trained.weights.keys() & set(words)
+
+
+def test_thousands_of_clearer_words_do_not_push_out_an_insult(spark):
+    draw, words = random.Random(6), prose(6, 2000).split()
+    rows = [(key, " ".join(draw.sample(words, len(words)))) for key in range(20)]
+    rows += [(key, sentence(draw, INSULTS[0])) for key in range(20, 32)]
+    rows += [(key, sentence(draw)) for key in range(32, 200)]
+    labels = labels_of(spark, [(key, int(key < 32)) for key, _ in rows])
+    trained = train_toxicity(documents_of(spark, rows), labels)
+    assert trained.assess(sentence(draw, INSULTS[0]))["score"] > 0.8
+
+
+def test_near_copies_with_different_labels_both_count(spark):
+    rows = [(key, f"{prose(key, 2000)}. {INSULTS[0]}.") for key in range(25)]
+    rows += [(25 + key, f"{prose(key, 2000)}.") for key in range(25)]
+    labels = labels_of(spark, [(key, int(key < 25)) for key, _ in rows])
+    trained = train_toxicity(documents_of(spark, rows), labels)
+    assert all((trained.assess(text)["score"] >= 0.3) == (key < 25) for key, text in rows)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = data_root / "sf0.1"
     labels = dict(sample_rows(folder, "labels", "doc_id", "toxic"))
