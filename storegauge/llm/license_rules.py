@@ -33,6 +33,8 @@ CUES = [
     "advertising",
     "misrepresented",
     "domain",
+    "subject",
+    "gpl",
 ]
 
 _AFFIRMED = r"(?<!not )(?<!not be )(?<!n t )(?<!never )(?<!no longer )"

@@ -54,6 +54,8 @@ CASES = {
     ),
     "// SPDX-License-Identifier: Apache-2.0 OR MIT": (["Apache-2.0", "MIT"], "permissive"),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
+    "This file is subject to the terms of the MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "Released under the GPLv2. Use GPL 2 or any later one.": (["GPL-2.0-or-later"], "copyleft"),
     "Made available under the Eclipse Public License 2.0.": (["EPL-2.0"], "copyleft"),
     "License: BSD-2-Clause. License: new BSD. License: BSD. License: ISC": (
         ["BSD-2-Clause", "BSD-3-Clause", "BSD", "ISC"],
