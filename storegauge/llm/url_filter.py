@@ -18,8 +18,6 @@ from storegauge.llm.rows import private_name, settle
 from storegauge.llm.tasks import value_function
 from storegauge.storage.scratch import discard
 
-LONGEST_WORD = 24
-
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Runs of letters. A host's labels have at most 63, and longer runs are taken in parts of that size.
 _LETTERS = r"\p{L}{1,63}"
@@ -161,8 +159,8 @@ def _looked_up(rows: DataFrame, by: Column | str, lookup: DataFrame, name: str)
 
 def _host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     """Each host with its words. A name is split once, knowing the counts of its own substrings."""
-    counts = settle(counts.where(F.length("word") <= LONGEST_WORD), "word-counts")
-    (total,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
+    counts = settle(counts, "word-counts")
+    total, longest = counts.agg(F.zeroifnull(F.sum("count")), F.max(F.length("word"))).first()
     # Only a host's first name carries the host, which may be very long.
     names = settle(
         hosts.withColumn("host_key", F.sha2("host", 256))
@@ -171,7 +169,8 @@ def _host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
         "host-names",
     )
     substrings = f"""array_distinct(flatten(transform(sequence(1, length(name)), start ->
-        transform(sequence(1, {LONGEST_WORD}), letters -> substring(name, start, letters)))))"""
+        transform(sequence(1, least({longest or 1}, length(name) - start + 1)),
+            letters -> substring(name, start, letters)))))"""
     split = value_function(
         hosts.sparkSession, lambda name, known: segment(name, dict(known), total), "array<string>"
     )

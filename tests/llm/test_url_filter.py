@@ -38,6 +38,29 @@ def test_viterbi_finds_the_likeliest_of_all_splits(name):
     assert likelihood(found) / max(map(likelihood, splits)) == pytest.approx(1)
 
 
+def host_tokens(spark, hosts, counts):
+    pages = frame(spark, "url string", [(f"http://{host}/",) for host in hosts])
+    found = url_filter.tokenize_urls(pages, frame(spark, "word string, count long", counts.items()))
+    return dict(found.select("host", "tokens").collect())
+
+
+def test_known_words_of_any_length_are_found_in_a_host(spark):
+    compound, longest = "donaudampfschifffahrtsgesellschaft", "news" * 15 + "ona"
+    counts = COUNTS | {compound: 3, "donau": 5, "gesellschaft": 5, longest: 1}
+    expected = {f"free{compound}news": ["free", compound, "news"], longest: [longest]}
+    assert host_tokens(spark, expected, counts) == expected
+
+
+def test_long_words_count_towards_the_total(spark):
+    # Two words beat their rarer compound only while 10 * 10 exceeds the total.
+    counts = {"sun": 10, "day": 10, "sunday": 1, "z" * 25: 1000}
+    assert host_tokens(spark, ["sunday"], counts) == {"sunday": ["sunday"]}
+
+
+def test_no_letter_is_lost_without_counted_words(spark):
+    assert "".join(host_tokens(spark, ["freenews"], {})["freenews"]) == "freenews"
+
+
 def test_naive_bayes_scores_the_words_of_host_and_path(spark):
     examples = [
         (["casino", "bonus"], True), (["news", "free"], False), (["news"], False), (["x"], None)
