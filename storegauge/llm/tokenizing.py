@@ -81,7 +81,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = encoding.specials_as_text
         self._end = np.array([encoding.end_id], ID_TYPE)
         self.works_by_word = _splits_at_words(self._tokenizer)
-        self._cache = _WordCache(self._ask)
+        self._cache = WordCache(self._ask)
         # Before an added token the tokenizer sees the end of a text, so that starts no word.
         added = self._tokenizer.get_added_tokens_decoder().values()
         initials = {re.escape(token.content.encode()[:1]) for token in added}
@@ -154,7 +154,7 @@ class Encoder:
         return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
 
 
-class _WordCache:
+class WordCache:
     """The ids of a million words or so, in flat arrays that take a quarter of a dict's memory."""
 
     def __init__(self, ask: Callable[[list[bytes]], pa.Array]):
