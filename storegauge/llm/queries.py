@@ -10,15 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storegauge.llm import packing, token_store, toxicity, url_filter
+from storegauge.llm import alignment, packing, token_store, toxicity, url_filter
+from storegauge.llm.credential_parts import STRONG_KINDS
 from storegauge.llm.decontamination import contamination
 from storegauge.llm.exact_dedup import exact_duplicates
 from storegauge.llm.licenses import scan_licenses
 from storegauge.llm.rows import covered, whole_text
+from storegauge.llm.secret_scan import scan_secrets
 from storegauge.llm.sharding import assign_shards
 from storegauge.llm.simhash import near_duplicates
 from storegauge.llm.substring_dedup import remove_repeats
 from storegauge.llm.tokenizing import Encoding
+from storegauge.llm.vocabularies import Vocabulary
 from storegauge.storage.scratch import scratch_path
 
 SHARDS = 8
@@ -154,6 +157,41 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens align, and how usual that is."""
+    a = Vocabulary.from_file(_tokenizer_path(tokenizer_dir, "byte_bpe_50k.json"))
+    b = Vocabulary.from_file(_tokenizer_path(tokenizer_dir, "piece_bpe_32k.model"))
+    aligned = alignment.align_tokens(read_table(spark, data_dir, "documents"), a, b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2(alignment.groups_text(spark), 256)).otherwise("")
+    scored = alignment.link_agreement(
+        aligned.withColumn("groups_sha256", digest), alignment.link_counts(aligned)
+    )
+    return scored.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its self-evident secrets by kind, and all spans with the linked weak ones."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secret_spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spelled, ",")
+
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS),
+        F.sha2(listed(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secret_spans")).alias("spans"),
+        F.size("credentials").cast("long").alias("n_credentials"),
+    )
+
+
 def is_held_out() -> Column:
     """Whether a row belongs to the quarter whose labels are kept for testing. No null id does."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -169,7 +207,11 @@ def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> D
 
 
 def _encoding(tokenizer_dir: str | None, file_name: str, end_id: int) -> Encoding:
-    return Encoding.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], file_name), end_id)
+    return Encoding.from_file(_tokenizer_path(tokenizer_dir, file_name), end_id)
+
+
+def _tokenizer_path(tokenizer_dir: str | None, file_name: str) -> Path:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], file_name)
 
 
 def _with_ids_digested(rows: DataFrame) -> DataFrame:
