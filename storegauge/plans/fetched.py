@@ -67,11 +67,13 @@ def merge_responses(
     responses: DataFrame,
     *tables: str,
     wanted: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+    append: bool = False,
 ) -> dict[str, int]:
     """Merge responses into these tables, side by side, and log those that cannot be used.
 
-    ``wanted`` may narrow the rows for a table. The latest response wins, whenever it lands.
-    Returns the number of records read for each table.
+    ``wanted`` may narrow the rows for a table. The latest response wins, whenever it lands. With
+    ``append``, which suits frequent small loads, keyed rows are written without touching the stored
+    ones. Returns the number of records read for each table.
     """
 
     def merge(name: str) -> int:
@@ -80,6 +82,8 @@ def merge_responses(
         rows = wanted(name, feed.normalize(rejections.responses))
         if feed.snapshot:
             table.replace_slices(rows, feed.snapshot, newest_by="response_id")
+        elif append:
+            table.append(rows, newest_by="response_id")
         else:
             table.upsert(rows, newest_by="response_id")
         return rejections.report()
@@ -182,5 +186,5 @@ def export_backfill_requests(workspace: Workspace, today: date, output_dir: str)
 
 
 def _load(workspace: Workspace, name: str) -> DataFrame:
-    merge_responses(workspace, workspace.input("api_responses"), name)
+    merge_responses(workspace, workspace.input("api_responses"), name, append=True)
     return workspace.table(name).read()

@@ -37,6 +37,24 @@ def store_key_violations(workspace: Workspace) -> DataFrame:
     ).where("row_count > 1")
 
 
+def store_null_values(workspace: Workspace) -> DataFrame:
+    """Stored rows that lack a required value, as those do that are older than its column."""
+    return stack(
+        quality.null_values(name, workspace.table(name).read(), spec.key, spec.required)
+        for name, spec in TABLES.items()
+        if spec.required
+    )
+
+
+def compact_store(workspace: Workspace) -> list[str]:
+    """Fold all appended batches into their tables, so that readers need not apply them.
+
+    Returns the tables that had any. Schedule it for a time when no load is running.
+    """
+    rewritten = side_by_side(workspace.spark, *(workspace.table(name).compact for name in TABLES))
+    return [name for name, parts in zip(TABLES, rewritten) if parts]
+
+
 def superseded_folders(workspace: Workspace) -> list[str]:
     """Folders that no table uses any more. They may be expired while no job is running."""
     return [folder for name in TABLES for folder in workspace.table(name).superseded_folders()]

@@ -32,6 +32,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        file_system, path = self.hadoop()
+        return file_system.getContentSummary(path).getLength()
+
     def count(self, pattern: str) -> int:
         """How many names in this folder match a glob pattern."""
         return len(self._matches(pattern))

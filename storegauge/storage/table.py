@@ -4,6 +4,9 @@ Overwriting Parquet in place deletes the old rows before the new ones are safe.
 to a new folder, and a small note in ``_versions`` then names the folders that make up the table.
 Until that note exists readers see the previous contents, and frames read earlier stay valid.
 Large tables have a folder per month or hash bucket, and a change rewrites only those it touches.
+
+A day's batch may touch every bucket. It can instead be appended, which writes nothing but the
+batch. Readers apply such pending batches, until a compaction folds them into the table's parts.
 """
 
 from collections.abc import Collection, Sequence
@@ -13,12 +16,18 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import shuffle_width
+from storegauge.functions.frames import latest_per_key, shuffle_width
 from storegauge.storage.location import Journal, Location
 from storegauge.storage.scratch import materialized
 
 PART = "part"
 WHOLE_TABLE = "all"
+PENDING = "pending"
+
+# Pending batches are weighed after so many, and compacted if they reach this share of the parts
+# that they change. Compactions then add a bounded multiple to the bytes that were appended.
+_BATCHES_BETWEEN_WEIGHINGS = 8
+_SHARE_WORTH_COMPACTING = 0.25
 
 # For each part of a table, the folders that hold its rows.
 Folders = dict[str, list[str]]
@@ -96,7 +105,7 @@ class Table:
         """
         version = self._versions.latest()
         added = [name for name in self.spec.types if name not in self._stored_types(version)]
-        self._publish(version, version["folders"] if version else None)
+        self._publish(version, version["folders"] if version else None, **_appended(version))
         return added
 
     def clear(self) -> None:
@@ -111,7 +120,7 @@ class Table:
 
     def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
         """Replace the given parts, even where ``rows`` has none, and leave all others."""
-        version = self._versions.latest()
+        version = self._compacted()
         in_parts = F.expr(self._part_by(version)).isin(*parts)
         written = self._write(self._aligned(rows).where(in_parts), version, verify=True)
         self._publish(version, _folders(version, without=parts) | written)
@@ -124,6 +133,35 @@ class Table:
         """
         return self.replace_slices(rows, self.spec.key, newest_by)
 
+    def append(self, rows: DataFrame, newest_by: str | None = None) -> None:
+        """An ``upsert`` that costs what the batch costs, however large the table is.
+
+        The stored rows are neither read nor rewritten. An empty batch changes nothing, and neither
+        does a repeat of the last one, as a resumed stream sends it. ``newest_by`` may not be null.
+        """
+        version = self._versions.latest()
+        pending = _appended(version)["pending"]
+        if not _folders(version) or any(batch["newest_by"] != newest_by for batch in pending):
+            self.upsert(rows, newest_by)
+            return
+        folder = f"{uuid4().hex}/{PART}={PENDING}"
+        digest = self._write_batch(rows, folder, version["number"], newest_by)
+        if digest in (None, version.get("last_batch")):
+            return
+        parts = self._verify(self._scan({PENDING: [folder]}), version)
+        pending = [*pending, {"folder": folder, "parts": parts, "newest_by": newest_by}]
+        self._publish(version, _folders(version), pending=pending, last_batch=digest)
+        if len(pending) % _BATCHES_BETWEEN_WEIGHINGS == 0 and self._is_worth_compacting():
+            self.compact()
+
+    def compact(self) -> list[str]:
+        """Fold the pending batches into the parts that they change, and return those parts."""
+        version = self._versions.latest()
+        if parts := _changed_parts(version):
+            written = self._write(self._rows(version, parts), version, verify=False)
+            self._publish(version, _folders(version) | written, last_batch=version["last_batch"])
+        return sorted(parts)
+
     def replace_slices(
         self, rows: DataFrame, slice_key: Sequence[str], newest_by: str | None = None
     ) -> list[str]:
@@ -132,7 +170,7 @@ class Table:
         A slice must lie within one part. The incoming rows are written first: that computes them
         once, and tells Spark whether they are few enough to broadcast past the stored ones.
         """
-        version = self._versions.latest()
+        version = self._compacted()
         if not _folders(version):
             written = self._write(self._aligned(rows), version, verify=True)
         else:
@@ -154,12 +192,14 @@ class Table:
             written = self._write(unseen, version, verify=False)
         before = _folders(version)
         grown = {part: before.get(part, []) + folders for part, folders in written.items()}
-        self._publish(version, before | grown)
+        self._publish(version, before | grown, **_appended(version))
         return self._scan(written).drop(self.spec.stamp)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention policy to expire."""
-        used = {name for names in _folders(self._versions.latest()).values() for name in names}
+        version = self._versions.latest()
+        used = {name for names in _folders(version).values() for name in names}
+        used |= {batch["folder"] for batch in _appended(version)["pending"]}
         return [
             f"{self.folder.path}/{write}/{part}"
             for write in self.folder.names()
@@ -167,6 +207,24 @@ class Table:
             if part.startswith(f"{PART}=") and f"{write}/{part}" not in used
         ]
 
+    def _compacted(self) -> dict | None:
+        """The latest version, once it has no pending batches."""
+        version = self._versions.latest()
+        if not _changed_parts(version):
+            return version
+        self.compact()
+        return self._versions.latest()
+
+    def _is_worth_compacting(self) -> bool:
+        version = self._versions.latest()
+        batches = [batch["folder"] for batch in version["pending"]]
+        folders = _folders(version)
+        stored = [name for part in _changed_parts(version) for name in folders.get(part, [])]
+        batch_bytes, stored_bytes = (
+            sum((self.folder / name).size() for name in names) for names in (batches, stored)
+        )
+        return batch_bytes >= _SHARE_WORTH_COMPACTING * stored_bytes
+
     def _aligned(self, rows: DataFrame) -> DataFrame:
         given = {name: f"`{name}`" for name in rows.columns}
         columns = [
@@ -252,13 +310,35 @@ class Table:
             self._verify(self._scan(written), version)
         return written
 
-    def _publish(self, previous: dict | None, folders: Folders | None, anew: bool = False) -> None:
+    def _write_batch(
+        self, rows: DataFrame, folder: str, number: int, newest_by: str | None
+    ) -> str | None:
+        """Write a batch that no reader knows yet. Returns a digest of its rows, if it has any."""
+        content = ", ".join(f"`{name}`, `{name}` IS NULL" for name in self.spec.types)
+        digest = F.expr(f"string(sum(CAST(xxhash64({content}) AS decimal(28)))) AS digest")
+        unordered = F.count_if(F.isnull(newest_by or "_batch")).alias("unordered")
+        numbered, seen = self._aligned(rows).withColumn("_batch", F.lit(number)), Observation()
+        numbered.observe(seen, digest, unordered).write.parquet((self.folder / folder).path)
+        if seen.get["unordered"]:
+            raise KeyViolation(f"{self.spec.name}: {seen.get['unordered']} rows lack {newest_by}")
+        return seen.get["digest"]
+
+    def _publish(
+        self,
+        previous: dict | None,
+        folders: Folders | None,
+        anew: bool = False,
+        pending: Sequence[dict] = (),
+        last_batch: str | None = None,
+    ) -> None:
         continued = None if anew else previous
         version = {
             "columns": self._stored_types(previous) | self.spec.types,
             "generation": (continued or {}).get("generation") or uuid4().hex,
             "part_by": self._part_by(continued) if folders else None,
             "folders": folders,
+            "pending": list(pending),
+            "last_batch": last_batch,
         }
         if previous is None or previous | version != previous:
             self._versions.add(version, after=previous)
@@ -271,17 +351,42 @@ class Table:
         return stored
 
     def _rows(self, version: dict | None, parts: Collection[str] | None) -> DataFrame:
-        folders = _folders(version)
-        return self._scan({p: folders[p] for p in folders if parts is None or p in parts})
-
-    def _scan(self, folders: Folders) -> DataFrame:
+        """The rows of some parts. Only those that pending batches change take part in a join."""
+        folders, changed = _folders(version), _changed_parts(version)
+        if parts is not None:
+            folders, changed = {p: folders[p] for p in folders if p in parts}, changed & set(parts)
+        settled = self._scan({p: folders[p] for p in folders if p not in changed})
+        if not changed:
+            return settled
+        batches = [batch for batch in version["pending"] if changed.intersection(batch["parts"])]
+        changes = self._scan({PENDING: [batch["folder"] for batch in batches]}, "_batch int")
+        if parts is not None:
+            changes = changes.where(F.expr(self._part_by(version)).isin(*changed))
+        key, newest_by = self.spec.key, batches[0]["newest_by"]
+        if len(batches) > 1:
+            changes = latest_per_key(changes, key, *filter(None, [newest_by, "_batch"]))
+        stored = self._scan({p: folders[p] for p in folders if p in changed})
+        merged = self._merged(stored, changes.select(*stored.columns), key, newest_by)
+        return settled.unionByName(merged)
+
+    def _scan(self, folders: Folders, *more_columns: str) -> DataFrame:
         paths = [f"{self.folder.path}/{name}" for names in folders.values() for name in names]
         if not paths:
             return self._aligned(self.spark.range(0).limit(0))
-        schema = f"{self.spec.columns}, {self.spec.stamp} timestamp"
+        schema = ", ".join([self.spec.columns, f"{self.spec.stamp} timestamp", *more_columns])
         return self.spark.read.schema(schema).parquet(*paths)
 
 
 def _folders(version: dict | None, without: Collection[str] = ()) -> Folders:
     folders = (version and version["folders"]) or {}
     return {part: names for part, names in folders.items() if part not in without}
+
+
+def _appended(version: dict | None) -> dict:
+    """A version's ``pending`` batches, oldest first, and the digest of the ``last_batch``."""
+    version = version or {}
+    return {"pending": version.get("pending", []), "last_batch": version.get("last_batch")}
+
+
+def _changed_parts(version: dict | None) -> set[str]:
+    return {part for batch in _appended(version)["pending"] for part in batch["parts"]}

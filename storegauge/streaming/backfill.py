@@ -34,7 +34,7 @@ def run_backfill(
     run_id, totals = run_id or uuid4().hex, Counter()
 
     def load(responses: DataFrame, batch_no: int) -> None:
-        totals.update(merge_responses(workspace, responses, *_TABLES))
+        totals.update(merge_responses(workspace, responses, *_TABLES, append=True))
         log.info("After batch %d this run has read these records: %s", batch_no, dict(totals))
 
     for name in _TABLES:

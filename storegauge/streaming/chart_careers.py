@@ -30,7 +30,7 @@ def chart_careers(ranks: DataFrame) -> DataFrame:
 def track_chart_careers(workspace: Workspace, landing: Landing, reset: bool = False) -> None:
     """Bring ``chart_careers`` up to date with newly landed snapshots.
 
-    Spark's state store counts each batch exactly once, and only changed careers are upserted.
+    Spark's state store counts each batch exactly once, and only changed careers are appended.
     The table mirrors that state, so it starts empty whenever the state does.
     """
     table = workspace.table("chart_careers")
@@ -40,6 +40,6 @@ def track_chart_careers(workspace: Workspace, landing: Landing, reset: bool = Fa
     progress.begin(reset)
     progress.drain(
         chart_careers(landing.stream(workspace.spark, "chart_ranks")),
-        lambda changed, _batch_no: table.upsert(changed),
+        lambda changed, _batch_no: table.append(changed),
         output_mode="update",
     )

@@ -24,5 +24,5 @@ def follow_responses(
     progress.begin(reset)
     progress.drain(
         landing.stream(workspace.spark, "api_responses"),
-        lambda responses, _batch_no: merge_responses(workspace, responses, *tables),
+        lambda responses, _batch_no: merge_responses(workspace, responses, *tables, append=True),
     )

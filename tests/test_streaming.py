@@ -34,14 +34,17 @@ def land(tmp_path):
 
 def crash_after_writing(job, *arguments):
     """Run a job that dies after its batch is in the table but before its progress is recorded."""
-    upsert = Table.upsert
 
-    def upsert_and_die(table, *args, **kwargs):
-        upsert(table, *args, **kwargs)
-        raise RuntimeError("stopped for the test")
+    def fatal(write):
+        def write_and_die(table, *args, **kwargs):
+            write(table, *args, **kwargs)
+            raise RuntimeError("stopped for the test")
+
+        return write_and_die
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "upsert", upsert_and_die)
+        patch.setattr(Table, "upsert", fatal(Table.upsert))
+        patch.setattr(Table, "append", fatal(Table.append))
         job(*arguments)
 
 
