@@ -1,4 +1,4 @@
-"""Reading JSON of any size without losing how each value was written.
+"""Reading JSON of any length without losing how each value was written.
 
 The vendor tells cents from dollars by writing ``12``, ``12.0`` or ``"12"``. Spark's parser would
 read all three alike and round long fractions, and its variant type has size limits. So before
@@ -7,6 +7,9 @@ parsing, ``marked`` turns every scalar into a string that shows its kind: the nu
 
 A field's spellings are read in a loop over an array. Written out one by one, they grow Spark's
 generated code past the size that the JVM is willing to compile.
+
+Spark's parser has two limits that no option lifts, on nesting and on the length of a field's name.
+``exceeds_limits`` tells such text from text that is not JSON.
 """
 
 from collections.abc import Callable
@@ -19,6 +22,10 @@ from storegauge.functions.text import to_exact, without_exponent
 
 Reader = Callable[[Column], Column]
 
+# One level less than the parser's own limit, as a body is parsed inside a list.
+DEEPEST_NESTING = 999
+LONGEST_NAME = 50_000
+
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _UP_TO_NEXT_SCALAR = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)'
@@ -40,6 +47,23 @@ def parsed(json: Column, schema: str) -> Column:
     return F.from_json(json, schema, _STRICT_AND_UNLIMITED)
 
 
+def exceeds_limits(json: Column) -> Column:
+    """Whether the text is nested too deeply, or has too long a field name, to be parsed."""
+
+    def descend(depth: Column, bracket: Column) -> Column:
+        step = F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.when(depth > DEEPEST_NESTING, depth).otherwise(depth + step)
+
+    def is_too_long(name: Column) -> Column:
+        code_units = F.octet_length(F.encode(F.make_valid_utf8(name), "UTF-16BE")) / 2
+        return code_units > LONGEST_NAME
+
+    brackets = F.regexp_replace(json, rf'"{_CHARACTERS}"?|[^"\[\]{{}}]++', "")
+    names = F.regexp_extract_all(json, F.lit(rf'"({_CHARACTERS})"\s*+:|"{_CHARACTERS}"?'), 1)
+    depth = F.aggregate(F.split(brackets, ""), F.lit(0), descend)
+    return (depth > DEEPEST_NESTING) | F.exists(names, is_too_long)
+
+
 def member(value: Column, path: str) -> Column:
     """The value at a dotted path inside an object."""
     for name in path.split("."):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from storegauge.operators.estimates import current_estimates
 from storegauge.operators.rules import Rules
 from storegauge.sources import payloads
-from storegauge.sources.inputs import INPUT_SCHEMAS, read_dumps, read_input
-from storegauge.sources.vendor_dumps import Dumps
+from storegauge.sources.folders import Delivery
+from storegauge.sources.inputs import INPUT_SCHEMAS, read_delivery, read_input
 from storegauge.storage.schemas import TABLES
 from storegauge.storage.scratch import scratch_path
 from storegauge.storage.table import Table
@@ -46,8 +46,8 @@ class Workspace:
         return Rules(self.input("rule_sets"))
 
     @property
-    def dumps(self) -> Dumps:
-        return read_dumps(self.spark, self.input_dir)
+    def delivery(self) -> Delivery:
+        return read_delivery(self.spark, self.input_dir)
 
     def input(self, name: str) -> DataFrame:
         """An input table as it was delivered."""

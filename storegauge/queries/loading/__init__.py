@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from storegauge.operators import coverage, quality
 from storegauge.operators.estimates import ESTIMATE_KEY
-from storegauge.plans import fetched, imports
+from storegauge.plans import fetched, imports, inspection
 from storegauge.plans.workspace import Workspace
 from storegauge.queries.context import TODAY
-from storegauge.sources import company_exports, payloads, responses, vendor_dumps
+from storegauge.sources import company_exports, payloads, responses, validation, vendor_dumps
 from storegauge.sources.headers import file_headers
-from storegauge.sources.inputs import read_input
-from storegauge.storage.scratch import materialize
+from storegauge.sources.inputs import read_delivery, read_input
+from storegauge.storage.scratch import materialize, scratch_path
 
 ESTIMATE_COLUMNS = [*ESTIMATE_KEY, "downloads", "revenue_cents", "origin"]
 
@@ -68,7 +68,7 @@ def import_company_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each label column in the raw exports, to look over before loading them."""
-    files = read_input(spark, data_dir, "landed_files")
+    files = read_delivery(spark, data_dir)
     sheets = {"product": ["product_code"], "market": ["market"]}
     changes = {name: [f"{name}_from", f"{name}_to"] for name in ("class", "genre", "subgenre")}
     return quality.profile_values(
@@ -84,6 +84,23 @@ def profile_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.header_drift(materialize(headers, "headers"))
 
 
+def validate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the landed files: per file, its loadable, superseded, skipped and rejected lines."""
+    workspace = Workspace.temporary(spark, data_dir)
+    return inspection.validate_delivery(workspace, scratch_path(spark, "reports")).drop("file_name")
+
+
+def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line that a load refuses for lack of a value, with the column and the reason."""
+    lines = validation.checked_lines(read_delivery(spark, data_dir))
+    return validation.missing_required_values(lines)
+
+
+def sample_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five lines from anywhere in each landed dump and export, the same on every run."""
+    return validation.sample_lines(validation.checked_lines(read_delivery(spark, data_dir)))
+
+
 def insert_missing_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimates after adding a bulk delivery that may not overwrite any figure."""
     workspace = Workspace.temporary(spark, data_dir)

@@ -20,6 +20,12 @@ ASSUMED_KEYS = {
     "company_games": ["product_code", "market"],
     "launch_revenue": ["product_code", "market", "ob_date"],
 }
+# The values outside those keys for which the models have to fall back on a default.
+EXPECTED_VALUES = {
+    "app_estimates": ["downloads", "revenue_cents"],
+    "app_catalog": ["app_name"],
+    "company_games": ["product_name", "genre"],
+}
 GRADE_COLUMNS = {
     "benchmark_accuracy": "accuracy_tier",
     "rpd_benchmark": "accuracy_tier",
@@ -43,6 +49,14 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def null_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the input tables that lack a value outside their key, by column and key."""
+    return stack(
+        quality.null_values(name, read_input(spark, data_dir, name), ASSUMED_KEYS[name], required)
+        for name, required in EXPECTED_VALUES.items()
+    )
+
+
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's rows spread over its accuracy, confidence or opportunity grades."""
     steps = (*COMPOSITE_STEPS, *GENRE_SCORECARD_STEPS, "composite_benchmark", "market_share")

@@ -1,6 +1,7 @@
 """The publisher's exports: UTF-16, tab-separated performance sheets and taxonomy changelogs.
 
-The loaders take ``landed_files`` rows. Cells are not trimmed, and an empty cell is null.
+The loaders take ``landed_files`` rows, or a folder whose files they read in splits. Cells are not
+trimmed, and an empty cell is null.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +9,23 @@ from pyspark.sql import functions as F
 
 from storegauge.functions.frames import computed_once, latest_per_key
 from storegauge.functions.text import to_date, to_number
-from storegauge.sources.lines import FILE_ORDER, cell_at, file_lines, positions_of, utf16_text
+from storegauge.sources.folders import Delivery, DeliveryFolder
+from storegauge.sources.lines import (
+    FILE_ORDER,
+    Required,
+    cell_at,
+    file_lines,
+    judged,
+    positions_of,
+    utf16_text,
+)
+from storegauge.sources.splits import utf16_lines
 from storegauge.storage.schemas import LAUNCH_MONTHS
 
 # The label of revenue lines, which stands in a performance sheet's unnamed fourth column.
 REVENUE_METRIC = "Game Revenue (5)"
 METRIC_POSITION = 3
+LAUNCH_KEY = ["product_code", "market", "ob_date"]
 
 # Region suffixes of product codes, which are no part of the product's name.
 REGION_SUFFIXES = ("VN", "ID", "TH", "PH", "SM", "MY", "TW", "Glob", "Global")
@@ -34,42 +46,39 @@ CHANGELOG_HEADERS = {
 CHANGELOG_FIELDS = tuple(dict.fromkeys(CHANGELOG_HEADERS.values()))
 
 
-def performance_lines(files: DataFrame) -> DataFrame:
+def performance_lines(files: Delivery) -> DataFrame:
     """The sheets' lines that name a product. ``amounts`` holds the total, then each month."""
-    names = F.split("header", "\t")
-    amount_headers = ("Grand Total", *(month.upper() for month in LAUNCH_MONTHS))
-    layout = {
-        "label_positions": positions_of(names, ("Product", "Market", "Ob Date")),
-        "amount_positions": positions_of(names, amount_headers),
-    }
-    product, market, launch = (cell_at(F.get("label_positions", index)) for index in range(3))
-    return (
-        _tabbed_lines(files, "performance", layout)
-        .select(
-            *FILE_ORDER,
-            product.alias("product_code"),
-            market.alias("market"),
-            to_date(launch).alias("ob_date"),
-            cell_at(METRIC_POSITION).alias("metric"),
-            F.transform("amount_positions", cell_at).alias("amounts"),
-        )
-        .where("trim(product_code) != ''")
-    )
+    amounts = F.transform("amount_positions", cell_at).alias("amounts")
+    named = _sheet_lines(files).where("trim(product_code) != ''")
+    return named.select(*FILE_ORDER, *LAUNCH_KEY, "metric", amounts)
 
 
-def changelog_lines(files: DataFrame) -> DataFrame:
+def changelog_lines(files: Delivery) -> DataFrame:
     """The changelogs' non-blank lines, with a column per field however its header is spelled."""
-    fields = F.transform(F.split("header", "\t"), _changelog_field)
-    layout = {"positions": positions_of(fields, CHANGELOG_FIELDS)}
-    cells = [cell_at(F.get("positions", i)).alias(name) for i, name in enumerate(CHANGELOG_FIELDS)]
-    return (
-        _tabbed_lines(files, "changelog", layout)
-        .where(F.col("line").rlike(r"[^\t]"))
-        .select(*FILE_ORDER, F.col("file_name").alias("changelog_source"), *cells)
-    )
+    source = F.col("file_name").alias("changelog_source")
+    return _change_lines(files).select(*FILE_ORDER, source, *CHANGELOG_FIELDS)
+
+
+def checked_performance_lines(files: Delivery) -> DataFrame:
+    """The sheets' non-blank lines, as ``lines.judged`` by the rules of ``launch_revenue``."""
+    is_revenue = F.col("metric").eqNullSafe(REVENUE_METRIC)
+    product, market = F.when(F.trim("product_code") != "", F.col("product_code")), F.col("market")
+    required = {
+        "product_code": Required(F.get("label_positions", 0), product, product),
+        "market": Required(F.get("label_positions", 1), market, market, applies=is_revenue),
+    }
+    return judged(_sheet_lines(files), required, [*map(F.col, LAUNCH_KEY)], is_skipped=~is_revenue)
 
 
-def game_registry(files: DataFrame, primary_countries: DataFrame) -> DataFrame:
+def checked_changelog_lines(files: Delivery) -> DataFrame:
+    """The changelogs' non-blank lines, as ``lines.judged`` by the rules of ``taxonomy_changes``."""
+    app = F.col("unified_id")
+    position = F.get("positions", CHANGELOG_FIELDS.index("unified_id"))
+    required = {"unified_id": Required(position, app, app)}
+    return judged(_change_lines(files), required, [F.col("file_id"), app], is_skipped=F.lit(False))
+
+
+def game_registry(files: Delivery, primary_countries: DataFrame) -> DataFrame:
     """One row per product and market, with a clean name and the market's primary country.
 
     ``game_id`` is a hash of the two, so a game keeps its id from one import to the next.
@@ -84,34 +93,62 @@ def game_registry(files: DataFrame, primary_countries: DataFrame) -> DataFrame:
     )
 
 
-def launch_revenue(files: DataFrame) -> DataFrame:
+def launch_revenue(files: Delivery) -> DataFrame:
     """One row per launch with its gross dollars in ``m0`` to ``m36``; the last line wins.
 
     A missing total is replaced by the sum of the months.
     """
-    key = ["product_code", "market", "ob_date"]
     lines = performance_lines(files).where(F.col("metric") == REVENUE_METRIC)
     total = "coalesce(amounts[0], aggregate(amounts, 0d, (sum, usd) -> sum + coalesce(usd, 0d)))"
     return (
-        latest_per_key(lines.dropna(subset="market"), key, *FILE_ORDER)
+        latest_per_key(lines.dropna(subset="market"), LAUNCH_KEY, *FILE_ORDER)
         .withColumn("amounts", F.transform("amounts", _amount))
         .selectExpr(
-            *key,
+            *LAUNCH_KEY,
             f"{total} AS grand_total",
             *(f"amounts[{index}] AS {name}" for index, name in enumerate(LAUNCH_MONTHS, start=1)),
         )
     )
 
 
-def taxonomy_changes(files: DataFrame) -> DataFrame:
+def taxonomy_changes(files: Delivery) -> DataFrame:
     """One row per changelog and app, labelled with its file; a file's last line wins."""
     lines = changelog_lines(files).dropna(subset="unified_id")
     return latest_per_key(lines, ["file_id", "unified_id"], "line_no").drop("line_no", "copies")
 
 
-def _tabbed_lines(files: DataFrame, kind: str, layout: dict[str, Column]) -> DataFrame:
-    lines = file_lines(files.where(F.col("kind") == kind), utf16_text(), layout)
-    return computed_once(lines, cells=F.split("line", "\t"))
+def _sheet_lines(files: Delivery) -> DataFrame:
+    names = F.split("header", "\t")
+    amount_headers = ("Grand Total", *(month.upper() for month in LAUNCH_MONTHS))
+    layout = {
+        "label_positions": positions_of(names, ("Product", "Market", "Ob Date")),
+        "amount_positions": positions_of(names, amount_headers),
+    }
+    product, market, launch = (cell_at(F.get("label_positions", index)) for index in range(3))
+    return _tabbed_lines(files, "performance", layout).withColumns(
+        {
+            "product_code": product,
+            "market": market,
+            "ob_date": to_date(launch),
+            "metric": cell_at(METRIC_POSITION),
+        }
+    )
+
+
+def _change_lines(files: Delivery) -> DataFrame:
+    fields = F.transform(F.split("header", "\t"), _changelog_field)
+    layout = {"positions": positions_of(fields, CHANGELOG_FIELDS)}
+    cells = {name: cell_at(F.get("positions", i)) for i, name in enumerate(CHANGELOG_FIELDS)}
+    return _tabbed_lines(files, "changelog", layout).withColumns(cells)
+
+
+def _tabbed_lines(files: Delivery, kind: str, layout: dict[str, Column]) -> DataFrame:
+    """The lines that have any cell filled, with their ``cells``."""
+    if isinstance(files, DeliveryFolder):
+        lines = files.numbered_lines(kind, layout, utf16_lines)
+    else:
+        lines = file_lines(files.where(F.col("kind") == kind), utf16_text(), layout)
+    return computed_once(lines.where(F.col("line").rlike(r"[^\t]")), cells=F.split("line", "\t"))
 
 
 def _changelog_field(header: Column) -> Column:

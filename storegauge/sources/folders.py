@@ -1,16 +1,17 @@
 """Deliveries that lie in a folder as plain files, with a subfolder for each kind."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storegauge.functions.ranking import top_rows
+from storegauge.sources.splits import FILE
 from storegauge.storage.location import Location
 from storegauge.storage.scratch import materialize
 
-_FILE = ["kind", "file_name"]
 _SCHEME_AND_HOST = r"\A[^:]*:(//[^/]*)?"
 # CSV without separator or quotes is plain lines, but its reader can skip each file's first.
 _LINES_AFTER_HEADER = {"schema": "value string", "header": True, "sep": "\1no\2sep", "quote": ""}
@@ -27,12 +28,12 @@ class DeliveryFolder:
     path: str
 
     def files(self) -> DataFrame:
-        """The files as ``landed_files`` rows. Each is read whole, as UTF-16 cannot be split."""
+        """The files as ``landed_files`` rows. Each is read whole, if its bytes are asked for."""
         files = self._scan("binaryFile")
         by_name = Window.partitionBy("kind").orderBy("file_name")
-        ids = files.select(*_FILE, F.row_number().over(by_name).cast("bigint").alias("file_id"))
-        return files.join(ids, _FILE).selectExpr(
-            "file_id", *_FILE, "modificationTime AS landed_at", "content AS file_bytes"
+        ids = files.select(*FILE, F.row_number().over(by_name).cast("bigint").alias("file_id"))
+        return files.join(ids, FILE).selectExpr(
+            "file_id", *FILE, "modificationTime AS landed_at", "content AS file_bytes"
         )
 
     def lines(self, kind: str, layout: Mapping[str, Column]) -> DataFrame:
@@ -46,7 +47,7 @@ class DeliveryFolder:
             self._scan("text")
             .where((F.col("kind") == kind) & (F.col("split_start") == 0))
             .withColumn("line_no", place)
-            .groupBy(*_FILE)
+            .groupBy(*FILE)
             .agg(F.make_valid_utf8(F.min_by("value", "line_no")).alias("header"))
             .withColumns(dict(layout))
         )
@@ -54,10 +55,38 @@ class DeliveryFolder:
             self._scan("csv", **_LINES_AFTER_HEADER)
             .where(F.col("kind") == kind)
             .withColumns({"file_id": F.col("file_name"), "line_no": place, "line": F.col("value")})
-            .join(materialize(headers, "headers"), _FILE)
-            .select("file_id", *_FILE, *layout, "line_no", "line")
+            .join(materialize(headers, "headers"), FILE)
+            .select("file_id", *FILE, *layout, "line_no", "line")
         )
 
+    def numbered_lines(
+        self, kind: str, layout: Mapping[str, Column], decode: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Just what ``lines.file_lines`` gives, for files of any size, by a reader of ``splits``."""
+        lines = decode(self._pieces(F.col("kind") == kind))
+        headers = lines.where("line_no = 1").selectExpr(*FILE, "line AS header")
+        headers = headers.join(file_list(self), FILE).withColumns(dict(layout))
+        return (
+            lines.where("line_no > 1")
+            .join(materialize(headers, "headers"), FILE)
+            .select("file_id", *FILE, *layout, "line_no", "line")
+        )
+
+    def beginning(self, file_name: str, lines: int) -> DataFrame:
+        """Like ``files``, for the first lines of a UTF-8 file. Only its first split is parsed."""
+        pieces = self._pieces((F.col("file_name") == file_name) & (F.col("split_start") == 0))
+        text = r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n')"
+        return (
+            top_rows(pieces, FILE, ["place"], lines, "line_no")
+            .groupBy(*FILE)
+            .agg(F.expr(f"binary({text}) AS file_bytes"))
+            .join(file_list(self), FILE)
+        )
+
+    def _pieces(self, wanted: Column) -> DataFrame:
+        pieces = self._scan("text", lineSep="\n").where(wanted)
+        return pieces.withColumn("place", F.monotonically_increasing_id())
+
     def _scan(self, file_format: str, **options) -> DataFrame:
         files = self.spark.read.load(self.path, file_format, recursiveFileLookup=True, **options)
         root = re.sub(_SCHEME_AND_HOST, "", Location(self.spark, self.path).qualified())
@@ -68,4 +97,15 @@ class DeliveryFolder:
             F.url_decode(F.regexp_extract(address, below_root, 2)).alias("kind"),
             F.url_decode(F.regexp_extract(address, below_root, 3)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
+            "_metadata.file_size",
         )
+
+
+# Delivered files: ``landed_files`` rows, or the folder that they lie in.
+Delivery = DataFrame | DeliveryFolder
+
+
+def file_list(delivery: Delivery) -> DataFrame:
+    """Each file's ``file_id``, ``kind`` and ``file_name``. Spark lists no file of zero bytes."""
+    files = delivery.files() if isinstance(delivery, DeliveryFolder) else delivery
+    return files.select("file_id", *FILE)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storegauge.sources.folders import DeliveryFolder
+from storegauge.sources.folders import Delivery, DeliveryFolder
 from storegauge.storage.exports import read_csv
 from storegauge.storage.location import Location
 from storegauge.storage.schemas import LAUNCH_MONTHS
@@ -59,8 +59,8 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{input_dir} holds no table {name}")
 
 
-def read_dumps(spark: SparkSession, input_dir: str) -> DataFrame | DeliveryFolder:
-    """Where the vendor's dumps are: their folder, which can be read in splits, or a table."""
+def read_delivery(spark: SparkSession, input_dir: str) -> Delivery:
+    """Where the delivered files are: their folder, which can be read in splits, or a table."""
     folder = Location(spark, f"{input_dir}/landed_files")
     if folder.exists():
         return DeliveryFolder(spark, folder.path)

@@ -1,11 +1,12 @@
 """Cutting delivered files into numbered lines that know their file's header."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import spread
+from storegauge.functions.frames import computed_once, spread
 from storegauge.functions.text import null_if_empty
 
 LINES_PER_BLOCK = 2000
@@ -15,6 +16,16 @@ FILE_ORDER = ("file_id", "line_no")
 _FILE_COLUMNS = ("file_id", "kind", "file_name")
 
 
+class Required(NamedTuple):
+    """A field that a load needs on some or all lines: its ``position`` in the header, its ``cell``
+    and the ``value`` that the load makes of that."""
+
+    position: Column
+    cell: Column
+    value: Column
+    applies: Column | bool = True
+
+
 def utf8_text() -> Column:
     """A file's text without its byte-order mark. Broken bytes become replacement characters."""
     content = "if(left(file_bytes, 3) = x'EFBBBF', substring(file_bytes, 4), file_bytes)"
@@ -82,3 +93,41 @@ def positions_of(names: Column, fields: tuple[str, ...]) -> Column:
 def cell_at(position: Column | int) -> Column:
     """One of a line's ``cells``; null where it is empty, or the line or the header lacks it."""
     return null_if_empty(F.get("cells", position))
+
+
+def judged(
+    lines: DataFrame,
+    required: Mapping[str, Required],
+    key: Sequence[Column],
+    is_skipped: Column,
+    is_malformed: Column | bool = False,
+) -> DataFrame:
+    """Each line with the ``key`` that its load gives it, its ``missing`` values and its ``fate``.
+
+    That is the first that applies of ``malformed``, ``incomplete``, ``skipped`` and ``usable``.
+    """
+
+    def lacking(name: str, field: Required) -> Column:
+        problem = (
+            F.when(field.position < 0, "no_column")
+            .when(field.cell.isNull(), "blank")
+            .otherwise("invalid")
+        )
+        found = F.struct(F.lit(name).alias("column_name"), problem.alias("problem"))
+        return F.when(field.value.isNull() & field.applies, found)
+
+    missing = F.array_compact(F.array(*map(lacking, required, required.values())))
+    fate = (
+        F.when(F.lit(is_malformed), "malformed")
+        .when(F.size("missing") > 0, "incomplete")
+        .when(is_skipped, "skipped")
+        .otherwise("usable")
+    )
+    return computed_once(lines, missing=missing).select(
+        *_FILE_COLUMNS,
+        "line_no",
+        "line",
+        F.array(*(value.cast("string") for value in key)).alias("key"),
+        "missing",
+        fate.alias("fate"),
+    )

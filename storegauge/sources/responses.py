@@ -35,7 +35,7 @@ DATE_FIELDS = ("date", "d")
 BARE_LIST = "list"
 LONE_RECORD = "record"
 RECORD_ORDER = ("response_id", "record_no")
-PROBLEMS = ("empty_body", "http_error", "malformed", "no_records", "timeout")
+PROBLEMS = ("empty_body", "http_error", "malformed", "no_records", "over_limit", "timeout")
 
 _REQUEST = (
     "response_id",
@@ -134,15 +134,17 @@ def _unwrapped(responses: DataFrame, *endpoints: str) -> DataFrame:
         as_list=F.when(is_list, _whole(body, "array<string>", '["end"]', F.array(F.lit("end")))),
         as_other=F.when(~is_list, _whole(body, "string", '"end"', F.lit("end"))),
     )
-    problem = """CASE
-        WHEN found IS NOT NULL THEN NULL
-        WHEN http_status IS NULL THEN 'timeout'
-        WHEN http_status != 200 THEN 'http_error'
-        WHEN coalesce(trim(body), '') = '' THEN 'empty_body'
-        WHEN as_list IS NULL AND as_other IS NULL THEN 'malformed'
-        ELSE 'no_records' END AS problem"""
+    problem = (
+        F.when(F.isnotnull("found"), None)
+        .when(F.isnull("http_status"), "timeout")
+        .when(F.col("http_status") != 200, "http_error")
+        .when(F.expr("coalesce(trim(body), '') = ''"), "empty_body")
+        .when(F.expr("as_list IS NOT NULL OR as_other IS NOT NULL"), "no_records")
+        .when(json_fields.exceeds_limits(F.col("body")), "over_limit")
+        .otherwise("malformed")
+    )
     found = _first_envelope(F.get("as_list", 0), F.get("as_other", 0))
-    return computed_once(bodies, found=found).selectExpr("*", "found.*", problem)
+    return computed_once(bodies, found=found).select("*", "found.*", problem.alias("problem"))
 
 
 def _whole(body: Column, schema: str, end_json: str, end: Column) -> Column:

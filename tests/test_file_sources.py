@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from storegauge.sources import company_exports, vendor_dumps
-from storegauge.sources.inputs import read_dumps, read_input
+from storegauge.sources.inputs import read_delivery, read_input
 from storegauge.sources.lines import LINES_PER_BLOCK
 from storegauge.sources.mapping_files import product_mappings
 from tests.helpers import (
@@ -140,7 +140,7 @@ def test_a_folder_of_plain_files_reads_like_the_table(spark, tmp_path):
         path = tmp_path / "landed_files" / delivery["kind"] / delivery["file_name"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(delivery["file_bytes"])
-    table, folder = files(spark, *deliveries), read_dumps(spark, str(tmp_path))
+    table, folder = files(spark, *deliveries), read_delivery(spark, str(tmp_path))
 
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
         in_splits = rows_of(vendor_dumps.monthly_estimates(folder))
