@@ -28,11 +28,15 @@ def apply_mapping(games: DataFrame, mappings: DataFrame) -> DataFrame:
     )
 
 
+def denied_names(edits: DataFrame) -> DataFrame:
+    """Each ``product_name`` whose match analysts have ``denied``."""
+    return edits.where("kind = 'deny'").selectExpr("product_name", "true AS denied").distinct()
+
+
 def clear_denied_mappings(games: DataFrame, edits: DataFrame) -> DataFrame:
     """Unmap denied products in every market; ``is_cleared`` marks mappings that were removed."""
-    denied = edits.where("kind = 'deny'").selectExpr("product_name", "true AS denied").distinct()
     return (
-        join_hot_keys(games, denied, ["product_name"], "left")
+        join_hot_keys(games, denied_names(edits), ["product_name"], "left")
         .withColumns(
             {
                 "unified_app_id": F.when(F.isnull("denied"), F.col("unified_app_id")),

@@ -20,9 +20,14 @@ _PRODUCT = ["product_code", "product_name"]
 _CANDIDATE = ["app_name", "unified_app_id", "publisher_name"]
 
 
+def unmapped_games(games: DataFrame) -> DataFrame:
+    """The games whose mapping is null or empty."""
+    return games.where("coalesce(unified_app_id, '') = ''")
+
+
 def unmapped_products(games: DataFrame) -> DataFrame:
     """The distinct products that lack a mapping in at least one market."""
-    return games.where("coalesce(unified_app_id, '') = ''").select(*_PRODUCT).distinct()
+    return unmapped_games(games).select(*_PRODUCT).distinct()
 
 
 def mapping_template(games: DataFrame) -> DataFrame:
