@@ -12,8 +12,10 @@ from storegauge.plans import (
     accuracy_review,
     ad_hoc,
     analytics,
+    auto_mapping,
     fetched,
     imports,
+    inspection,
     maintenance,
     rebuild,
     refresh,
@@ -34,7 +36,11 @@ JOBS: dict[str, tuple[Callable[..., Any], tuple[str, ...]]] = {
     "init": (maintenance.initialize_store, ()),
     "status": (maintenance.store_status, ()),
     "check-keys": (maintenance.store_key_violations, ()),
+    "check-required": (maintenance.store_null_values, ()),
+    "compact": (maintenance.compact_store, ()),
     "list-superseded": (maintenance.superseded_folders, ()),
+    "validate": (inspection.validate_delivery, ("output_dir", "preview", "preview_lines")),
+    "preview-dump": (inspection.preview_dump, ("file_name", "preview_lines")),
     "import-dumps": (imports.import_vendor_dumps, ()),
     "import-exports": (imports.import_company_exports, ()),
     "compact-estimates": (imports.compact_estimate_log, ()),
@@ -49,6 +55,8 @@ JOBS: dict[str, tuple[Callable[..., Any], tuple[str, ...]]] = {
     "load-retention": (fetched.load_retention, ()),
     "load-ratings": (fetched.load_app_ratings, ()),
     "load-ads": (fetched.load_ad_activity, ()),
+    "match-names": (auto_mapping.match_names, ()),
+    "auto-map": (auto_mapping.auto_map_games, ("output_dir",)),
     "mapping-template": (registry.export_mapping_template, ("output_dir",)),
     "apply-mapping": (registry.apply_mapping, ()),
     "clear-denied": (registry.clear_denied_mappings, ()),
@@ -59,7 +67,10 @@ JOBS: dict[str, tuple[Callable[..., Any], tuple[str, ...]]] = {
     "calibrated": (analytics.run_calibrated_analytics, ("scorecard_month",)),
     "market": (analytics.run_market_analytics, ()),
     "opportunity": (analytics.run_opportunity_models, ()),
-    "mean-forecast": (analytics.run_mean_forecast, ("months_ahead",)),
+    "mean-forecast": (
+        analytics.run_mean_forecast,
+        ("months_ahead", "genre", "os", "forecast_month"),
+    ),
     "report": (report_pack.write_stored_report, ("output_dir",)),
     "export": (ad_hoc.export_model, ("model", "report_month", "output_dir", "where")),
     "sql": (ad_hoc.run_sql, ("statement",)),
@@ -87,6 +98,12 @@ def build_parser() -> argparse.ArgumentParser:
         "product_name": {"help": "drill down into this game alone"},
         "where": {"default": "true", "help": "a SQL condition on the rows"},
         "months_ahead": {"type": int, "default": 12},
+        "genre": {"help": "label the forecast with this genre"},
+        "os": {"help": "label the forecast with this store"},
+        "forecast_month": {"type": _month, "help": "label the forecast with this launch month"},
+        "file_name": {"required": True},
+        "preview": {"help": "also write the first lines of the dump with this file name"},
+        "preview_lines": {"type": int, "default": inspection.PREVIEW_LINES},
         "output_dir": {"required": True, "help": "where to create the time-stamped folder"},
         "landing": {"type": Landing, "required": True, "help": "folder of landing Parquet files"},
         "tables": {"nargs": "+", "choices": list(fetched.FEEDS), "default": list(fetched.FEEDS)},

@@ -2,12 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storegauge.functions.frames import join_hot_keys, join_null_safe
 from storegauge.functions.measures import percent_error
 from storegauge.functions.quantiles import Quantile, exact_quantiles
+from storegauge.functions.sampling import poisson_bootstrap
+from storegauge.operators.actuals import GAME_KEY
 from storegauge.operators.listings import APP_MARKET_MONTH
 
 GENRE_MARKET = ["genre", "market"]
@@ -31,6 +33,18 @@ def calibration_median(benchmark: DataFrame) -> DataFrame:
     )
 
 
+def settled_ratios(
+    benchmark: DataFrame, launch_months: int = 2, outlier_pct: float = 200, recent_months: int = 6
+) -> DataFrame:
+    """The benchmark without launch months and outliers, with each row's ``ratio`` of actual over
+    estimate and a ``weight`` that counts recent months double."""
+    settled = _ratios(benchmark).where(
+        (F.col("period") >= launch_months) & (F.abs("variance_pct") <= outlier_pct)
+    )
+    recent_from = settled.agg(F.add_months(F.max("month"), -recent_months)).scalar()
+    return settled.withColumn("weight", F.when(F.col("month") >= recent_from, 2).otherwise(1))
+
+
 def calibration_weighted(
     benchmark: DataFrame,
     best_ranks: DataFrame,
@@ -44,10 +58,7 @@ def calibration_weighted(
     chart data there is one bucket, ``all``.
     """
     group = [*GENRE_MARKET, "rank_bucket"]
-    settled = _ratios(benchmark).where(
-        (F.col("period") >= launch_months) & (F.abs("variance_pct") <= outlier_pct)
-    )
-    recent_from = settled.agg(F.add_months(F.max("month"), -recent_months)).scalar()
+    settled = settled_ratios(benchmark, launch_months, outlier_pct, recent_months)
     rank = F.col("best_rank")
     bucket = (
         F.when(rank <= 10, "top10")
@@ -56,9 +67,8 @@ def calibration_weighted(
         .when(best_ranks.exists(), "longtail")
         .otherwise("all")
     )
-    weighted = join_hot_keys(settled, best_ranks, APP_MARKET_MONTH, "left").withColumns(
-        {"rank_bucket": bucket, "weight": F.when(F.col("month") >= recent_from, 2).otherwise(1)}
-    )
+    weighted = join_hot_keys(settled, best_ranks, APP_MARKET_MONTH, "left")
+    weighted = weighted.withColumn("rank_bucket", bucket)
     factors = weighted.groupBy(*group).agg(
         F.count("*").alias("sample_size"),
         F.expr("sum(ratio * weight) / sum(weight) AS calibration_factor"),
@@ -71,6 +81,49 @@ def calibration_weighted(
     return factors.where(F.col("sample_size") >= MIN_SAMPLE).join(ranges, group)
 
 
+def calibration_uncertainty(
+    ratios: DataFrame,
+    prior_games: float = 5,
+    confidence: float = 0.95,
+    resamples: int = 1000,
+    seed: int = 0,
+) -> DataFrame:
+    """How far the weighted mean of ``settled_ratios`` can be trusted in each genre and market.
+
+    ``shrunk_factor`` pulls it toward the market's factor, which counts as ``prior_games`` more
+    games. The interval holds that factor in the stated share of resamples of the market's games.
+    Whole games are resampled, since the months of one game err alike. Each game is summed up first,
+    so the resampling costs the same however long the histories are.
+    """
+    games = ratios.groupBy("genre", *GAME_KEY).agg(
+        F.expr("sum(ratio * weight) AS total"), F.sum("weight").alias("weight")
+    )
+    in_market = Window.partitionBy("market", "resample")
+    factors = {
+        "raw_factor": F.try_divide("total", "weight"),
+        "market_factor": F.try_divide(*(F.sum(c).over(in_market) for c in ("total", "weight"))),
+    }
+    pulled = F.col("games") * F.zeroifnull("raw_factor") + F.col("market_factor") * prior_games
+    resampled = (
+        poisson_bootstrap(games, GAME_KEY, resamples, seed)
+        .groupBy(*GENRE_MARKET, "resample")
+        .agg(
+            F.sum("copies").alias("games"),
+            F.expr("sum(copies * total) AS total"),
+            F.expr("sum(copies * weight) AS weight"),
+        )
+        .withColumns(factors)
+        .withColumn("shrunk_factor", pulled / (F.col("games") + prior_games))
+    )
+    observed = ("games", *factors, "shrunk_factor")
+    drawn, tail = F.when(F.col("resample") > 0, F.col("shrunk_factor")), (1 - confidence) / 2
+    return resampled.groupBy(*GENRE_MARKET).agg(
+        *(F.min_by(name, "resample").alias(name) for name in observed),
+        F.percentile(drawn, tail).alias("interval_low"),
+        F.percentile(drawn, 1 - tail).alias("interval_high"),
+    )
+
+
 def calibration_holdout(benchmark: DataFrame, test_from: date) -> DataFrame:
     """Fit median factors on the months before ``test_from`` and score them on the rest."""
     ratios = _ratios(benchmark)

@@ -64,7 +64,7 @@ def forecast_calibrated(
     A curve ends before the first month in which no launch earned, and needs a first full month.
     It is scaled by how far trustworthy composite estimates lie from the vendor's.
     """
-    labelled = _with_genre(launches, games)
+    labelled = launches_with_genre(launches, games)
     medians = exact_quantiles(
         launch_cells(labelled, periods).where("gross_usd > 0"),
         [*GENRE_MARKET, "period"],
@@ -111,7 +111,7 @@ def forecast_backtest(launches: DataFrame, games: DataFrame, test_from: date) ->
     Per genre and market, over the later launches' earning months that the curve reaches.
     """
     curve = [*GENRE_MARKET, "period"]
-    cells = launch_cells(_with_genre(launches, games)).where("gross_usd > 0")
+    cells = launch_cells(launches_with_genre(launches, games)).where("gross_usd > 0")
     known = cells.where(F.last_day(F.add_months("ob_date", "period")) < test_from)
     medians = exact_quantiles(known, curve, {"median_usd": Quantile("gross_usd")})
     bias = percent_error("median_usd", "gross_usd")
@@ -164,7 +164,7 @@ def forecast_market_size(
     )
 
 
-def _with_genre(launches: DataFrame, games: DataFrame) -> DataFrame:
+def launches_with_genre(launches: DataFrame, games: DataFrame) -> DataFrame:
     """The dated launches of games that have a genre."""
     genres = games.select(*GAME_KEY, "genre").dropna(subset="genre")
     return launches.dropna(subset="ob_date").join(genres, GAME_KEY)

@@ -123,8 +123,19 @@ def run_opportunity_models(workspace: Workspace) -> DataFrame:
     return _totals(models, OPPORTUNITY_TABLES)
 
 
-def run_mean_forecast(workspace: Workspace, months_ahead: int = 12) -> DataFrame:
-    """Store the mean launch curves. Countries without a forecast keep their earlier one."""
+def run_mean_forecast(
+    workspace: Workspace,
+    months_ahead: int = 12,
+    genre: str | None = None,
+    os: str | None = None,
+    forecast_month: date | None = None,
+) -> DataFrame:
+    """Store the mean launch curves, labelled with the launch that they are drawn for.
+
+    The labels change no figure. Forecasts under other labels stay, and so do those of countries
+    that now have none.
+    """
+    labels = {"genre": F.lit(genre), "os": F.lit(os), "forecast_month": F.lit(forecast_month)}
     curves = forecasts.forecast_mean_curve(
         workspace.read("launch_revenue"),
         workspace.read("company_games"),
@@ -132,7 +143,7 @@ def run_mean_forecast(workspace: Workspace, months_ahead: int = 12) -> DataFrame
         months_ahead,
     )
     table = workspace.table("forecast_mean_curve")
-    table.replace_slices(curves, ["country"])
+    table.replace_slices(curves.withColumns(labels), ["country", *labels])
     return table.read()
 
 

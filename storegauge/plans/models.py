@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from threading import Semaphore
 from typing import Self
@@ -24,16 +24,21 @@ from storegauge.operators import (
     diagnostics,
     estimates,
     forecasts,
+    histories,
     iap_rates,
     identity,
+    level_shifts,
     listings,
     mapping,
+    name_matching,
     reclassification,
     reports,
     retention,
     rpd,
     scorecards,
     share,
+    signal_weights,
+    survival,
     triangulation,
 )
 from storegauge.plans.workspace import Workspace
@@ -193,6 +198,11 @@ class Models:
     def app_identity_clusters(self) -> DataFrame:
         return identity.identity_clusters(self.source("app_listings"))
 
+    @model
+    def estimate_gaps(self) -> DataFrame:
+        own = listings.own_listings(self.source("app_listings"), self.source("company_games"))
+        return histories.estimate_gaps(self.monthly_estimates, own)
+
     # The publisher's side
 
     @model
@@ -220,6 +230,14 @@ class Models:
     def mapping_candidates(self) -> DataFrame:
         return mapping.mapping_candidates(self.source("company_games"), self.source("app_listings"))
 
+    @model
+    def name_matches(self) -> DataFrame:
+        return name_matching.name_matches(self.source("company_games"), self.source("app_listings"))
+
+    @model
+    def name_match_recall(self) -> DataFrame:
+        return name_matching.match_recall(self.source("company_games"), self.name_matches, "market")
+
     @model
     def mapping_coverage(self) -> DataFrame:
         return mapping.mapping_coverage(self.source("company_games"), self.calendar_revenue)
@@ -267,6 +285,10 @@ class Models:
             self.benchmark_accuracy, self.source("company_games")
         )
 
+    @model
+    def revenue_level_shifts(self) -> DataFrame:
+        return level_shifts.revenue_level_shifts(self.calendar_revenue)
+
     @model
     def calibration_median(self) -> DataFrame:
         return calibration.calibration_median(self.benchmark_accuracy)
@@ -275,6 +297,11 @@ class Models:
     def calibration_weighted(self) -> DataFrame:
         return calibration.calibration_weighted(self.benchmark_accuracy, self.best_grossing_rank)
 
+    @model
+    def calibration_uncertainty(self) -> DataFrame:
+        ratios = calibration.settled_ratios(self.benchmark_accuracy)
+        return calibration.calibration_uncertainty(ratios)
+
     @model
     def rpd_model(self) -> DataFrame:
         return rpd.rpd_model(self.own_estimates)
@@ -333,6 +360,11 @@ class Models:
             self.rules,
         )
 
+    @model
+    def learned_signal_weights(self) -> DataFrame:
+        games = self.source("company_games")
+        return signal_weights.learn_signal_weights(self.composite_benchmark, games)
+
     # Competitors
 
     @model
@@ -388,6 +420,18 @@ class Models:
     def ltv_from_rpd(self) -> DataFrame:
         return retention.ltv_from_rpd(self.rpd_model, self.app_category, self.retention_curve)
 
+    @model
+    def projected_lifetime_value(self) -> DataFrame:
+        return survival.project_lifetime_value(self.ltv_from_rpd)
+
+    @model
+    def launch_survival(self) -> DataFrame:
+        """As of the month before the report month, which is the last complete one."""
+        last_month = self.report_month.replace(day=1) - timedelta(days=1)
+        return survival.launch_survival(
+            self.source("launch_revenue"), self.source("company_games"), last_month
+        )
+
     @model
     def forecast_calibrated(self) -> DataFrame:
         return forecasts.forecast_calibrated(
@@ -431,6 +475,14 @@ class Models:
             self.genre_concentration, self.calendar_revenue, self.rules
         )
 
+    @model
+    def revenue_flows(self) -> DataFrame:
+        return histories.revenue_flows(self.monthly_estimates, self.app_category)
+
+    @model
+    def category_growth_bridge(self) -> DataFrame:
+        return histories.category_growth_bridge(self.revenue_flows)
+
     @model
     def top_publishers(self) -> DataFrame:
         return concentration.top_publishers(self.monthly_estimates, self.source("app_listings"))
@@ -452,10 +504,10 @@ class Models:
 
     @model
     def restate_category_revenue(self) -> DataFrame:
-        files = self.workspace.input("landed_files")
-        histories = reclassification.genre_histories(taxonomy_changes(files), files)
+        changes = taxonomy_changes(self.workspace.delivery)
+        genres = reclassification.genre_histories(changes, self.workspace.input("landed_files"))
         return reclassification.restate_category_revenue(
-            self.monthly_estimates, self.app_category, histories
+            self.monthly_estimates, self.app_category, genres
         )
 
     @model

@@ -39,6 +39,11 @@ def calibration_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.calibration_weighted
 
 
+def calibration_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each factor pulled toward its market's, with a 95% interval from resampling whole games."""
+    return models_of(spark, data_dir, "benchmark_accuracy").calibration_uncertainty
+
+
 def calibration_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether calibration helps on months that it was not fitted on."""
     benchmark = models_of(spark, data_dir, "benchmark_accuracy").benchmark_accuracy
@@ -67,6 +72,12 @@ def composite_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return models_of(spark, data_dir, *COMPOSITE_STEPS).composite_benchmark
 
 
+def learn_signal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals' weights learned from actuals, against the fixed ones on held-out games."""
+    models = models_of(spark, data_dir, *COMPOSITE_STEPS, "composite_benchmark")
+    return models.learned_signal_weights
+
+
 def method_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's, the download-based and the composite estimate compared in each market."""
     models = models_of(spark, data_dir, *COMPOSITE_STEPS, "rpd_benchmark", "composite_benchmark")

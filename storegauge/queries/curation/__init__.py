@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storegauge.operators import mapping
-from storegauge.plans import registry
+from storegauge.plans import auto_mapping, registry
 from storegauge.plans.workspace import Workspace
 from storegauge.queries.context import models_of
 from storegauge.storage.scratch import scratch_path
@@ -16,6 +16,23 @@ def mapping_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return models_of(spark, data_dir).mapping_candidates
 
 
+def name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vendor apps whose names are most like each product's, by their rare trigrams."""
+    return auto_mapping.match_names(Workspace.temporary(spark, data_dir))
+
+
+def name_match_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, how often name matching finds the app that analysts mapped a product to."""
+    return models_of(spark, data_dir).name_match_recall
+
+
+def auto_map_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the games whose name and revenue fit one app, and say what became of each open game."""
+    workspace = Workspace.temporary(spark, data_dir)
+    decided = auto_mapping.auto_map_games(workspace, scratch_path(spark, "exports"))
+    return decided.drop("product_name", "candidate_name")
+
+
 def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each market's games, and how much of its revenue, the benchmark can see."""
     return models_of(spark, data_dir).mapping_coverage
@@ -77,6 +94,11 @@ def revenue_collapse_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.cut_off_collapsed_games(Workspace.temporary(spark, data_dir))
 
 
+def revenue_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's revenue history split into stable levels, with lasting collapses marked."""
+    return models_of(spark, data_dir).revenue_level_shifts
+
+
 def app_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unified app ids that are tangled together through shared store ids."""
     return models_of(spark, data_dir).app_identity_clusters

@@ -22,6 +22,11 @@ def estimate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def estimate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes inside every listing's monthly history, as ranges of dates to fetch again."""
+    return models_of(spark, data_dir).estimate_gaps
+
+
 def approx_tracked_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many apps the vendor tracks per country and year, with totals across both."""
     return coverage.approx_tracked_apps(read_input(spark, data_dir, "app_estimates"))

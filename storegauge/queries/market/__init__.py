@@ -6,7 +6,7 @@ from storegauge.operators import listings
 from storegauge.plans.analytics import COMPOSITE_STEPS, SCORECARD_STEPS
 from storegauge.queries.context import models_of
 from storegauge.sources.company_exports import taxonomy_changes
-from storegauge.sources.inputs import read_input
+from storegauge.sources.inputs import read_delivery
 
 GENRE_SCORECARD_STEPS = (
     "monthly_estimates",
@@ -44,7 +44,7 @@ def advertising_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxonomy_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's reclassifications, which move revenue between categories without any sale."""
-    return listings.taxonomy_shifts(taxonomy_changes(read_input(spark, data_dir, "landed_files")))
+    return listings.taxonomy_shifts(taxonomy_changes(read_delivery(spark, data_dir)))
 
 
 def market_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +94,8 @@ def monetization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category revenue as classified at the time and as classified now, and what moved."""
     return models_of(spark, data_dir).restate_category_revenue
+
+
+def category_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change, split among new, returning, changed and vanished apps."""
+    return models_of(spark, data_dir, "revenue_flows").category_growth_bridge

@@ -6,7 +6,7 @@ from storegauge.operators import forecasts
 from storegauge.plans import analytics
 from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
-from storegauge.queries.context import HOLDOUT_FROM, SCORE_MONTH, models_of
+from storegauge.queries.context import HOLDOUT_FROM, SCORE_MONTH, TODAY, models_of
 from storegauge.sources.inputs import read_input
 
 
@@ -30,9 +30,20 @@ def ltv_from_rpd(spark: SparkSession, data_dir: str) -> DataFrame:
     return models_of(spark, data_dir).ltv_from_rpd
 
 
+def project_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and value per download over 36 months, from a churn model of each segment."""
+    return models_of(spark, data_dir).projected_lifetime_value
+
+
+def launch_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a launch still earns in each month, and its revenue with the dead counted."""
+    return Models(Workspace.temporary(spark, data_dir), TODAY.replace(day=1)).launch_survival
+
+
 def forecast_mean_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new launch's first twelve months of gross revenue per country, as stored."""
-    return analytics.run_mean_forecast(Workspace.temporary(spark, data_dir))
+    stored = analytics.run_mean_forecast(Workspace.temporary(spark, data_dir))
+    return stored.drop("genre", "os", "forecast_month")
 
 
 def forecast_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:

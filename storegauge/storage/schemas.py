@@ -243,8 +243,9 @@ _VALUE = (
         "analytics",
         "forecast_mean_curve",
         """country string not null, period int not null, volatility double,
-        revenue_mid_usd double, revenue_low_usd double, revenue_high_usd double""",
-        key=("country", "period"),
+        revenue_mid_usd double, revenue_low_usd double, revenue_high_usd double, genre string,
+        os string, forecast_month date""",
+        key=("country", "genre", "os", "forecast_month", "period"),
     ),
     TableSpec(
         "analytics",

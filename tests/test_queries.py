@@ -84,9 +84,13 @@ def test_queries_without_sql_are_those_tested_another_way():
     assert set(QUERIES) - set(STATED_IN_SQL) == {
         "approx_market_rpd",
         "approx_tracked_apps",
+        "calibration_uncertainty",
+        "learn_signal_weights",
         "predict_revenue_decline",
         "profile_headers",
+        "project_lifetime_value",
         "refit_rates_until_stable",
         "response_records",
+        "revenue_level_shifts",
         *(f"report_{name}" for name in SHOWN_SHEETS),
     }
