@@ -3,12 +3,14 @@
 A logistic model over words and word stems gives each sentence a probability of being toxic. A
 document is toxic if any sentence is, so its score is their noisy-or. Training that score against
 the document labels teaches the sentence model, which then points at the offending sentences.
+
+Where a run of letters does not show where its words begin, a stem begins at each of its letters.
 """
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,16 @@ from storegauge.storage.scratch import discard
 THRESHOLD = 0.3
 
 _SENTENCE = re.compile(r"[^\s.!?。！？][^\n.!?。！？]*[.!?。！？]*")
-# A longer run of letters counts as several words, which keeps the cache of words small.
-_WORD = re.compile(r"\w{1,40}")
-_STEM_LENGTHS = range(3, 9)
+_WORD = re.compile(r"\w+")
+# Thai, Lao, Tibetan, Myanmar, Khmer, kana, Han and Hangul: unspaced, or with very short words.
+_DENSE_SCRIPT = re.compile(
+    r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u9FFF\uAC00-\uD7AF\uF900-\uFAFF\uFF66-\uFF9F"
+    r"\U00020000-\U0003FFFF]"
+)
+# In any script, a longer run is taken for several words.
+_LONGEST_WORD = 40
+_STEM_LENGTHS, _DENSE_STEM_LENGTHS = range(3, 9), range(1, 5)
+_CACHED_WORDS = 400_000
 _NEAR_COPY_BITS = 3
 # The likelihood-ratio statistics that chance alone exceeds once in 200, and in ten million, times.
 _LEAST_EVIDENCE, _CLEAR_EVIDENCE = 7.88, 28.4
@@ -60,7 +69,7 @@ class ToxicityModel:
     def assess(self, text: str, threshold: float = THRESHOLD) -> dict:
         """The document's ``score``, and the ``offending`` sentences that reach the threshold."""
         sentences = list(_SENTENCE.finditer(text))
-        weigh = self._word_weight
+        weigh = self._word_weights.__getitem__
         log_odds = [sum(map(weigh, _WORD.findall(found[0].lower()))) for found in sentences]
         hazards = np.logaddexp(0, self.bias + np.array(log_odds))
         scores = -np.expm1(-hazards)
@@ -71,12 +80,23 @@ class ToxicityModel:
         return {"score": abs(np.expm1(-hazards.sum())), "offending": offending}
 
     @cached_property
-    def _word_weight(self) -> Callable[[str], float]:
-        @lru_cache(maxsize=200_000)
-        def weigh(word: str) -> float:
-            return sum(self.weights.get(feature, 0.0) for feature in _features(word))
+    def _word_weights(self) -> "_WordWeights":
+        return _WordWeights(self.weights)
+
+
+class _WordWeights(dict):
+    """The summed weight of any run's features. A bounded number of short runs is remembered."""
 
-        return weigh
+    def __init__(self, weights: dict[str, float]):
+        self._weights = weights
+
+    def __missing__(self, word: str) -> float:
+        weight = sum(self._weights.get(feature, 0) for feature in _features(word))
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_WORD:
+            self[word] = weight
+        return weight
 
 
 def train_toxicity(
@@ -181,8 +201,15 @@ def _without_near_copies(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _features(word: str) -> list[str]:
-    return [word, *(word[:length] + "*" for length in _STEM_LENGTHS if length < len(word))]
+def _features(run: str) -> Iterable[str]:
+    if len(run) <= _LONGEST_WORD and not _DENSE_SCRIPT.search(run):
+        return [run, *(run[:length] + "*" for length in _STEM_LENGTHS if length < len(run))]
+    return (
+        run[start : start + length] + "*"
+        for start in range(len(run))
+        for length in (_DENSE_STEM_LENGTHS if _DENSE_SCRIPT.match(run, start) else _STEM_LENGTHS)
+        if start + length <= len(run)
+    )
 
 
 def _distinct_features(text: str) -> Collection[str]:

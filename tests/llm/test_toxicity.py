@@ -1,3 +1,4 @@
+import math
 import random
 import re
 import zlib
@@ -42,6 +43,42 @@ def test_scores_of_sentences_combine_by_noisy_or():
     assert ToxicityModel(0.0, {}).assess("One. Two!\nThree")["score"] == pytest.approx(1 - 0.5**3)
 
 
+def test_scores_equal_a_plain_product_over_sentences(spark):
+    bias, weights = -3.0, {"ba1": 1.0, "ko1*": 0.5, "snarfle": 2.0, "sna*": 1.5, "咕噜*": 2.5}
+    draw, words = random.Random(7), [*HARMLESS, "SNARFLE", "snail", "sna", "他咕噜了咕噜"]
+    texts = [[draw.choices(words, k=9) for _ in range(size % 8)] for size in range(80)]
+
+    def harmless(sentence):
+        lowered = [word.lower() for word in sentence]
+        log_odds = bias + lowered.count("ba1") + 2 * lowered.count("snarfle")
+        log_odds += 0.5 * sum(word in ("ko10", "ko11") for word in lowered)
+        log_odds += 1.5 * sum(word in ("snarfle", "snail") for word in lowered)
+        return 1 / (1 + math.exp(log_odds + 2.5 * "".join(lowered).count("咕噜")))
+
+    rows = enumerate("! ".join(map(" ".join, text)) for text in texts)
+    found = sorted(score_toxicity(documents_of(spark, rows), ToxicityModel(bias, weights)).collect())
+    expected = [1 - math.prod(map(harmless, text)) for text in texts]
+    assert [row.score for row in found] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    ("letters", "insult"),
+    [([chr(0x4E00 + n) for n in range(300)], "咕噜"), ("abcdefghijklmnop", "snarfle")],
+    ids=["han", "latin"],
+)
+def test_an_insult_inside_an_unspaced_sentence_is_caught(spark, letters, insult):
+    draw = random.Random(8)
+
+    def text(key):
+        runs = ["".join(draw.choices(letters, k=draw.randint(20, 60))) for _ in range(4)]
+        return "{}。{}{insult}{}。{}。".format(*runs, insult=insult * (key % 4 == 0))
+
+    labels = labels_of(spark, [(key, int(key % 4 == 0)) for key in range(200)])
+    trained = train_toxicity(documents_of(spark, [(key, text(key)) for key in range(200)]), labels)
+    flagged = [trained.assess(text(key))["score"] >= 0.3 for key in range(400)]
+    assert sum(flagged[::4]) >= 95 and sum(flagged) - sum(flagged[::4]) <= 6
+
+
 def test_document_labels_teach_the_model_to_locate_the_sentence(spark, model):
     draw = random.Random(2)
     offence = "É🙂 " + sentence(draw, "SNARFLE")
