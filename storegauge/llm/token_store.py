@@ -54,8 +54,6 @@ _BLOCK_FILES = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.row.count.limit": "1",
 }
-# Longer texts bring their own context, so the dictionary is trained on texts up to this size.
-_SHORT_TEXT_BYTES = 16_000
 
 
 @dataclass(frozen=True)
@@ -79,18 +77,20 @@ def write_tokens(
     sample_bytes: int = 6_000_000,
     level: int = 3,
     block_bytes: int = 256_000,
+    slice_bytes: int = 4000,
 ) -> None:
     """Encode every document and write a new store at ``path``, in ascending order of ``doc_id``.
 
-    The dictionary is trained on the ids of at most ``sample_bytes`` of text, and is empty if there
-    is too little to learn from. Ids take two bytes if the vocabulary allows it, and else four.
+    The dictionary is trained on the ids of at most ``sample_bytes`` of text, drawn in slices of
+    ``slice_bytes`` from anywhere in any document. It is empty only if the corpus has under ten
+    distinct slices or 10 kB of ids. Ids take two bytes if the vocabulary allows it, and else four.
 
     A null or empty text is stored as the end id alone. Repeated rows are all stored, rows without
     an id come last, other columns are ignored, and an empty table gives an empty store.
     """
     spark = documents.sparkSession
     id_type = "<u2" if encoding.encoder().highest_id < 2**16 else "<u4"
-    samples = _sampled_ids(documents, encoding, id_type, sample_bytes)
+    samples = _sampled_ids(documents, encoding, id_type, sample_bytes, slice_bytes)
     codec = _Codec(_trained_dictionary(samples, dictionary_bytes, level), id_type)
     folder = Location(spark, path)
     (folder / "dictionary.zdict").create(codec.dictionary)
@@ -142,10 +142,15 @@ def _blocks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _sampled_ids(
-    documents: DataFrame, encoding: Encoding, id_type: str, sample_bytes: int
+    documents: DataFrame, encoding: Encoding, id_type: str, sample_bytes: int, slice_bytes: int
 ) -> list[bytes]:
-    sized = keyed(documents, n_bytes=F.octet_length(whole_text()), stratum=F.lit(0))
-    sample = sample_texts(documents, sized.where(f"n_bytes <= {_SHORT_TEXT_BYTES}"), sample_bytes)
+    slices = (
+        documents.select("doc_id", whole_text().cast("binary").alias("data"))
+        .selectExpr("*", f"explode(sequence(1, greatest(length(data), 1), {slice_bytes})) AS start")
+        .selectExpr("doc_id", f"string(substring(data, start, {slice_bytes})) AS text")
+    )
+    sized = keyed(slices, n_bytes=F.octet_length("text"), stratum=F.lit(0))
+    sample = sample_texts(slices, sized, sample_bytes)
 
     def serialize(texts: pa.Array) -> pa.Array:
         arrays = encoding.encoder().encode(texts)

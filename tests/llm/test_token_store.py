@@ -73,6 +73,15 @@ def test_files_are_in_id_order_and_the_dictionary_shrinks_short_documents(store,
     assert sum(entry["size"] for entry, _ in short) < 0.95 * sum(map(len, alone))
 
 
+def test_long_documents_alone_train_a_dictionary(spark, sample, tokenizer_file, ids_of, tmp_path):
+    rows = [(key, " é ".join(text for _, text in sample[key::3])) for key in range(3)]
+    assert min(len(text) for _, text in rows) > 50_000
+    write_tokens(documents_of(spark, rows), str(tmp_path), Encoding.from_file(tokenizer_file, 1))
+    assert (tmp_path / "dictionary.zdict").stat().st_size > 10_000
+    stored = bag(read_tokens(spark, str(tmp_path)), "doc_id", "ids")
+    assert stored == Counter((key, ids_of(text)) for key, text in rows)
+
+
 def test_another_dictionary_is_refused_and_a_store_is_never_overwritten(
     spark, store, tokenizer_file, tmp_path
 ):
