@@ -13,13 +13,15 @@ from storegauge.llm.rows import settle
 from storegauge.llm.tasks import Batches, map_batches, prepare_workers
 from storegauge.storage.location import Location
 
-_SCHEMA = "bucket long, filter binary, digests array<binary>, counts array<long>"
+_SCHEMA = """bucket long, filter binary, digests array<binary>, counts array<long>,
+    hits array<binary>"""
 _ARROW_SCHEMA = pa.schema(
     {
         "bucket": pa.int64(),
         "filter": pa.binary(),
         "digests": pa.list_(pa.binary()),
         "counts": pa.list_(pa.int64()),
+        "hits": pa.list_(pa.binary()),
     }
 )
 
@@ -29,8 +31,9 @@ class DigestIndex:
     """Which digests are live, and how many copies of each. Changes return a new index.
 
     Methods take rows with a binary ``digest`` of ten bytes or more, and ``copies`` where they
-    change counts. A filter that overflows is rebuilt at twice the size from its stored keys. Those
-    keys are also dealt out anew when buckets would hold over ``keys_per_bucket`` on average.
+    change counts. Only the filters say what is a hit. The stored keys tell when a digest's last
+    copy goes, and a filter that overflows is rebuilt from them at twice the size. They are also
+    dealt out anew when buckets would hold over ``keys_per_bucket`` on average.
     """
 
     buckets: DataFrame
@@ -73,6 +76,10 @@ class DigestIndex:
         together = asked.groupBy("bucket").cogroup(filters.groupBy("bucket"))
         return together.applyInArrow(_probe, "digest binary")
 
+    def hits_on_insert(self) -> DataFrame:
+        """Each digest that its filter claimed to hold already when a copy was last inserted."""
+        return self.buckets.select(F.explode("hits").alias("digest"))
+
     def live(self) -> DataFrame:
         """Each stored ``digest`` with its ``copies``."""
         pairs = F.inline(F.arrays_zip("digests", "counts")).alias("digest", "copies")
@@ -84,7 +91,9 @@ class DigestIndex:
     def _changed_by(self, changes: DataFrame) -> "DigestIndex":
         summed = map_batches(changes, _sum_within_task, "digest binary, copies long")
         by_bucket = summed.withColumn("bucket", self._bucket()).groupBy("bucket")
-        updated = by_bucket.cogroup(self.buckets.groupBy("bucket")).applyInArrow(_update, _SCHEMA)
+        updated = by_bucket.cogroup(self.buckets.groupBy("bucket")).applyInArrow(
+            lambda arriving, stored: _update(CuckooFilter, arriving, stored), _SCHEMA
+        )
         return DigestIndex(settle(updated, "digest-index"), self.bucket_count, self.keys_per_bucket)
 
 
@@ -96,29 +105,30 @@ def _sum_within_task(batches: Batches) -> Batches:
         yield from table.select(["digest", "copies"]).to_batches()
 
 
-def _update(changes: pa.Table, stored: pa.Table) -> pa.Table:
-    if not len(changes):
-        return stored
-    members, counts = CuckooFilter.holding([]), {}
+def _update(filter_type: type[CuckooFilter], changes: pa.Table, stored: pa.Table) -> pa.Table:
+    members, counts, hits = filter_type.holding([]), {}, set()
     for bucket in stored.to_pylist():
-        members = CuckooFilter(bucket["filter"])
+        members = filter_type(bucket["filter"])
         counts = dict(zip(bucket["digests"], bucket["counts"]))
     changes = changes.sort_by("digest")
     for digest, change in zip(changes["digest"].to_pylist(), changes["copies"].to_pylist()):
-        if digest in members and digest in counts:
-            counts[digest] += change
-            if counts[digest] <= 0:
-                del counts[digest]
-                members.remove(digest)
-        elif change > 0:
-            counts[digest] = change
-            if not members.add(digest):
-                members = CuckooFilter.holding(counts, 2 * members.nests)
+        before = counts.pop(digest, 0)
+        if before + change > 0:
+            counts[digest] = before + change
+        if change > 0:
+            first_copy_hits = digest in members
+            if not before and not members.add(digest):
+                members = filter_type.holding(counts, 2 * members.nests)
+            if first_copy_hits or (change > 1 and digest in members):
+                hits.add(digest)
+        elif before and digest not in counts:
+            members.remove(digest)
     bucket = {
-        "bucket": changes["bucket"][0].as_py(),
+        "bucket": (stored or changes)["bucket"][0].as_py(),
         "filter": bytes(members),
         "digests": list(counts),
         "counts": list(counts.values()),
+        "hits": sorted(hits),
     }
     return pa.Table.from_pylist([bucket], _ARROW_SCHEMA)
 

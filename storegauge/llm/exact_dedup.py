@@ -92,8 +92,7 @@ def _verdicts(documents: DataFrame) -> DataFrame:
     """Keyed rows with ``copies``, ``digest``, ``keep_id``, ``group_size`` and ``kept``."""
     rows = digests(documents)
     index = DigestIndex.empty(documents.sparkSession).insert(rows)
-    hits = index.live().where("copies > 1").select("digest")
-    suspects = settle(_with_content(documents, rows, hits), "hit-content")
+    suspects = settle(_with_content(documents, rows, index.hits_on_insert()), "hit-content")
     longest_first = F.struct(-F.col("n_chars"), precedence().alias("row"))
     groups = suspects.groupBy("digest", "content").agg(
         F.min(longest_first)["row"].alias("leader"), F.count("*").alias("group_size")

@@ -1,9 +1,10 @@
 from collections import Counter
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
-from storegauge.llm import exact_dedup
+from storegauge.llm import digest_index, exact_dedup
 from storegauge.llm.cuckoo import CuckooFilter
 from storegauge.llm.digest_index import DigestIndex
 from tests.helpers import frame
@@ -59,6 +60,18 @@ def test_longest_text_then_lowest_id_stays(spark):
     }
 
 
+@pytest.mark.parametrize(("answer", "keep_ids"), [(True, [3, 2, 3]), (False, [1, 2, 3])])
+def test_the_filter_picks_the_suspects_and_content_decides(spark, monkeypatch, answer, keep_ids):
+    class Stubborn(CuckooFilter):
+        def __contains__(self, digest):
+            return answer
+
+    monkeypatch.setattr(digest_index, "CuckooFilter", Stubborn)
+    documents = documents_of(spark, [(1, "one"), (2, "two"), (3, "o n e")])
+    found = sorted(exact_dedup.exact_duplicates(documents).collect())
+    assert [row.keep_id for row in found] == keep_ids
+
+
 def test_equal_digests_are_not_taken_for_equal_content(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda content: F.lit(DIGESTS[0]))
     documents = documents_of(spark, [(1, "one"), (2, "two"), (3, "o n e")])
