@@ -7,7 +7,7 @@ data, so they are tables that are joined, and are neither collected nor cut shor
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import log
+from math import inf, log
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,9 @@ from storegauge.llm.tasks import value_function
 from storegauge.storage.scratch import discard
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# Runs of letters. A host's labels have at most 63, and longer runs are taken in parts of that size.
-_LETTERS = r"\p{L}{1,63}"
+_LETTERS = r"\p{L}+"
+# A name finds the words that it may hold by their first letters, however long those words are.
+_LOOKUP_LETTERS = 16
 
 
 @dataclass(frozen=True)
@@ -31,17 +32,27 @@ class UrlModel:
     weights: DataFrame
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, unwanted_words: Sequence[str]) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, unwanted_words: Sequence[str], min_mentions: int = 1
+) -> DataFrame:
     """``judge_urls`` for a crawl (``url``, ``html``) without labels. ``html`` is not returned.
 
-    Host names are split with the words of the pages' own text. The model learns from which
-    addresses hold one of the ``unwanted_words``, and extends that to the words in their company.
+    The pages' text supplies the words that host names are split into, and the labels: a page is
+    unwanted if it mentions ``unwanted_words`` at least ``min_mentions`` times. From that the model
+    learns which words in an address give such pages away, and it judges by the address alone.
+
+    A page with null html, such as one not fetched yet, is judged but not learned from. Repeated
+    rows each count and each get their verdict, added columns replace those of the same name, and
+    an empty table gives no rows.
     """
-    visible = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
-    listed = pages.sparkSession.range(1).select(F.lit(" ".join(unwanted_words)))
-    tokenized = tokenize_urls(pages.drop("html"), word_counts(visible.union(listed)))
-    urls = settle(tokenized, "url-tokens")
-    return judge_urls(urls, rules, train_url_model(label_by_words(urls, unwanted_words)))
+    visible = F.regexp_replace("html", "<[^<>]*>", " ")
+    label, unwanted = private_name("label"), [word.lower() for word in unwanted_words]
+    mentions = F.filter(_letter_runs(visible), lambda word: word.isin(unwanted))
+    labelled = pages.withColumn(label, F.array_size(mentions) >= min_mentions).drop("html")
+    counts = word_counts(pages.select(visible.alias("text")))
+    urls = settle(tokenize_urls(labelled, counts), "url-tokens")
+    model = train_url_model(urls.select("tokens", F.col(label).alias("blocked")))
+    return judge_urls(urls.drop(label), rules, model)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -51,15 +62,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 def segment(name: str, counts: Mapping[str, int], total: int) -> list[str]:
     """The likeliest split of a name into words. An unknown word is ten times rarer per letter."""
-    log_total = log(total + 1)
-    best = [(0.0, 0)]
+    log_total, lengths = log(total + 1), set(map(len, counts))
+    best, unknown = [(0.0, 0)], (-inf, 0)
     for end in range(1, len(name) + 1):
-        options = []
-        for start in range(end):
-            count = counts.get(name[start:end])
-            likelihood = log(count) if count else -log(10) * (end - start)
-            options.append((best[start][0] + likelihood - log_total, start))
-        best.append(max(options))
+        likelihood, start = max(unknown, (best[-1][0], end - 1))
+        unknown = (likelihood - log(10), start)
+        known = (
+            (best[end - length][0] + log(count), end - length)
+            for length in lengths
+            if length <= end and (count := counts.get(name[end - length : end]))
+        )
+        likelihood, start = max([unknown, *known])
+        best.append((likelihood - log_total, start))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -83,11 +97,6 @@ def tokenize_urls(pages: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def label_by_words(tokenized: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Weak training labels for when there are no others: ``blocked`` if a token is one of these."""
-    return tokenized.withColumn("blocked", F.arrays_overlap("tokens", F.lit(list(words))))
-
-
 def train_url_model(examples: DataFrame, smoothing: float = 0.1) -> UrlModel:
     """Multinomial naive Bayes from all rows with ``tokens`` and a boolean ``blocked``.
 
@@ -142,8 +151,8 @@ def judge_urls(
     )
 
 
-def _letter_runs(name: str) -> Column:
-    return F.regexp_extract_all(F.lower(name), F.lit(_LETTERS), 0)
+def _letter_runs(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_LETTERS), 0)
 
 
 def _bag_key() -> Column:
@@ -160,33 +169,36 @@ def _looked_up(rows: DataFrame, by: Column | str, lookup: DataFrame, name: str)
 def _host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     """Each host with its words. A name is split once, knowing the counts of its own substrings."""
     counts = settle(counts, "word-counts")
-    total, longest = counts.agg(F.zeroifnull(F.sum("count")), F.max(F.length("word"))).first()
+    (total,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
     # Only a host's first name carries the host, which may be very long.
     names = settle(
         hosts.withColumn("host_key", F.sha2("host", 256))
         .select("*", F.posexplode(_letter_runs("host")).alias("place", "name"))
-        .withColumn("host", F.expr("if(place = 0, host, NULL)")),
+        .withColumn("host", F.expr("if(place = 0, host, NULL)"))
+        .withColumn("name_key", F.unhex(F.sha2("name", 256))),
         "host-names",
     )
     substrings = f"""array_distinct(flatten(transform(sequence(1, length(name)), start ->
-        transform(sequence(1, least({longest or 1}, length(name) - start + 1)),
+        transform(sequence(1, least({_LOOKUP_LETTERS}, length(name) - start + 1)),
             letters -> substring(name, start, letters)))))"""
     split = value_function(
-        hosts.sparkSession, lambda name, known: segment(name, dict(known), total), "array<string>"
+        hosts.sparkSession,
+        lambda name, known: segment(name, dict(known or ()), total),
+        "array<string>",
     )
-    known = F.collect_list(F.when(F.isnotnull("count"), F.struct("word", "count")))
-    splits = (
-        names.select("name")
-        .distinct()
-        .withColumn("word", F.explode(F.expr(substrings)))
-        .join(counts, "word", "left")
-        .groupBy("name")
-        .agg(F.map_from_entries(known).alias("known"))
-        .select("name", split("name", "known").alias("words"))
+    distinct = names.select("name_key", "name").distinct()
+    known = (
+        distinct.select("name_key", F.explode(F.expr(substrings)).alias("head"))
+        .join(counts.withColumn("head", F.substring("word", 1, _LOOKUP_LETTERS)), "head")
+        .groupBy("name_key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("known"))
+    )
+    splits = distinct.join(known, "name_key", "left").select(
+        "name_key", split("name", "known").alias("words")
     )
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "words")))["words"])
     words = settle(
-        join_hot_keys(names, splits, ["name"])
+        join_hot_keys(names, splits, ["name_key"])
         .groupBy("host_key")
         .agg(F.max("host").alias("host"), in_order.alias("words"))
         .drop("host_key"),

@@ -1,6 +1,7 @@
 import math
+import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
@@ -51,6 +52,43 @@ def test_known_words_of_any_length_are_found_in_a_host(spark):
     assert host_tokens(spark, expected, counts) == expected
 
 
+def test_a_word_is_whole_however_late_in_a_run_it_stands(spark):
+    run = "news" * 15 + "casino" + "x" * 5000 + "bonus"
+    (row,) = tokenized(spark, [f"http://{run}/{run}"]).collect()
+    assert row.tokens == [*["news"] * 15, "casino", "x" * 5000, "bonus", run]
+
+
+def test_unseen_run_together_hosts_are_judged_by_what_similar_pages_said(spark):
+    # The hosts and their pages are made up. No host holds the listed word.
+    shady, decent = ["lucky", "spin", "royal", "gold", "wheel"], ["city", "garden", "book", "news"]
+    draw, rows, examples, held_out = random.Random(1), [], [], {}
+    for words, is_shady in ((shady, True), (decent, False)):
+        for number, name in enumerate(permutations([*words, "best"], 3)):
+            url, tokens = f"http://{''.join(name)}.net/", [*name, "net"]
+            text = " ".join(draw.choices([*shady, *decent, "best"], k=30) + ["Casino"] * is_shady)
+            rows.append((url, f"<p class='casino'>{text}</p>" if number % 3 else None))
+            if number % 3:
+                examples.append((tokens, is_shady))
+            else:
+                held_out[url] = (tokens, is_shady)
+
+    def joint(tokens, label):
+        seen = Counter(token for some, other in examples if other == label for token in some)
+        vocabulary = len({token for some, _ in examples for token in some})
+        likelihoods = ((seen[token] + 0.1) / (seen.total() + 0.1 * vocabulary) for token in tokens)
+        return sum(other == label for _, other in examples) * math.prod(likelihoods)
+
+    pages = frame(spark, "url string, html string", [*rows, rows[0], (None, None)])
+    pages = with_clashing_columns(pages, "text", "blocked", "tokens", "verdict")
+    judged = url_filter.judge_pages(pages, rules_of(spark, []), ["casino"]).collect()
+    assert len(judged) == len(rows) + 2 and {row.blocked for row in judged} == {"mine"}
+    for row in (row for row in judged if row.url in held_out):
+        tokens, is_shady = held_out[row.url]
+        assert (row.tokens, row.verdict) == (tokens, "block" if is_shady else "allow")
+        plain = joint(tokens, True) / (joint(tokens, True) + joint(tokens, False))
+        assert row.block_probability == pytest.approx(plain)
+
+
 def test_long_words_count_towards_the_total(spark):
     # Two words beat their rarer compound only while 10 * 10 exceeds the total.
     counts = {"sun": 10, "day": 10, "sunday": 1, "z" * 25: 1000}
@@ -119,3 +157,5 @@ def test_empty_tables(spark):
     judged = url_filter.judge_urls(tokenized(spark, ["http://casino/"]), no_rules, untrained)
     assert bag(judged, "block_probability", "verdict") == {(0, "allow"): 1}
     assert not url_filter.judge_urls(tokenized(spark, []), no_rules, untrained).collect()
+    no_pages = frame(spark, "url string, html string", [])
+    assert not url_filter.judge_pages(no_pages, no_rules, ["casino"]).collect()
