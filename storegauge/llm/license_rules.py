@@ -1,7 +1,8 @@
 """The sentences that licence notices are made of, and the rules that read licences from them.
 
 Patterns are written for normalised sentences: lower case, "licence" spelled "license", and single
-spaces in place of all punctuation except the points inside version numbers.
+spaces in place of all punctuation except the points inside version numbers. Before that,
+``REWRITES`` strike out what is denied and put some wordings into their usual form.
 """
 
 from typing import NamedTuple
@@ -19,7 +20,17 @@ class Rule(NamedTuple):
 
 
 # What licences allow, from the most to the least.
-TERMS = ["public-domain", "permissive", "copyleft", "no-derivatives", "non-commercial", "reserved"]
+TERMS = [
+    "public-domain",
+    "permissive",
+    "unknown",
+    "copyleft",
+    "no-derivatives",
+    "non-commercial",
+    "reserved",
+]
+# The identifier of a sentence that grants some licence, but none of those known.
+UNRECOGNISED = "unrecognised"
 
 # Every known sentence holds one of these, so that other sentences need no closer look.
 CUES = [
@@ -35,14 +46,38 @@ CUES = [
     "domain",
     "subject",
     "gpl",
+    "portions",
+]
+
+_VERBS = r"licensed|released|distributed|available|published|provided|modify (?:it|this document)"
+_DENIAL = r"(?:\b(?:no|not|never|none|nothing|neither|nor|cannot)|n['’]t)\b"
+_CLAUSE_END = r"[,;:()]|\b(?:and|but)\s|\n\W*+(?:this|it|the|all)\b"
+_FILLERS = r"(?:\W++(?:longer|be|been|being|was|made|yet|now|however|(?!only)[a-z]+ly)\b)*+"
+# A denial directly before the verb, or earlier in the clause that the verb's auxiliary belongs to.
+_DENIED = (
+    rf"{_DENIAL}(?:(?:(?!{_CLAUSE_END}|{_DENIAL})[\s\S])*?\b(?:is|are|was|were|be|been)\b)?"
+    rf"{_FILLERS}\W++(?:{_VERBS}|subject|dedicated|placed|in the public domain)\b"
+)
+# Pattern and replacement, applied in order to a lower-case sentence that still has its punctuation.
+REWRITES = [
+    ("licenc", "licens"),
+    (_DENIED, " denied "),
+    (r"(\d)\+", "$1 or later"),
+    (r"((?:spdx-license-identifier|\A\W*+license):[^\n]*[a-z0-9])", "$1 license"),
+    (
+        r"version\s++(\d(?:\.\d)?(?: or (?:any )?later)?)\W++of\W++"
+        r"(the(?:\W++(?!license)[a-z]++){1,5}+\W++license)",
+        "$2 version $1",
+    ),
 ]
 
-_AFFIRMED = r"(?<!not )(?<!not be )(?<!n t )(?<!never )(?<!no longer )"
+_UNDER = rf"(?:(?:{_VERBS})(?: to you)? under|licenses this file to you under)"
 _GRANT = (
-    _AFFIRMED + r"(?:(?:licensed|released|distributed|available|published|provided|modify it)"
-    r"(?: to you)? under|licenses this file to you under|spdx license identifier|^license)"
+    rf"(?:{_UNDER}|spdx license identifier|^license)"
     r"(?: the terms of)?(?: either)?(?: [a-z0-9. ]{1,50}? (?:or|and))??(?: the| an?)? "
 )
+# What must follow a name that other things bear too, such as a university or its press.
+_AS_LICENSE = r"(?= (?:licenses?|or|and|with|style|terms|see|version|https?)\b| ?(?:v ?)?\d|$)"
 _VERSION = r"(?: license)?(?: ?(?:version |v ?)?(\d(?:\.\d)?))?"
 _GNU_VERSION = r"(?: as published by the free software foundation)?(?: either)?" + _VERSION
 _CC_BY = _GRANT + r"(?:cc by|creative commons (?:attribution|by))"
@@ -52,22 +87,27 @@ _CC_END = rf"(?!(?:{_NC}|{_SA}|{_ND})\b)" + _VERSION
 # Identifier and pattern of each known sentence. A group captures the version.
 SENTENCES = {
     "reserved": r"all rights reserved",
-    "mit": _GRANT + r"(?:mit|expat)",
-    "apache": _GRANT + r"apache(?: software)?" + _VERSION,
+    "mit": _GRANT + r"(?:mit(?! 0\b)|expat)" + _AS_LICENSE,
+    "mit0": _GRANT + r"mit (?:0|no attribution)",
+    "apache": _GRANT + r"apache(?: software)?" + _AS_LICENSE + _VERSION,
     "gpl": _GRANT + r"(?:gnu )?(?:general public license|gpl)" + _GNU_VERSION,
     "lgpl": _GRANT + r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)" + _GNU_VERSION,
     "agpl": _GRANT + r"(?:gnu )?(?:affero general public license|agpl)" + _GNU_VERSION,
+    "gfdl": _GRANT + r"(?:gnu )?(?:free documentation license|g?fdl)" + _GNU_VERSION,
     "later": r"(?:gpl|general public license).{0,100}? or (?:at your option )?(?:any )?later",
-    "mpl": rf"(?:{_GRANT}|subject to the terms of the )(?:mozilla public license|mpl)" + _VERSION,
-    "epl": _GRANT + r"(?:eclipse public license|epl)" + _VERSION,
-    "bsd2": _GRANT + r"(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "bsd3": _GRANT + r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
-    "bsd": _GRANT + r"bsd(?! \d clause)",
-    "isc": _GRANT + r"isc",
+    "mpl": rf"(?:{_GRANT}|subject to (?:the terms of )?the )"
+    rf"(?:mozilla public license|mpl{_AS_LICENSE}){_VERSION}",
+    "mpl_portions": r"portions created by [a-z0-9. ]{0,100}?are copyright",
+    "epl": _GRANT + rf"(?:eclipse public license|epl{_AS_LICENSE})" + _VERSION,
+    "bsd2": _GRANT + r"(?:bsd 2 clause|2 clause bsd|simplified bsd)" + _AS_LICENSE,
+    "bsd3": _GRANT + r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)" + _AS_LICENSE,
+    "bsd4": _GRANT + r"(?:bsd 4 clause|4 clause bsd|original bsd)" + _AS_LICENSE,
+    "bsd": _GRANT + r"bsd(?! \d clause)" + _AS_LICENSE,
+    "isc": _GRANT + r"isc" + _AS_LICENSE,
     "boost": _GRANT + r"boost software license",
     "unlicense": rf"(?:{_GRANT}unlicense|unencumbered software released into the public domain)",
     "cc0": _GRANT + r"(?:cc0|creative commons (?:zero|cc0))",
-    "dedicated": _AFFIRMED + r"(?:dedicated to|placed in|work is in) the public domain",
+    "dedicated": r"(?:dedicated to|placed in|work is in) the public domain",
     "cc_by": _CC_BY + _CC_END,
     "cc_by_sa": _CC_BY + _SA + _CC_END,
     "cc_by_nd": _CC_BY + _ND + _CC_END,
@@ -86,6 +126,8 @@ SENTENCES = {
     "zlib_permission": r"permission is granted to anyone to use this software for any purpose",
     "zlib_origin": r"the origin of this software must not be misrepresented",
     "no_warranty": r"as is (?:basis )?(?:without|and any express or implied) warrant(?:y|ies)",
+    UNRECOGNISED: rf"(?:spdx license identifier|{_UNDER}(?: the terms of)? the"
+    r"(?: (?!(?:terms|same|this|that|license)\b)[a-z0-9.]+){1,6} license)",
 }
 
 # A sentence serves only the first rule that fits, so longer sequences come before their parts.
@@ -103,12 +145,16 @@ RULES = [
     Rule("GPL{v}", "gpl", "copyleft"),
     Rule("LGPL{v}", "lgpl", "copyleft"),
     Rule("AGPL{v}", "agpl", "copyleft"),
+    Rule("GFDL{v}", "gfdl", "copyleft"),
+    Rule("MPL-1.1", "mpl_portions reserved", "copyleft"),
     Rule("MPL{v}", "mpl", "copyleft"),
     Rule("EPL{v}", "epl", "copyleft"),
     Rule("MIT", "mit", "permissive"),
+    Rule("MIT-0", "mit0", "permissive"),
     Rule("Apache{v}", "apache", "permissive"),
     Rule("BSD-2-Clause", "bsd2", "permissive"),
     Rule("BSD-3-Clause", "bsd3", "permissive"),
+    Rule("BSD-4-Clause", "bsd4", "permissive"),
     Rule("BSD", "bsd", "permissive"),
     Rule("ISC", "isc", "permissive"),
     Rule("BSL-1.0", "boost", "permissive"),
@@ -122,4 +168,5 @@ RULES = [
     Rule("CC-BY-NC-SA{v}", "cc_by_nc_sa", "non-commercial"),
     Rule("CC-BY-NC-ND{v}", "cc_by_nc_nd", "non-commercial"),
     Rule("All-Rights-Reserved", "reserved", "reserved"),
+    Rule("Unknown", UNRECOGNISED, "unknown"),
 ]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storegauge.functions.frames import computed_once
-from storegauge.llm.license_rules import CUES, RULES, SENTENCES, TERMS, Rule
+from storegauge.llm.license_rules import CUES, REWRITES, RULES, SENTENCES, TERMS, UNRECOGNISED, Rule
 from storegauge.llm.rows import private_name, whole_text
 
 # Closing punctuation that ends no abbreviation, or a line with nothing but comment marks.
@@ -26,9 +26,10 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     """Add the ``licenses`` that each whole text declares, in order of appearance and each once.
 
     Also adds ``license_sentences``, the identifiers of all known sentences, and ``license_terms``,
-    the strictest of the licences' ``TERMS``. That is ``unknown`` where known sentences fit no rule,
-    and ``none`` where there are none, as in a null or empty text. "All rights reserved" directly
-    before a licence belongs to its copyright line and is not reported.
+    the strictest of the licences' ``TERMS``. That is ``unknown`` for a licence that is not known
+    and where known sentences fit no rule, and ``none`` where there are none, as in a null or empty
+    text. A denied grant is no grant. "All rights reserved" directly before a known licence belongs
+    to its copyright line and is not reported.
 
     Each row is judged by its text alone. See the package for empty tables and clashing columns.
     """
@@ -64,8 +65,9 @@ def _has_cue(text: Column) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    respelled = F.replace(sentence, F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_replace(respelled, _NOT_A_WORD, " ")
+    for pattern, replacement in REWRITES:
+        sentence = F.regexp_replace(sentence, pattern, replacement)
+    words = F.regexp_replace(sentence, _NOT_A_WORD, " ")
     return F.trim(F.regexp_replace(words, " +", " "))
 
 
@@ -82,7 +84,8 @@ def _identify(sentence: Column) -> Column:
         found.append(F.when(sentence.rlike(pattern), entry))
     in_order = F.sort_array(F.array_compact(F.array(*found)))["identifier"]
     spelled = F.when(sentence.isNotNull(), F.array_join(in_order, " ")).otherwise("")
-    return F.split(F.regexp_replace(spelled, "^$", _OTHER_SENTENCE), " ")
+    explained = F.regexp_replace(spelled, f"{UNRECOGNISED} | {UNRECOGNISED}", "")
+    return F.split(F.regexp_replace(explained, "^$", _OTHER_SENTENCE), " ")
 
 
 def _apply_rules(identifiers: Column) -> Column:

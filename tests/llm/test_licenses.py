@@ -1,7 +1,9 @@
+import re
+
 import pytest
 
 from storegauge.llm import queries
-from storegauge.llm.license_rules import RULES, SENTENCES
+from storegauge.llm.license_rules import REWRITES, RULES, SENTENCES, UNRECOGNISED
 from storegauge.llm.licenses import scan_licenses
 from tests.llm.corpus import (
     bag,
@@ -89,6 +91,33 @@ CASES = {
         "reserved",
     ),
     "This is not licensed under the MIT License.": ([], "none"),
+    "No part of this work is released under the MIT License.": ([], "none"),
+    "This code is not currently licensed under the MIT License.": ([], "none"),
+    "It isn't, however, licensed under the GPL. None of it is in the public domain.": ([], "none"),
+    "It has no warranty and is released under the MIT License.": (["MIT"], "permissive"),
+    "Do not edit\n# This file is licensed under the ISC license": (["ISC"], "permissive"),
+    "Not released under the MIT License but licensed under the GPL.": (["GPL"], "copyleft"),
+    "The book was published under the MIT Press imprint.": ([], "none"),
+    "Licensed under version 3 of the GNU General Public License.": (["GPL-3.0"], "copyleft"),
+    "SPDX-License-Identifier: BSD-4-Clause\nimport os": (["BSD-4-Clause"], "permissive"),
+    "SPDX-License-Identifier: MIT-0": (["MIT-0"], "permissive"),
+    "/* SPDX-License-Identifier: GPL-2.0+ */": (["GPL-2.0-or-later"], "copyleft"),
+    "SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-Warranty": (["Unknown"], "unknown"),
+    "Licensed under the Business Source License 1.1.": (["Unknown"], "unknown"),
+    "Released under the MIT License. Data is licensed under the Example Data License.": (
+        ["MIT", "Unknown"],
+        "unknown",
+    ),
+    "The contents of this file are subject to the Mozilla Public License Version 1.1. Other text."
+    " Portions created by Example are Copyright (C) 2001. All Rights Reserved.": (
+        ["MPL-1.1"],
+        "copyleft",
+    ),
+    "Permission is granted to copy, distribute and/or modify this document\nunder the terms of the"
+    " GNU Free Documentation License, Version 1.3; with no Invariant Sections.": (
+        ["GFDL-1.3"],
+        "copyleft",
+    ),
     "She studied at MIT and wrote about the Apache License.": ([], "none"),
     "Released under pressure. MIT License costs rose.": ([], "none"),
     prose(1, 5).replace(" ", ". ") * 20_000 + ". All rights reserved.": (
@@ -108,6 +137,39 @@ def test_notice(scanned, text):
     assert (scanned[text].licenses, scanned[text].license_terms) == CASES[text]
 
 
+def plain_licenses(text: str) -> list[str]:
+    """Every sentence against every pattern, and every rule against every place, without cues."""
+    entries = []
+    ends = r"[.!?](?<!\bv\.)(?<!\bver\.)(?<!\binc\.)\s|\n[ \t\r*#/;-]*\n"
+    for sentence in filter(re.compile("[a-z]{2}").search, re.split(ends, text.lower())):
+        for pattern, replacement in REWRITES:
+            sentence = re.sub(pattern, replacement.replace("$", "\\"), sentence)
+        words = " ".join(re.findall(r"(?:[a-z0-9]|(?<=\d)\.(?=\d))+", sentence))
+        found = sorted(
+            (match.start(), name, "".join(match.groups("")))
+            for name, pattern in SENTENCES.items()
+            if (match := re.search(rf"\b{pattern}\b", words))
+        )
+        known = [entry for entry in found if entry[1] != UNRECOGNISED] or found
+        entries += [entry[1:] for entry in known] or [("other", "")]
+    for rule in RULES:
+        names = rule.sentences.split()
+        for at in range(len(entries)):
+            if [name for name, _ in entries[at : at + len(names)]] == names:
+                version = entries[at][1] and f"-{float(entries[at][1])}"
+                first = at - (at > 0 and entries[at - 1][0] == "reserved")
+                for place in range(first, at + len(names)):
+                    entries[place] = ("read", rule.license.format(v=version))
+    return list(dict.fromkeys(license for name, license in entries if name == "read"))
+
+
+def test_joined_notices_equal_a_plain_reading(spark):
+    notices = [text for text in CASES if len(text) < 1000]
+    texts = [f"{one}\n\n{other}" for one in notices for other in notices[::7]]
+    for row in scan_licenses(documents_of(spark, enumerate(texts))).collect():
+        assert row.licenses == plain_licenses(row.text), row.text
+
+
 def test_every_known_sentence_passes_the_cues_and_serves_a_rule(scanned):
     seen = {name.split("-")[0] for row in scanned.values() for name in row.license_sentences}
     assert seen == set(SENTENCES) == {name for rule in RULES for name in rule.sentences.split()}
