@@ -13,7 +13,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import computed_once, stack
+from storegauge.functions.frames import computed_once, join_hot_keys, stack
+from storegauge.llm.item_sets import Describe, item_sets, no_items, with_items
 from storegauge.llm.rows import (
     ROW_KEY,
     attach,
@@ -41,13 +42,15 @@ def contamination(
     threshold_pct: float = 5,
     shingle_words: int = 3,
     words_per_pass: int = 4_000_000,
+    describe: Describe = lambda item_ids: {"item_ids": item_ids},
 ) -> DataFrame:
     """Add to each document how much of it occurs in ``benchmark`` (``item_id``, ``text``).
 
     Words are compared with A-Z lower-cased. An item shorter than ``window_words`` is one window.
     Adds ``n_words``; ``hit_spans``, the half-open ranges of words inside an occurrence of a window;
     their total ``n_hit``; ``item_ids``, as sorted strings; and ``contaminated``, which holds if
-    some words, and at least ``threshold_pct`` percent of them, are hit.
+    some words, and at least ``threshold_pct`` percent of them, are hit. Where the lists of ids may
+    be long, ``describe`` can put other columns in their place. It sees each distinct list once.
 
     The corpus is never shuffled. Instead the benchmark is broadcast as fixed-width hashes, in as
     many passes as it takes to keep each to about ``words_per_pass`` rows.
@@ -56,13 +59,13 @@ def contamination(
     id hits words but is not listed. Repeated items count once, and repeated documents each get the
     same result. With an empty benchmark all is clean. See the package for clashing columns.
     """
-    hits = _hits(documents, benchmark, window_words, shingle_words, words_per_pass)
+    hits = _hits(documents, benchmark, window_words, shingle_words, words_per_pass, describe)
     sized = documents.withColumn("n_words", F.regexp_count(whole_text(), F.lit(WORD)).cast("long"))
     return (
         attach(sized, hits.drop("n_words"))
         .withColumn("hit_spans", spans_or_none("hit_spans"))
         .withColumn("n_hit", F.zeroifnull("n_hit"))
-        .withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
+        .withColumns({name: F.coalesce(name, none) for name, none in describe(no_items()).items()})
         .withColumn("contaminated", _is_contaminated(threshold_pct))
     )
 
@@ -95,8 +98,9 @@ def _hits(
     window_words: int,
     shingle_words: int,
     words_per_pass: int,
+    describe: Describe | None = None,
 ) -> DataFrame:
-    """One keyed row for each document in which a window occurs."""
+    """One keyed row for each document in which a window occurs, with its items if they matter."""
     windows = settle(_windows(benchmark, window_words, shingle_words), "benchmark-windows")
     total_words, widths = windows.agg(
         F.zeroifnull(F.expr("sum(if(first = 1, size(words), 1))")), F.collect_set("width")
@@ -111,28 +115,31 @@ def _hits(
         settle(_candidates(corpus, windows.where(F.pmod("lot", passes) == number)), "candidates")
         for number in range(passes)
     ]
-    passages = windows.select("item_id", F.array_join("words", " ").alias("passage"))
+    passages = windows.select("item_id", F.array_join("words", " ").alias("passage")).distinct()
+    sets = settle(item_sets(passages), "item-sets")
     per_document = (
-        stack(candidates)
-        .join(passages.distinct(), "passage")
+        join_hot_keys(stack(candidates), sets, ["passage"])
         .groupBy(*ROW_KEY, "n_words")
         .agg(
             F.collect_set(F.struct("start", "end")).alias("found"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.collect_set("item_set")).alias("item_sets"),
         )
     )
     merged = with_merged_spans(per_document, F.col("found.start"), F.col("found.end"))
-    hits = settle(
-        merged.select(
-            *ROW_KEY,
-            "n_words",
-            F.col("spans").alias("hit_spans"),
-            covered("spans").alias("n_hit"),
-            "item_ids",
-        ),
-        "benchmark-hits",
+    sized = merged.select(
+        *ROW_KEY,
+        "n_words",
+        F.col("spans").alias("hit_spans"),
+        covered("spans").alias("n_hit"),
+        *(["item_sets"] if describe else []),
     )
-    discard(windows, *candidates)
+    hits = spans = settle(sized, "benchmark-hits")
+    if describe:
+        members = join_hot_keys(passages.dropna(), sets, ["passage"]).select("item_set", "item_id")
+        members = settle(members.distinct(), "item-set-members")
+        hits = with_items(spans, members, describe)
+        discard(spans, members)
+    discard(windows, sets, *candidates)
     return hits
 
 

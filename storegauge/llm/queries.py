@@ -35,7 +35,7 @@ URL_RULES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
-# Words that mark an address as adult, gambling, pharmacy or advertising spam.
+# Words that mark a page as adult, gambling, pharmacy or advertising spam.
 UNWANTED_WORDS = [
     *("adult", "porn", "xxx", "escort"),
     *("casino", "bets", "betting", "poker", "jackpot"),
@@ -50,14 +50,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words inside a 13-word window of a benchmark item, and those items."""
+
+    def digested(item_ids: Column) -> dict[str, Column]:
+        return {
+            "n_items": F.size(item_ids).cast("long"),
+            "items_sha256": F.sha2(F.array_join(item_ids, ","), 256),
+        }
+
     documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return contamination(documents, items).select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        "contaminated",
+    return contamination(documents, items, describe=digested).select(
+        "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"
     )
 
 

@@ -1,9 +1,11 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
+from storegauge.llm import queries
 from storegauge.llm.decontamination import contamination, drop_contaminated
 from tests.helpers import frame
 from tests.llm.corpus import bag, documents_of, odd_rows, prose, with_clashing_columns
@@ -67,6 +69,24 @@ def test_five_percent_of_the_words_contaminate_and_twelve_words_are_no_window(sp
     assert bag(drop_contaminated(documents, benchmark)) == Counter(rows[1:])
 
 
+def test_an_instruction_in_all_items_and_documents_does_not_pair_them_all(spark, tmp_path):
+    count = 20_000
+    texts = spark.range(count).selectExpr("id", f"concat('{prose(0, 13)} ', id) AS text")
+    items = texts.toDF("item_id", "text").union(benchmark_of(spark, [(-1, "7")]))
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts.toDF("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+
+    def digest(item_ids):
+        return sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+
+    found = queries.benchmark_contamination(spark, str(tmp_path))
+    assert bag(found, "n_hit", "n_items", "items_sha256") == {
+        (14, count, digest(range(count))): count - 1,
+        (14, count + 1, digest(range(-1, count))): 1,
+    }
+    assert drop_contaminated(texts.toDF("doc_id", "text"), items).isEmpty()
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(10, prose(905, 15)), (10, prose(905, 15)), (9, prose(905, 1)), (None, prose(909, 20))]
     items += [
