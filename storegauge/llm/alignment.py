@@ -10,8 +10,9 @@ ids. ``steps`` has a byte per link, in text order, that says which side moves on
 1 for A, 2 for B, and 3 for both, which opens a group.
 """
 
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ _SCHEMA = """doc_id long, n_a long, n_b long, n_groups long, n_links long,
     a_ids binary, b_ids binary, steps binary"""
 _AGREEMENT = "struct<n_best:long,count_sum:long,rare:array<long>>"
 _PAIR = "shiftleft(a_id, 32) | b_id AS pair"
-_BYTES_AT_ONCE = 1_000_000
+# Encoding gains from seeing many words at once, and array work from staying in the CPU's cache.
+_BYTES_AT_ONCE, _VALUES_AT_ONCE = 2_000_000, 60_000
 # What stands before an id in the text of groups: at the start, in a list, before B, before A.
 _SIGNS = ["", ",", "|", ";"]
 
@@ -51,7 +53,7 @@ def align_tokens(documents: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFram
     texts = documents.select(F.col("doc_id").cast("long"), encodable_text())
     path = scratch_path(spark, "alignments")
     aligned = map_batches(texts, partial(_align, a=a, b=b), _SCHEMA)
-    aligned.write.option("parquet.block.size", 32 * 2**20).parquet(path, compression="zstd")
+    aligned.write.option("parquet.block.size", 8 * 2**20).parquet(path, compression="zstd")
     return spark.read.schema(_SCHEMA).parquet(path)
 
 
@@ -80,7 +82,7 @@ def link_agreement(
     """
     spark, row, found = alignments.sparkSession, private_name("row"), private_name("found")
     frequent = spark.sparkContext.broadcast(_frequent_pairs(counts, broadcast_pairs))
-    look_up = batch_function(spark, partial(_look_up, frequent), _AGREEMENT)
+    look_up = batch_function(spark, partial(_in_lots, partial(_look_up, frequent)), _AGREEMENT)
     scored = alignments.withColumns(
         {found: look_up(*ALIGNMENT), row: F.monotonically_increasing_id()}
     )
@@ -97,7 +99,7 @@ def link_agreement(
 
 def groups_text(spark: SparkSession) -> Column:
     """An alignment's groups as ``a1,a2|b1;a3|b2,b3``, with decimal ids; empty without tokens."""
-    return batch_function(spark, _spell_groups, "string")(*ALIGNMENT)
+    return batch_function(spark, partial(_in_lots, _spell_groups), "string")(*ALIGNMENT)
 
 
 def coalesce_intervals(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,38 +117,44 @@ def coalesce_intervals(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.nda
     return steps[links], starts[links]
 
 
+def _lots(values: pa.Array, limit: int) -> Iterator[slice]:
+    """Consecutive rows of a binary array that hold about so many bytes together."""
+    lots = pc.binary_length(values).to_numpy().cumsum() // limit
+    return starmap(slice, pairwise([0, *np.flatnonzero(np.diff(lots)) + 1, len(values)]))
+
+
+def _in_lots(function: Callable[..., pa.Array], *alignment: pa.Array) -> pa.Array:
+    lots = _lots(alignment[-1], _VALUES_AT_ONCE)
+    return pa.concat_arrays([function(*(column[lot] for column in alignment)) for lot in lots])
+
+
 def _align(batches: Batches, a: Vocabulary, b: Vocabulary) -> Batches:
     spellers = a.speller(), b.speller()
-    for batch in filter(len, batches):
-        lots = pc.binary_length(batch["text"]).to_numpy().cumsum() // _BYTES_AT_ONCE
-        for start, end in pairwise([0, *np.flatnonzero(np.diff(lots)) + 1, len(batch)]):
-            lot = batch[start:end]
-            yield pa.record_batch({"doc_id": lot["doc_id"]} | _aligned(lot["text"], spellers))
+    for rows in (batch[lot] for batch in batches for lot in _lots(batch["text"], _BYTES_AT_ONCE)):
+        texts = rows["text"].cast(pa.binary())
+        spaced = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        encoded = [speller.encode(spaced) for speller in spellers]
+        for lot in _lots(spaced, _VALUES_AT_ONCE):
+            aligned = _aligned(spaced[lot], spellers, [ids[lot] for ids in encoded])
+            yield pa.record_batch({"doc_id": rows["doc_id"][lot]} | aligned)
 
 
-def _aligned(texts: pa.Array, spellers: tuple[Speller, Speller]) -> dict[str, pa.Array]:
+def _aligned(texts: pa.Array, spellers: Sequence[Speller], encoded: Sequence[pa.Array]) -> dict:
     """All texts are coalesced as one, since no token spans the end of a text."""
-    spaced = pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b"")
-    text_sizes = pc.binary_length(spaced).to_numpy()
-    is_usable = text_sizes > 1
-    spaced = spaced.filter(is_usable)
-    encoded = [speller.encode(spaced) for speller in spellers]
-    is_exact = np.logical_and(*map(partial(_spells_out, spaced), spellers, encoded))
-    is_usable[is_usable] = is_exact
-    usable_before = np.append(0, is_usable.cumsum())
-
+    is_exact = np.logical_and(*map(partial(_spells_out, texts), spellers, encoded))
     (a_ids, a_bounds), (b_ids, b_bounds) = (
-        unpacked(rows.filter(is_exact), ID_TYPE) for rows in encoded
+        unpacked(pc.if_else(is_exact, rows, b""), ID_TYPE) for rows in encoded
     )
-    a_bounds, b_bounds = a_bounds[usable_before], b_bounds[usable_before]
     a_sizes, b_sizes = (pc.binary_length(speller.spellings).to_numpy() for speller in spellers)
-    steps, starts = coalesce_intervals(a_sizes[a_ids], b_sizes[b_ids])
-    bounds = starts.searchsorted(np.append(0, (text_sizes * is_usable).cumsum()))
+    steps, starts = coalesce_intervals(a_sizes.take(a_ids), b_sizes.take(b_ids))
+    text_sizes = pc.binary_length(texts).to_numpy() * is_exact
+    bounds = starts.searchsorted(np.append(0, text_sizes.cumsum()))
+    n_a, n_b, n_links = map(np.diff, (a_bounds, b_bounds, bounds))
     return {
-        "n_a": np.diff(a_bounds),
-        "n_b": np.diff(b_bounds),
-        "n_groups": _sums(steps == NEXT_GROUP, bounds),
-        "n_links": np.diff(bounds),
+        "n_a": n_a,
+        "n_b": n_b,
+        "n_groups": n_a + n_b - n_links,
+        "n_links": n_links,
         "a_ids": packed(a_ids, a_bounds),
         "b_ids": packed(b_ids, b_bounds),
         "steps": packed(steps, bounds),
@@ -174,15 +182,19 @@ def _links(a_ids: pa.Array, b_ids: pa.Array, steps: pa.Array) -> tuple[np.ndarra
 
 def _count_pairs(batches: Batches) -> Batches:
     for batch in batches:
-        pairs, pair_of, bounds = _links(*batch.columns)
-        held = np.sort(np.arange(len(batch)).repeat(np.diff(bounds)) << 32 | pair_of)
-        once_per_row = held[np.diff(held, prepend=-1) > 0] & 0xFFFFFFFF
-        documents = np.bincount(once_per_row, minlength=len(pairs))
+        counts = _in_lots(_pairs_once_per_row, *batch.columns).value_counts()
+        pairs, documents = (column.to_numpy() for column in counts.flatten())
         yield pa.record_batch(
             {"a_id": pairs >> 32, "b_id": pairs & 0xFFFFFFFF, "documents": documents}
         )
 
 
+def _pairs_once_per_row(*alignment: pa.Array) -> pa.Array:
+    pairs, pair_of, bounds = _links(*alignment)
+    held = np.sort(np.arange(len(bounds) - 1).repeat(np.diff(bounds)) << 32 | pair_of)
+    return pa.array(pairs.take(held.compress(np.diff(held, prepend=-1) > 0) & 0xFFFFFFFF))
+
+
 def _frequent_pairs(counts: DataFrame, limit: int) -> dict[str, np.ndarray]:
     """The sorted pairs, and their counts, from the lowest power of two that leaves at most
     ``limit``. A pair that no link has comes last, so that every search ends on an entry."""

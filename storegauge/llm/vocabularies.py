@@ -3,10 +3,10 @@
 Both put a space before a text, add no special tokens, and read their spellings as plain text.
 """
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ _PIECE_SPACE = "\u2581"
 
 class Speller(NamedTuple):
     """``spellings`` holds each id's bytes. ``encode`` gives the packed ids of each of some texts,
-    which consist of a space and at least one more character."""
+    which are empty, or a space and at least one more character."""
 
     spellings: pa.Array
     encode: Callable[[pa.Array], pa.Array]
@@ -59,7 +59,8 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def unpacked(rows: pa.Array, dtype: np.dtype = np.dtype("u1")) -> tuple[np.ndarray, np.ndarray]:
     """The values of all rows of a binary or string array, and the bounds between the rows."""
-    _, offsets, data = rows.cast(pa.large_binary()).buffers()
+    rows = rows.cast(pa.large_binary())
+    _, offsets, data = rows.buffers()
     bounds = np.frombuffer(offsets, np.int64)[rows.offset : rows.offset + len(rows) + 1]
     values = np.frombuffer((data or b"")[bounds[0] : bounds[-1]], dtype)
     return values, (bounds - bounds[0]) // dtype.itemsize
@@ -103,25 +104,36 @@ def _piece_speller(definition: bytes) -> Speller:
         for number, piece in enumerate(pieces)
     ]
 
-    def ask(texts: list[bytes]) -> pa.Array:
+    def encode_whole(texts: pa.Array) -> pa.Array:
         """The model adds the first space itself."""
-        ids = (np.array(model.encode(text[1:].decode()), ID_TYPE).tobytes() for text in texts)
-        return pa.array(ids, pa.binary())
+        return _piece_ids(model, [text[1:] for text in texts.to_pylist()], skipped=0)
 
-    cache = WordCache(ask)
+    # A word is asked for after a line break, so that the model adds no space to it.
+    lead = model.encode("\n")
+    cache = WordCache(lambda words: _piece_ids(model, [b"\n" + word for word in words], len(lead)))
+    separates = np.zeros((256, 256), bool)
+    separates[:, :0x80] = True
+    for left, right in {pair for spelling in spellings for pair in pairwise(spelling)}:
+        separates[left, right] = False
 
     def encode_by_word(texts: pa.Array) -> pa.Array:
-        """The same ids from one call per distinct word, which is several times faster."""
+        """The same ids from asking once per distinct word, which is several times faster. A word
+        ends before any ASCII character that no piece joins to the byte before it."""
         data, bounds = unpacked(pc.replace_substring(texts, _PIECE_SPACE, " "))
-        is_space, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-        is_cut[bounds[1:] - 1] = False
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = separates.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = packed(data, cuts).dictionary_encode()
         return joined(cache.ids_of(words.dictionary).take(words.indices), cuts.searchsorted(bounds))
 
-    keeps_spaces = model.normalize(" a  b ").replace(_PIECE_SPACE, " ") == "  a  b "
-    if keeps_spaces and not any(re.search(rb"[^ ] ", spelling) for spelling in spellings):
-        return Speller(pa.array(spellings), encode_by_word)
-    return Speller(pa.array(spellings), lambda texts: ask(texts.to_pylist()))
+    keeps_spaces = b"".join(spellings[piece] for piece in model.encode("\n a  b ")) == b" \n a  b "
+    joins_lines = any(b"\n" in spelling for spelling in spellings if len(spelling) > 1)
+    works_by_word = keeps_spaces and not joins_lines
+    return Speller(pa.array(spellings), encode_by_word if works_by_word else encode_whole)
+
+
+def _piece_ids(model: SentencePieceProcessor, texts: list[bytes], skipped: int) -> pa.Array:
+    encoded = model.encode([text.decode() for text in texts], num_threads=1)
+    ids = pc.list_slice(pa.array(encoded, pa.list_(pa.uint32())), skipped)
+    return packed(ids.flatten().to_numpy(), ids.offsets.to_numpy())
