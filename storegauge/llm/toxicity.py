@@ -44,7 +44,7 @@ _DENSE_SCRIPT = re.compile(
 # In any script, a longer run is taken for several words.
 _LONGEST_WORD = 40
 _STEM_LENGTHS, _DENSE_STEM_LENGTHS = range(3, 9), range(1, 5)
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 340_000
 _NEAR_COPY_BITS = 3
 # The likelihood-ratio statistics that chance alone exceeds once in 200, and in ten million, times.
 _LEAST_EVIDENCE, _CLEAR_EVIDENCE = 7.88, 28.4

@@ -55,8 +55,8 @@ def test_scores_equal_a_plain_product_over_sentences(spark):
         log_odds += 1.5 * sum(word in ("snarfle", "snail") for word in lowered)
         return 1 / (1 + math.exp(log_odds + 2.5 * "".join(lowered).count("咕噜")))
 
-    rows = enumerate("! ".join(map(" ".join, text)) for text in texts)
-    found = sorted(score_toxicity(documents_of(spark, rows), ToxicityModel(bias, weights)).collect())
+    documents = documents_of(spark, enumerate("! ".join(map(" ".join, text)) for text in texts))
+    found = sorted(score_toxicity(documents, ToxicityModel(bias, weights)).collect())
     expected = [1 - math.prod(map(harmless, text)) for text in texts]
     assert [row.score for row in found] == pytest.approx(expected)
 
