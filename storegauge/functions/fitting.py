@@ -66,7 +66,8 @@ def nonnegative_weights(equations: DataFrame, ridge: float) -> DataFrame:
     """
     system = f"""transform(moments, (row, i) -> transform(row, (moment, j) -> if(
         getbit(subset, i) = 1, moment + if(i = j, samples * {ridge}d, 0), double(i = j))))"""
-    explained = """aggregate(zip_with(weights, moments, (weight, row) -> weight * row[size(moments)]),
+    explained = """aggregate(
+        zip_with(weights, moments, (weight, row) -> weight * row[size(moments)]),
         0d, (total, part) -> total + part)"""
     return (
         equations.selectExpr("*", "explode(sequence(0, shiftleft(1, size(moments)) - 1)) AS subset")

@@ -85,7 +85,7 @@ def match_recall(games: DataFrame, matches: DataFrame, *by: str) -> DataFrame:
 
 
 def with_candidates(games: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add each game's best match as ``candidate_id``, and whether the second ``is_tied`` with it."""
+    """Add each game's best match as ``candidate_id``, and whether that match ``is_tied``."""
     first, second = (f"FILTER (WHERE match_rank = {rank})" for rank in (1, 2))
     candidates = matches.groupBy("product_name").agg(
         F.expr(f"max(unified_app_id) {first} AS candidate_id"),

@@ -41,7 +41,7 @@ def kaplan_meier(subjects: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def launch_survival(launches: DataFrame, games: DataFrame, last_month: date) -> DataFrame:
     """Per genre, market and month since launch: the chance that a launch still earns, the median
-    gross of those that do, and their product, which unlike the median counts the launches that died.
+    gross of those that do, and their product, which also counts the launches that died.
 
     A launch dies in the month after its last earning one, if the data through ``last_month`` shows
     that month. Otherwise it is merely too young to tell. A pause is no death, and a launch that

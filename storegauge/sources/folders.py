@@ -62,7 +62,7 @@ class DeliveryFolder:
     def numbered_lines(
         self, kind: str, layout: Mapping[str, Column], decode: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Just what ``lines.file_lines`` gives, for files of any size, by a reader of ``splits``."""
+        """What ``lines.file_lines`` gives, for files of any size, by a reader of ``splits``."""
         lines = decode(self._pieces(F.col("kind") == kind))
         headers = lines.where("line_no = 1").selectExpr(*FILE, "line AS header")
         headers = headers.join(file_list(self), FILE).withColumns(dict(layout))

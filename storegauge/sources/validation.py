@@ -53,10 +53,8 @@ def file_report(delivery: Delivery, lines: DataFrame) -> DataFrame:
     Of the usable lines with one key, one in the latest file is loadable and the rest superseded.
     That takes one aggregate, so a key that fills a third of the lines costs no more than others.
     """
-    fates = lines.groupBy(*_FILE).agg(
-        F.count("*").alias("line_count"),
-        *(F.expr(f"count_if(fate = '{fate}') AS {fate}_lines") for fate in (*_NOT_LOADED, "usable")),
-    )
+    counts = (f"count_if(fate = '{fate}') AS {fate}_lines" for fate in (*_NOT_LOADED, "usable"))
+    fates = lines.groupBy(*_FILE).agg(F.count("*").alias("line_count"), *map(F.expr, counts))
     winners = (
         lines.where("fate = 'usable'")
         .groupBy("kind", "key")

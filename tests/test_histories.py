@@ -73,7 +73,7 @@ def test_gaps_equal_a_plain_walk_through_the_months(spark):
 
 def test_the_bridge_explains_each_months_change(spark):
     cents = {"steady": [100, 130, 120], "returns": [50, -5, 70], "new": [0, 40, 0]}
-    rows = [(app, month(n), usd) for app, series in cents.items() for n, usd in enumerate(series, 1)]
+    rows = [(app, month(n), usd) for app in cents for n, usd in enumerate(cents[app], 1)]
     rows += [("alone", month(1), 9), ("uncategorized", month(4), 1)]
     categories = [*((app, "RPG") for app in cents), ("alone", "Card")]
     flows = histories.revenue_flows(
