@@ -145,14 +145,18 @@ def sample_texts(documents: DataFrame, candidates: DataFrame, max_bytes: int) ->
         F.sum("cost").alias("total"), F.count("*").alias("texts")
     )
     # Drawing twice the limit first leaves only a few rows to be put in order.
-    chosen = (
+    drawn = (
         distinct.join(F.broadcast(strata), "stratum")
         .withColumn("draw", F.pmod(F.xxhash64("text_hash"), F.lit(2**52)) / 2**52)
         .where(F.col("draw") * F.col("total") <= 2 * max_bytes)
-        .withColumn("spent", sum_before("cost", ["draw", "text_hash"], within=["stratum"]))
-        .where(F.col("spent") + F.col("cost") <= max_bytes)
-        .withColumn("weight", F.col("texts") / F.count("*").over(Window.partitionBy("stratum")))
-        .select(*ROW_KEY, "stratum", "weight")
+    )
+    queued = with_total_before(drawn, ["stratum", "draw", "text_hash"], "cost")
+    starts = queued.groupBy("stratum").agg(F.min("before").alias("start"))
+    fitting = queued.join(F.broadcast(starts), "stratum").where(
+        F.col("before") - F.col("start") + F.col("cost") <= max_bytes
+    )
+    chosen = fitting.join(F.broadcast(fitting.groupBy("stratum").count()), "stratum").selectExpr(
+        *ROW_KEY, "stratum", "texts / count AS weight"
     )
     texts = attach(documents.select("doc_id", "text"), F.broadcast(chosen), "inner")
     sample = settle(

@@ -8,7 +8,7 @@ from storegauge.llm import rows
 from storegauge.llm.licenses import scan_licenses
 from storegauge.llm.sharding import assign_shards
 from tests.helpers import session_setting
-from tests.llm.corpus import bag, documents_of, prose
+from tests.llm.corpus import bag, documents_of, odd_rows, plan_of, prose
 
 
 def test_totals_run_on_across_ranges(spark):
@@ -32,6 +32,18 @@ def test_a_sample_is_bounded_weighted_and_the_same_in_any_layout(spark):
     assert bag(sample(documents.repartition(3))) == bag(first)
 
 
+def test_documents_are_picked_alike_by_broadcast_and_by_shuffle(spark, monkeypatch):
+    documents = documents_of(spark, odd_rows())
+    keys = rows.keyed(documents.where("coalesce(doc_id, 905) = 905"))
+    picked = {}
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for limit in (0, 100):
+            monkeypatch.setattr(rows, "_MOST_KEYS_TO_BROADCAST", limit)
+            others = rows.select_documents(documents, keys, "left_anti")
+            picked["Broadcast" in plan_of(others)] = bag(others)
+    assert picked[True] == picked[False] == bag(documents.where("doc_id != 905"))
+
+
 def test_nested_columns_are_carried_along(spark):
     documents = documents_of(spark, [(1, "a"), (1, "a"), (2, "b")]).selectExpr(
         "*", "map('k', doc_id) AS tags", "named_struct('text', text, 'more', array(1)) AS origin"
