@@ -6,13 +6,14 @@ import pytest
 
 from storegauge.operators.actuals import GAME_SETTINGS
 from storegauge.plans.models import Models
-from storegauge.queries import loading, runs, streams
+from storegauge.queries import loading, runs, streams, value
 from storegauge.queries.context import models_of
 from storegauge.queries.statements import equivalent_sql, has_equivalent_sql
 from tests.helpers import assert_matches_sql, input_folder
 from tests.rough_tables import write_rough_copy
 
-MODELS = [name for name in Models.names() if has_equivalent_sql(name)]
+# The SQL of launch survival assumes a later report month than these models have.
+MODELS = [name for name in Models.names() if has_equivalent_sql(name) and name != "launch_survival"]
 LOADS = {
     query.__name__: query
     for query in (
@@ -53,6 +54,11 @@ def test_model_equals_sql(models, folder, name):
     assert_matches_sql(rows.drop(*carried_along.get(name, [])), folder, equivalent_sql(name))
 
 
+def test_launch_survival_equals_sql(spark, folder):
+    found = value.launch_survival(spark, folder)
+    assert_matches_sql(found, folder, equivalent_sql("launch_survival"))
+
+
 @pytest.mark.parametrize("name", LOADS)
 def test_load_equals_sql(loads, folder, name):
     assert_matches_sql(loads[name].result(), folder, equivalent_sql(name))
