@@ -85,10 +85,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its place in eight shuffled shards whose row counts are at most one apart."""
-    return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
+    digests = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
+    )
+    return assign_shards(digests, SHARDS).select(
+        *digests.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",
