@@ -20,7 +20,7 @@ ESTIMATE_COLUMNS = [*ESTIMATE_KEY, "downloads", "revenue_cents", "origin"]
 
 def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's dumps line by line, with data told from rule lines and over-long lines."""
-    return vendor_dumps.dump_lines(read_input(spark, data_dir, "landed_files"))
+    return vendor_dumps.dump_lines(read_delivery(spark, data_dir))
 
 
 def load_app_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def profile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of every landed file, and how they drift from the usual ones of its kind."""
-    headers = file_headers(read_input(spark, data_dir, "landed_files"))
+    headers = file_headers(read_delivery(spark, data_dir))
     return quality.header_drift(materialize(headers, "headers"))
 
 

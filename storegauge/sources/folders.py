@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storegauge.functions.ranking import top_rows
-from storegauge.sources.splits import FILE
+from storegauge.sources.splits import FILE, leading_bytes
 from storegauge.storage.location import Location
 from storegauge.storage.scratch import materialize
 
@@ -75,13 +75,16 @@ class DeliveryFolder:
     def beginning(self, file_name: str, lines: int) -> DataFrame:
         """Like ``files``, for the first lines of a UTF-8 file. Only its first split is parsed."""
         pieces = self._pieces((F.col("file_name") == file_name) & (F.col("split_start") == 0))
-        text = r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n')"
-        return (
-            top_rows(pieces, FILE, ["place"], lines, "line_no")
-            .groupBy(*FILE)
-            .agg(F.expr(f"binary({text}) AS file_bytes"))
-            .join(file_list(self), FILE)
-        )
+        return leading_bytes(pieces, lines).join(file_list(self), FILE)
+
+    def openings(self, pieces: int) -> DataFrame:
+        """The ``leading_bytes`` of every file, as far as they lie in its first split."""
+        return leading_bytes(self._pieces(F.col("split_start") == 0), pieces)
+
+    def longer_openings(self, files: DataFrame, pieces: int) -> DataFrame:
+        """The ``leading_bytes`` of some files, over as many splits as they take."""
+        found = leading_bytes(self._pieces(F.lit(True)).join(files, FILE, "left_semi"), pieces)
+        return found.withColumn("is_whole", F.col("is_whole") | (F.col("pieces") < pieces))
 
     def _pieces(self, wanted: Column) -> DataFrame:
         pieces = self._scan("text", lineSep="\n").where(wanted)

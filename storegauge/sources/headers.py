@@ -1,27 +1,67 @@
-"""The column names of delivered files, whatever their kind."""
+"""The column names of delivered files, whatever their kind and size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storegauge.functions.frames import computed_once
+from storegauge.functions.frames import computed_once, stack
 from storegauge.sources import mapping_files, vendor_dumps
+from storegauge.sources.folders import Delivery, DeliveryFolder, file_list
 from storegauge.sources.lines import PLAIN_LINE, first_line, utf8_text, utf16_text
+from storegauge.sources.splits import FILE
+from storegauge.storage.scratch import materialize
 
+_EXPORTS = ("performance", "changelog")
+# How many pieces of a file are looked at first, and how much further each later look goes.
+_FIRST_PIECES, _GROWTH = 4, 15
 
-def file_headers(files: DataFrame) -> DataFrame:
-    """Each file's ``column_names`` as its loader sees them; none if it has no known header."""
-    kind = F.col("kind")
-    is_dump, is_export = kind.isin(*vendor_dumps.FIELDS), kind.isin("performance", "changelog")
-    header = (
-        F.when(is_dump, first_line(utf8_text(), PLAIN_LINE))
-        .when(is_export, first_line(utf16_text(), PLAIN_LINE))
-        .when(kind == "mapping", first_line(utf8_text(), mapping_files.RECORD))
-    )
+
+def file_headers(delivery: Delivery) -> DataFrame:
+    """Each file's ``column_names`` as its loader sees them; none if it has no known header.
+
+    Of a file in a folder, only as much is decoded as it takes to see the header end.
+    """
+    if isinstance(delivery, DeliveryFolder):
+        headed = file_list(delivery).join(_folder_headers(delivery), FILE, "left")
+    else:
+        headed = computed_once(delivery, header=_header(_text()))
     names = (
         F.when(F.coalesce("header", F.lit("")) == "", F.array())
-        .when(is_dump, vendor_dumps.column_names())
-        .when(is_export, F.split("header", "\t"))
+        .when(F.col("kind").isin(*vendor_dumps.FIELDS), vendor_dumps.column_names())
+        .when(F.col("kind").isin(*_EXPORTS), F.split("header", "\t"))
         .otherwise(mapping_files.cells("header"))
     )
-    headed = computed_once(files, header=header)
     return headed.select("file_id", "kind", names.alias("column_names"))
+
+
+def _folder_headers(folder: DeliveryFolder) -> DataFrame:
+    """Look at each file's opening, and further only into those whose header has not ended there."""
+    pieces = _FIRST_PIECES
+    looks = [_judged(folder.openings(pieces))]
+    while not (unfinished := looks[-1].where("NOT has_ended")).isEmpty():
+        pieces *= _GROWTH
+        looks.append(_judged(folder.longer_openings(unfinished, pieces)))
+    return stack(looks).where("has_ended")
+
+
+def _judged(openings: DataFrame) -> DataFrame:
+    """The ``header`` that each opening shows, and whether it ``has_ended`` for certain."""
+    text = F.col("text")
+    has_ended = (
+        F.when(F.col("is_whole") | text.isNull(), True)
+        .when(F.col("kind") == "mapping", text.rlike(rf"\A{mapping_files.CLOSED_RECORD}\n"))
+        .otherwise(text.contains("\n"))
+    )
+    found = computed_once(openings, text=_text()).select(
+        *FILE, _header(text).alias("header"), has_ended.alias("has_ended")
+    )
+    return materialize(found, "headers")
+
+
+def _text() -> Column:
+    is_utf8 = F.col("kind").isin(*vendor_dumps.FIELDS, "mapping")
+    return F.when(is_utf8, utf8_text()).when(F.col("kind").isin(*_EXPORTS), utf16_text())
+
+
+def _header(text: Column) -> Column:
+    record, line = (first_line(text, pattern) for pattern in (mapping_files.RECORD, PLAIN_LINE))
+    return F.when(F.col("kind") == "mapping", record).otherwise(line)

@@ -6,13 +6,14 @@ U+4E0A, and only its offset in the file tells which it is. So the splits are mea
 pieces then learn their offsets, and those that no real line end divides are put together again.
 
 The functions take rows of ``FILE``, ``file_size``, ``split_start``, a ``place`` that counts up
-within a split, and the piece as ``value``. They return ``FILE``, ``line_no`` from 1, and ``line``.
+within a split, and the piece as ``value``. Lines are ``FILE``, ``line_no`` from 1, and ``line``.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storegauge.functions.frames import computed_once
+from storegauge.functions.ranking import top_rows
 from storegauge.sources.lines import utf16_text
 from storegauge.storage.scratch import materialize
 
@@ -56,6 +57,26 @@ def utf16_lines(pieces: DataFrame) -> DataFrame:
     )
 
 
+def leading_bytes(pieces: DataFrame, count: int) -> DataFrame:
+    """Per file, its first ``count`` pieces as ``file_bytes``, and how many ``pieces`` there were.
+
+    ``is_whole`` says that the bytes are as many as the file has. Each task cuts its pieces down
+    before the shuffle, so the rest of a file is never moved.
+    """
+    text = r"concat(array_join(sort_array(collect_list(struct(number, value))).value, '\n'), '\n')"
+    return (
+        top_rows(pieces, FILE, ["split_start", "place"], count, "number")
+        .groupBy(*FILE, "file_size")
+        .agg(F.expr(f"binary({text}) AS bytes"), F.count("*").alias("pieces"))
+        .selectExpr(
+            *FILE,
+            "left(bytes, int(least(file_size, length(bytes)))) AS file_bytes",
+            "pieces",
+            "length(bytes) >= file_size AS is_whole",
+        )
+    )
+
+
 def _with_line_ends(pieces: DataFrame) -> DataFrame:
     """Each piece with the byte that it was cut at, its ``offset``, and its line within the split.
 

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from storegauge.sources import company_exports, splits
+from storegauge.sources import company_exports, splits, vendor_dumps
 from storegauge.sources.folders import DeliveryFolder
+from storegauge.sources.headers import file_headers
 from storegauge.sources.lines import file_lines, utf8_text, utf16_text
 from tests.helpers import rows_of, session_setting
 
@@ -71,3 +72,37 @@ def test_dump_lines_are_numbered_across_splits(spark, tmp_path):
     with session_setting(spark, SPLIT_BYTES, "128"):
         in_splits = folder.numbered_lines("catalog", layout, splits.utf8_lines)
     assert filled(in_splits) == filled(file_lines(folder.files(), utf8_text(), layout))
+
+
+def test_headers_from_openings_equal_those_of_whole_files(spark, tmp_path):
+    long_header = "a\t" + "上😊" * 40
+    exports = [*in_both_orders(f"{long_header}\r\n" + "row\r\n" * 90), *in_both_orders("a\t上")]
+    folder_of(spark, tmp_path, "changelog", [*exports, *in_both_orders(""), b"\xff"])
+    folder_of(spark, tmp_path, "catalog", [b"| a | b |\r\n" * 90, b"\xef\xbb\xbf", b"\nlate"])
+    folder_of(spark, tmp_path, "unknown", [b"a,b\n" * 90])
+    # The last quote is deliberately never closed.
+    mappings = ['a,"' + "b\n" * 70 + '"\n1,2\n', "a,b", '﻿a,"b\n' + "1,2\n" * 9]
+    folder = folder_of(spark, tmp_path, "mapping", [text.encode() for text in mappings])
+    with session_setting(spark, SPLIT_BYTES, "128"):
+        found = file_headers(folder).collect()
+    assert sorted(found) == sorted(file_headers(folder.files()).collect())
+    names = {(row.kind, row.file_id): row.column_names for row in found}
+    assert names["changelog", 1] == names["changelog", 2] == long_header.split("\t")
+    assert names["mapping", 1] == ["a", "b\n" * 70]
+    assert (names["catalog", 1], names["catalog", 2], names["unknown", 1]) == (["a", "b"], [], [])
+
+
+def test_an_opening_does_not_grow_with_its_file(spark, tmp_path):
+    folder = folder_of(spark, tmp_path, "catalog", [b"a|b\n" * 50_000, b"a|b\n1|2"])
+    found = rows_of(folder.openings(3), "file_name", "file_bytes", "is_whole")
+    assert found == [("00.txt", b"a|b\n" * 3, False), ("01.txt", b"a|b\n1|2", True)]
+
+
+def test_dumps_in_a_folder_are_classified_as_if_read_whole(spark, tmp_path):
+    lines = ["| a | b |", "|---|---|", *(f"| {n} | é |" for n in range(40)), "", "|1|2|3|4|", "|x"]
+    folder_of(spark, tmp_path, "catalog", ["\r\n".join(lines).encode()])
+    folder = folder_of(spark, tmp_path, "estimates", [b"c|d\n1|2\n", b"only|header"])
+    with session_setting(spark, SPLIT_BYTES, "128"):
+        found = vendor_dumps.dump_lines(folder).collect()
+    assert sorted(found) == sorted(vendor_dumps.dump_lines(folder.files()).collect())
+    assert {row.line_status for row in found} == {"data", "rule", "overflow"} and len(found) == 44
