@@ -64,10 +64,16 @@ def exceeds_limits(json: Column) -> Column:
     return (depth > DEEPEST_NESTING) | F.exists(names, is_too_long)
 
 
+def members(value: Column, *names: str) -> Column:
+    """A struct of some of an object's values, read in one pass; null if it is no object."""
+    schema = ", ".join(f"`{name}` string" for name in names)
+    return parsed(F.when(value.startswith("{"), value), schema)
+
+
 def member(value: Column, path: str) -> Column:
     """The value at a dotted path inside an object."""
     for name in path.split("."):
-        value = parsed(F.when(value.startswith("{"), value), f"`{name}` string")[name]
+        value = members(value, name)[name]
     return value
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storegauge.functions import json_fields
 from storegauge.functions.frames import computed_once, spread
-from storegauge.functions.json_fields import as_text, member, parsed, text_field
+from storegauge.functions.json_fields import as_text, members, parsed, text_field
 from storegauge.functions.text import leading_date, null_if_empty
 from storegauge.storage.scratch import materialize
 
@@ -143,8 +143,7 @@ def _unwrapped(responses: DataFrame, *endpoints: str) -> DataFrame:
         .when(json_fields.exceeds_limits(F.col("body")), "over_limit")
         .otherwise("malformed")
     )
-    found = _first_envelope(F.get("as_list", 0), F.get("as_other", 0))
-    return computed_once(bodies, found=found).select("*", "found.*", problem.alias("problem"))
+    return _with_first_envelope(bodies).select("*", "found.*", problem.alias("problem"))
 
 
 def _whole(body: Column, schema: str, end_json: str, end: Column) -> Column:
@@ -157,19 +156,27 @@ def _whole(body: Column, schema: str, end_json: str, end: Column) -> Column:
     return F.get(F.filter(F.array(pair), lambda values: F.get(values, 1) == end), 0)
 
 
-def _first_envelope(bare_list: Column, other: Column) -> Column:
-    """The name and the elements of the first envelope that has any."""
-    lists = {BARE_LIST: bare_list}
+def _with_first_envelope(bodies: DataFrame) -> DataFrame:
+    """Add ``found``: the name and the elements of the first envelope that has any.
+
+    An object body is taken apart once for all envelopes, and so is its feed.
+    """
+    other = F.when(F.col("endpoint").isin(*ENVELOPES.values()), F.get("as_other", 0))
+    top = members(other, "app_id", *dict.fromkeys(path.split(".")[0] for path in ENVELOPES))
+    feed = members(F.col("top.feed"), *(path.split(".")[1] for path in ENVELOPES if "." in path))
+    opened = computed_once(computed_once(bodies, top=top), feed=feed)
+    lists = {BARE_LIST: F.get("as_list", 0)}
     for path, endpoint in ENVELOPES.items():
-        value = F.when(F.col("endpoint") == endpoint, member(other, path))
-        lists[path] = parsed(value, "array<string>")
-    is_record = (F.col("endpoint") == "retention") & (member(other, "app_id") != "|")
+        value = F.col(path if "." in path else f"top.{path}")
+        lists[path] = parsed(F.when(F.col("endpoint") == endpoint, value), "array<string>")
+    is_record = (F.col("endpoint") == "retention") & (F.col("top.app_id") != "|")
     lists[LONE_RECORD] = F.when(is_record, F.array(other))
     options = (
         F.struct(F.lit(name).alias("envelope"), elements.alias("elements"))
         for name, elements in lists.items()
     )
-    return F.get(F.filter(F.array(*options), lambda option: F.size(option["elements"]) > 0), 0)
+    filled = F.filter(F.array(*options), lambda option: F.size(option["elements"]) > 0)
+    return computed_once(opened, found=F.get(filled, 0)).drop("top", "feed")
 
 
 def _identified(numbered: DataFrame) -> DataFrame:
