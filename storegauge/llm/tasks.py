@@ -1,6 +1,8 @@
 """Running this package's Python code inside Spark tasks, on Arrow batches."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from io import BytesIO
 from pathlib import Path
 from typing import Any
@@ -8,6 +10,7 @@ from weakref import WeakSet
 from zipfile import ZipFile
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -21,6 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = WeakSet()
+_stage_caches = []
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -36,7 +40,7 @@ def prepare_workers(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(_in_worker(function), schema)
 
 
 def batch_function(
@@ -44,7 +48,7 @@ def batch_function(
 ) -> Callable[..., Column]:
     """A column function that hands whole Arrow arrays to ``function``."""
     prepare_workers(spark)
-    return F.arrow_udf(lambda *arrays: function(*arrays), returns)
+    return F.arrow_udf(_in_worker(function), returns)
 
 
 def value_function(
@@ -73,6 +77,35 @@ def bundles(items: Iterable, limit: int, weigh: Callable[[Any], int] = len) -> I
         yield bundle
 
 
+def stage_cache(build: Callable, size: int = 1) -> Callable:
+    """Keep what ``build`` returns for a worker's next tasks, until it turns to another stage."""
+    _stage_caches.append(lru_cache(size)(build))
+    return _stage_caches[-1]
+
+
+def _in_worker(function: Callable) -> Callable:
+    def run(*arguments):
+        _enter_stage(TaskContext.get().stageId())
+        return function(*arguments)
+
+    return run
+
+
+@lru_cache(maxsize=1)
+def _enter_stage(stage_id: int) -> None:
+    """Give back the memory of earlier stages. This runs once whenever a worker's stage changes.
+
+    Spark reuses its workers, so one operator's leftovers would add to the next one's peak. Arrow
+    is put on the system's allocator, so that it and numpy reuse each other's freed memory.
+    """
+    for cache in _stage_caches:
+        if cache.cache_info().currsize:
+            cache.cache_clear()
+            gc.collect()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors where it is not installed."""
     package = Path(storegauge.__file__).parent

@@ -5,7 +5,7 @@ import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cache, lru_cache
+from functools import cache
 from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from storegauge.llm.rows import whole_text
-from storegauge.llm.tasks import bundles
+from storegauge.llm.tasks import bundles, stage_cache
 
 # How ids are laid out wherever a column holds them as bytes.
 ID_TYPE = np.dtype("<u4")
@@ -36,7 +36,7 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_BYTES_AT_ONCE = 2_000_000
+_BYTES_AT_ONCE = 1_000_000
 _WORDS_ASKED_AT_ONCE = 200
 _CACHE_BYTES = 45_000_000
 
@@ -61,7 +61,7 @@ class Encoding:
         return sha256(self.definition.encode()).hexdigest()
 
     def encoder(self) -> "Encoder":
-        """This process's encoder, whose cache outlasts a task."""
+        """This process's encoder, whose cache serves all its tasks of one stage."""
         return _shared_encoder(self)
 
 
@@ -194,7 +194,7 @@ def encodable_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
-_shared_encoder = lru_cache(maxsize=1)(Encoder)
+_shared_encoder = stage_cache(Encoder)
 
 
 @cache

@@ -5,7 +5,6 @@ Both put a space before a text, add no special tokens, and read their spellings
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -16,6 +15,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from storegauge.llm.tasks import stage_cache
 from storegauge.llm.tokenizing import ID_TYPE, Encoding, WordCache
 
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100.
@@ -46,7 +46,7 @@ class Vocabulary:
         return cls(Path(path).read_bytes(), is_byte_level=Path(path).suffix == ".json")
 
     def speller(self) -> Speller:
-        """This process's speller, whose cache of words outlasts a task."""
+        """This process's speller, whose cache of words serves all its tasks of one stage."""
         return _shared_speller(self)
 
 
@@ -72,12 +72,14 @@ def joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
     return packed(data, edges[bounds])
 
 
-@lru_cache(maxsize=2)
-def _shared_speller(vocabulary: Vocabulary) -> Speller:
+def _speller(vocabulary: Vocabulary) -> Speller:
     build = _byte_level_speller if vocabulary.is_byte_level else _piece_speller
     return build(vocabulary.definition)
 
 
+_shared_speller = stage_cache(_speller, size=2)
+
+
 def _byte_level_speller(definition: bytes) -> Speller:
     hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
     byte_of = {chr(byte): bytes([byte]) for byte in _VISIBLE_BYTES}
