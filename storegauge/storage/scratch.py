@@ -2,8 +2,9 @@
 
 import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -16,6 +17,7 @@ from storegauge.storage.location import Location
 _own_folders: dict[str, str] = {}
 _own_folders_lock = Lock()
 _written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_written_in_step: ContextVar[list[Location]] = ContextVar("written_in_step")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -36,6 +38,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     and read only the columns they need, which a cached or checkpointed frame does not offer.
     """
     path = scratch_path(rows.sparkSession, purpose)
+    _written_in_step.get([]).append(Location(rows.sparkSession, path))
     rows.write.parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _written_to[written] = path
@@ -58,6 +61,26 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         discard(written)
 
 
+def result_only(step: Callable[[], DataFrame]) -> DataFrame:
+    """Run a step that ends in ``materialize``, and free all else that it wrote in this thread.
+
+    A step that fails leaves nothing behind.
+    """
+    written, kept = [], None
+    outer, token = _written_in_step.get([]), _written_in_step.set(written)
+    try:
+        result = step()
+        kept = _written_to[result]
+        return result
+    finally:
+        _written_in_step.reset(token)
+        for folder in written:
+            if folder.path == kept:
+                outer.append(folder)
+            else:
+                _remove_own_folder(*folder.hadoop())
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
