@@ -3,10 +3,12 @@
 Such rows carry ``ROW_KEY`` in place of the text. Input rows with the same id and text share one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storegauge.functions.frames import computed_once, spread
@@ -22,16 +24,15 @@ _MOST_KEYS_TO_BROADCAST = 1_000_000
 # What a sampled row counts for besides its text, so that a limit in bytes also limits the rows.
 _ROW_BYTES = 100
 
+# Per session, how many writes are under way and what it had set before the first of them.
+_settling: dict[SparkSession, tuple[int, str]] = {}
+_settling_lock = Lock()
+
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
     """``materialize``, and free the shuffle files behind the rows without waiting for a GC."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def private_name(purpose: str) -> str:
@@ -188,6 +189,24 @@ def covered(spans: str) -> Column:
     return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has only a session-wide switch. The last of overlapping writes puts it back."""
+    with _settling_lock:
+        writes, before = _settling.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        _settling[spark] = writes + 1, before
+    try:
+        yield
+    finally:
+        with _settling_lock:
+            writes, before = _settling.pop(spark)
+            if writes > 1:
+                _settling[spark] = writes - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _key_columns() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 

@@ -1,5 +1,6 @@
 """The helpers that all operators rest on."""
 
+from contextlib import ExitStack
 from itertools import accumulate
 
 from pyspark.sql import functions as F
@@ -53,3 +54,13 @@ def test_nested_columns_are_carried_along(spark):
     assert bag(rows.keep_chosen(documents, verdicts), *nested) == {("a", 1): 1, ("b", 2): 1}
     for result in (scan_licenses(documents), assign_shards(documents, 2)):
         assert bag(result, *nested) == bag(documents, *nested)
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    first, second = rows._freeing_shuffles(spark), rows._freeing_shuffles(spark)
+    with session_setting(spark, rows._FREE_SHUFFLES, "false"):
+        with ExitStack() as later:
+            with first:
+                later.enter_context(second)
+            assert spark.conf.get(rows._FREE_SHUFFLES) == "true"
+        assert spark.conf.get(rows._FREE_SHUFFLES) == "false"
