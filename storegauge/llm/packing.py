@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storegauge.functions.frames import shuffle_width, stack
-from storegauge.llm.rows import private_name, settle, sum_before
+from storegauge.llm.rows import private_name, settle, sum_before, with_total_before
 from storegauge.llm.tasks import Batches, bundles, map_batches
 from storegauge.llm.tokenizing import Encoding, encodable_text
 from storegauge.storage.scratch import discard
@@ -52,8 +52,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Any rows with a ``length`` from 1 to ``capacity`` will do, and each gets a place of its own,
     repeated or not. A sequence is filled from offset 0 without holes; its id is just a label.
-    Pieces of equal length rank in their input order. Rows of another or no length get null in both
-    columns. See the package for empty tables and clashing columns.
+    Pieces of equal length rank by ``doc_id`` and ``piece``, so the input's layout does not change
+    what is packed together. Only where those are equal or absent does the input order decide. Rows
+    of another or no length get null in both columns. See the package for empty tables and clashing
+    columns.
 
     Of all the pieces, only a count per length leaves the executors. A length with more than one
     task's share of the rows is swept by several tasks.
@@ -65,8 +67,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
     is_partial = F.coalesce(F.col("length").between(1, capacity - 1), F.lit(False))
     partial_pieces = numbered.where(is_partial)
-    waiting = partial_pieces.selectExpr("false AS is_gap", f"{number} AS id", "int(length) AS size")
-    places, opened = _best_fit(waiting, capacity)
+    places, opened = _best_fit(_ranked(partial_pieces, number), capacity)
     is_full = F.col("length") == capacity
     on_their_own = numbered.where(~is_partial).withColumns(
         {
@@ -74,7 +75,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             "offset": F.when(is_full, F.lit(0).cast("long")),
         }
     )
-    sharing = partial_pieces.join(places.withColumnRenamed("id", number), number)
+    sharing = partial_pieces.join(places, number)
     return sharing.drop(number).union(on_their_own.drop(number))
 
 
@@ -150,8 +151,17 @@ class _Census:
         return F.expr(f"coalesce(try_element_at(map(0, 1{pairs}), size), 1)")
 
 
-def _best_fit(entries: DataFrame, capacity: int) -> tuple[DataFrame, int]:
-    """Each piece's ``id``, ``sequence_id`` and ``offset``, and the number of sequences."""
+def _ranked(pieces: DataFrame, number: str) -> DataFrame:
+    """Each piece's ``number`` and ``size``, with its rank as ``id``."""
+    names = [name for name in ("doc_id", "piece") if name in pieces.columns]
+    narrow = pieces.selectExpr(*names, "int(length) AS size", number, "1 AS one")
+    ranks = with_total_before(narrow, [*names, "size", number], "one")
+    return ranks.selectExpr(number, "size", "before AS id")
+
+
+def _best_fit(ranked: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """Each ranked piece's number, ``sequence_id`` and ``offset``, and the count of sequences."""
+    entries = ranked.selectExpr("false AS is_gap", "id", "size")
     none_placed = entries.limit(0).selectExpr("id", "id AS sequence_id", "id AS offset")
     steps, opened = [], 0
     while (census := _Census.of(entries, capacity)).lengths:
@@ -164,7 +174,7 @@ def _best_fit(entries: DataFrame, capacity: int) -> tuple[DataFrame, int]:
         steps.append(settle(_fill(matched, capacity), "packing-step"))
         entries = steps[-1].where("offset IS NULL").select("is_gap", "id", "size")
     placed = (step.where("offset IS NOT NULL").select(*none_placed.columns) for step in steps)
-    places = settle(stack([none_placed, *placed]), "places")
+    places = settle(stack([none_placed, *placed]).join(ranked, "id").drop("id", "size"), "places")
     discard(*steps)
     return places, opened
 

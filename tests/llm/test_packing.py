@@ -90,3 +90,12 @@ def test_impossible_lengths_get_no_place_and_an_empty_table_stays_empty(spark):
     packed = packed_lengths(spark, [None, 0, -1, 11, 10], 10)
     assert {row.length for row in packed if row.sequence_id is None} == {None, 0, -1, 11}
     assert not packing.pack(queries.training_pieces(documents_of(spark, [])), 1024).collect()
+
+
+def test_the_layout_of_the_input_does_not_change_the_packing(spark):
+    draw = random.Random(2)
+    rows = [(key, 0, draw.choice([3, 4, 6, 7])) for key in range(300)]
+    schema = "doc_id long, piece int, length long"
+    layouts = frame(spark, schema, rows), frame(spark, schema, rows[::-1]).repartition(5)
+    first, second = (sorted(packing.pack(pieces, 10).collect()) for pieces in layouts)
+    assert first == second
