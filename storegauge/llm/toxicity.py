@@ -252,42 +252,59 @@ def _bag(text: str, numbers: dict[str, int]) -> dict:
     return {"plain": len(sentences) - len(marked), "marked": marked}
 
 
-def _fit_noisy_or(
-    bags: pa.Table, evidence: np.ndarray, sparsity: float, steps: int
-) -> tuple[float, list[float]]:
-    """Maximise the penalised likelihood of the labels with Adam, keeping weights at 0 or above.
+class _NoisyOrLoss:
+    """The negative log-likelihood of the labels of weighted bags of sentences.
 
     A sentence's hazard is ``-log(1 - p)``. Under noisy-or, hazards add up over a document. A toxic
     one pulls gently on its doubtful sentences up to a margin, so that all its insults are learned.
-    Beyond it weights decay, or every word of a much-copied toxic text would become an insult.
     """
-    toxic, plain, weight = (bags[name].to_numpy() for name in ("toxic", "bag.plain", "weight"))
-    importance = weight / weight.min()
-    marked = bags["bag.marked"].combine_chunks()
-    bag_of = marked.value_parent_indices().to_numpy()
-    sentence_of = marked.flatten().value_parent_indices().to_numpy()
-    feature_of = marked.flatten(recursive=True).to_numpy().astype(np.intp)
 
-    penalties = sparsity * (1 - evidence / _CLEAR_EVIDENCE).clip(0)
-    values = np.zeros(len(evidence) + 1)
-    weights, bias = values[:-1], values[-1:]
-    bias[0] = np.log(importance @ toxic / (importance @ plain + importance[bag_of].sum()))
-    momentum, scale = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, steps + 1):
-        hazards = np.logaddexp(0, bias + np.bincount(sentence_of, weights[feature_of]))
+    def __init__(self, bags: pa.Table):
+        columns = (bags[name].to_numpy() for name in ("toxic", "bag.plain", "weight"))
+        self._toxic, self._plain, weight = columns
+        self._importance = weight / weight.min()
+        marked = bags["bag.marked"].combine_chunks()
+        self._bag_of = marked.value_parent_indices().to_numpy()
+        self._sentence_of = marked.flatten().value_parent_indices().to_numpy()
+        self._feature_of = marked.flatten(recursive=True).to_numpy().astype(np.intp)
+
+    def base_rate(self) -> float:
+        """Toxic documents per sentence."""
+        sentences = self._importance @ self._plain + self._importance[self._bag_of].sum()
+        return self._importance @ self._toxic / sentences
+
+    def gradient(self, weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
+        """The slope of the loss along each weight, and along the bias."""
+        hazards = np.logaddexp(0, bias + np.bincount(self._sentence_of, weights[self._feature_of]))
         plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(bag_of, hazards.clip(max=_EXPLAINED), len(bags))
-        totals += plain * plain_hazard + _LABEL_NOISE
+        totals = np.bincount(self._bag_of, hazards.clip(max=_EXPLAINED), len(self._toxic))
+        totals += self._plain * plain_hazard + _LABEL_NOISE
         pull = (totals < _MARGIN) / np.expm1(totals.clip(max=_EXPLAINED))
-        by_total = importance * np.where(toxic, -pull, 1)
-        by_sentence = by_total[bag_of] * -np.expm1(-hazards)
+        by_total = self._importance * np.where(self._toxic, -pull, 1)
+        by_sentence = by_total[self._bag_of] * -np.expm1(-hazards)
         by_sentence[(hazards > _EXPLAINED) & (by_sentence < 0)] = 0
-        by_weight = np.bincount(feature_of, by_sentence[sentence_of], len(weights))
-        by_bias = by_sentence.sum() + by_total @ plain * -np.expm1(-plain_hazard)
+        by_weight = np.bincount(self._feature_of, by_sentence[self._sentence_of], len(weights))
+        return by_weight, by_sentence.sum() + by_total @ self._plain * -np.expm1(-plain_hazard)
+
+
+def _fit_noisy_or(
+    bags: pa.Table, evidence: np.ndarray, sparsity: float, steps: int
+) -> tuple[float, list[float]]:
+    """Minimise the penalised loss with Adam, keeping weights at 0 or above.
+
+    Weights decay, or every word of a much-copied toxic text would become an insult.
+    """
+    loss = _NoisyOrLoss(bags)
+    penalties = sparsity * (1 - evidence / _CLEAR_EVIDENCE).clip(0)
+    values = np.append(np.zeros(len(evidence)), np.log(loss.base_rate()))
+    weights = values[:-1]
+    momentum, scale = np.zeros_like(values), np.zeros_like(values)
+    for step in range(1, steps + 1):
+        by_weight, by_bias = loss.gradient(weights, values[-1])
         gradient = np.append(by_weight + penalties + _WEIGHT_DECAY * weights, by_bias)
         momentum += 0.3 * (gradient - momentum)
         scale += 0.2 * (gradient**2 - scale)
         direction = momentum / (1 - 0.7**step) / (np.sqrt(scale / (1 - 0.8**step)) + 1e-8)
         values -= 0.3 * (1 - step / steps) * direction
         weights.clip(0, out=weights)
-    return float(bias[0]), weights.tolist()
+    return float(values[-1]), weights.tolist()

@@ -5,9 +5,11 @@ import zlib
 from collections import Counter
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from storegauge.llm import queries
+from storegauge.llm import queries, toxicity
 from storegauge.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.helpers import frame
 from tests.llm.corpus import bag, documents_of, odd_rows, prose, sample_rows, with_clashing_columns
@@ -185,3 +187,29 @@ def test_empty_tables(spark):
     untrained = train_toxicity(empty, labels_of(spark, []))
     assert untrained.assess("Anything at all.")["score"] < 1e-9
     assert not score_toxicity(empty, untrained).collect()
+
+
+def test_the_gradient_is_the_slope_of_the_plain_noisy_or_likelihood():
+    # Label, sentences without features, those with, and weight. None is explained beyond doubt.
+    bags = [
+        (True, 2, [[0, 1], [2]], 1.0),
+        (True, 0, [[1, 1]], 1.0),
+        (True, 3, [], 1.0),
+        (False, 4, [[2], [0]], 2.5),
+        (False, 0, [], 2.5),
+    ]
+
+    def plain_loss(values):
+        *weights, bias = values
+        total = 0
+        for toxic, plain, marked, weight in bags:
+            odds = [math.exp(bias + sum(weights[at] for at in s)) for s in marked + [[]] * plain]
+            clean = math.exp(-toxicity._LABEL_NOISE) * math.prod(1 / (1 + odd) for odd in odds)
+            total -= weight * math.log(1 - clean if toxic else clean)
+        return total
+
+    at = np.array([0.7, 1.9, 0.2, -2.5])
+    slopes = [(plain_loss(at + step) - plain_loss(at - step)) / 2e-6 for step in np.eye(4) * 1e-6]
+    table = pa.table(list(zip(*bags)), ["toxic", "bag.plain", "bag.marked", "weight"])
+    gradient = toxicity._NoisyOrLoss(table).gradient(at[:-1], at[-1])
+    assert np.append(*gradient) == pytest.approx(slopes, rel=1e-6)
