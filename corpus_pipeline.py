@@ -15,7 +15,7 @@ from storegauge.llm.packing import pack
 from storegauge.llm.rows import settle
 from storegauge.llm.simhash import drop_near_duplicates
 from storegauge.llm.toxicity import drop_toxic
-from storegauge.storage.scratch import discard
+from storegauge.storage.scratch import discard, result_only
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written for the next to read."""
+    """Apply the stages to the table ``documents``. Each result is written for the next to read.
+
+    A stage's input and working tables are freed as soon as its result is written.
+    """
     docs, earlier = queries.read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        docs = result_only(lambda: settle(stage(spark, docs, sf_dir), name))
         discard(*earlier)
         earlier = [docs]
     return docs
