@@ -1,4 +1,7 @@
+from pathlib import Path
+
 import corpus_pipeline
+from storegauge.storage.scratch import scratch_path
 from tests.helpers import frame
 from tests.llm.corpus import bag, documents_of, odd_rows, prose, with_clashing_columns
 
@@ -38,8 +41,11 @@ def test_each_stage_drops_its_own_kind_of_row_and_no_other(spark, tmp_path):
         "simhash_near_dedup": {5},
         "benchmark_decontamination": {6},
     }
+    scratch = Path(scratch_path(spark, "unused")).parent
+    earlier_tables = set(scratch.glob("*/"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert bag(packed.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
+    assert len(set(scratch.glob("*/")) - earlier_tables) == 1
 
 
 def test_empty_tables(spark, tmp_path):
