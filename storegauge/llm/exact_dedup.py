@@ -47,18 +47,23 @@ def digests(documents: DataFrame) -> DataFrame:
     return settle(counted(keyed(documents, digest=_digest(_content()))), "digests")
 
 
-def append_content(documents: DataFrame, table: str, buckets: int) -> None:
-    """Add the documents' content to a table that is bucketed by digest, for ``drop_known``."""
+def append_content(documents: DataFrame, table: str, buckets: int, **options: str) -> None:
+    """Add the documents' content to a table that is bucketed by digest, for ``drop_known``.
+
+    ``options`` go to Spark's writer. A ``path`` puts the table outside the warehouse.
+    """
     content = documents.select(_content().alias("content")).distinct()
     rows = content.withColumn("digest", _digest(F.col("content"))).repartition(buckets, "digest")
-    rows.write.bucketBy(buckets, "digest").sortBy("digest").mode("append").saveAsTable(table)
+    writer = rows.write.bucketBy(buckets, "digest").sortBy("digest")
+    writer.saveAsTable(table, mode="append", **options)
 
 
 def drop_known(documents: DataFrame, index: DigestIndex, content: DataFrame) -> DataFrame:
     """The documents whose content is not live in an earlier corpus.
 
     ``index`` says what is live, and its hits are verified against ``content``, the table of
-    ``append_content``. Content of deleted documents may stay in that table.
+    ``append_content``. Content of deleted documents may stay in that table. Null, empty and blank
+    texts have one content, repeated rows stay or go together, and an empty index drops nothing.
     """
     rows = digests(documents)
     live_hits = index.hits(rows).join(index.live(), "digest", "left_semi")

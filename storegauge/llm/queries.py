@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storegauge.llm import alignment, packing, token_store, toxicity, url_filter
+from storegauge.functions.frames import shuffle_width
+from storegauge.llm import alignment, exact_dedup, packing, token_store, toxicity, url_filter
 from storegauge.llm.credential_parts import STRONG_KINDS
 from storegauge.llm.decontamination import contamination
-from storegauge.llm.exact_dedup import exact_duplicates
+from storegauge.llm.digest_index import DigestIndex
 from storegauge.llm.licenses import scan_licenses
-from storegauge.llm.rows import covered, whole_text
+from storegauge.llm.rows import covered, private_name, whole_text
 from storegauge.llm.secret_scan import scan_secrets
 from storegauge.llm.sharding import assign_shards
 from storegauge.llm.simhash import near_duplicates
@@ -101,10 +102,30 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, which of those equal to it but for white space stays."""
-    groups = exact_duplicates(read_table(spark, data_dir, "documents"))
+    groups = exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def readmitted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that deduplication would let in again once the toxic ones are taken down.
+
+    All documents enter a digest index, those labelled toxic are deleted from it, and all are then
+    offered again, as by a second crawl. One comes back if no copy of it stayed live.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    toxic = read_table(spark, data_dir, "labels").where("toxic = 1")
+    digests = exact_dedup.digests(documents)
+    index = DigestIndex.empty(spark).insert(digests)
+    index = index.delete(digests.join(toxic, "doc_id", "left_semi"))
+    table, path = private_name("content"), scratch_path(spark, "content")
+    exact_dedup.append_content(documents, table, shuffle_width(spark), path=path)
+    try:
+        readmitted = exact_dedup.drop_known(documents, index, spark.table(table))
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+    return readmitted.select("doc_id", F.length(whole_text()).cast("long").alias("n_chars"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its toxicity by a model that never saw the labels of the held-out quarter."""
     documents = read_table(spark, data_dir, "documents")

@@ -47,3 +47,13 @@ SELECT doc_id, first_value(doc_id) OVER longest_first AS keep_id,
 FROM contents
 WINDOW longest_first AS (PARTITION BY content ORDER BY n_chars DESC, doc_id NULLS LAST)
 """
+
+READMITTED_DOCUMENTS_SQL = r"""
+WITH contents AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content,
+        EXISTS (FROM labels WHERE labels.doc_id = documents.doc_id AND toxic = 1) AS taken_down
+    FROM documents
+)
+SELECT doc_id, n_chars FROM contents QUALIFY bool_and(taken_down) OVER (PARTITION BY content)
+"""

@@ -12,13 +12,14 @@ from tests.llm.corpus import bag
     [
         (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION_SQL),
         (queries.exact_duplicate_groups, statements.EXACT_DUPLICATE_GROUPS_SQL),
+        (queries.readmitted_documents, statements.READMITTED_DOCUMENTS_SQL),
     ],
-    ids=["contamination", "exact duplicates"],
+    ids=["contamination", "exact duplicates", "readmitted documents"],
 )
 def test_query_matches_its_sql(spark, data_root, query, statement):
     folder = data_root / "sf0.01"
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "labels"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         expected = connection.sql(statement)
         result = query(spark, str(folder))
