@@ -133,26 +133,29 @@ class Table:
         """
         return self.replace_slices(rows, self.spec.key, newest_by)
 
-    def append(self, rows: DataFrame, newest_by: str | None = None) -> None:
+    def append(self, rows: DataFrame, newest_by: str | None = None) -> list[str]:
         """An ``upsert`` that costs what the batch costs, however large the table is.
 
         The stored rows are neither read nor rewritten. An empty batch changes nothing, and neither
         does a repeat of the last one, as a resumed stream sends it. ``newest_by`` may not be null.
+        Returns the batch's parts, also for a repeat, whose follow-up work may have been cut short.
         """
         version = self._versions.latest()
         pending = _appended(version)["pending"]
         if not _folders(version) or any(batch["newest_by"] != newest_by for batch in pending):
-            self.upsert(rows, newest_by)
-            return
+            return self.upsert(rows, newest_by)
         folder = f"{uuid4().hex}/{PART}={PENDING}"
         digest = self._write_batch(rows, folder, version["number"], newest_by)
-        if digest in (None, version.get("last_batch")):
-            return
+        if digest is None:
+            return []
         parts = self._verify(self._scan({PENDING: [folder]}), version)
+        if digest == version.get("last_batch"):
+            return parts
         pending = [*pending, {"folder": folder, "parts": parts, "newest_by": newest_by}]
         self._publish(version, _folders(version), pending=pending, last_batch=digest)
         if len(pending) % _BATCHES_BETWEEN_WEIGHINGS == 0 and self._is_worth_compacting():
             self.compact()
+        return parts
 
     def compact(self) -> list[str]:
         """Fold the pending batches into the parts that they change, and return those parts."""

@@ -20,8 +20,9 @@ def track_category_revenue(workspace: Workspace, landing: Landing, reset: bool =
     """Bring ``live_category_revenue`` up to date with newly landed estimates.
 
     A restatement has to take back the earlier figure, so the latest figure of every key is kept
-    in ``categorized_estimates``. After each batch the months it touched are summed again from
-    there. Nothing is ever added to a running total, so a repeated batch changes nothing.
+    in ``categorized_estimates``. Each batch is appended there, so restating one figure does not
+    rewrite its month, and the months it touched are summed again. Nothing is ever added to a
+    running total, so a repeated batch changes nothing.
     """
     log = landing.stream(workspace.spark, "app_estimates").where("granularity = 'monthly'")
     progress = Progress(workspace, "category_revenue", landing, _TABLES)
@@ -36,7 +37,7 @@ def _apply_batch(
 ) -> None:
     figures = workspace.table("categorized_estimates")
     latest = current_estimates(log).withColumnRenamed("period_date", "month")
-    months = figures.upsert(latest.join(categories, "app_id"), newest_by="load_id")
+    months = figures.append(latest.join(categories, "app_id"), newest_by="load_id")
     totals = (
         figures.read(months)
         .groupBy(*CATEGORY_MONTH)

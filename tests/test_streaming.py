@@ -96,9 +96,11 @@ def test_a_restatement_takes_back_the_earlier_figure(spark, tmp_path, landing, l
 
     land("app_estimates", load(2, "a", 100), load(3, "b", 50), load(4, "unlisted", 7))
     assert totals() == [(150, 2)]
+    first_files = set(workspace.read("categorized_estimates").inputFiles())
     land("app_estimates", load(5, "a", None), load(1, "b", 999))
     crash_after_writing(track_category_revenue, workspace, landing)
     assert totals() == [(50, 2)]
+    assert first_files < set(workspace.read("categorized_estimates").inputFiles())
 
 
 def test_a_replayed_batch_counts_once_in_a_chart_career(spark, tmp_path, landing, land):
