@@ -29,8 +29,9 @@ def scan_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     """Add each document's ``secret_spans``, and the ``credentials`` that link some of them.
 
     A span is a ``kind`` and a half-open range of code points, which covers a value without its
-    label. The spans are all strong parts and all parts of credentials, each once, by their start
-    and then in the order of ``KINDS``. See ``link_credentials`` for ``reach``.
+    label, but an ``assign`` from its keyword on. The spans are all strong parts and all parts of
+    credentials, each once, by their start and then in the order of ``KINDS``. See
+    ``link_credentials`` for ``reach``.
 
     A null or empty text has neither, a text of any length is scanned whole, and repeated rows get
     the same result. See the package for empty tables and clashing columns.

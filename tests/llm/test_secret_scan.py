@@ -37,12 +37,12 @@ CASES = {
     "ann@example.org 192.0.2.7 API_KEY = 'not-a-real-key'": [
         ("email", "ann@example.org"),
         ("address", "192.0.2.7"),
-        ("assign", "not-a-real-key"),
+        ("assign", "API_KEY = 'not-a-real-key"),
     ],
     f"commit {CHECKSUM} by ann@example.org at https://example.org": [("hex", CHECKSUM)],
     "user=ann password=${PASSWORD}": [],
-    f"token={CHECKSUM}": [("assign", CHECKSUM), ("hex", CHECKSUM)],
-    f"token={ACCESS}": [("assign", ACCESS), ("access", ACCESS)],
+    f"token={CHECKSUM}": [("assign", f"token={CHECKSUM}"), ("hex", CHECKSUM)],
+    f"token={ACCESS}": [("assign", f"token={ACCESS}"), ("access", ACCESS)],
     "token=secret: not-a-real-key": [],
     "to\u212aen=not-a-real-key": [],
 }
@@ -56,7 +56,7 @@ def plain_base_spans(text: str | None) -> list[str]:
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, length) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -96,6 +96,11 @@ def test_weak_parts_are_reported_only_beside_complementary_ones(spark):
     } == CASES
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_for_length():
+    parts = find_parts('é Token = "not-real-key" password = not-real-ke')
+    assert [(part["start"], part["end"]) for part in parts if part["kind"] == "assign"] == [(2, 23)]
+
+
 def test_each_secret_takes_its_nearest_partners(spark):
     text = "user=ann pwd=not-real\nhost=example.org\nuser=bob pwd=made-up"
     (row,) = scan_secrets(documents_of(spark, [(1, text)])).collect()
