@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storegauge.functions.similarity import cosine_join, weighted_sets
 from storegauge.operators.name_matching import match_recall, name_matches
 from storegauge.plans.auto_mapping import auto_map_games
+from storegauge.storage.scratch import materialize
 from storegauge.storage.table import Table
 from tests.helpers import SAMPLE_RULES, assert_same_rows, given, month, rows_of, workspace_with
 
@@ -78,6 +79,32 @@ def test_a_feature_that_all_sets_share_pairs_none_of_them(spark):
     assert rows_of(pairs.groupBy(F.expr("probe = target")).count()) == [(True, 30_000)]
 
 
+@pytest.mark.parametrize("block_features", [150, 10_000])
+def test_tiles_of_any_size_find_the_best_owners_without_joining_candidates(spark, block_features):
+    draw = random.Random(4)
+    members = [set(draw.sample(range(9), draw.randint(1, 5))) for _ in range(150)]
+    rows = [(n, n % 11, f, 1.0 + f % 3) for n, features in enumerate(members) for f in features]
+    features = spark.createDataFrame(rows, "id int, app int, feature int, weight double")
+    sets = materialize(weighted_sets(features, "app"), "sets")
+    pairs = cosine_join(sets, sets, 0.5, 3, "app", block_features)
+
+    def mass(some: set[int]) -> int:
+        return sum((1 + feature % 3) ** 2 for feature in some)
+
+    expected = []
+    for probe, own in enumerate(members):
+        best = {}
+        for target, other in enumerate(members):
+            cosine = round(mass(own & other) / math.sqrt(mass(own) * mass(other)), 9)
+            option = (-cosine, target % 11, target)
+            best[target % 11] = min(best.get(target % 11, option), option)
+        ranked = sorted(option for option in best.values() if option[0] <= -0.5)[:3]
+        expected += [(probe, n, app, at, -score) for n, (score, app, at) in enumerate(ranked, 1)]
+    assert rows_of(pairs, "probe", "rank", "owner", "target") == [row[:4] for row in expected]
+    assert sorted(row.cosine for row in pairs.collect()) == sorted(row[4] for row in expected)
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recall_counts_each_mapped_product_once(spark):
     apps = [("u1", "Moon Harbor"), ("u2", "Moon Harbor 2"), ("u3", "Iron Tide")]
     mapped = [("Moon Harbor", "u1"), ("Moon Harbor", "u9"), ("moon harbor", "u2")]
