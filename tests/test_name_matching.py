@@ -105,6 +105,13 @@ def test_tiles_of_any_size_find_the_best_owners_without_joining_candidates(spark
     assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_nothing_matches_without_products_or_without_apps(spark):
+    games = given(spark, "company_games", {"product_name": "Moon Harbor"})
+    listings = given(spark, "app_listings", *listings_of([("u1", "Moon Harbor")]))
+    assert name_matches(games.limit(0), listings).isEmpty()
+    assert name_matches(games, listings.limit(0)).isEmpty()
+
+
 def test_recall_counts_each_mapped_product_once(spark):
     apps = [("u1", "Moon Harbor"), ("u2", "Moon Harbor 2"), ("u3", "Iron Tide")]
     mapped = [("Moon Harbor", "u1"), ("Moon Harbor", "u9"), ("moon harbor", "u2")]
