@@ -89,6 +89,17 @@ def test_a_merge_widens_with_the_stored_table(spark, log, tmp_path):
     assert plan.index("Join") < plan.index("Repartition")
 
 
+def test_cohorts_are_not_shuffled_again_to_drop_repeated_loads(spark, log, apps):
+    horizons = [f"25d AS {name}" for pair in retention.PERIOD_HORIZONS.values() for name in pair]
+    cohorts = log.selectExpr("app_id", "os", "period_date AS cohort_date", *horizons)
+    cohorts = materialize(cohorts.distinct(), "cohorts")
+    shuffles = shuffles_if_large(
+        spark, lambda: retention.cohort_retention(cohorts, listings.app_category(apps), log)
+    )
+    assert shuffles["app_id, cohort_date"] > 16
+    assert not any("retention" in key for key in shuffles)
+
+
 def test_category_revenue_widens_with_the_estimates(spark, log, apps):
     shuffles = shuffles_if_large(
         spark, lambda: estimates.category_revenue(monthly_of(log), listings.app_category(apps))
