@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storegauge.functions.frames import join_to_fit, partitioned_to_fit
 from storegauge.functions.measures import positive
 from storegauge.functions.text import is_filled
 from storegauge.operators.listings import LISTING_KEY, own_listings
@@ -19,15 +20,16 @@ def estimate_coverage(log: DataFrame, listings: DataFrame, categories: DataFrame
     def earned(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, positive("cents"))))
 
+    categorized = categories.selectExpr("app_id", "true AS is_categorized")
     return (
-        log.where("granularity = 'monthly'")
+        partitioned_to_fit(log.where("granularity = 'monthly'"), *LISTING_KEY)
         .groupBy(*LISTING_KEY, F.col("period_date").alias("month"))
         .agg(
             F.max_by("revenue_cents", "load_id").alias("cents"),
             F.expr("min(load_id) < max(load_id) AS is_restated"),
         )
         .join(listings.selectExpr(*LISTING_KEY, "true AS is_listed"), LISTING_KEY, "left")
-        .join(categories.selectExpr("app_id", "true AS is_categorized"), "app_id", "left")
+        .transform(join_to_fit, categorized, ["app_id"], "left")
         .groupBy("country", "month")
         .agg(
             F.count("*").alias("row_count"),

@@ -105,3 +105,10 @@ def test_category_revenue_widens_with_the_estimates(spark, log, apps):
         spark, lambda: estimates.category_revenue(monthly_of(log), listings.app_category(apps))
     )
     assert shuffles["app_id"] > 16
+
+
+def test_coverage_widens_with_the_log(spark, log, apps):
+    shuffles = shuffles_if_large(
+        spark, lambda: coverage.estimate_coverage(log, apps, listings.app_category(apps))
+    )
+    assert all(width > 16 for key, width in shuffles.items() if "app_id" in key)
