@@ -114,6 +114,13 @@ def test_coverage_widens_with_the_log(spark, log, apps):
     assert all(width > 16 for key, width in shuffles.items() if "app_id" in key)
 
 
+def test_revenue_flows_widen_with_the_estimates(spark, log, apps):
+    shuffles = shuffles_if_large(
+        spark, lambda: histories.revenue_flows(monthly_of(log), listings.app_category(apps))
+    )
+    assert all(width > 16 for key, width in shuffles.items() if "app_id" in key)
+
+
 def test_kept_estimates_hold_each_listing_in_one_run(spark, log, tmp_path):
     models = Models(workspace_with(spark, tmp_path, rule_sets=SAMPLE_RULES))
     models.use(app_estimates=estimates.current_estimates(log)).keep("monthly_estimates")
