@@ -121,6 +121,14 @@ def test_revenue_flows_widen_with_the_estimates(spark, log, apps):
     assert all(width > 16 for key, width in shuffles.items() if "app_id" in key)
 
 
+def test_concentration_widens_with_the_estimates(spark, log, apps):
+    categories = listings.app_category(apps)
+    shuffles = shuffles_if_large(
+        spark, lambda: concentration.genre_concentration(monthly_of(log), categories)
+    )
+    assert all(width > 16 for key, width in shuffles.items() if "app_id" in key)
+
+
 def test_kept_estimates_hold_each_listing_in_one_run(spark, log, tmp_path):
     models = Models(workspace_with(spark, tmp_path, rule_sets=SAMPLE_RULES))
     models.use(app_estimates=estimates.current_estimates(log)).keep("monthly_estimates")
