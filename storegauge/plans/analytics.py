@@ -54,7 +54,7 @@ OPPORTUNITY_TABLES = {
 COMPOSITE_STEPS = (
     "own_estimates",
     "benchmark_accuracy",
-    "best_grossing_rank",
+    "own_grossing_rank",
     "subgenre_rpd",
     "calibration_weighted",
     "rank_implied_revenue",

@@ -35,7 +35,7 @@ def calibration_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency-weighted, outlier-trimmed factors per chart-rank bucket, with a 95% range."""
-    models = models_of(spark, data_dir, "benchmark_accuracy", "best_grossing_rank")
+    models = models_of(spark, data_dir, "benchmark_accuracy", "own_grossing_rank")
     return models.calibration_weighted
 
 
@@ -63,7 +63,7 @@ def download_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_implied_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """A charting game's revenue estimated as the median actual of its rank tier."""
-    models = models_of(spark, data_dir, "benchmark_accuracy", "best_grossing_rank")
+    models = models_of(spark, data_dir, "benchmark_accuracy", "own_grossing_rank")
     return models.rank_implied_revenue
 
 

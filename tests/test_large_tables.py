@@ -135,3 +135,27 @@ def test_kept_estimates_hold_each_listing_in_one_run(spark, log, tmp_path):
     for file in models.monthly_estimates.inputFiles():
         rows = spark.read.parquet(file).collect()
         assert rows == sorted(rows)
+
+
+@pytest.fixture
+def two_charting_apps(spark, tmp_path):
+    """Models over two earning and charting apps, of which the first is the publisher's."""
+    earning = {"period_date": month(1), "downloads": 10, "revenue_cents": 10_000}
+    charting = {"chart_date": month(1), "chart_type": "topgrossing", "chart_rank": 3}
+    listed = [{"app_id": app, "country": "VN", "os": "ios"} for app in "ab"]
+    workspace = workspace_with(
+        spark,
+        tmp_path,
+        company_games=[{"product_code": "P", "unified_app_id": "a"}],
+        launch_revenue=[{"product_code": "P", "ob_date": month(1), "m0": 2000}],
+        app_listings=[app | {"unified_app_id": app["app_id"]} for app in listed],
+        app_estimates=[app | earning for app in listed],
+        chart_ranks=[app | charting for app in listed],
+        rule_sets=SAMPLE_RULES,
+    )
+    return Models(workspace)
+
+
+def test_benchmarks_rank_only_the_mapped_apps(two_charting_apps):
+    assert [row.unified_app_id for row in two_charting_apps.own_grossing_rank.collect()] == ["a"]
+    assert [row.best_rank for row in two_charting_apps.rank_implied_revenue.collect()] == [3]
