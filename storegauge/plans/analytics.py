@@ -55,6 +55,7 @@ COMPOSITE_STEPS = (
     "own_estimates",
     "benchmark_accuracy",
     "own_grossing_rank",
+    "rpd_model",
     "subgenre_rpd",
     "calibration_weighted",
     "rank_implied_revenue",

@@ -159,3 +159,9 @@ def two_charting_apps(spark, tmp_path):
 def test_benchmarks_rank_only_the_mapped_apps(two_charting_apps):
     assert [row.unified_app_id for row in two_charting_apps.own_grossing_rank.collect()] == ["a"]
     assert [row.best_rank for row in two_charting_apps.rank_implied_revenue.collect()] == [3]
+
+
+def test_revenue_per_download_is_computed_once_for_all_its_readers(two_charting_apps):
+    rpd = two_charting_apps.keep(*COMPOSITE_STEPS).rpd_model
+    assert "Window" not in rpd._jdf.queryExecution().optimizedPlan().toString()
+    assert [row.lifetime_rpd_usd for row in rpd.collect()] == [10]
