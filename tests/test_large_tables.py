@@ -114,6 +114,23 @@ def test_coverage_widens_with_the_log(spark, log, apps):
     assert all(width > 16 for key, width in shuffles.items() if "app_id" in key)
 
 
+def test_download_totals_meet_the_actuals_without_another_shuffle(spark, log, apps):
+    unified = materialize(estimates.unified_estimates(monthly_of(log), apps), "unified")
+    benchmark = unified.where("os = 'ios'").selectExpr(
+        "*", "country AS market", "app_id AS product_code", "double(downloads) AS actual_usd"
+    )
+
+    def build():
+        signals = triangulation.download_totals(unified).selectExpr(
+            "*", "nullif(country, 'TH') AS market", "downloads * 2d AS synth_usd"
+        )
+        return triangulation.download_triangulation(signals, benchmark)
+
+    shuffles = shuffles_if_large(spark, build)
+    assert list(shuffles) == ["unified_app_id, month"]
+    assert shuffles["unified_app_id, month"] > 8
+
+
 def test_revenue_flows_widen_with_the_estimates(spark, log, apps):
     shuffles = shuffles_if_large(
         spark, lambda: histories.revenue_flows(monthly_of(log), listings.app_category(apps))
