@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from storegauge.operators import (
     concentration,
@@ -89,6 +90,26 @@ def test_a_merge_widens_with_the_stored_table(spark, log, tmp_path):
     assert plan.index("Join") < plan.index("Repartition")
 
 
+def test_the_log_is_compacted_and_stored_by_month_in_one_shuffle(spark, log, tmp_path, monkeypatch):
+    log.write.parquet(str(tmp_path / "input" / "app_estimates.parquet"))
+    workspace = Workspace(spark, tmp_path / "input", tmp_path / "store")
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "64k"):
+        stored = workspace.adopt("app_estimates").read()
+    (plan,) = plans
+    (tasks,) = map(int, re.findall(r"rangepartitioning\(period_date.*, (\d+)\),", plan))
+    assert "REBALANCE" not in plan and "hashpartitioning(app_id" not in plan
+    assert tasks > 16 and len(stored.inputFiles()) < tasks + 12
+    expected = estimates.current_estimates(log)
+    assert sorted(stored.select(*expected.columns).collect()) == sorted(expected.collect())
+
+
 def test_cohorts_are_not_shuffled_again_to_drop_repeated_loads(spark, log, apps):
     horizons = [f"25d AS {name}" for pair in retention.PERIOD_HORIZONS.values() for name in pair]
     cohorts = log.selectExpr("app_id", "os", "period_date AS cohort_date", *horizons)
