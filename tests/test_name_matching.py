@@ -10,7 +10,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from storegauge.functions.similarity import cosine_join, weighted_sets
+from storegauge.functions.similarity import cosine_join, trigram_code, weighted_sets
+from storegauge.operators import name_matching
 from storegauge.operators.name_matching import match_recall, name_matches
 from storegauge.plans.auto_mapping import auto_map_games
 from storegauge.storage.scratch import materialize
@@ -70,6 +71,28 @@ def test_matches_equal_comparing_all_names(spark):
     assert len(expected) > 250
 
 
+def test_trigram_codes_are_distinct_and_sort_as_their_trigrams(spark):
+    signs = " aé三\uffdc𠮷\U000e01ef"
+    spelled = [(a + b + c,) for a in signs for b in signs for c in signs]
+    coded = spark.createDataFrame(spelled, "trigram string").select("*", trigram_code("trigram"))
+    codes = [code for _, code in sorted(coded.collect())]
+    assert codes == sorted(set(codes)) and len(codes) == len(spelled)
+
+
+def test_apps_reach_the_tiles_as_bare_trigram_codes(spark, monkeypatch):
+    entries = []
+
+    def recorded(probes, targets, *args, **named):
+        entries.append(dict(targets.dtypes)["entries"])
+        return cosine_join(probes, targets, *args, **named)
+
+    monkeypatch.setattr(name_matching, "cosine_join", recorded)
+    games = given(spark, "company_games", {"product_name": "Moon Harbor"})
+    listings = given(spark, "app_listings", *listings_of([("u1", "Harbor Moon")]))
+    assert rows_of(name_matches(games, listings), "unified_app_id", "similarity") == [("u1", 1)]
+    assert entries == ["array<struct<feature:bigint>>"]
+
+
 def test_a_feature_that_all_sets_share_pairs_none_of_them(spark):
     own = F.expr("array(struct(string(id), 5d), struct('shared', 1d))")
     features = spark.range(30_000).select("id", F.inline(own).alias("feature", "weight"))
