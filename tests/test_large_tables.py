@@ -71,6 +71,32 @@ def shuffles_if_large(spark, build) -> dict[str, int]:
     return dict(sorted((key, int(width)) for key, width in found))
 
 
+def shuffled_rows(spark, rows) -> list[int]:
+    """How many rows each shuffle takes when no join side is small enough to broadcast."""
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", "64k"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        built = rows()
+        assert built.collect()
+    counts, nodes = [], [built._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return sorted(counts, reverse=True)
+
+
+def test_other_apps_loads_are_dropped_before_any_shuffle(spark, log, apps):
+    own = materialize(apps.where("app_id IN ('3', '4', '5')"), "own")
+    own = listings.unified_listings(own)
+    shuffles_if_large(spark, lambda: estimates.own_estimates(log, own))
+    counts = shuffled_rows(spark, lambda: estimates.own_estimates(log, own))
+    assert counts[0] == log.where("app_id IN ('3', '4', '5')").count()
+
+
 def test_compaction_widens_with_the_log(spark, log):
     shuffles = shuffles_if_large(spark, lambda: monthly_of(log))
     assert list(shuffles) == ["app_id, country, os"]
