@@ -14,6 +14,7 @@ from storegauge.operators import (
     retention,
     triangulation,
 )
+from storegauge.operators.rpd import rpd_model
 from storegauge.plans.analytics import COMPOSITE_STEPS
 from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
@@ -178,6 +179,13 @@ def test_download_totals_meet_the_actuals_without_another_shuffle(spark, log, ap
     assert shuffles["unified_app_id, month"] > 8
 
 
+def test_revenue_per_download_takes_one_shuffle_that_widens(spark, log, apps):
+    unified = materialize(estimates.unified_estimates(monthly_of(log), apps), "unified")
+    shuffles = shuffles_if_large(spark, lambda: rpd_model(unified))
+    assert list(shuffles) == ["unified_app_id, country, os"]
+    assert shuffles["unified_app_id, country, os"] > 8
+
+
 def test_revenue_flows_widen_with_the_estimates(spark, log, apps):
     shuffles = shuffles_if_large(
         spark, lambda: histories.revenue_flows(monthly_of(log), listings.app_category(apps))
