@@ -66,6 +66,7 @@ SCORECARD_STEPS = (
     "app_category",
     "calendar_revenue",
     "cohort_retention",
+    "category_standings",
     "genre_concentration",
     "market_share",
     "ltv_from_rpd",
@@ -112,7 +113,7 @@ def run_calibrated_analytics(
 
 def run_market_analytics(workspace: Workspace) -> DataFrame:
     """Store market share, the portfolio summary and concentration. Returns totals by month."""
-    shared = ("monthly_estimates", "app_category", "calendar_revenue")
+    shared = ("monthly_estimates", "app_category", "calendar_revenue", "category_standings")
     models = Models(workspace).store(*MARKET_TABLES, keep=shared).discard_kept()
     return quality.monthly_totals({name: models[name] for name in MARKET_TABLES}, MARKET_TABLES)
 

@@ -15,7 +15,7 @@ from storegauge.operators import (
     triangulation,
 )
 from storegauge.operators.rpd import rpd_model
-from storegauge.plans.analytics import COMPOSITE_STEPS
+from storegauge.plans.analytics import COMPOSITE_STEPS, SCORECARD_STEPS
 from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
 from storegauge.storage.scratch import materialize
@@ -201,6 +201,16 @@ def test_concentration_widens_with_the_estimates(spark, log, apps):
     assert all(width > 16 for key, width in shuffles.items() if "app_id" in key)
 
 
+def test_category_totals_and_leaders_read_one_shuffle_of_the_estimates(spark, log, apps):
+    monthly, categories = materialize(monthly_of(log), "monthly"), listings.app_category(apps)
+    counts = shuffled_rows(spark, lambda: concentration.category_standings(monthly, categories))
+    assert counts.count(monthly.count()) == 1
+    shared = (*estimates.CATEGORY_MONTH, "net_usd", "genre_tam_usd", "app_count")
+    standings = concentration.category_standings(monthly, categories).select(*shared)
+    expected = estimates.category_revenue(monthly, categories).select(*shared)
+    assert sorted(standings.collect()) == sorted(expected.collect())
+
+
 def test_kept_estimates_hold_each_listing_in_one_run(spark, log, tmp_path):
     models = Models(workspace_with(spark, tmp_path, rule_sets=SAMPLE_RULES))
     models.use(app_estimates=estimates.current_estimates(log)).keep("monthly_estimates")
@@ -237,3 +247,10 @@ def test_revenue_per_download_is_computed_once_for_all_its_readers(two_charting_
     rpd = two_charting_apps.keep(*COMPOSITE_STEPS).rpd_model
     assert "Window" not in rpd._jdf.queryExecution().optimizedPlan().toString()
     assert [row.lifetime_rpd_usd for row in rpd.collect()] == [10]
+
+
+def test_shares_and_concentration_read_the_kept_standings(two_charting_apps):
+    assert "category_standings" in SCORECARD_STEPS
+    models = two_charting_apps.keep("category_standings")
+    for rows in (models.market_share, models.genre_concentration):
+        assert not any("app_estimates" in file for file in rows.inputFiles())
