@@ -148,6 +148,23 @@ def test_cohorts_are_not_shuffled_again_to_drop_repeated_loads(spark, log, apps)
     assert not any("retention" in key for key in shuffles)
 
 
+def test_ordered_estimates_meet_their_cohorts_as_calendars(spark, log, apps):
+    moved = "date_add(add_months(period_date, int(load_id % 2) * -64), int(load_id % 3 = 1) * 9)"
+    dated = log.selectExpr("app_id", "os", "country", f"{moved} AS period_date")
+    dated = materialize(dated.orderBy("app_id"), "dated")
+    names = [name for pair in retention.PERIOD_HORIZONS.values() for name in pair]
+    horizons = [f"double(int(app_id) % 50) AS {name}" for name in names]
+    cohorts = dated.where("country = 'VN' AND int(app_id) < 40").selectExpr(
+        "app_id", "os", "period_date AS cohort_date", *horizons
+    )
+    given = materialize(cohorts.where("app_id != '0' OR month(cohort_date) = 1"), "cohorts")
+    sources = given, listings.app_category(apps), dated
+    expected = retention.cohort_retention(*sources).collect()
+    assert_same_rows(retention.cohort_retention(*sources, True).collect(), expected)
+    counts = shuffled_rows(spark, lambda: retention.cohort_retention(*sources, True))
+    assert counts[0] < dated.count() / 4
+
+
 def test_category_revenue_widens_with_the_estimates(spark, log, apps):
     shuffles = shuffles_if_large(
         spark, lambda: estimates.category_revenue(monthly_of(log), listings.app_category(apps))
