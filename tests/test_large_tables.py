@@ -228,6 +228,20 @@ def test_category_totals_and_leaders_read_one_shuffle_of_the_estimates(spark, lo
     assert sorted(standings.collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("last_month", [0, 11, 12])
+def test_only_loads_after_the_last_earning_month_decide_freshness(spark, log, last_month):
+    monthly = materialize(monthly_of(log).where(f"month(month) <= {last_month}"), "monthly")
+    daily = materialize(log.replace("monthly", "daily", "granularity"), "daily")
+
+    def latest():
+        dated = estimates.latest_revenue(estimates.current_estimates(daily), monthly)
+        return dated.where("revenue_cents > 0").selectExpr("max(period_date)")
+
+    assert latest().first()[0] == month(12)
+    later = daily.where(f"month(period_date) > {last_month}").count()
+    assert shuffled_rows(spark, latest)[0] <= max(later, 100)
+
+
 def test_kept_estimates_hold_each_listing_in_one_run(spark, log, tmp_path):
     models = Models(workspace_with(spark, tmp_path, rule_sets=SAMPLE_RULES))
     models.use(app_estimates=estimates.current_estimates(log)).keep("monthly_estimates")
