@@ -203,6 +203,21 @@ def test_revenue_per_download_takes_one_shuffle_that_widens(spark, log, apps):
     assert shuffles["unified_app_id, country, os"] > 8
 
 
+def test_an_apps_months_are_shuffled_side_by_side(spark, log, apps, tmp_path):
+    unified = materialize(estimates.unified_estimates(monthly_of(log), apps), "unified")
+    models = Models(workspace_with(spark, tmp_path, rule_sets=SAMPLE_RULES))
+    shuffles = shuffles_if_large(spark, lambda: estimates.market_estimates(unified, models.rules))
+    assert list(shuffles) == ["unified_app_id, market"]
+    assert shuffles["unified_app_id, market"] > 8
+
+    def signals():
+        return Models(models.workspace).use(own_estimates=unified).own_download_signals
+
+    shuffles = shuffles_if_large(spark, signals)
+    assert shuffles["unified_app_id"] > 8
+    assert not any("month" in key or "coalesce(unified" in key for key in shuffles)
+
+
 def test_revenue_flows_widen_with_the_estimates(spark, log, apps):
     shuffles = shuffles_if_large(
         spark, lambda: histories.revenue_flows(monthly_of(log), listings.app_category(apps))
