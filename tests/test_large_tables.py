@@ -15,6 +15,7 @@ from storegauge.operators import (
     triangulation,
 )
 from storegauge.operators.rpd import rpd_model
+from storegauge.plans import fetched, rebuild
 from storegauge.plans.analytics import COMPOSITE_STEPS, SCORECARD_STEPS
 from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
@@ -300,3 +301,18 @@ def test_shares_and_concentration_read_the_kept_standings(two_charting_apps):
     models = two_charting_apps.keep("category_standings")
     for rows in (models.market_share, models.genre_concentration):
         assert not any("app_estimates" in file for file in rows.inputFiles())
+
+
+@pytest.mark.parametrize("stages", [("fill-gap",), ("fill-gap", "load-responses")])
+def test_a_rebuild_parses_the_responses_of_each_table_once(spark, tmp_path, monkeypatch, stages):
+    merged = []
+
+    def recorded(workspace, responses, *tables, **options):
+        merged.extend(tables)
+
+    monkeypatch.setattr(fetched, "merge_responses", recorded)
+    bulk = [{"app_id": "a", "period_date": month(1), "revenue_cents": 100}]
+    workspace = workspace_with(spark, tmp_path, app_estimates=bulk)
+    rebuild.full_rebuild(workspace, month(6), month(5), stages)
+    assert len(merged) == len(set(merged))
+    assert {"app_estimates", "market_totals", "active_users", "app_retention"} <= set(merged)
