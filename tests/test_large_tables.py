@@ -1,6 +1,7 @@
 """Tables too large for one task are dealt out by their size, and give the same rows as ever."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -258,6 +259,13 @@ def test_only_loads_after_the_last_earning_month_decide_freshness(spark, log, la
     assert shuffled_rows(spark, latest)[0] <= max(later, 100)
 
 
+def test_counting_a_categorys_apps_shuffles_no_row_per_app(spark, log, apps):
+    monthly, categories = materialize(monthly_of(log), "monthly"), listings.app_category(apps)
+    for build in (concentration.genre_concentration, estimates.category_revenue):
+        shuffles = shuffles_if_large(spark, partial(build, monthly, categories))
+        assert set(shuffles) == {"app_id", "category, country, month"}
+
+
 def test_kept_estimates_hold_each_listing_in_one_run(spark, log, tmp_path):
     models = Models(workspace_with(spark, tmp_path, rule_sets=SAMPLE_RULES))
     models.use(app_estimates=estimates.current_estimates(log)).keep("monthly_estimates")
