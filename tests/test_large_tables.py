@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from storegauge.functions.ranking import contenders, top_rows
 from storegauge.operators import (
     concentration,
     coverage,
@@ -21,7 +22,14 @@ from storegauge.plans.analytics import COMPOSITE_STEPS, SCORECARD_STEPS
 from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
 from storegauge.storage.scratch import materialize
-from tests.helpers import SAMPLE_RULES, assert_same_rows, month, session_setting, workspace_with
+from tests.helpers import (
+    SAMPLE_RULES,
+    assert_same_rows,
+    given,
+    month,
+    session_setting,
+    workspace_with,
+)
 
 
 @pytest.fixture(scope="module")
@@ -245,6 +253,91 @@ def test_category_totals_and_leaders_read_one_shuffle_of_the_estimates(spark, lo
     assert sorted(standings.collect()) == sorted(expected.collect())
 
 
+@pytest.fixture(scope="module")
+def crowded(spark, tmp_path_factory):
+    """An input of 4,000 apps in two categories, earning in both stores. One breaks out in March."""
+    folder = tmp_path_factory.mktemp("crowded")
+    listed = spark.range(0, 8000, 1, 2).selectExpr(
+        "string(id div 2) AS app_id",
+        "'VN' AS country",
+        "if(id % 2 = 0, 'ios', 'android') AS os",
+        "concat('App ', id div 2) AS app_name",
+        "if(id % 4 < 2, 'Puzzle', 'Racing') AS category_id",
+    )
+    loads = listed.selectExpr("*", "explode(array(2, 3)) AS m").selectExpr(
+        "xxhash64(app_id, os, m) AS load_id",
+        *listings.LISTING_KEY,
+        "make_date(2025, m, 1) AS period_date",
+        "'monthly' AS granularity",
+        "1L AS downloads",
+        "if(app_id = '7' AND m = 3, 90000000L, pmod(hash(app_id, os, m), 9000)) AS revenue_cents",
+        "'file' AS origin",
+    )
+    listed.write.parquet(str(folder / "app_listings.parquet"))
+    loads.write.parquet(str(folder / "app_estimates.parquet"))
+    given(spark, "rule_sets", *SAMPLE_RULES).write.parquet(str(folder / "rule_sets.parquet"))
+    return Workspace(spark, folder, folder / "store")
+
+
+def steps_if_large(spark, build, task_bytes: str) -> list:
+    """The steps of the plan, once it has run in tasks of this size."""
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", task_bytes),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        built = build()
+        assert built.collect()
+    steps = [built._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+    return steps
+
+
+def ranked_rows(spark, build, task_bytes: str) -> int:
+    """How many rows all tasks together send to be ranked."""
+    steps = steps_if_large(spark, build, task_bytes)
+    limits = (step for step in steps if step.nodeName() == "WindowGroupLimit")
+    (sent,) = (step for step in limits if step.mode().toString() == "Partial")
+    return sent.metrics().apply("numOutputRows").value()
+
+
+def test_what_a_category_ranks_does_not_grow_with_the_number_of_tasks(spark, crowded):
+    ranked = partial(ranked_rows, spark, lambda: Models(crowded).genre_concentration)
+    assert ranked("128k") == ranked("512k") < 240
+
+
+def test_estimates_meet_their_category_unsorted_and_in_smaller_tasks(spark, crowded):
+    shuffles = shuffles_if_large(spark, lambda: Models(crowded).category_revenue)
+    assert shuffles["app_id"] >= 2 * shuffles["app_id, country, os"] - 1
+    steps = steps_if_large(spark, lambda: Models(crowded).category_revenue, "512k")
+    assert [step.nodeName() for step in steps if "Join" in step.nodeName()] == ["ShuffledHashJoin"]
+
+
+def test_hashed_categories_widen_the_join_if_they_outgrow_the_estimates(spark, log):
+    monthly = materialize(monthly_of(log).where("month(month) < 7").coalesce(1), "monthly")
+    many = spark.range(0, 9000, 1, 1).selectExpr("string(id) app_id", "md5(string(id)) category")
+    categories = materialize(many, "categories")
+    shuffles = shuffles_if_large(spark, lambda: estimates.category_revenue(monthly, categories))
+    assert shuffles["app_id"] > 64
+
+
+def test_contenders_include_ties_small_groups_and_the_null_group(spark):
+    rows = spark.range(0, 4000, 1, 2).selectExpr(
+        "id",
+        "CASE WHEN id < 4 THEN 'few' WHEN id < 900 THEN 'tied' WHEN id < 2000 THEN 'many' END kind",
+        "if(id BETWEEN 4 AND 899, 5, -pmod(hash(id), 700)) AS points",
+    )
+    rows = materialize(rows, "scores")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "64k"):
+        kept = contenders(rows, ["kind"], "points", 10, "id")
+    counts = dict(kept.groupBy("kind").count().collect())
+    assert (counts["few"], counts["tied"]) == (4, 896)
+    assert counts["many"] < 100 and counts[None] < 100
+    best = partial(top_rows, group=["kind"], order=[-rows.points, "id"], count=10, name="place")
+    assert set(best(kept).collect()) == set(best(rows).collect())
+
+
 @pytest.mark.parametrize("last_month", [0, 11, 12])
 def test_only_loads_after_the_last_earning_month_decide_freshness(spark, log, last_month):
     monthly = materialize(monthly_of(log).where(f"month(month) <= {last_month}"), "monthly")
