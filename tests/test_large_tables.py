@@ -21,12 +21,14 @@ from storegauge.plans import fetched, rebuild
 from storegauge.plans.analytics import COMPOSITE_STEPS, SCORECARD_STEPS
 from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
+from storegauge.queries import market
 from storegauge.storage.scratch import materialize
 from tests.helpers import (
     SAMPLE_RULES,
     assert_same_rows,
     given,
     month,
+    rows_of,
     session_setting,
     workspace_with,
 )
@@ -307,6 +309,28 @@ def test_what_a_category_ranks_does_not_grow_with_the_number_of_tasks(spark, cro
     assert ranked("128k") == ranked("512k") < 240
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that are written during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return frames
+
+
+def test_a_breakout_is_found_by_ranking_few_of_many_apps(spark, crowded, written):
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "128k"):
+        alerts = market.breakout_alerts(spark, crowded.input_dir)
+    assert rows_of(alerts, "category", "month", "top1_app_name", "is_new_leader") == [
+        ("Racing", month(3), "App 7", True)
+    ]
+    assert ranked_rows(spark, written.pop, "128k") < 240
+
+
 def test_estimates_meet_their_category_unsorted_and_in_smaller_tasks(spark, crowded):
     shuffles = shuffles_if_large(spark, lambda: Models(crowded).category_revenue)
     assert shuffles["app_id"] >= 2 * shuffles["app_id, country, os"] - 1
