@@ -21,7 +21,7 @@ from storegauge.plans import fetched, rebuild
 from storegauge.plans.analytics import COMPOSITE_STEPS, SCORECARD_STEPS
 from storegauge.plans.models import Models
 from storegauge.plans.workspace import Workspace
-from storegauge.queries import market
+from storegauge.queries import market, reporting
 from storegauge.storage.scratch import materialize
 from tests.helpers import (
     SAMPLE_RULES,
@@ -331,6 +331,15 @@ def test_a_breakout_is_found_by_ranking_few_of_many_apps(spark, crowded, written
     assert ranked_rows(spark, written.pop, "128k") < 240
 
 
+def test_the_concentration_sheet_counts_all_apps_but_ranks_few(spark, crowded, written):
+    expected = reporting.report_concentration(spark, crowded.input_dir).collect()
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "128k"):
+        sheet = reporting.report_concentration(spark, crowded.input_dir)
+    assert sheet.collect() == expected
+    assert [row.app_count for row in expected] == [2000] * 4
+    assert ranked_rows(spark, written.pop, "128k") < 240
+
+
 def test_estimates_meet_their_category_unsorted_and_in_smaller_tasks(spark, crowded):
     shuffles = shuffles_if_large(spark, lambda: Models(crowded).category_revenue)
     assert shuffles["app_id"] >= 2 * shuffles["app_id, country, os"] - 1
