@@ -355,6 +355,39 @@ def test_hashed_categories_widen_the_join_if_they_outgrow_the_estimates(spark, l
     assert shuffles["app_id"] > 64
 
 
+def many_listings(spark, apps: int):
+    """Four listings per app, which disagree. The first has no category and the second no name."""
+    listed = spark.range(0, 4 * apps, 1, 2).selectExpr(
+        "string(id div 4) AS app_id",
+        "if(id % 4 < 2, 'TH', 'VN') AS country",
+        "if(id % 2 = 0, 'android', 'ios') AS os",
+        "if(id % 4 = 0, 'NaN', string(id % 4)) AS category_id",
+        "if(id % 4 = 1, NULL, md5(string(id))) AS app_name",
+        "string(id) AS unified_app_id",
+    )
+    return materialize(listed, "listings")
+
+
+def test_what_a_task_sorts_to_pick_categories_does_not_grow_with_the_listings(spark):
+    def listings_per_task(apps: int) -> float:
+        build = partial(listings.app_category, many_listings(spark, apps))
+        steps = steps_if_large(spark, build, "256k")
+        sort = next(step for step in steps if step.nodeName() == "Sort")
+        return 4 * apps / sort.child().outputPartitioning().numPartitions()
+
+    assert listings_per_task(8000) < 1.2 * listings_per_task(2000)
+
+
+def test_dealt_out_listings_give_all_details_from_one_listing(spark):
+    listed = many_listings(spark, 2000)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "256k"):
+        categories = listings.app_category(listed)
+    expected = [(str(app), "1", None, str(4 * app + 1)) for app in range(2000)]
+    assert sorted(map(tuple, categories.collect())) == sorted(expected)
+    plan = categories.select("app_id", "category")._jdf.queryExecution().executedPlan().toString()
+    assert "app_name" not in plan
+
+
 def test_contenders_include_ties_small_groups_and_the_null_group(spark):
     rows = spark.range(0, 4000, 1, 2).selectExpr(
         "id",
