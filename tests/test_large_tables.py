@@ -340,6 +340,19 @@ def test_the_concentration_sheet_counts_all_apps_but_ranks_few(spark, crowded, w
     assert ranked_rows(spark, written.pop, "128k") < 240
 
 
+@pytest.mark.parametrize("kept", [(), ("app_category",), ("app_category", "category_standings")])
+def test_leaders_are_named_without_holding_all_apps(spark, crowded, kept):
+    models = Models(crowded).keep(*kept)
+
+    def build():
+        return concentration.concentration_of(models.category_standings, models.app_category)
+
+    shuffles_if_large(spark, build)
+    naming, *_ = (step for step in steps_if_large(spark, build, "64k") if "Join" in step.nodeName())
+    assert naming.nodeName() == "ShuffledHashJoin"
+    assert "app_name" not in naming.buildPlan().schema().toDDL()
+
+
 def test_estimates_meet_their_category_unsorted_and_in_smaller_tasks(spark, crowded):
     shuffles = shuffles_if_large(spark, lambda: Models(crowded).category_revenue)
     assert shuffles["app_id"] >= 2 * shuffles["app_id, country, os"] - 1
